@@ -1,0 +1,112 @@
+"""Conflict rounds: deciding a batch exactly as a serial replay would.
+
+Some requests depend on earlier ones through shared keys: two sign-ups with
+the same email, a rename that frees a code a later rename takes, a seat move
+that frees a seat a later move takes. Each round finds every pending request
+that is the earliest pending one on all of its keys; such requests cannot be
+affected by any other pending request, and no two of them share a key, so
+they are decided together against the current state. The state is kept as
+the stored table plus a small table of overrides for rows the batch changed.
+
+Requests without conflicts are all decided in the first round, so the
+number of rounds is the length of the longest chain of requests linked by
+keys. Each round's results are checkpointed to the shared checkpoint folder,
+which cuts lineage and lets a lost executor recompute only the last round.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on rounds; a longer conflict chain fails loudly instead of looping.
+MAX_ROUNDS = 512
+
+
+def earliest_on_all_keys(pending: DataFrame, keys: Column) -> DataFrame:
+    """Request ids that are the earliest pending request on every one of their keys."""
+    k = pending.select("request_id", "seq", F.explode(keys).alias("_k")).filter(F.col("_k").isNotNull())
+    mins = k.groupBy("_k").agg(F.min("seq").alias("_m"))
+    return (
+        k.join(mins, "_k")
+        .groupBy("request_id")
+        .agg(F.bool_and(F.col("seq") == F.col("_m")).alias("_lead"))
+        .filter("_lead")
+        .select("request_id")
+    )
+
+
+def greedy_unique(cand: DataFrame, keys: list[str]) -> DataFrame:
+    """Requests accepted in ``seq`` order unless an earlier accepted one shares a key.
+
+    ``cand`` holds ``request_id``, ``seq`` and the key columns (non-null).
+    Returns the accepted rows of ``cand``.
+    """
+    key_array = F.array(*[F.concat(F.lit(f"{i}\u0001"), F.col(k)) for i, k in enumerate(keys)])
+    pending = cand.checkpoint(eager=True)
+    accepted: list[DataFrame] = []
+    for _ in range(MAX_ROUNDS):
+        if pending.isEmpty():
+            return reduce(DataFrame.unionByName, accepted) if accepted else cand.limit(0)
+        lead = pending.join(earliest_on_all_keys(pending, key_array), "request_id", "left_semi").checkpoint(eager=True)
+        accepted.append(lead)
+        rest = pending.join(lead.select("request_id"), "request_id", "left_anti")
+        for k in keys:
+            rest = rest.join(lead.select(k), k, "left_anti")
+        pending = rest.checkpoint(eager=True)
+    raise RuntimeError("conflict chain longer than the round limit")
+
+
+def unique_key_rounds(base: DataFrame, reqs: DataFrame) -> DataFrame:
+    """Serial outcome of requests that move rows between unique keys.
+
+    ``base`` is ``(id, key)`` for stored rows (key may be NULL). ``reqs`` holds
+    ``request_id``, ``seq``, ``target`` (an existing id) and ``new_key``
+    (NULL clears the row's key). A request is rejected when another row holds
+    ``new_key`` at that moment; an accepted one gives ``target`` the new key.
+    Returns ``(request_id, accepted)`` for every request.
+    """
+    base = base.select(F.col("id").alias("b_id"), F.col("key").alias("b_key"))
+    spark = reqs.sparkSession
+    overrides = spark.createDataFrame([], "o_id string, o_key string")
+    pending = reqs.select("request_id", "seq", "target", "new_key").checkpoint(eager=True)
+    decided: list[DataFrame] = []
+    for _ in range(MAX_ROUNDS):
+        if pending.isEmpty():
+            return reduce(DataFrame.unionByName, decided) if decided else reqs.select(
+                "request_id", F.lit(True).alias("accepted")
+            ).limit(0)
+        cur = (
+            pending.join(overrides, pending["target"] == overrides["o_id"], "left")
+            .join(base, pending["target"] == base["b_id"], "left")
+            .withColumn("cur_key", F.when(F.col("o_id").isNotNull(), F.col("o_key")).otherwise(F.col("b_key")))
+            .select("request_id", "seq", "target", "new_key", "cur_key")
+        )
+        keys = F.array(
+            F.concat(F.lit("t\u0001"), F.col("target")),
+            F.concat(F.lit("k\u0001"), F.col("new_key")),
+            F.concat(F.lit("k\u0001"), F.col("cur_key")),
+        )
+        lead = cur.join(earliest_on_all_keys(cur, keys), "request_id", "left_semi")
+        # Holder of the wanted key now: an override, else a stored row not overridden.
+        held_over = overrides.filter(F.col("o_key").isNotNull()).select(F.col("o_id").alias("h_id"), F.col("o_key").alias("h_key"))
+        held_base = base.join(overrides, base["b_id"] == overrides["o_id"], "left_anti").select(
+            F.col("b_id").alias("h_id"), F.col("b_key").alias("h_key")
+        )
+        holders = held_over.unionByName(held_base)
+        clash = lead.join(holders, (lead["new_key"] == holders["h_key"]) & (holders["h_id"] != lead["target"]), "left_semi")
+        verdict = lead.join(clash.select(F.col("request_id").alias("c_id")), F.col("request_id") == F.col("c_id"), "left")
+        verdict = verdict.select(
+            "request_id", "target", "new_key", F.col("c_id").isNull().alias("accepted")
+        ).checkpoint(eager=True)
+        decided.append(verdict.select("request_id", "accepted"))
+        moved = verdict.filter("accepted").select(F.col("target").alias("o_id"), F.col("new_key").alias("o_key"))
+        overrides = (
+            overrides.join(moved.select(F.col("o_id").alias("m_id")), F.col("o_id") == F.col("m_id"), "left_anti")
+            .unionByName(moved)
+            .checkpoint(eager=True)
+        )
+        pending = pending.join(verdict.select("request_id"), "request_id", "left_anti").checkpoint(eager=True)
+    raise RuntimeError("conflict chain longer than the round limit")
