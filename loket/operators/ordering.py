@@ -41,16 +41,18 @@ def with_blocks(df: DataFrame, order: str = "seq", blocks: int | None = None) ->
     return df.withColumn(BLOCK, F.size(F.filter(arr, lambda x: x < val)))
 
 
-def rank_within(df: DataFrame, key: str, order: str = "seq", out: str = "rank") -> DataFrame:
+def rank_within(df: DataFrame, key: str, order: str | list[str] = "seq", out: str = "rank") -> DataFrame:
     """1-based position of each row among rows of the same ``key`` by ``order``.
 
-    ``key`` must be non-null and ``order`` unique within a key.
+    ``key`` must be non-null and ``order`` (one numeric column, or several
+    whose first is numeric and decides the blocks) unique within a key.
     """
-    b = with_blocks(df, order)
+    order_cols = [order] if isinstance(order, str) else list(order)
+    b = with_blocks(df, order_cols[0])
     counts = b.groupBy(key, BLOCK).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    inner = Window.partitionBy(key, BLOCK).orderBy(order)
+    inner = Window.partitionBy(key, BLOCK).orderBy(*order_cols)
     return (
         b.join(offsets, [key, BLOCK], "inner")
         .withColumn(out, F.row_number().over(inner) + F.col("_off"))

@@ -50,14 +50,25 @@ def assign_codes(new_tickets: DataFrame, stored_codes: DataFrame, seed_col: str
 
 
 def issue_tickets(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Issue tickets from creation forms in ``seq`` order; returns (outcomes, new tickets).
+    """Issue tickets from creation forms in ``seq`` order; returns (outcomes, new tickets)."""
+    return judge_ticket_requests(db, form_log(form_posts, "ticket_create"))
+
+
+def judge_ticket_requests(db: Tables, requests: DataFrame, extra_held: DataFrame | None = None,
+                          order: str = "seq") -> tuple[DataFrame, DataFrame]:
+    """Outcomes and new ticket rows for distinct ticket-creation requests.
+
+    ``extra_held`` lists seats (column ``seat_id``) already taken by tickets
+    issued outside ``db``, such as earlier micro-batches of a stream.
+    ``order`` names the column that decides who came first (ties are broken
+    by ``seq``).
 
     Every rule but seat contention looks only at stored data. Among requests
     that pass them and claim a seat, the earliest per seat gets it (a
     per-seat ``min`` that aggregates before its shuffle); requests without a
     seat never compete, so the NULL seat is not a key at all.
     """
-    r = actor_role(form_log(form_posts, "ticket_create"), db.accounts)
+    r = actor_role(requests, db.accounts)
     shows = db.shows.select(F.col("id").alias("sh_id"), F.col("organizer_id").alias("sh_org"),
                             F.col("venue_id").alias("sh_venue"))
     orders = db.ticket_orders.select(F.col("id").alias("o_id"), F.col("show_id").alias("o_show"))
@@ -65,6 +76,8 @@ def issue_tickets(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFra
     cats = db.ticket_categories.select(F.col("id").alias("c_id"), F.col("show_id").alias("c_show"))
     seats = db.seats.select(F.col("id").alias("s_id"), F.col("venue_id").alias("s_venue"))
     held = seat_holders(db).select(F.col("seat_id").alias("h_id"))
+    if extra_held is not None:
+        held = held.unionByName(extra_held.select(F.col("seat_id").alias("h_id"))).distinct()
     r = (
         r.withColumn("seat_given", present("form.seat_id"))
         .join(orders, canonical_uuid("form.order_id") == F.col("o_id"), "left")
@@ -88,8 +101,10 @@ def issue_tickets(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFra
         .when(seat_bad, "seat_not_found")
     )
     r = r.withColumn("pre", pre)
-    claims = r.filter(F.col("pre").isNull() & F.col("seat_given")).select("request_id", "seq", "s_id")
-    firsts = first_per_key(claims, "s_id", "seq", "wins").select(F.col("request_id").alias("w_id"), "wins")
+    claims = r.filter(F.col("pre").isNull() & F.col("seat_given")).select(
+        "request_id", F.struct(F.col(order), F.col("seq")).alias("_first_by"), "s_id"
+    )
+    firsts = first_per_key(claims, "s_id", "_first_by", "wins").select(F.col("request_id").alias("w_id"), "wins")
     r = r.join(firsts, r["request_id"] == firsts["w_id"], "left")
     reason = F.when(F.col("pre").isNotNull(), F.col("pre")).when(
         F.col("seat_given") & ~F.coalesce(F.col("wins"), F.lit(False)), "seat_not_found"
