@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loket.operators import listings, relations, requests, summaries
 from loket.operators.common import lookup_viewer
+from loket.functions.text import PY_WHITESPACE
 from loket.sources.tables import read_table, read_tables
 
 ORGANIZER = "gema.nusantara.live"
@@ -210,3 +211,444 @@ def organizer_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_show_buyers(spark: SparkSession, path: str) -> DataFrame:
     return summaries.approx_show_buyers(read_tables(spark, path))
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what each report returns, over views
+# named after the tables. Tests compare the jobs above with these queries.
+
+def _fold(x: str) -> str:
+    return f"translate({x}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+
+def _jakarta_date(ts: str) -> str:
+    return f"CAST(make_timestamp(epoch_us({ts}) + 25200000000) AS DATE)"
+
+
+def _display(alias: str) -> str:
+    return (
+        f"coalesce(CASE WHEN {alias}.role = 'organizer' THEN nullif({alias}.organizer_name, '') END, "
+        f"nullif({alias}.full_name, ''), {alias}.username)"
+    )
+
+
+_WS = "||".join(f"chr({ord(c)})" for c in PY_WHITESPACE)
+
+
+def _strip(x: str) -> str:
+    return f"trim({x}, {_WS})"
+
+
+def _canon(x: str) -> str:
+    s = f"replace(regexp_replace(regexp_replace(regexp_replace({x}, 'urn:', '', 'gi'), 'uuid:', '', 'gi'), '^[{{}}]+|[{{}}]+$', '', 'g'), '-', '')"
+    return (
+        f"CASE WHEN regexp_full_match({s}, '[0-9a-fA-F]{{32}}') THEN "
+        f"lower(substr({s},1,8)||'-'||substr({s},9,4)||'-'||substr({s},13,4)||'-'||substr({s},17,4)||'-'||substr({s},21,12)) END"
+    )
+
+
+ORGANIZER_ORDER_SUMMARY_SQL = f"""
+SELECT count(*)::BIGINT AS total_orders,
+       (count(*) FILTER (WHERE o.payment_status = 'paid'))::BIGINT AS paid_count,
+       (count(*) FILTER (WHERE o.payment_status = 'pending'))::BIGINT AS pending_count,
+       coalesce(sum(o.total_amount) FILTER (WHERE o.payment_status = 'paid'), 0)::DECIMAL(22,2) AS revenue
+FROM ticket_orders o JOIN shows s ON o.show_id = s.id
+WHERE s.organizer_id = (SELECT id FROM accounts WHERE username = '{ORGANIZER}')
+"""
+
+ORDER_SUMMARY_SQL = """
+WITH cust AS (
+  SELECT customer_id AS k, count(*) n, count(*) FILTER (WHERE payment_status='paid') p,
+         count(*) FILTER (WHERE payment_status='pending') q,
+         sum(total_amount) FILTER (WHERE payment_status='paid') r
+  FROM ticket_orders GROUP BY 1),
+org AS (
+  SELECT s.organizer_id AS k, count(*) n, count(*) FILTER (WHERE payment_status='paid') p,
+         count(*) FILTER (WHERE payment_status='pending') q,
+         sum(total_amount) FILTER (WHERE payment_status='paid') r
+  FROM ticket_orders o JOIN shows s ON o.show_id = s.id WHERE s.organizer_id IS NOT NULL GROUP BY 1)
+SELECT a.id AS account_id, a.role,
+  coalesce(CASE WHEN a.role='customer' THEN c.n ELSE g.n END, 0)::BIGINT AS total_orders,
+  coalesce(CASE WHEN a.role='customer' THEN c.p ELSE g.p END, 0)::BIGINT AS paid_count,
+  coalesce(CASE WHEN a.role='customer' THEN c.q ELSE g.q END, 0)::BIGINT AS pending_count,
+  coalesce(CASE WHEN a.role='customer' THEN c.r ELSE g.r END, 0)::DECIMAL(22,2) AS revenue
+FROM accounts a LEFT JOIN cust c ON a.id = c.k LEFT JOIN org g ON a.id = g.k
+WHERE a.role IN ('customer', 'organizer')
+"""
+
+ORDER_DETAILS_SQL = """
+SELECT o.id AS order_id, o.order_date, o.payment_status, o.total_amount, o.customer_id,
+       c.username AS customer_username, o.show_id, s.title AS show_title,
+       org.username AS organizer_username, v.name AS venue_name, p.promo_code
+FROM ticket_orders o JOIN accounts c ON o.customer_id = c.id JOIN shows s ON o.show_id = s.id
+LEFT JOIN accounts org ON s.organizer_id = org.id LEFT JOIN venues v ON s.venue_id = v.id
+LEFT JOIN promotions p ON o.promotion_id = p.id
+"""
+
+TICKET_DETAILS_SQL = """
+WITH t AS (SELECT DISTINCT * FROM tickets)
+SELECT t.id AS ticket_id, t.code, t.status, t.created_at, t.order_id, c.username AS customer_username,
+       o.show_id, s.title AS show_title, k.name AS category_name, k.price, v.name AS venue_name,
+       st.id AS seat_id, st.section, st."row", st.number
+FROM t JOIN ticket_orders o ON t.order_id = o.id JOIN accounts c ON o.customer_id = c.id
+JOIN shows s ON o.show_id = s.id JOIN ticket_categories k ON t.category_id = k.id
+LEFT JOIN venues v ON s.venue_id = v.id LEFT JOIN seats st ON t.seat_id = st.id
+"""
+
+CATEGORY_DETAILS_SQL = """
+SELECT k.id AS category_id, k.name, k.quota, k.price, k.show_id, s.title AS show_title,
+       v.name AS venue_name, v.capacity, a.id AS organizer_id
+FROM ticket_categories k JOIN shows s ON k.show_id = s.id LEFT JOIN venues v ON s.venue_id = v.id
+LEFT JOIN accounts a ON s.organizer_id = a.id
+"""
+
+SHOW_DETAILS_SQL = """
+SELECT s.id AS show_id, s.title, s.date, s.time, v.name AS venue_name, v.city AS venue_city, v.capacity,
+       a.username AS organizer_username,
+       CASE WHEN a.id IS NOT NULL THEN coalesce(nullif(a.organizer_name, ''), nullif(a.full_name, ''), a.username) END
+         AS organizer_display
+FROM shows s LEFT JOIN venues v ON s.venue_id = v.id LEFT JOIN accounts a ON s.organizer_id = a.id
+"""
+
+SEAT_STATUS_SQL = """
+WITH h AS (SELECT seat_id, min(id) AS holder FROM tickets WHERE seat_id IS NOT NULL GROUP BY 1)
+SELECT st.id AS seat_id, st.venue_id, v.name AS venue_name, st.section, st."row", st.number,
+       h.holder IS NOT NULL AS is_filled, h.holder AS holder_ticket_id
+FROM seats st JOIN venues v ON st.venue_id = v.id LEFT JOIN h ON h.seat_id = st.id
+"""
+
+FILLED_SEATS_SQL = """
+SELECT id AS seat_id, venue_id, section, "row", number FROM seats
+WHERE id IN (SELECT seat_id FROM tickets WHERE seat_id IS NOT NULL)
+"""
+
+AVAILABLE_SEATS_SQL = """
+SELECT st.id AS seat_id, st.venue_id,
+       v.name || ' - ' || st.section || ' - Baris ' || st."row" || ', No. ' || st.number AS label
+FROM seats st JOIN venues v ON st.venue_id = v.id
+WHERE st.id NOT IN (SELECT seat_id FROM tickets WHERE seat_id IS NOT NULL)
+ORDER BY v.name, st.section, st."row", st.number, st.id
+"""
+
+REASSIGNABLE_SEATS_SQL = f"""
+WITH t AS (SELECT DISTINCT t.id, t.seat_id, s.venue_id
+           FROM tickets t JOIN ticket_orders o ON t.order_id = o.id JOIN shows s ON o.show_id = s.id
+           WHERE o.customer_id IN (SELECT id FROM accounts WHERE username = '{BULK_BUYER}')
+             AND s.venue_id IS NOT NULL),
+h AS (SELECT seat_id, min(id) AS holder FROM tickets WHERE seat_id IS NOT NULL GROUP BY 1)
+SELECT t.id AS ticket_id, st.id AS seat_id, coalesce(t.seat_id = st.id, false) AS is_current
+FROM t JOIN seats st ON st.venue_id = t.venue_id LEFT JOIN h ON h.seat_id = st.id
+WHERE h.holder IS NULL OR h.holder = t.id
+"""
+
+RESOLVE_PROMOTIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, {_strip('promo_code')} AS code, {_jakarta_date('ts')} AS day
+           FROM order_posts),
+m AS (SELECT r.request_id, r.code, p.id, p.promo_code
+      FROM r LEFT JOIN promotions p ON {_fold('p.promo_code')} = {_fold('r.code')}
+        AND p.start_date <= r.day AND r.day <= p.end_date AND p.usage_count < p.usage_limit
+      WHERE r.code IS NOT NULL AND r.code <> '')
+SELECT request_id, code, arg_min(id, promo_code) AS promotion_id FROM m GROUP BY request_id, code
+"""
+
+ACCOUNTS_BY_EMAIL_SQL = f"""
+WITH e AS (SELECT DISTINCT {_strip('form.email')} AS email FROM form_posts),
+h AS (SELECT email, count(*) AS n, min(id) AS id FROM accounts GROUP BY email)
+SELECT e.email, CASE WHEN h.n = 1 THEN 'found' WHEN h.n > 1 THEN 'ambiguous' ELSE 'missing' END AS resolution,
+       CASE WHEN h.n = 1 THEN h.id END AS account_id, coalesce(h.n, 0)::BIGINT AS holders
+FROM e LEFT JOIN h ON e.email = h.email WHERE e.email IS NOT NULL AND e.email <> ''
+"""
+
+ORDER_LIST_SQL = f"""
+WITH v AS (SELECT id, role FROM accounts WHERE username = '{ORGANIZER}')
+SELECT o.id AS order_id, o.order_date, {_display('c')} AS customer_name, s.title AS show_title,
+       o.payment_status, o.total_amount
+FROM ticket_orders o JOIN accounts c ON o.customer_id = c.id JOIN shows s ON o.show_id = s.id, v
+WHERE ((v.role = 'admin') OR (v.role = 'customer' AND o.customer_id = v.id)
+       OR (v.role = 'organizer' AND s.organizer_id = v.id))
+  AND (contains({_fold('s.title')}, 'live') OR contains({_fold('c.full_name')}, 'live'))
+ORDER BY o.order_date DESC, o.id
+"""
+
+TICKET_LIST_SQL = f"""
+WITH v AS (SELECT id, role FROM accounts WHERE username = '{ADMIN}'),
+t AS (SELECT DISTINCT * FROM tickets)
+SELECT t.id AS ticket_id, t.status, t.code, s.title AS show_title, k.name AS category_name, k.price,
+       {_display('c')} AS customer_name, vn.name AS venue_name,
+       CASE WHEN st.id IS NULL THEN 'Tanpa Kursi'
+            ELSE st.section || ' - Baris ' || st."row" || ', No. ' || st.number END AS seat_label
+FROM t JOIN ticket_orders o ON t.order_id = o.id JOIN accounts c ON o.customer_id = c.id
+JOIN shows s ON o.show_id = s.id JOIN ticket_categories k ON t.category_id = k.id
+LEFT JOIN venues vn ON s.venue_id = vn.id LEFT JOIN seats st ON t.seat_id = st.id, v
+WHERE ((v.role = 'admin') OR (v.role = 'customer' AND o.customer_id = v.id)
+       OR (v.role = 'organizer' AND s.organizer_id = v.id))
+  AND (contains({_fold('t.code')}, 'tkt-0') OR contains({_fold('s.title')}, 'tkt-0'))
+  AND t.status = 'active'
+ORDER BY t.created_at DESC, t.id
+"""
+
+CATEGORY_LIST_SQL = f"""
+WITH v AS (SELECT id, role FROM accounts WHERE username = '{ORGANIZER}')
+SELECT k.id AS category_id, k.name, k.quota, k.price, s.title AS show_title, vn.name AS venue_name
+FROM ticket_categories k JOIN shows s ON k.show_id = s.id LEFT JOIN venues vn ON s.venue_id = vn.id
+WHERE (NOT EXISTS (SELECT 1 FROM v WHERE v.role = 'organizer')
+       OR s.organizer_id IN (SELECT id FROM v WHERE v.role = 'organizer'))
+  AND (contains({_fold('k.name')}, 'vip') OR contains({_fold('s.title')}, 'vip'))
+ORDER BY s.title, k.name, k.id
+"""
+
+SEAT_LIST_SQL = f"""
+WITH held AS (SELECT DISTINCT seat_id FROM tickets WHERE seat_id IS NOT NULL)
+SELECT st.id AS seat_id, v.name AS venue_name, st.section, st."row", st.number, 'available' AS seat_status
+FROM seats st JOIN venues v ON st.venue_id = v.id
+WHERE st.id NOT IN (SELECT seat_id FROM held)
+  AND (contains({_fold('st.section')}, '1') OR contains({_fold('st."row"')}, '1')
+       OR contains({_fold('st.number')}, '1') OR contains({_fold('v.name')}, '1'))
+ORDER BY v.name, st.section, st."row", st.number, st.id
+"""
+
+PROMOTION_LIST_SQL = f"""
+SELECT promo_code, discount_type, discount_value, start_date, end_date, usage_count, usage_limit,
+       CAST(usage_count AS VARCHAR) || ' / ' || CAST(usage_limit AS VARCHAR) AS usage_label
+FROM promotions WHERE contains({_fold('promo_code')}, 'gema') ORDER BY promo_code
+"""
+
+ARTIST_LIST_SQL = f"""
+SELECT id AS artist_id, name, CASE WHEN genre = '' THEN '-' ELSE genre END AS genre_label
+FROM artists WHERE {_fold('genre')} = 'rock' ORDER BY name, id
+"""
+
+ARTIST_GENRES_SQL = "SELECT DISTINCT genre FROM artists WHERE genre <> '' ORDER BY genre"
+
+ACCOUNT_PROFILES_SQL = f"""
+SELECT id AS account_id, username, email,
+       CASE role WHEN 'admin' THEN 'Administrator' WHEN 'organizer' THEN 'Organizer'
+                 WHEN 'customer' THEN 'Customer' ELSE role END AS role_label,
+       {_display('a')} AS display_name,
+       CASE role WHEN 'customer' THEN phone WHEN 'organizer' THEN contact_email END AS contact
+FROM accounts a
+"""
+
+SHOW_LIST_SQL = f"""
+WITH l AS (SELECT sa.show_id, list_sort(list(a.name)) AS names
+           FROM show_artists sa JOIN artists a ON sa.artist_id = a.id GROUP BY 1)
+SELECT s.id AS show_id, s.title, s.date, s.time, v.name AS venue_name,
+       coalesce(l.names, []::VARCHAR[]) AS artist_names
+FROM shows s LEFT JOIN venues v ON s.venue_id = v.id LEFT JOIN l ON l.show_id = s.id
+WHERE contains({_fold('s.title')}, 'festival')
+ORDER BY s.date, s.time, s.id
+"""
+
+VENUE_LIST_SQL = """
+SELECT id AS venue_id, name, address, city, capacity, seating_type,
+       CASE seating_type WHEN 'reserved' THEN 'Reserved Seating' WHEN 'free' THEN 'Free Seating'
+            ELSE seating_type END AS seating_label
+FROM venues ORDER BY name, id
+"""
+
+VENUE_OPTIONS_SQL = "SELECT id AS venue_id, name || ' - ' || city AS label FROM venues ORDER BY name, id"
+
+SHOW_OPTIONS_SQL = f"""
+WITH v AS (SELECT id, role FROM accounts WHERE username = '{ORGANIZER}')
+SELECT s.id AS show_id, s.title || ' - ' || coalesce(vn.name, 'Venue belum dipilih') AS label
+FROM shows s LEFT JOIN venues vn ON s.venue_id = vn.id
+WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.role = 'organizer')
+   OR s.organizer_id IN (SELECT id FROM v WHERE v.role = 'organizer')
+ORDER BY s.title, s.id
+"""
+
+CATEGORY_OPTIONS_SQL = """
+SELECT k.id AS category_id,
+       s.title || ' - ' || k.name || ' - Rp' || replace(CAST(k.price AS VARCHAR), '.', ',') AS label
+FROM ticket_categories k JOIN shows s ON k.show_id = s.id ORDER BY s.title, k.name, k.id
+"""
+
+PROMOTION_OPTIONS_SQL = """
+SELECT promo_code, CASE discount_type WHEN 'percent' THEN 'Persentase' WHEN 'nominal' THEN 'Nominal'
+                   ELSE discount_type END AS type_label
+FROM promotions ORDER BY promo_code
+"""
+
+ORDER_OPTIONS_SQL = f"""
+WITH v AS (SELECT id, role FROM accounts WHERE username = '{ORGANIZER}')
+SELECT o.id AS order_id, o.id || ' - ' || {_display('c')} || ' - ' || s.title AS label
+FROM ticket_orders o JOIN accounts c ON o.customer_id = c.id JOIN shows s ON o.show_id = s.id, v
+WHERE v.role = 'admin' OR (v.role = 'organizer' AND s.organizer_id = v.id)
+"""
+
+ENTITY_LABELS_SQL = """
+SELECT 'accounts' AS table_name, id AS row_id, username || ' (' || role || ')' AS label FROM accounts
+UNION ALL SELECT 'venues', id, name || ' - ' || city FROM venues
+UNION ALL SELECT 'artists', id, name FROM artists
+UNION ALL SELECT 'shows', id, title FROM shows
+UNION ALL SELECT 'ticket_categories', k.id, s.title || ' - ' || k.name
+          FROM ticket_categories k JOIN shows s ON k.show_id = s.id
+UNION ALL SELECT 'promotions', id, promo_code FROM promotions
+UNION ALL SELECT 'seats', st.id, v.name || ' - ' || st.section || ' - Baris ' || st."row" || ', No. ' || st.number
+          FROM seats st JOIN venues v ON st.venue_id = v.id
+UNION ALL SELECT 'ticket_orders', o.id, o.id || ' - ' || a.username || ' (' || a.role || ')'
+          FROM ticket_orders o JOIN accounts a ON o.customer_id = a.id
+UNION ALL SELECT DISTINCT 'tickets', id, code FROM tickets
+"""
+
+ORDER_DISPLAY_FIELDS_SQL = """
+WITH o AS (SELECT id, make_timestamp(epoch_us(order_date) + 25200000000) AS lt, total_amount, payment_status
+           FROM ticket_orders)
+SELECT id AS order_id, CAST(lt AS DATE) AS local_date,
+       strftime(lt, '%d') || ' ' || ['Jan','Feb','Mar','Apr','Mei','Jun','Jul','Agu','Sep','Okt','Nov','Des'][month(lt)]
+         || ' ' || strftime(lt, '%Y %H:%M') AS time_label,
+       'Rp' || replace(CAST(total_amount AS VARCHAR), '.', ',') AS amount_label,
+       CASE payment_status WHEN 'pending' THEN 'Pending' WHEN 'paid' THEN 'Paid' WHEN 'cancelled' THEN 'Cancelled'
+            ELSE payment_status END AS status_label
+FROM o
+"""
+
+ORDER_PRICE_QUOTES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM order_posts),
+q AS (SELECT r.request_id, CASE WHEN r.quantity IS NULL THEN 1 ELSE CAST(r.quantity AS BIGINT) END AS qty,
+             k.price, {_strip('r.promo_code')} AS code
+      FROM r JOIN ticket_categories k ON k.id = {_canon('r.category_id')}
+      WHERE r.quantity IS NULL OR (regexp_full_match(r.quantity, '[0-9]+') AND length(ltrim(r.quantity, '0')) <= 2)),
+m AS (SELECT q.*, arg_min(p.id, p.promo_code) AS pid, arg_min(p.discount_type, p.promo_code) AS dtype,
+             arg_min(p.discount_value, p.promo_code) AS dval
+      FROM q LEFT JOIN promotions p ON q.code <> '' AND {_fold('p.promo_code')} = {_fold('q.code')}
+      WHERE q.qty BETWEEN 1 AND 10
+      GROUP BY ALL)
+SELECT request_id, CAST(qty AS INTEGER) AS quantity, CAST(price * qty AS DECIMAL(14,2)) AS subtotal,
+       pid AS promotion_id,
+       CAST(greatest(round_even(price * qty - CASE WHEN dtype IS NULL THEN 0
+                                                WHEN dtype = 'percent' THEN price * qty * dval * 0.01
+                                                ELSE dval END, 2), 0) AS DECIMAL(14,2)) AS total
+FROM m
+"""
+
+CANONICAL_FORM_IDS_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (request_id) * FROM order_posts),
+f AS (SELECT DISTINCT ON (request_id) * FROM form_posts),
+raw AS (
+  SELECT request_id, 'category_id' AS field, category_id AS raw_value FROM o
+  UNION ALL SELECT request_id, 'target_id', target_id FROM f
+  UNION ALL SELECT request_id, 'order_id', form.order_id FROM f
+  UNION ALL SELECT request_id, 'category_id', form.category_id FROM f
+  UNION ALL SELECT request_id, 'seat_id', form.seat_id FROM f
+  UNION ALL SELECT request_id, 'show_id', form.show_id FROM f
+  UNION ALL SELECT request_id, 'venue_id', form.venue_id FROM f
+  UNION ALL SELECT request_id, 'artist_ids', unnest(artist_ids) FROM f)
+SELECT DISTINCT request_id, field, raw_value, {_canon('raw_value')} AS canonical
+FROM raw WHERE raw_value IS NOT NULL
+"""
+
+AUTHORIZE_REQUESTS_SQL = """
+WITH r AS (SELECT DISTINCT request_id, actor_id, 'order_create' AS action FROM order_posts
+           UNION ALL SELECT DISTINCT request_id, actor_id, action FROM form_posts),
+g AS (SELECT r.request_id, r.action,
+             CASE WHEN a.role IN ('customer','organizer','admin') THEN a.role ELSE 'guest' END AS actor_role
+      FROM r LEFT JOIN accounts a ON r.actor_id = a.id)
+SELECT request_id, action, actor_role,
+  CASE WHEN action = 'order_create' THEN actor_role = 'customer'
+       WHEN action IN ('order_update','order_delete','ticket_update','ticket_delete','promotion_create',
+                       'promotion_update','promotion_delete','artist_create','artist_update','artist_delete')
+         THEN actor_role = 'admin'
+       WHEN action IN ('ticket_create','category_create','category_update','category_delete','seat_create',
+                       'seat_update','seat_delete','venue_create','venue_update','venue_delete',
+                       'show_create','show_update')
+         THEN actor_role IN ('organizer','admin')
+       WHEN action = 'register' THEN actor_role = 'guest'
+       WHEN action = 'profile_update' THEN actor_role <> 'guest'
+       ELSE false END AS allowed
+FROM g
+"""
+
+VISIBLE_ORDERS_SQL = """
+SELECT a.id AS account_id, o.id AS order_id, 'customer' AS via
+FROM ticket_orders o JOIN accounts a ON o.customer_id = a.id WHERE a.role = 'customer'
+UNION ALL
+SELECT a.id, o.id, 'organizer'
+FROM ticket_orders o JOIN shows s ON o.show_id = s.id JOIN accounts a ON s.organizer_id = a.id
+WHERE a.role = 'organizer'
+"""
+
+SEAT_SUMMARY_SQL = """
+WITH held AS (SELECT DISTINCT seat_id FROM tickets WHERE seat_id IS NOT NULL),
+per AS (SELECT st.venue_id, count(*) AS total, count(h.seat_id) AS filled
+        FROM seats st LEFT JOIN held h ON h.seat_id = st.id GROUP BY 1)
+SELECT v.id AS venue_id, coalesce(per.total, 0)::BIGINT AS total, coalesce(per.filled, 0)::BIGINT AS filled,
+       (coalesce(per.total, 0) - coalesce(per.filled, 0))::BIGINT AS available
+FROM venues v LEFT JOIN per ON per.venue_id = v.id
+"""
+
+PROMOTION_SUMMARY_SQL = """
+SELECT count(*)::BIGINT AS total_promos, coalesce(sum(usage_count), 0)::BIGINT AS total_usage,
+       (count(*) FILTER (WHERE discount_type = 'percent'))::BIGINT AS percent_count
+FROM promotions
+"""
+
+DASHBOARD_COUNTS_SQL = """
+WITH t AS (SELECT DISTINCT id, order_id FROM tickets),
+ot AS (SELECT o.id, o.customer_id, o.show_id, count(t.id) AS n FROM ticket_orders o LEFT JOIN t ON t.order_id = o.id
+       GROUP BY ALL),
+org AS (SELECT s.organizer_id AS k, sum(ot.n) AS tk, count(*) AS od FROM ot JOIN shows s ON ot.show_id = s.id
+        GROUP BY 1),
+orgs AS (SELECT organizer_id AS k, count(*) AS sh FROM shows GROUP BY 1),
+cust AS (SELECT customer_id AS k, sum(n) AS tk, count(*) AS od FROM ot GROUP BY 1)
+SELECT a.id AS account_id, a.role,
+  (CASE a.role WHEN 'admin' THEN (SELECT count(*) FROM t) WHEN 'customer' THEN coalesce(c.tk, 0)
+               ELSE coalesce(g.tk, 0) END)::BIGINT AS tickets_count,
+  (CASE a.role WHEN 'admin' THEN (SELECT count(*) FROM ticket_orders) WHEN 'customer' THEN coalesce(c.od, 0)
+               ELSE coalesce(g.od, 0) END)::BIGINT AS orders_count,
+  (CASE a.role WHEN 'organizer' THEN coalesce(h.sh, 0) ELSE (SELECT count(*) FROM shows) END)::BIGINT AS shows_count,
+  (SELECT count(*) FROM seats)::BIGINT AS seats_count
+FROM accounts a LEFT JOIN cust c ON c.k = a.id LEFT JOIN org g ON g.k = a.id LEFT JOIN orgs h ON h.k = a.id
+WHERE a.role IN ('customer', 'organizer', 'admin')
+"""
+
+SHOW_QUOTA_SQL = """
+WITH q AS (SELECT show_id, sum(quota) AS tq FROM ticket_categories GROUP BY 1)
+SELECT s.id AS show_id, coalesce(q.tq, 0)::BIGINT AS total_quota, v.capacity,
+       (v.capacity - coalesce(q.tq, 0))::BIGINT AS headroom
+FROM shows s LEFT JOIN q ON q.show_id = s.id LEFT JOIN venues v ON s.venue_id = v.id
+"""
+
+SHOW_SALES_SQL = """
+WITH o AS (SELECT show_id, count(*) n, count(*) FILTER (WHERE payment_status='paid') p,
+                  count(*) FILTER (WHERE payment_status='pending') q,
+                  sum(total_amount) FILTER (WHERE payment_status='paid') r
+           FROM ticket_orders GROUP BY 1),
+t AS (SELECT o.show_id, count(*) n, count(*) FILTER (WHERE t.status='active') a,
+             count(*) FILTER (WHERE t.status='used') u, count(t.seat_id) st
+      FROM (SELECT DISTINCT * FROM tickets) t JOIN ticket_orders o ON t.order_id = o.id GROUP BY 1)
+SELECT s.id AS show_id, coalesce(o.n,0)::BIGINT AS orders, coalesce(o.p,0)::BIGINT AS paid_orders,
+       coalesce(o.q,0)::BIGINT AS pending_orders, coalesce(o.r,0)::DECIMAL(22,2) AS revenue,
+       coalesce(t.n,0)::BIGINT AS tickets, coalesce(t.a,0)::BIGINT AS active_tickets,
+       coalesce(t.u,0)::BIGINT AS used_tickets, coalesce(t.st,0)::BIGINT AS seated_tickets
+FROM shows s LEFT JOIN o ON o.show_id = s.id LEFT JOIN t ON t.show_id = s.id
+"""
+
+CATEGORY_SALES_SQL = """
+WITH t AS (SELECT category_id, count(*) n, count(*) FILTER (WHERE status='active') a,
+                  count(*) FILTER (WHERE status='used') u, count(*) FILTER (WHERE status='cancelled') c
+           FROM (SELECT DISTINCT * FROM tickets) GROUP BY 1)
+SELECT k.id AS category_id, k.quota, coalesce(t.n,0)::BIGINT AS tickets, coalesce(t.a,0)::BIGINT AS active,
+       coalesce(t.u,0)::BIGINT AS used, coalesce(t.c,0)::BIGINT AS cancelled,
+       (coalesce(t.n,0) - coalesce(t.a,0) - coalesce(t.u,0) - coalesce(t.c,0))::BIGINT AS other_status,
+       (k.quota - (coalesce(t.n,0) - coalesce(t.c,0)))::BIGINT AS remaining
+FROM ticket_categories k LEFT JOIN t ON t.category_id = k.id
+"""
+
+PROMOTION_PERFORMANCE_SQL = """
+WITH o AS (SELECT promotion_id, count(*) n, count(*) FILTER (WHERE payment_status='paid') p,
+                  sum(total_amount) FILTER (WHERE payment_status='paid') r
+           FROM ticket_orders WHERE promotion_id IS NOT NULL GROUP BY 1)
+SELECT p.id AS promotion_id, p.promo_code, coalesce(o.n,0)::BIGINT AS orders, coalesce(o.p,0)::BIGINT AS paid_orders,
+       coalesce(o.r,0)::DECIMAL(22,2) AS paid_revenue, p.usage_count, p.usage_limit,
+       greatest(p.usage_limit - p.usage_count, 0)::INTEGER AS remaining
+FROM promotions p LEFT JOIN o ON o.promotion_id = p.id
+"""
+
+ORGANIZER_DAILY_REVENUE_SQL = f"""
+SELECT s.organizer_id, {_jakarta_date('o.order_date')} AS local_date, count(*)::BIGINT AS paid_orders,
+       sum(o.total_amount)::DECIMAL(22,2) AS revenue
+FROM ticket_orders o JOIN shows s ON o.show_id = s.id
+WHERE o.payment_status = 'paid' AND s.organizer_id IS NOT NULL
+GROUP BY 1, 2
+"""
