@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loket.operators import listings, relations, requests, summaries
 from loket.operators.common import lookup_viewer
-from loket.functions.text import PY_WHITESPACE
+from loket.plans.sql_text import _canon, _display, _fold, _jakarta_date, _strip
 from loket.sources.tables import read_table, read_tables
 
 ORGANIZER = "gema.nusantara.live"
@@ -217,36 +217,6 @@ def approx_show_buyers(spark: SparkSession, path: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) stating what each report returns, over views
 # named after the tables. Tests compare the jobs above with these queries.
 
-def _fold(x: str) -> str:
-    return f"translate({x}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-
-
-def _jakarta_date(ts: str) -> str:
-    return f"CAST(make_timestamp(epoch_us({ts}) + 25200000000) AS DATE)"
-
-
-def _display(alias: str) -> str:
-    return (
-        f"coalesce(CASE WHEN {alias}.role = 'organizer' THEN nullif({alias}.organizer_name, '') END, "
-        f"nullif({alias}.full_name, ''), {alias}.username)"
-    )
-
-
-_WS = "||".join(f"chr({ord(c)})" for c in PY_WHITESPACE)
-
-
-def _strip(x: str) -> str:
-    return f"trim({x}, {_WS})"
-
-
-def _canon(x: str) -> str:
-    s = f"replace(regexp_replace(regexp_replace(regexp_replace({x}, 'urn:', '', 'gi'), 'uuid:', '', 'gi'), '^[{{}}]+|[{{}}]+$', '', 'g'), '-', '')"
-    return (
-        f"CASE WHEN regexp_full_match({s}, '[0-9a-fA-F]{{32}}') THEN "
-        f"lower(substr({s},1,8)||'-'||substr({s},9,4)||'-'||substr({s},13,4)||'-'||substr({s},17,4)||'-'||substr({s},21,12)) END"
-    )
-
-
 ORGANIZER_ORDER_SUMMARY_SQL = f"""
 SELECT count(*)::BIGINT AS total_orders,
        (count(*) FILTER (WHERE o.payment_status = 'paid'))::BIGINT AS paid_count,

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loket.functions.numbers import ASCII_OF_DIGITS, UNICODE_DIGITS
 from loket.operators import accounts, catalog, orders, tickets, updates
-from loket.operators.common import lookup_viewer
 from loket.operators.requests import merged_log
+from loket.plans.sql_text import _canon, _fold, _jakarta_date, _strip
 from loket.sources.schemas import ENTITY_SCHEMAS
 from loket.sources.snapshots import dataset_base, publish
 from loket.sources.tables import Tables, read_table, read_tables, table_path
@@ -213,3 +214,282 @@ def write_shows(spark: SparkSession, path: str) -> DataFrame:
     db = read_tables(spark, path)
     out, new = catalog.write_shows(db, _forms(spark, path))
     return publish_outcome(spark, path, "show_outcomes", out, {"shows": new.shows, "show_artists": new.show_artists})
+
+
+# ----------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the outcomes of the write jobs whose rules
+# plain SQL can state; tests compare the jobs above with them.
+
+
+
+def _role(alias: str = "acc") -> str:
+    return f"CASE WHEN {alias}.role IN ('customer','organizer','admin') THEN {alias}.role ELSE 'guest' END"
+
+
+def _order_outcomes_sql(order_by: str) -> str:
+    digits = f"translate(quantity, '{UNICODE_DIGITS}', '{ASCII_OF_DIGITS}')"
+    return f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM order_posts),
+a AS (SELECT r.*, {_role()} AS actor_role, k.id AS c_id, k.price,
+             {_strip('r.promo_code')} AS code, {_jakarta_date('r.ts')} AS day,
+             r.quantity IS NULL OR regexp_full_match(r.quantity, '\\p{{Nd}}+') AS well
+      FROM r LEFT JOIN accounts acc ON r.actor_id = acc.id
+      LEFT JOIN ticket_categories k ON k.id = {_canon('r.category_id')}),
+b AS (SELECT a.*, CASE WHEN quantity IS NULL THEN 1
+                       WHEN well AND length(ltrim({digits}, '0')) <= 18 THEN CAST({digits} AS BIGINT) END AS qty
+      FROM a),
+c AS (SELECT b.*, CASE WHEN actor_role <> 'customer' THEN 'forbidden'
+                       WHEN category_id IS NULL OR category_id = '' OR NOT well THEN 'bad_input'
+                       WHEN qty IS NULL OR qty NOT BETWEEN 1 AND 10 THEN 'quantity_range'
+                       WHEN c_id IS NULL THEN 'not_found' END AS pre,
+             coalesce(code, '') <> '' AS code_given
+      FROM b),
+d AS (SELECT c.*, p.id AS p_id, p.discount_type, p.discount_value, p.usage_limit, p.usage_count,
+             coalesce(p.id IS NOT NULL AND p.start_date <= c.day AND c.day <= p.end_date, false) AS date_ok
+      FROM c LEFT JOIN promotions p ON c.code_given AND {_fold('p.promo_code')} = {_fold('c.code')}),
+e AS (SELECT d.*, pre IS NULL AND code_given AND date_ok AS competing FROM d),
+f AS (SELECT e.*, CASE WHEN competing THEN row_number() OVER (PARTITION BY p_id, competing ORDER BY {order_by}) END AS rk
+      FROM e),
+g AS (SELECT f.*, coalesce(competing AND rk <= usage_limit - usage_count, false) AS use_promo FROM f),
+h AS (SELECT g.*, CASE WHEN pre IS NOT NULL THEN pre WHEN code_given AND NOT use_promo THEN 'promo_unavailable' END
+               AS reason
+      FROM g)
+SELECT request_id, seq, reason, c_id AS category_id,
+       CASE WHEN reason IS NULL AND use_promo THEN p_id END AS promotion_id,
+       CASE WHEN reason IS NULL THEN CAST(greatest(round_even(
+            price * CAST(qty AS DECIMAL(4,0)) - CASE WHEN NOT use_promo THEN 0
+                 WHEN discount_type = 'percent' THEN price * CAST(qty AS DECIMAL(4,0)) * discount_value * 0.01
+                 ELSE discount_value END, 2), 0) AS DECIMAL(12,2)) END AS order_total,
+       day
+FROM h
+"""
+
+
+PLACE_ORDERS_SQL = f"""
+SELECT request_id, seq, reason, category_id, promotion_id, order_total
+FROM ({_order_outcomes_sql('seq')})
+"""
+
+ORDER_OUTCOME_DAILY_SQL = f"""
+SELECT day AS local_date, coalesce(reason, 'accepted') AS outcome, count(*)::BIGINT AS requests
+FROM ({_order_outcomes_sql('seq')}) GROUP BY 1, 2
+"""
+
+STREAM_PLACE_ORDERS_SQL = f"""
+SELECT request_id, seq, reason, promotion_id, order_total
+FROM ({_order_outcomes_sql('logged_at, seq')})
+"""
+
+
+def _form_requests(action_filter: str) -> str:
+    return f"""r AS (SELECT DISTINCT ON (request_id) * FROM form_posts WHERE {action_filter}),
+ra AS (SELECT r.*, {_role()} AS actor_role FROM r LEFT JOIN accounts acc ON r.actor_id = acc.id)"""
+
+
+UPDATE_ORDERS_SQL = f"""
+WITH {_form_requests("action = 'order_update'")},
+a AS (SELECT ra.request_id, ra.seq, ra.form.payment_status AS ps, ra.actor_role, o.id AS o_id,
+             o.payment_status AS stored
+      FROM ra LEFT JOIN ticket_orders o ON o.id = {_canon('ra.target_id')}),
+b AS (SELECT a.*, CASE WHEN actor_role <> 'admin' THEN 'forbidden' WHEN o_id IS NULL THEN 'not_found' END AS reason
+      FROM a)
+SELECT request_id, seq, reason, o_id AS order_id,
+       CASE WHEN reason IS NULL THEN coalesce(last_value(ps IGNORE NULLS) OVER (
+            PARTITION BY o_id, reason IS NULL ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), stored)
+       END AS status_after
+FROM b
+"""
+
+
+def _first_delete(table: str, action: str, allowed: str, extra_cols: str = "", scope: str = "true",
+                  joins: str = "") -> str:
+    return f"""
+WITH {_form_requests(f"action = '{action}'")},
+a AS (SELECT ra.*, t.id AS t_id {extra_cols} FROM ra LEFT JOIN {table} t ON t.id = {_canon('ra.target_id')} {joins}),
+b AS (SELECT a.*, actor_role IN ({allowed}) AS allowed, t_id IS NOT NULL AND ({scope}) AS valid FROM a),
+c AS (SELECT b.*, CASE WHEN allowed AND valid THEN row_number() OVER (PARTITION BY t_id, allowed AND valid ORDER BY seq)
+                  END AS k FROM b)
+"""
+
+
+DELETE_ORDERS_SQL = _first_delete("ticket_orders", "order_delete", "'admin'") + """
+, n AS (SELECT order_id, count(DISTINCT id) AS n FROM tickets GROUP BY 1)
+SELECT request_id, seq, CASE WHEN NOT allowed THEN 'forbidden' WHEN k IS DISTINCT FROM 1 THEN 'not_found' END AS reason,
+       (CASE WHEN allowed AND k = 1 THEN coalesce(n.n, 0) ELSE 0 END)::BIGINT AS tickets_removed
+FROM c LEFT JOIN n ON n.order_id = c.t_id
+"""
+
+DELETE_TICKETS_SQL = _first_delete("(SELECT DISTINCT id, seat_id FROM tickets)", "ticket_delete", "'admin'",
+                                   ", t.seat_id AS t_seat") + """
+SELECT request_id, seq, CASE WHEN NOT allowed THEN 'forbidden' WHEN k IS DISTINCT FROM 1 THEN 'not_found' END AS reason,
+       CASE WHEN allowed AND k = 1 THEN t_seat END AS seat_freed
+FROM c
+"""
+
+DELETE_PROMOTIONS_SQL = _first_delete("promotions", "promotion_delete", "'admin'") + """
+, n AS (SELECT promotion_id, count(*) AS n FROM ticket_orders WHERE promotion_id IS NOT NULL GROUP BY 1)
+SELECT request_id, seq, CASE WHEN NOT allowed THEN 'forbidden' WHEN k IS DISTINCT FROM 1 THEN 'not_found' END AS reason,
+       (CASE WHEN allowed AND k = 1 THEN coalesce(n.n, 0) ELSE 0 END)::BIGINT AS orders_detached
+FROM c LEFT JOIN n ON n.promotion_id = c.t_id
+"""
+
+DELETE_ARTISTS_SQL = _first_delete("artists", "artist_delete", "'admin'") + """
+, n AS (SELECT artist_id, count(*) AS n FROM show_artists GROUP BY 1)
+SELECT request_id, seq, CASE WHEN NOT allowed THEN 'forbidden' WHEN k IS DISTINCT FROM 1 THEN 'not_found' END AS reason,
+       (CASE WHEN allowed AND k = 1 THEN coalesce(n.n, 0) ELSE 0 END)::BIGINT AS lineup_rows_removed
+FROM c LEFT JOIN n ON n.artist_id = c.t_id
+"""
+
+DELETE_CATEGORIES_SQL = _first_delete(
+    "ticket_categories", "category_delete", "'organizer', 'admin'", ", s.organizer_id AS s_org",
+    scope="actor_role = 'admin' OR s_org = actor_id", joins="LEFT JOIN shows s ON s.id = t.show_id",
+) + """
+, n AS (SELECT category_id, count(DISTINCT id) AS n FROM tickets GROUP BY 1)
+SELECT request_id, seq, CASE WHEN NOT allowed THEN 'forbidden' WHEN k IS DISTINCT FROM 1 THEN 'not_found' END AS reason,
+       (CASE WHEN allowed AND k = 1 THEN coalesce(n.n, 0) ELSE 0 END)::BIGINT AS tickets_removed
+FROM c LEFT JOIN n ON n.category_id = c.t_id
+"""
+
+DELETE_SEATS_SQL = _first_delete(
+    "seats", "seat_delete", "'organizer', 'admin'", ", t.id IN (SELECT seat_id FROM tickets WHERE seat_id IS NOT NULL) AS held",
+    scope="NOT held",
+) + """
+SELECT request_id, seq,
+       CASE WHEN NOT allowed THEN 'forbidden' WHEN t_id IS NULL THEN 'not_found' WHEN held THEN 'seat_assigned'
+            WHEN k IS DISTINCT FROM 1 THEN 'not_found' END AS reason,
+       t_id AS seat_id
+FROM c
+"""
+
+CREATE_ARTISTS_SQL = f"""
+WITH {_form_requests("action = 'artist_create'")},
+a AS (SELECT ra.*, {_strip("coalesce(ra.form.name, '')")} AS n, {_strip("coalesce(ra.form.genre, '')")} AS g FROM ra),
+b AS (SELECT a.*, CASE WHEN actor_role <> 'admin' THEN 'forbidden' WHEN n = '' THEN 'required' END AS reason FROM a)
+SELECT request_id, seq, reason, CASE WHEN reason IS NULL THEN n END AS name, CASE WHEN reason IS NULL THEN g END AS genre
+FROM b
+"""
+
+UPDATE_ARTISTS_SQL = f"""
+WITH {_form_requests("action = 'artist_update'")},
+a AS (SELECT ra.*, t.id AS a_id, {_strip("coalesce(ra.form.name, '')")} AS n, {_strip("coalesce(ra.form.genre, '')")} AS g
+      FROM ra LEFT JOIN artists t ON t.id = {_canon('ra.target_id')}),
+b AS (SELECT a.*, CASE WHEN actor_role <> 'admin' THEN 'forbidden' WHEN a_id IS NULL THEN 'not_found'
+                       WHEN n = '' THEN 'required' END AS reason FROM a)
+SELECT request_id, seq, reason, a_id AS artist_id, CASE WHEN reason IS NULL THEN n END AS name_after,
+       CASE WHEN reason IS NULL THEN g END AS genre_after
+FROM b
+"""
+
+CREATE_SEATS_SQL = f"""
+WITH {_form_requests("action = 'seat_create'")},
+a AS (SELECT ra.*, v.id AS v_id, {_strip('ra.form.section')} AS sec, {_strip('ra.form."row"')} AS rw,
+             {_strip('ra.form.number')} AS num
+      FROM ra LEFT JOIN venues v ON v.id = {_canon('ra.form.venue_id')}),
+b AS (SELECT a.*, CASE WHEN actor_role NOT IN ('organizer','admin') THEN 'forbidden'
+                       WHEN coalesce(form.venue_id, '') = '' OR coalesce(sec, '') = '' OR coalesce(rw, '') = ''
+                            OR coalesce(num, '') = '' THEN 'required'
+                       WHEN v_id IS NULL THEN 'venue_not_found'
+                       WHEN EXISTS (SELECT 1 FROM seats s WHERE s.venue_id = a.v_id AND s.section = a.sec
+                                    AND s."row" = a.rw AND s.number = a.num) THEN 'duplicate' END AS pre
+      FROM a),
+c AS (SELECT b.*, CASE WHEN pre IS NULL THEN row_number() OVER (PARTITION BY v_id, sec, rw, num, pre IS NULL ORDER BY seq)
+                  END AS k FROM b)
+SELECT request_id, seq, coalesce(pre, CASE WHEN k > 1 THEN 'duplicate' END) AS reason, v_id AS venue_id,
+       sec AS section, rw AS "row", num AS number
+FROM c
+"""
+
+
+def _issue_sql(order_by: str) -> str:
+    return f"""
+WITH {_form_requests("action = 'ticket_create'")},
+held AS (SELECT DISTINCT seat_id FROM tickets WHERE seat_id IS NOT NULL),
+a AS (SELECT ra.*, o.id AS o_id, o.show_id AS o_show, s.organizer_id AS sh_org, s.venue_id AS sh_venue,
+             k.id AS c_id, k.show_id AS c_show, st.id AS s_id, st.venue_id AS s_venue,
+             coalesce(ra.form.seat_id, '') <> '' AS seat_given,
+             st.id IN (SELECT seat_id FROM held) AS is_held
+      FROM ra LEFT JOIN ticket_orders o ON o.id = {_canon('ra.form.order_id')}
+      LEFT JOIN shows s ON s.id = o.show_id
+      LEFT JOIN ticket_categories k ON k.id = {_canon('ra.form.category_id')}
+      LEFT JOIN seats st ON st.id = {_canon('ra.form.seat_id')}),
+b AS (SELECT a.*, CASE WHEN actor_role NOT IN ('organizer','admin') THEN 'forbidden'
+                       WHEN coalesce(form.order_id, '') = '' OR coalesce(form.category_id, '') = '' THEN 'required'
+                       WHEN o_id IS NULL OR (actor_role = 'organizer' AND sh_org IS DISTINCT FROM actor_id)
+                            THEN 'order_not_found'
+                       WHEN c_id IS NULL OR c_show IS DISTINCT FROM o_show THEN 'category_not_found'
+                       WHEN seat_given AND (s_id IS NULL OR coalesce(is_held, false) OR sh_venue IS NULL
+                            OR s_venue IS DISTINCT FROM sh_venue) THEN 'seat_not_found' END AS pre
+      FROM a),
+c AS (SELECT b.*, CASE WHEN pre IS NULL AND seat_given
+                       THEN row_number() OVER (PARTITION BY s_id, pre IS NULL AND seat_given ORDER BY {order_by}) END AS k
+      FROM b)
+SELECT request_id, seq, coalesce(pre, CASE WHEN seat_given AND k > 1 THEN 'seat_not_found' END) AS reason,
+       CASE WHEN pre IS NULL AND seat_given AND k = 1 THEN s_id END AS seat_id
+FROM c
+"""
+
+
+ISSUE_TICKETS_SQL = _issue_sql("seq")
+STREAM_ISSUE_TICKETS_SQL = _issue_sql("logged_at, seq")
+
+INGEST_REQUEST_LOGS_SQL = f"""
+WITH u AS (SELECT request_id, seq, 'order_create' AS action, actor_id, ts, logged_at FROM order_posts
+           UNION ALL SELECT request_id, seq, action, actor_id, ts, logged_at FROM form_posts)
+SELECT DISTINCT request_id, seq, action, actor_id, ts, {_jakarta_date('ts')} AS local_date,
+       logged_at > ts + INTERVAL 1 HOUR AS late
+FROM u
+"""
+
+STREAM_HOURLY_REQUESTS_SQL = """
+WITH u AS (SELECT DISTINCT request_id, 'order_create' AS action, ts FROM order_posts
+           UNION ALL SELECT DISTINCT request_id, action, ts FROM form_posts)
+SELECT action, make_timestamp((epoch_us(ts) + 25200000000) // 3600000000 * 3600000000 - 25200000000) AS hour_start,
+       count(*)::BIGINT AS requests
+FROM u GROUP BY 1, 2
+"""
+
+LOAD_SNAPSHOT_SQL = """
+SELECT 'accounts' AS table_name, (SELECT count(*) FROM accounts)::BIGINT AS rows_read,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM accounts))::BIGINT AS rows_written
+UNION ALL SELECT 'venues', (SELECT count(*) FROM venues), (SELECT count(*) FROM (SELECT DISTINCT * FROM venues))
+UNION ALL SELECT 'artists', (SELECT count(*) FROM artists), (SELECT count(*) FROM (SELECT DISTINCT * FROM artists))
+UNION ALL SELECT 'shows', (SELECT count(*) FROM shows), (SELECT count(*) FROM (SELECT DISTINCT * FROM shows))
+UNION ALL SELECT 'show_artists', (SELECT count(*) FROM show_artists),
+                 (SELECT count(*) FROM (SELECT DISTINCT * FROM show_artists))
+UNION ALL SELECT 'ticket_categories', (SELECT count(*) FROM ticket_categories),
+                 (SELECT count(*) FROM (SELECT DISTINCT * FROM ticket_categories))
+UNION ALL SELECT 'promotions', (SELECT count(*) FROM promotions),
+                 (SELECT count(*) FROM (SELECT DISTINCT * FROM promotions))
+UNION ALL SELECT 'seats', (SELECT count(*) FROM seats), (SELECT count(*) FROM (SELECT DISTINCT * FROM seats))
+UNION ALL SELECT 'ticket_orders', (SELECT count(*) FROM ticket_orders),
+                 (SELECT count(*) FROM (SELECT DISTINCT * FROM ticket_orders))
+UNION ALL SELECT 'tickets', (SELECT count(*) FROM tickets), (SELECT count(*) FROM (SELECT DISTINCT * FROM tickets))
+"""
+
+PURGE_ACCOUNT_SQL = f"""
+WITH g AS (SELECT id FROM accounts WHERE username = '{BULK_BUYER}'),
+o AS (SELECT id FROM ticket_orders WHERE customer_id IN (SELECT id FROM g))
+SELECT 'accounts' AS table_name, (SELECT count(*) FROM g)::BIGINT AS rows_removed, 0::BIGINT AS rows_changed
+UNION ALL SELECT 'ticket_orders', (SELECT count(*) FROM o), 0
+UNION ALL SELECT 'tickets', (SELECT count(DISTINCT id) FROM tickets WHERE order_id IN (SELECT id FROM o)), 0
+UNION ALL SELECT 'shows', 0, (SELECT count(*) FROM shows WHERE organizer_id IN (SELECT id FROM g))
+"""
+
+UPDATE_PROFILES_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) r.*, a.role AS a_role FROM form_posts r JOIN accounts a ON r.actor_id = a.id
+           WHERE r.action = 'profile_update'),
+v AS (SELECT actor_id,
+        arg_max({_strip('form.full_name')}, seq) FILTER (WHERE form.full_name IS NOT NULL AND a_role <> 'organizer') AS full_name,
+        arg_max({_strip('form.phone')}, seq) FILTER (WHERE form.phone IS NOT NULL AND a_role = 'customer') AS phone,
+        arg_max({_strip('form.organizer_name')}, seq) FILTER (WHERE form.organizer_name IS NOT NULL AND a_role = 'organizer')
+          AS organizer_name,
+        arg_max({_strip('form.contact_email')}, seq) FILTER (WHERE form.contact_email IS NOT NULL AND a_role = 'organizer')
+          AS contact_email,
+        arg_max({_strip('form.email')}, seq) FILTER (WHERE form.email IS NOT NULL AND a_role NOT IN ('organizer', 'customer'))
+          AS email
+      FROM r GROUP BY actor_id)
+SELECT a.id AS account_id, coalesce(v.full_name, a.full_name) AS full_name, coalesce(v.phone, a.phone) AS phone,
+       coalesce(v.organizer_name, a.organizer_name) AS organizer_name,
+       coalesce(v.contact_email, a.contact_email) AS contact_email, coalesce(v.email, a.email) AS email
+FROM accounts a JOIN v ON v.actor_id = a.id
+"""
