@@ -54,6 +54,10 @@ def load_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def ingest_request_logs(spark: SparkSession, path: str) -> DataFrame:
     """Both request logs merged, deduplicated and written partitioned by Jakarta date."""
     log = merged_log(read_table(spark, path, "order_posts"), _forms(spark, path))
+    # Range-partitioned on (date, seq): each file holds a run of days, and a
+    # busy day is split across several files instead of landing in one task.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    log = log.repartitionByRange(parts, "local_date", "seq")
     _, locations = publish(spark, dataset_base(spark, path), {"request_log": log},
                            partition_by={"request_log": ["local_date"]})
     return spark.read.parquet(locations["request_log"]).select(
