@@ -26,8 +26,12 @@ def hourly_requests_stream(spark: SparkSession, path: str, run_dir: str | None =
         "request_id", F.lit("order_create").alias("action"), "ts"
     )
     forms = stream_table(spark, path, "form_posts", files_per_batch).select("request_id", "action", "ts")
+    # The key columns get a fixed nullability: while one log has no files yet its
+    # branch of the union is pruned, and the state schema must not change when
+    # files arrive later.
     counts = (
         orders.unionByName(forms)
+        .withColumn("action", F.coalesce(F.col("action"), F.lit("")))
         .dropDuplicates(["request_id"])
         .groupBy("action", local_hour_start("ts").alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("requests"))
