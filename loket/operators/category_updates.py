@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loket.operators.common import settle
+
 from loket.functions.ids import canonical_uuid
 from loket.operators.catalog import STAFF_ROLES, category_form, category_value_reason
 from loket.operators.requests import actor_role, form_log
@@ -48,7 +50,7 @@ def update_categories(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, Dat
         "request_id", "seq", "target", "actor_id", "actor_role", "form_fail",
         F.col("sh_id").alias("new_show"), F.col("quota_v").cast("bigint").alias("new_quota"),
         F.col("nm").alias("new_name"), F.col("price_v").cast("decimal(12,2)").alias("new_price"),
-    ).checkpoint(eager=True)
+    ).transform(settle)
     base_tot = base.groupBy(F.col("b_show").alias("bt_show")).agg(F.sum("b_quota").alias("bt"))
     spark = r.sparkSession
     overrides = spark.createDataFrame([], "o_id string, o_show string, o_quota bigint, o_name string, o_price decimal(12,2)")
@@ -95,7 +97,7 @@ def update_categories(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, Dat
         )
         verdict = lead.withColumn("reason", reason).select(
             "request_id", "target", "reason", "new_show", "new_quota", "new_name", "new_price"
-        ).checkpoint(eager=True)
+        ).transform(settle)
         decided.append(verdict.select("request_id", "reason", "new_show", "new_quota"))
         acc = verdict.filter(F.col("reason").isNull()).select(
             F.col("target").alias("o_id"), F.col("new_show").alias("o_show"), F.col("new_quota").alias("o_quota"),
@@ -104,9 +106,9 @@ def update_categories(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, Dat
         overrides = (
             overrides.join(acc.select(F.col("o_id").alias("m_id")), F.col("o_id") == F.col("m_id"), "left_anti")
             .unionByName(acc)
-            .checkpoint(eager=True)
+            .transform(settle)
         )
-        pending = pending.join(verdict.select("request_id"), "request_id", "left_anti").checkpoint(eager=True)
+        pending = settle(pending.join(verdict.select("request_id"), "request_id", "left_anti"))
     else:
         raise RuntimeError("conflict chain longer than the round limit")
     verdicts = (

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from loket.sources.snapshots import scratch_path
+
 # Largest row count a side may have to be broadcast explicitly. Above it the
 # planner (with adaptive execution) picks the join strategy at run time.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -25,6 +27,21 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     return F.broadcast(df) if n <= limit else df
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, write it to the shared checkpoint folder and read it back.
+
+    Write operators derive several tables from the same judged requests; without
+    this each derived table would recompute every join and rank, and a lost
+    executor would recompute from the scans. Writing a Parquet table computes the
+    rows once (an eager RDD checkpoint computes them twice unless cached) and the
+    read-back is columnar, so later steps prune what they do not use.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "settled")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def spread_null_key(key: Column, row_id: Column) -> Column:
     """A join key in which NULLs are replaced by distinct values that match nothing.
 

@@ -17,7 +17,7 @@ from loket.functions.ids import canonical_uuid, uuid_from_hash
 from loket.functions.labels import local_date
 from loket.functions.pricing import discounted_total, subtotal
 from loket.functions.text import fold_ascii, present, strip
-from loket.operators.common import broadcast_if_small
+from loket.operators.common import broadcast_if_small, settle
 from loket.operators.ordering import carry_last, first_per_key, rank_within
 from loket.operators.requests import actor_role, form_log, quantity_parts
 from loket.sources.tables import Tables, distinct_requests, distinct_tickets
@@ -113,14 +113,14 @@ def place_orders(db: Tables, order_posts: DataFrame) -> OrderPlacement:
     requests took the promotion: its rank among them, computed without
     gathering the promotion's requests in one task, decides.
     """
-    judged = judge_order_requests(db, distinct_requests(order_posts))
+    judged = settle(judge_order_requests(db, distinct_requests(order_posts)))
     competing = judged.filter(F.col("pre_reason").isNull() & F.col("code_given") & F.col("promo_ok"))
     ranks = rank_within(competing.select("request_id", "seq", "p_id"), "p_id", "seq", "use_rank").select(
         F.col("request_id").alias("rk_id"), "use_rank"
     )
     judged = judged.join(ranks, judged["request_id"] == ranks["rk_id"], "left")
     within = F.coalesce(F.col("use_rank") <= (F.col("usage_limit") - F.col("usage_count")), F.lit(False))
-    outcomes = finish_order_outcomes(judged, within)
+    outcomes = settle(finish_order_outcomes(judged, within))
     new_orders = outcomes.filter(F.col("reason").isNull()).select(
         uuid_from_hash(F.lit("order"), F.col("request_id")).alias("id"),
         F.col("ts").alias("order_date"),
@@ -165,7 +165,7 @@ def update_orders(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFra
     o = db.ticket_orders.select(F.col("id").alias("o_id"), F.col("payment_status").alias("stored"))
     r = r.join(o, canonical_uuid("target_id") == F.col("o_id"), "left")
     reason = F.when(F.col("actor_role") != "admin", "forbidden").when(F.col("o_id").isNull(), "not_found")
-    r = r.withColumn("reason", reason).withColumn("new_status", F.col("form.payment_status"))
+    r = settle(r.withColumn("reason", reason).withColumn("new_status", F.col("form.payment_status")))
     ok = r.filter(F.col("reason").isNull())
     carried = carry_last(ok.select("request_id", "seq", "o_id", "new_status", "stored"), "o_id",
                          F.col("new_status"), "seq", "carried")
@@ -210,7 +210,7 @@ def delete_orders(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFra
     is_admin = F.col("actor_role") == "admin"
     r = first_valid_delete(r, is_admin & F.col("o_id").isNotNull(), "o_id")
     reason = F.when(~is_admin, "forbidden").when(~F.coalesce(F.col("is_first"), F.lit(False)), "not_found")
-    r = r.withColumn("reason", reason)
+    r = settle(r.withColumn("reason", reason))
     removed = r.filter(F.col("reason").isNull()).select(F.col("o_id").alias("gone"))
     t = distinct_tickets(db.tickets)
     per_order = t.groupBy(F.col("order_id").alias("t_order")).agg(F.count(F.lit(1)).alias("n"))

@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loket.operators.common import settle
+
 # Upper bound on rounds; a longer conflict chain fails loudly instead of looping.
 MAX_ROUNDS = 512
 
@@ -45,17 +47,17 @@ def greedy_unique(cand: DataFrame, keys: list[str]) -> DataFrame:
     Returns the accepted rows of ``cand``.
     """
     key_array = F.array(*[F.concat(F.lit(f"{i}\u0001"), F.col(k)) for i, k in enumerate(keys)])
-    pending = cand.checkpoint(eager=True)
+    pending = settle(cand)
     accepted: list[DataFrame] = []
     for _ in range(MAX_ROUNDS):
         if pending.isEmpty():
             return reduce(DataFrame.unionByName, accepted) if accepted else cand.limit(0)
-        lead = pending.join(earliest_on_all_keys(pending, key_array), "request_id", "left_semi").checkpoint(eager=True)
+        lead = settle(pending.join(earliest_on_all_keys(pending, key_array), "request_id", "left_semi"))
         accepted.append(lead)
         rest = pending.join(lead.select("request_id"), "request_id", "left_anti")
         for k in keys:
             rest = rest.join(lead.select(k), k, "left_anti")
-        pending = rest.checkpoint(eager=True)
+        pending = settle(rest)
     raise RuntimeError("conflict chain longer than the round limit")
 
 
@@ -71,7 +73,7 @@ def unique_key_rounds(base: DataFrame, reqs: DataFrame) -> DataFrame:
     base = base.select(F.col("id").alias("b_id"), F.col("key").alias("b_key"))
     spark = reqs.sparkSession
     overrides = spark.createDataFrame([], "o_id string, o_key string")
-    pending = reqs.select("request_id", "seq", "target", "new_key").checkpoint(eager=True)
+    pending = settle(reqs.select("request_id", "seq", "target", "new_key"))
     decided: list[DataFrame] = []
     for _ in range(MAX_ROUNDS):
         if pending.isEmpty():
@@ -100,13 +102,13 @@ def unique_key_rounds(base: DataFrame, reqs: DataFrame) -> DataFrame:
         verdict = lead.join(clash.select(F.col("request_id").alias("c_id")), F.col("request_id") == F.col("c_id"), "left")
         verdict = verdict.select(
             "request_id", "target", "new_key", F.col("c_id").isNull().alias("accepted")
-        ).checkpoint(eager=True)
+        ).transform(settle)
         decided.append(verdict.select("request_id", "accepted"))
         moved = verdict.filter("accepted").select(F.col("target").alias("o_id"), F.col("new_key").alias("o_key"))
         overrides = (
             overrides.join(moved.select(F.col("o_id").alias("m_id")), F.col("o_id") == F.col("m_id"), "left_anti")
             .unionByName(moved)
-            .checkpoint(eager=True)
+            .transform(settle)
         )
-        pending = pending.join(verdict.select("request_id"), "request_id", "left_anti").checkpoint(eager=True)
+        pending = settle(pending.join(verdict.select("request_id"), "request_id", "left_anti"))
     raise RuntimeError("conflict chain longer than the round limit")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loket.functions.ids import canonical_uuid, uuid_from_hash
 from loket.functions.text import present
+from loket.operators.common import settle
 from loket.operators.ordering import first_per_key
 from loket.operators.orders import first_valid_delete
 from loket.operators.relations import seat_holders
@@ -41,7 +42,7 @@ def assign_codes(new_tickets: DataFrame, stored_codes: DataFrame, seed_col: str
         dups = cand.groupBy(F.col("code").alias("dup")).count().filter(F.col("count") > 1)
         # Written to the shared checkpoint folder so each retry starts from
         # settled codes instead of re-deriving every earlier attempt.
-        ok = cand.join(dups, cand["code"] == dups["dup"], "left_anti").checkpoint(eager=True)
+        ok = settle(cand.join(dups, cand["code"] == dups["dup"], "left_anti"))
         done = ok if done is None else done.unionByName(ok)
         pending = pending.join(ok.select(F.col(seed_col).alias("_s")), F.col(seed_col) == F.col("_s"), "left_anti")
         if pending.isEmpty():
@@ -109,7 +110,7 @@ def judge_ticket_requests(db: Tables, requests: DataFrame, extra_held: DataFrame
     reason = F.when(F.col("pre").isNotNull(), F.col("pre")).when(
         F.col("seat_given") & ~F.coalesce(F.col("wins"), F.lit(False)), "seat_not_found"
     )
-    r = r.withColumn("reason", reason)
+    r = settle(r.withColumn("reason", reason))
     out = r.select(
         "request_id", "seq", "reason",
         F.when(F.col("reason").isNull() & F.col("seat_given"), F.col("s_id")).alias("seat_id"),
@@ -140,7 +141,7 @@ def delete_tickets(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFr
     is_admin = F.col("actor_role") == "admin"
     r = first_valid_delete(r, is_admin & F.col("t_id").isNotNull(), "t_id")
     reason = F.when(~is_admin, "forbidden").when(~F.coalesce(F.col("is_first"), F.lit(False)), "not_found")
-    r = r.withColumn("reason", reason)
+    r = settle(r.withColumn("reason", reason))
     out = r.select("request_id", "seq", "reason", F.when(F.col("reason").isNull(), F.col("t_seat")).alias("seat_freed"))
     gone = r.filter(F.col("reason").isNull()).select(F.col("t_id").alias("gone"))
     return out, db.tickets.join(gone, db.tickets["id"] == gone["gone"], "left_anti")
