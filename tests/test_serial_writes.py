@@ -198,3 +198,24 @@ def test_venue_delete_cascades(spark):
     assert new.venues.count() == 0 and new.seats.count() == 0
     assert new.shows.first()["venue_id"] is None
     assert all(r["seat_id"] is None for r in new.tickets.collect())
+
+
+def test_capacity_fold_in_blocks_equals_one_group(spark):
+    """A show with more requests than one task may hold is folded block by block."""
+    import random
+
+    from loket.operators.budget import capacity_fold
+
+    rng = random.Random(7)
+    rows = [(f"r{i}", i, "show-a" if i % 3 else "show-b", rng.randint(1, 40), 300 if i % 3 else 90) for i in range(200)]
+    df = spark.createDataFrame(rows, "request_id string, seq bigint, key string, quota bigint, room bigint")
+    want = {}
+    for key, start in (("show-a", 300), ("show-b", 90)):
+        room = start
+        for rid, _, k, q, _ in rows:
+            if k == key:
+                want[rid] = q <= room
+                room -= q if q <= room else 0
+    for group_rows in (10_000, 7):
+        got = {r["request_id"]: r["fits"] for r in capacity_fold(df, group_rows).collect()}
+        assert got == want
