@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loket.operators import listings, relations, requests, summaries
+from loket.operators import audits, listings, relations, requests, summaries
 from loket.operators.common import lookup_viewer
 from loket.plans.sql_text import _canon, _display, _fold, _jakarta_date, _strip
 from loket.sources.tables import read_table, read_tables
@@ -622,3 +622,82 @@ FROM ticket_orders o JOIN shows s ON o.show_id = s.id
 WHERE o.payment_status = 'paid' AND s.organizer_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def integrity_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored row that breaks a key, uniqueness, reference, choice or sign constraint."""
+    return audits.integrity_audit(read_tables(spark, path))
+
+
+def rule_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Stored data that breaks a write-time business rule."""
+    return audits.rule_audit(read_tables(spark, path))
+
+
+def _dup_sql(table: str, key: str, value: str, rule: str) -> str:
+    return f"""SELECT '{table}', '{rule}', k FROM (SELECT DISTINCT {key} AS k, {value} AS v FROM {table}) x
+  WHERE v IN (SELECT v FROM (SELECT DISTINCT {key} AS k, {value} AS v FROM {table}) y
+              WHERE v IS NOT NULL GROUP BY v HAVING count(*) > 1)"""
+
+
+_REFS = [
+    ("shows", "venue_id", "venues"), ("shows", "organizer_id", "accounts"), ("show_artists", "show_id", "shows"),
+    ("show_artists", "artist_id", "artists"), ("ticket_categories", "show_id", "shows"), ("seats", "venue_id", "venues"),
+    ("ticket_orders", "customer_id", "accounts"), ("ticket_orders", "show_id", "shows"),
+    ("ticket_orders", "promotion_id", "promotions"), ("tickets", "order_id", "ticket_orders"),
+    ("tickets", "category_id", "ticket_categories"), ("tickets", "seat_id", "seats"),
+]
+_TABLES = ["accounts", "venues", "artists", "shows", "show_artists", "ticket_categories", "promotions", "seats",
+           "ticket_orders", "tickets"]
+
+
+def _key_sql(table: str) -> str:
+    return "show_id || '|' || artist_id" if table == "show_artists" else "id"
+
+
+INTEGRITY_AUDIT_SQL = "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(
+    [f"SELECT '{t}' AS table_name, 'duplicate:id' AS rule, {_key_sql(t)} AS row_key FROM {t} "
+     f"GROUP BY {_key_sql(t)} HAVING count(*) > 1" for t in _TABLES]
+    + [
+        _dup_sql("accounts", "id", "username", "duplicate:username"),
+        _dup_sql("promotions", "id", "promo_code", "duplicate:promo_code"),
+        _dup_sql("tickets", "id", "code", "duplicate:code"),
+        _dup_sql("seats", "id", "venue_id || chr(1) || section || chr(1) || \"row\" || chr(1) || number",
+                 "duplicate:natural_key"),
+        _dup_sql("tickets", "id", "seat_id", "duplicate:seat_id"),
+    ]
+    + [f"SELECT '{c}', 'missing_parent:{col}', {_key_sql(c)} FROM {c} WHERE {col} IS NOT NULL "
+       f"AND {col} NOT IN (SELECT id FROM {p} WHERE id IS NOT NULL)" for c, col, p in _REFS]
+    + [f"SELECT '{t}', 'bad_choice:{col}', id FROM {t} WHERE {col} IS NULL OR {col} NOT IN ({vals})"
+       for t, col, vals in [
+           ("accounts", "role", "'customer','organizer','admin'"), ("venues", "seating_type", "'reserved','free'"),
+           ("promotions", "discount_type", "'percent','nominal'"),
+           ("ticket_orders", "payment_status", "'pending','paid','cancelled'"),
+           ("tickets", "status", "'active','used','cancelled'")]]
+    + [f"SELECT '{t}', 'negative:{col}', id FROM {t} WHERE {col} < 0" for t, col in [
+        ("venues", "capacity"), ("ticket_categories", "quota"), ("ticket_categories", "price"),
+        ("promotions", "discount_value"), ("promotions", "usage_limit"), ("promotions", "usage_count")]]
+) + "\n)"
+
+RULE_AUDIT_SQL = """
+WITH t AS (SELECT DISTINCT id, order_id, category_id, seat_id FROM tickets)
+SELECT DISTINCT * FROM (
+  SELECT 'category_other_show' AS rule, t.id AS row_key
+  FROM t JOIN ticket_orders o ON t.order_id = o.id JOIN ticket_categories k ON t.category_id = k.id
+  WHERE k.show_id IS DISTINCT FROM o.show_id
+  UNION ALL
+  SELECT 'seat_other_venue', t.id
+  FROM t JOIN ticket_orders o ON t.order_id = o.id JOIN seats st ON t.seat_id = st.id
+  LEFT JOIN shows s ON o.show_id = s.id
+  WHERE s.venue_id IS NULL OR s.venue_id <> st.venue_id
+  UNION ALL
+  SELECT 'quota_over_capacity', s.id
+  FROM shows s JOIN venues v ON s.venue_id = v.id
+  JOIN (SELECT show_id, sum(quota) AS total FROM ticket_categories GROUP BY 1) q ON q.show_id = s.id
+  WHERE q.total > v.capacity
+  UNION ALL
+  SELECT 'usage_over_limit', id FROM promotions WHERE usage_count > usage_limit
+  UNION ALL
+  SELECT 'repeated_email', email FROM accounts GROUP BY email HAVING count(*) > 1
+)
+"""
