@@ -83,3 +83,9 @@ def time_label(ts: Column | str) -> Column:
         F.lit(" "),
         F.date_format(local, "yyyy HH:mm"),
     )
+
+
+def promotion_value_label(discount_type: Column | str, value: Column | str) -> Column:
+    """A percentage as ``<value>%``; any other discount as rupiah text."""
+    v = _col(value)
+    return F.when(_col(discount_type) == "percent", F.concat(v.cast("string"), F.lit("%"))).otherwise(money_label(v))

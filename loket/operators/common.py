@@ -81,3 +81,14 @@ def lookup_viewer(accounts: DataFrame, username: str | None) -> Viewer:
     if len(rows) > 1:
         raise ValueError(f"username {username!r} is held by more than one account")
     return Viewer(rows[0]["id"], rows[0]["role"]) if rows else Viewer(None, None)
+
+
+def key_lookup(scoped: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``scoped`` fetched by primary key, with a ``found`` flag.
+
+    ``keys`` has one column ``key`` (already canonical ids). A key outside the
+    caller's scope looks exactly like a missing one.
+    """
+    k = keys.select(F.col("key")).distinct()
+    j = k.join(scoped, k["key"] == scoped["id"], "left")
+    return j.withColumn("found", F.col("id").isNotNull())
