@@ -70,12 +70,10 @@ def order_list(db: Tables, viewer: Viewer, q: str = "", status: str = "") -> Dat
 
 def ticket_list(db: Tables, viewer: Viewer, q: str = "", status: str = "") -> DataFrame:
     """Tickets the viewer may see through their orders, searched on code or show title."""
-    t = ticket_frame(db).filter(order_scope(viewer))
+    t = ticket_frame(db, where=(F.col("status") == status) if status else None).filter(order_scope(viewer))
     q = strip_text(q)
     if q:
         t = t.filter(icontains("code", q) | icontains("show_title", q))
-    if status:
-        t = t.filter(F.col("status") == status)
     label = F.when(F.col("st_id").isNotNull(), seat_label("section", "row", "number")).otherwise(F.lit(NO_SEAT))
     return t.select(
         F.col("id").alias("ticket_id"), "status", "code", "show_title", "category_name", "price",
@@ -85,7 +83,7 @@ def ticket_list(db: Tables, viewer: Viewer, q: str = "", status: str = "") -> Da
 
 def category_list(db: Tables, viewer: Viewer, q: str = "", show_id: str = "") -> DataFrame:
     """Categories visible to the viewer, searched on name or show title."""
-    sh = show_frame(db).filter(show_scope(viewer)).select(
+    sh = show_frame(db, organizer=False).filter(show_scope(viewer)).select(
         F.col("show_id").alias("sh_id"), F.col("title").alias("show_title"), "venue_name"
     )
     c = db.ticket_categories.join(sh, F.col("show_id") == F.col("sh_id"), "inner")
@@ -171,7 +169,7 @@ def account_profiles(db: Tables) -> DataFrame:
 
 def show_list(db: Tables, q: str = "", venue_id: str = "", artist_id: str = "") -> DataFrame:
     """Shows with venue and sorted line-up, searched on title, filtered by venue or artist."""
-    s = show_frame(db)
+    s = show_frame(db, organizer=False)
     q = strip_text(q)
     if q:
         s = s.filter(icontains("title", q))
@@ -217,7 +215,7 @@ def venue_options(db: Tables) -> DataFrame:
 
 def show_options(db: Tables, viewer: Viewer) -> DataFrame:
     """Shows the viewer may attach categories to, labelled ``title - venue``."""
-    s = show_frame(db).filter(show_scope(viewer))
+    s = show_frame(db, organizer=False).filter(show_scope(viewer))
     return (
         s.select(
             "show_id", "title",

@@ -10,7 +10,7 @@ pile up in one shuffle partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loket.functions.labels import display_name, seat_label
@@ -18,42 +18,44 @@ from loket.operators.common import spread_null_key
 from loket.sources.tables import Tables, distinct_tickets
 
 
-def show_frame(db: Tables) -> DataFrame:
-    """Each show with its venue and organizer columns (both optional)."""
+def show_frame(db: Tables, venue: bool = True, organizer: bool = True) -> DataFrame:
+    """Each show with its venue and organizer columns (both optional).
+
+    The planner keeps an outer join even when none of its columns is used, so
+    callers that need no venue or organizer columns ask for none and the
+    joins are left out of the plan.
+    """
     s = db.shows.alias("s")
-    v = db.venues.select(
-        F.col("id").alias("v_id"),
-        F.col("name").alias("venue_name"),
-        F.col("city").alias("venue_city"),
-        F.col("capacity"),
-    )
-    o = db.accounts.select(
-        F.col("id").alias("o_id"),
-        F.col("username").alias("organizer_username"),
-        F.coalesce(
-            F.nullif(F.col("organizer_name"), F.lit("")),
-            F.nullif(F.col("full_name"), F.lit("")),
-            F.col("username"),
-        ).alias("organizer_display"),
-    )
-    return (
-        s.join(v, spread_null_key(F.col("s.venue_id"), F.col("s.id")) == F.col("v_id"), "left")
-        .join(o, spread_null_key(F.col("s.organizer_id"), F.col("s.id")) == F.col("o_id"), "left")
-        .select(
-            F.col("s.id").alias("show_id"),
-            F.col("s.title").alias("title"),
-            F.col("s.date").alias("date"),
-            F.col("s.time").alias("time"),
-            F.col("s.venue_id").alias("venue_id"),
-            F.col("s.organizer_id").alias("organizer_id"),
-            "venue_name",
-            "venue_city",
-            "capacity",
-            "organizer_username",
-            "organizer_display",
-            F.col("o_id").isNotNull().alias("organizer_exists"),
+    cols = [
+        F.col("s.id").alias("show_id"),
+        F.col("s.title").alias("title"),
+        F.col("s.date").alias("date"),
+        F.col("s.time").alias("time"),
+        F.col("s.venue_id").alias("venue_id"),
+        F.col("s.organizer_id").alias("organizer_id"),
+    ]
+    if venue:
+        v = db.venues.select(
+            F.col("id").alias("v_id"),
+            F.col("name").alias("venue_name"),
+            F.col("city").alias("venue_city"),
+            F.col("capacity"),
         )
-    )
+        s = s.join(v, spread_null_key(F.col("s.venue_id"), F.col("s.id")) == F.col("v_id"), "left")
+        cols += ["venue_name", "venue_city", "capacity"]
+    if organizer:
+        o = db.accounts.select(
+            F.col("id").alias("o_id"),
+            F.col("username").alias("organizer_username"),
+            F.coalesce(
+                F.nullif(F.col("organizer_name"), F.lit("")),
+                F.nullif(F.col("full_name"), F.lit("")),
+                F.col("username"),
+            ).alias("organizer_display"),
+        )
+        s = s.join(o, spread_null_key(F.col("s.organizer_id"), F.col("s.id")) == F.col("o_id"), "left")
+        cols += ["organizer_username", "organizer_display", F.col("o_id").isNotNull().alias("organizer_exists")]
+    return s.select(*cols)
 
 
 def show_details(db: Tables) -> DataFrame:
@@ -64,8 +66,14 @@ def show_details(db: Tables) -> DataFrame:
     )
 
 
-def order_frame(db: Tables) -> DataFrame:
-    """Orders whose customer and show exist, with customer and show columns."""
+def order_frame(db: Tables, venue: bool = False, organizer: bool = False) -> DataFrame:
+    """Orders whose customer and show exist, with customer and show columns.
+
+    Orders meet shows first: the show side is small and often filtered (an
+    organizer's shows), so that join shrinks the orders before the larger
+    join with customers. The hot show's orders stay spread because the show
+    side is broadcast.
+    """
     c = db.accounts.select(
         F.col("id").alias("c_id"),
         F.col("username").alias("customer_username"),
@@ -73,14 +81,16 @@ def order_frame(db: Tables) -> DataFrame:
         display_name("role", "organizer_name", "full_name", "username").alias("customer_name"),
         F.col("role").alias("customer_role"),
     )
-    sh = show_frame(db).select(
-        F.col("show_id").alias("sh_id"), F.col("title").alias("show_title"),
-        F.col("organizer_id"), "organizer_username", "venue_id", "venue_name",
-    )
+    wanted = [F.col("show_id").alias("sh_id"), F.col("title").alias("show_title"), F.col("organizer_id"), "venue_id"]
+    if venue:
+        wanted.append("venue_name")
+    if organizer:
+        wanted.append("organizer_username")
+    sh = show_frame(db, venue=venue, organizer=organizer).select(*wanted)
     o = db.ticket_orders
     return (
-        o.join(c, o["customer_id"] == c["c_id"], "inner")
-        .join(sh, o["show_id"] == sh["sh_id"], "inner")
+        o.join(sh, o["show_id"] == sh["sh_id"], "inner")
+        .join(c, o["customer_id"] == c["c_id"], "inner")
         .drop("c_id", "sh_id")
     )
 
@@ -88,7 +98,7 @@ def order_frame(db: Tables) -> DataFrame:
 def order_details(db: Tables) -> DataFrame:
     """Each order with customer, show, organizer, venue and promotion code."""
     p = db.promotions.select(F.col("id").alias("p_id"), "promo_code")
-    o = order_frame(db)
+    o = order_frame(db, venue=True, organizer=True)
     return o.join(p, spread_null_key(o["promotion_id"], o["id"]) == p["p_id"], "left").select(
         F.col("id").alias("order_id"), "order_date", "payment_status", "total_amount",
         "customer_id", "customer_username", "show_id", "show_title", "organizer_username",
@@ -96,13 +106,19 @@ def order_details(db: Tables) -> DataFrame:
     )
 
 
-def ticket_frame(db: Tables) -> DataFrame:
-    """Distinct tickets whose order, customer, show and category exist, widened."""
-    t = distinct_tickets(db.tickets).alias("t")
-    o = order_frame(db).select(
+def ticket_frame(db: Tables, venue: bool = True, where: Column | None = None) -> DataFrame:
+    """Distinct tickets whose order, customer, show and category exist, widened.
+
+    ``where`` filters ticket rows before repeated rows are dropped; rows that
+    share an id are verbatim copies, so this is the same result and lets the
+    filter reach the Parquet scan.
+    """
+    tickets = db.tickets if where is None else db.tickets.filter(where)
+    t = distinct_tickets(tickets).alias("t")
+    o = order_frame(db, venue=venue).select(
         F.col("id").alias("o_id"), F.col("show_id").alias("o_show_id"), "show_title",
         "customer_id", "customer_username", "customer_name", "organizer_id", "venue_id",
-        "venue_name",
+        *(["venue_name"] if venue else []),
     )
     cat = db.ticket_categories.select(
         F.col("id").alias("cat_id"), F.col("name").alias("category_name"), "price",

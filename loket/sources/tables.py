@@ -58,11 +58,12 @@ def read_tables(spark: SparkSession, root: str) -> Tables:
 def distinct_tickets(tickets: DataFrame) -> DataFrame:
     """Tickets with verbatim repeated rows kept once.
 
-    The export repeats a small share of ticket rows verbatim; rows that share an
-    id are copies, so one row per id is kept. ``dropDuplicates`` on the key runs
-    as a partial plus final aggregate, so a repeated id never gathers in one task.
+    The export repeats a small share of ticket rows verbatim, and rows that
+    share an id are copies, so dropping identical rows keeps one row per id.
+    ``distinct`` runs as a hash aggregate with a map-side partial step, so a
+    repeated id never gathers in one task.
     """
-    return tickets.dropDuplicates(["id"])
+    return tickets.distinct()
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
