@@ -53,12 +53,27 @@ def new_id() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
+def _manifest(spark: SparkSession, base: str) -> DataFrame | None:
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(f"{base}/{MANIFEST}")
+    except Exception:  # no snapshot published yet
+        return None
+
+
+def latest_note(spark: SparkSession, base: str) -> str | None:
+    """The note the current snapshot was published with, if any."""
+    manifest = _manifest(spark, base)
+    if manifest is None or "note" not in manifest.columns:
+        return None
+    row = manifest.orderBy(F.col("snapshot_id").desc()).select("note").first()
+    return row["note"] if row else None
+
+
 def current_locations(spark: SparkSession, base: str, source_root: str) -> dict[str, str]:
     """Location of every table in the current snapshot, falling back to the exports."""
     locations = {name: table_path(source_root, name) for name in ALL_SCHEMAS}
-    try:
-        manifest = spark.read.parquet(f"{base}/{MANIFEST}")
-    except Exception:  # no snapshot published yet
+    manifest = _manifest(spark, base)
+    if manifest is None:
         return locations
     latest = manifest.agg(F.max("snapshot_id").alias("s")).first()["s"]
     if latest is None:
@@ -74,11 +89,14 @@ def publish(
     changed: dict[str, DataFrame],
     unchanged: dict[str, str] | None = None,
     partition_by: dict[str, list[str]] | None = None,
+    note: str | None = None,
 ) -> tuple[str, dict[str, str]]:
     """Write ``changed`` tables into a new snapshot and make it current.
 
     ``unchanged`` maps table names to locations the new snapshot keeps by
-    reference. Returns the snapshot id and the location of every table in it.
+    reference. ``note`` is kept in the manifest (streams record the micro-batch
+    that published the snapshot). Returns the snapshot id and the location of
+    every table in it.
     """
     sid = new_id()
     partition_by = partition_by or {}
@@ -90,8 +108,8 @@ def publish(
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(loc)
         locations[name] = loc
-    rows = [(sid, name, loc) for name, loc in sorted(locations.items())]
-    manifest = spark.createDataFrame(rows, "snapshot_id string, table_name string, location string")
+    rows = [(sid, name, loc, note) for name, loc in sorted(locations.items())]
+    manifest = spark.createDataFrame(rows, "snapshot_id string, table_name string, location string, note string")
     manifest.coalesce(1).write.mode("append").parquet(f"{base}/{MANIFEST}")
     return sid, locations
 

@@ -57,3 +57,28 @@ def test_hourly_stream_restart_counts_once(spark, small, tmp_path):
     got = rows_of_spark(hourly_requests_stream(spark, str(logs), run_dir=run, files_per_batch=1))
     want = rows_of_duck(duck(small), STREAM_HOURLY_REQUESTS_SQL)
     assert not diff(got, want), diff(got, want)
+
+
+def test_stream_apply_equals_batch(spark, small, tmp_path):
+    """Artist deletes applied micro-batch by micro-batch equal the batch job."""
+    from loket.operators.catalog import delete_artists
+    from loket.sources.tables import read_table, read_tables
+    from loket.streaming.apply import stream_apply
+
+    def operator(db, batch):
+        out, artists, lineup = delete_artists(db, batch)
+        return out.select("request_id", "seq", "reason"), {"artists": artists, "show_artists": lineup}
+
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    land(split_by_landing(small, str(logs), "form_posts", 3), logs)
+    data = tmp_path / "data"
+    data.mkdir()
+    for name in ("accounts", "artists", "show_artists"):
+        (data / f"{name}.parquet").write_bytes(open(os.path.join(small, f"{name}.parquet"), "rb").read())
+    for name in ("venues", "shows", "ticket_categories", "promotions", "seats", "ticket_orders", "tickets"):
+        (data / f"{name}.parquet").write_bytes(open(os.path.join(small, f"{name}.parquet"), "rb").read())
+    got = stream_apply(spark, str(data), operator, ("artist_delete",), run_dir=str(tmp_path / "run"),
+                       source_root=str(logs), files_per_batch=1)
+    want, _, _ = delete_artists(read_tables(spark, small), read_table(spark, small, "form_posts"))
+    assert rows_of_spark(got) == rows_of_spark(want.select("request_id", "seq", "reason"))
