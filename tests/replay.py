@@ -335,3 +335,67 @@ def parse_form_numbers(root: str) -> dict:
             value = None if v is None else Decimal(v).quantize(Decimal("0.01"))
             out[(r["request_id"], field)] = (raw, value, value is not None)
     return out
+
+
+def write_venues(root: str) -> dict:
+    by_id = roles(root)
+    venues = {v["id"] for v in table(root, "venues")}
+    deleted = set()
+    out = {}
+    for r in requests(root, "venue_create", "venue_update", "venue_delete"):
+        f, act = r["form"], r["action"]
+        target = canon(r["target_id"])
+        vals = [clean(f[k]) for k in ("name", "address", "city", "capacity", "seating_type")]
+        cap = parse_int(f["capacity"])
+        if role_of(r, by_id) not in ("organizer", "admin"):
+            reason = "forbidden"
+        elif act != "venue_create" and (target not in venues or target in deleted):
+            reason = "not_found"
+        elif act == "venue_delete":
+            reason = None
+            deleted.add(target)
+        elif not all(vals):
+            reason = "required"
+        elif cap is None:
+            reason = "not_numeric"
+        elif cap < 0:
+            reason = "capacity_negative"
+        elif vals[4] not in ("reserved", "free"):
+            reason = "invalid_type"
+        else:
+            reason = None
+        out[r["request_id"]] = (act, reason, None if act == "venue_create" else target)
+    return out
+
+
+def write_shows(root: str) -> dict:
+    by_id = roles(root)
+    organizer_of = {s["id"]: s["organizer_id"] for s in table(root, "shows")}
+    venues = {v["id"] for v in table(root, "venues")}
+    artists = {a["id"] for a in table(root, "artists")}
+    out = {}
+    for r in requests(root, "show_create", "show_update"):
+        f, act = r["form"], r["action"]
+        role = role_of(r, by_id)
+        target = canon(r["target_id"])
+        title, date, time_ = clean(f["title"]), clean(f["date"]), clean(f["time"])
+        venue_raw = None if f["venue_id"] is None else f["venue_id"].strip()
+        lineup = [canon(a) for a in (r["artist_ids"] or [])]
+        if role not in ("organizer", "admin"):
+            reason = "forbidden"
+        elif act == "show_update" and (
+            target not in organizer_of or (role == "organizer" and organizer_of[target] != r["actor_id"])
+        ):
+            reason = "not_found"
+        elif not title or not date or not time_:
+            reason = "required"
+        elif parse_date(date) is None or not re.fullmatch(r"([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?", time_):
+            reason = "bad_date"
+        elif present(venue_raw) and canon(venue_raw) not in venues:
+            reason = "venue_not_found"
+        elif any(a not in artists for a in lineup):
+            reason = "artist_not_found"
+        else:
+            reason = None
+        out[r["request_id"]] = (act, reason, len(set(lineup)) if reason is None else None)
+    return out

@@ -61,3 +61,31 @@ def test_parse_form_numbers(spark, root):
     df = parse_form_numbers(read_table(spark, root, "form_posts"))
     got = {(r["request_id"], r["field"]): (r["raw_value"], r["value"], r["ok"]) for r in df.collect()}
     assert got == replay.parse_form_numbers(root)
+
+
+def test_write_venues(spark, root):
+    out, _ = catalog.write_venues(read_tables(spark, root), read_table(spark, root, "form_posts"))
+    assert outcomes(out, "action", "reason", "venue_id") == replay.write_venues(root)
+
+
+def test_write_shows(spark, root):
+    out, _ = catalog.write_shows(read_tables(spark, root), read_table(spark, root, "form_posts"))
+    assert outcomes(out, "action", "reason", "lineup_size") == replay.write_shows(root)
+
+
+def test_approx_show_buyers_within_bounds(spark, root):
+    from loket.plans.reports import approx_show_buyers
+
+    exact = {}
+    for o in replay.table(root, "ticket_orders"):
+        exact.setdefault(o["show_id"], set()).add(o["customer_id"])
+    got = {r["show_id"]: r["buyers_estimate"] for r in approx_show_buyers(spark, root).collect()}
+    assert set(got) == set(exact)
+    close = 0
+    for show, buyers in exact.items():
+        n = len(buyers)
+        if n < 100:
+            assert got[show] == n
+        assert abs(got[show] - n) <= 0.15 * n
+        close += abs(got[show] - n) <= 0.05 * n
+    assert close >= 0.95 * len(exact)
