@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,13 +102,21 @@ def publish(
     sid = new_id()
     partition_by = partition_by or {}
     locations = dict(unchanged or {})
-    for name, df in changed.items():
+
+    def write(name: str, df: DataFrame) -> str:
         loc = f"{base}/{sid}/{name}"
         writer = df.write.mode("errorifexists")
         if name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(loc)
-        locations[name] = loc
+        return loc
+
+    # The tables are independent, so their write jobs run side by side and
+    # the cluster is not left idle between one table's last tasks and the next.
+    with ThreadPoolExecutor(max_workers=max(1, min(len(changed), 8))) as pool:
+        futures = {name: pool.submit(write, name, df) for name, df in changed.items()}
+        for name, fut in futures.items():
+            locations[name] = fut.result()
     rows = [(sid, name, loc, note) for name, loc in sorted(locations.items())]
     manifest = spark.createDataFrame(rows, "snapshot_id string, table_name string, location string, note string")
     manifest.coalesce(1).write.mode("append").parquet(f"{base}/{MANIFEST}")
