@@ -32,30 +32,37 @@ def order_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def order_details(spark: SparkSession, path: str) -> DataFrame:
+    """Each order with its customer, show, organizer, venue and promotion."""
     return relations.order_details(read_tables(spark, path))
 
 
 def ticket_details(spark: SparkSession, path: str) -> DataFrame:
+    """Each ticket with its order, customer, the order's show, category, venue and seat."""
     return relations.ticket_details(read_tables(spark, path))
 
 
 def category_details(spark: SparkSession, path: str) -> DataFrame:
+    """Each ticket category with its show, venue capacity and organizer."""
     return relations.category_details(read_tables(spark, path))
 
 
 def show_details(spark: SparkSession, path: str) -> DataFrame:
+    """Each show with its optional venue and organizer."""
     return relations.show_details(read_tables(spark, path))
 
 
 def seat_status(spark: SparkSession, path: str) -> DataFrame:
+    """Every seat with its venue, whether a ticket holds it, and which."""
     return relations.seat_status(read_tables(spark, path))
 
 
 def filled_seats(spark: SparkSession, path: str) -> DataFrame:
+    """Seats held by some ticket, of any status."""
     return relations.filled_seats(read_tables(spark, path))
 
 
 def available_seats(spark: SparkSession, path: str) -> DataFrame:
+    """Seats no ticket holds, labelled for selection, in venue and seat order."""
     return relations.available_seats(read_tables(spark, path))
 
 
@@ -71,87 +78,107 @@ def reassignable_seats(spark: SparkSession, path: str, customer: str = BULK_BUYE
 
 
 def resolve_promotions(spark: SparkSession, path: str) -> DataFrame:
+    """For each order request naming a code, the promotion valid for it on stored counters."""
     return requests.resolve_promotions(read_table(spark, path, "order_posts"), read_table(spark, path, "promotions"))
 
 
 def accounts_by_email(spark: SparkSession, path: str) -> DataFrame:
+    """Every email submitted in forms resolved to the account holding it: found, missing or ambiguous."""
     return requests.accounts_by_email(read_table(spark, path, "form_posts"), read_table(spark, path, "accounts"))
 
 
 def order_list(spark: SparkSession, path: str, viewer: str = ORGANIZER, q: str = "live", status: str = "") -> DataFrame:
+    """Role-scoped, searchable order listing, newest first."""
     db = read_tables(spark, path)
     return listings.order_list(db, lookup_viewer(db.accounts, viewer), q, status)
 
 
 def ticket_list(spark: SparkSession, path: str, viewer: str = ADMIN, q: str = "tkt-0", status: str = "active") -> DataFrame:
+    """Role-scoped, searchable ticket listing with seat labels, newest first."""
     db = read_tables(spark, path)
     return listings.ticket_list(db, lookup_viewer(db.accounts, viewer), q, status)
 
 
 def category_list(spark: SparkSession, path: str, viewer: str = ORGANIZER, q: str = "vip", show_id: str = "") -> DataFrame:
+    """Ticket categories visible to a viewer, searched by name or show title."""
     db = read_tables(spark, path)
     return listings.category_list(db, lookup_viewer(db.accounts, viewer), q, show_id)
 
 
 def seat_list(spark: SparkSession, path: str, q: str = "1", venue_id: str = "", status: str = "available") -> DataFrame:
+    """Searchable seat listing with venue and filled or available status."""
     return listings.seat_list(read_tables(spark, path), q, venue_id, status)
 
 
 def promotion_list(spark: SparkSession, path: str, q: str = "gema", discount_type: str = "") -> DataFrame:
+    """All promotion codes with type, value, dates and usage, searched by code."""
     return listings.promotion_list(read_tables(spark, path), q, discount_type)
 
 
 def artist_list(spark: SparkSession, path: str, q: str = "", genre: str = "rock") -> DataFrame:
+    """Artists searched by name and filtered by genre ignoring ASCII case, '-' for a blank genre."""
     return listings.artist_list(read_tables(spark, path), q, genre)
 
 
 def artist_genres(spark: SparkSession, path: str) -> DataFrame:
+    """Sorted distinct non-empty genres of all artists, for the genre filter."""
     return listings.artist_genres(read_tables(spark, path))
 
 
 def account_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """Profile card of every account: role label, display name and the role's contact detail."""
     return listings.account_profiles(read_tables(spark, path))
 
 
 def show_list(spark: SparkSession, path: str, q: str = "festival", venue_id: str = "", artist_id: str = "") -> DataFrame:
+    """Show cards with venue and sorted line-up, searched by title, in date order."""
     return listings.show_list(read_tables(spark, path), q, venue_id, artist_id)
 
 
 def venue_list(spark: SparkSession, path: str) -> DataFrame:
+    """All venues as stored with the seating label, by name."""
     return listings.venue_list(read_tables(spark, path))
 
 
 def venue_options(spark: SparkSession, path: str) -> DataFrame:
+    """Venue choices for seat forms labelled name and city."""
     return listings.venue_options(read_tables(spark, path))
 
 
 def show_options(spark: SparkSession, path: str, viewer: str = ORGANIZER) -> DataFrame:
+    """Shows a viewer may attach categories to, labelled title and venue."""
     db = read_tables(spark, path)
     return listings.show_options(db, lookup_viewer(db.accounts, viewer))
 
 
 def category_options(spark: SparkSession, path: str) -> DataFrame:
+    """Every category as an order-form choice labelled show, name and price."""
     return listings.category_options(read_tables(spark, path))
 
 
 def promotion_options(spark: SparkSession, path: str) -> DataFrame:
+    """Every promotion code with its discount type label, for the order form."""
     return listings.promotion_options(read_tables(spark, path))
 
 
 def order_options(spark: SparkSession, path: str, viewer: str = ORGANIZER) -> DataFrame:
+    """Orders a viewer may issue tickets for, labelled id, customer and show."""
     db = read_tables(spark, path)
     return listings.order_options(db, lookup_viewer(db.accounts, viewer))
 
 
 def entity_labels(spark: SparkSession, path: str) -> DataFrame:
+    """One display label for every row of every entity table."""
     return listings.entity_labels(read_tables(spark, path))
 
 
 def order_display_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Jakarta date, Indonesian date-time text, rupiah text and status label per order."""
     return listings.order_display_fields(read_tables(spark, path))
 
 
 def order_price_quotes(spark: SparkSession, path: str) -> DataFrame:
+    """Price of every well-formed order request against its category and named promotion."""
     return requests.order_price_quotes(
         read_table(spark, path, "order_posts"), read_table(spark, path, "ticket_categories"),
         read_table(spark, path, "promotions"),
@@ -159,14 +186,17 @@ def order_price_quotes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def canonical_form_ids(spark: SparkSession, path: str) -> DataFrame:
+    """Every id submitted in forms in canonical lower-case hyphenated form, or NULL."""
     return requests.canonical_form_ids(read_table(spark, path, "order_posts"), read_table(spark, path, "form_posts"))
 
 
 def parse_form_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """Numeric fields of category, promotion and venue forms, parsed or flagged."""
     return requests.parse_form_numbers(read_table(spark, path, "form_posts"))
 
 
 def authorize_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Whether each submitted request's actor role may perform its action at all."""
     return requests.authorize_requests(
         read_table(spark, path, "order_posts"), read_table(spark, path, "form_posts"),
         read_table(spark, path, "accounts"),
@@ -174,42 +204,52 @@ def authorize_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def visible_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Which orders each customer and organizer may see, for all accounts at once."""
     return summaries.visible_orders(read_tables(spark, path))
 
 
 def seat_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Seats per venue: total, filled and available."""
     return summaries.seat_summary(read_tables(spark, path))
 
 
 def promotion_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Number of codes, summed stored usage and number of percentage codes."""
     return summaries.promotion_summary(read_tables(spark, path))
 
 
 def dashboard_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Per-account dashboard tiles: tickets, orders, shows and seats the role may count."""
     return summaries.dashboard_counts(read_tables(spark, path))
 
 
 def show_quota(spark: SparkSession, path: str) -> DataFrame:
+    """Per show: summed category quota, venue capacity and headroom."""
     return summaries.show_quota(read_tables(spark, path))
 
 
 def show_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Per show: orders by status, paid revenue, tickets by status and seated tickets."""
     return summaries.show_sales(read_tables(spark, path))
 
 
 def category_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Tickets per category by status against the category's quota."""
     return summaries.category_sales(read_tables(spark, path))
 
 
 def promotion_performance(spark: SparkSession, path: str) -> DataFrame:
+    """Per promotion: orders naming it, paid orders and revenue against stored usage."""
     return summaries.promotion_performance(read_tables(spark, path))
 
 
 def organizer_daily_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Paid orders and revenue per organizer per Jakarta business day."""
     return summaries.organizer_daily_revenue(read_tables(spark, path))
 
 
 def approx_show_buyers(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct customers per show, estimated with a sketch and exact for small shows."""
     return summaries.approx_show_buyers(read_tables(spark, path))
 
 

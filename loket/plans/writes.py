@@ -82,18 +82,21 @@ def order_outcome_daily(spark: SparkSession, path: str) -> DataFrame:
 
 
 def update_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Admin payment-status changes in seq order."""
     db = read_tables(spark, path)
     out, new_orders = orders.update_orders(db, _forms(spark, path))
     return publish_outcome(spark, path, "order_update_outcomes", out, {"ticket_orders": new_orders})
 
 
 def delete_orders(spark: SparkSession, path: str) -> DataFrame:
+    """Order deletes with their tickets, freeing seats; promotion usage is not refunded."""
     db = read_tables(spark, path)
     out, o, t = orders.delete_orders(db, _forms(spark, path))
     return publish_outcome(spark, path, "order_delete_outcomes", out, {"ticket_orders": o, "tickets": t})
 
 
 def issue_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """Ticket issue in seq order with no seat sold twice; new tickets get unique codes."""
     db = read_tables(spark, path)
     out, new = tickets.issue_tickets(db, _forms(spark, path))
     new_rows = tickets.finish_new_tickets(db, new)
@@ -101,24 +104,28 @@ def issue_tickets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def update_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """Admin ticket edits: status changes and seat moves in seq order."""
     db = read_tables(spark, path)
     out, t = updates.update_tickets(db, _forms(spark, path))
     return publish_outcome(spark, path, "ticket_update_outcomes", out, {"tickets": t})
 
 
 def delete_tickets(spark: SparkSession, path: str) -> DataFrame:
+    """Admin ticket deletes, freeing their seats."""
     db = read_tables(spark, path)
     out, t = tickets.delete_tickets(db, _forms(spark, path))
     return publish_outcome(spark, path, "ticket_delete_outcomes", out, {"tickets": t})
 
 
 def create_categories(spark: SparkSession, path: str) -> DataFrame:
+    """Category creation within venue capacity, rejections consuming nothing."""
     db = read_tables(spark, path)
     out, c = catalog.create_categories(db, _forms(spark, path))
     return publish_outcome(spark, path, "category_create_outcomes", out, {"ticket_categories": c})
 
 
 def update_categories(spark: SparkSession, path: str) -> DataFrame:
+    """Category edits, moves between shows included, within venue capacity."""
     from loket.operators import category_updates
 
     db = read_tables(spark, path)
@@ -127,72 +134,84 @@ def update_categories(spark: SparkSession, path: str) -> DataFrame:
 
 
 def delete_categories(spark: SparkSession, path: str) -> DataFrame:
+    """Category deletes within the actor's scope, with their tickets."""
     db = read_tables(spark, path)
     out, c, t = catalog.delete_categories(db, _forms(spark, path))
     return publish_outcome(spark, path, "category_delete_outcomes", out, {"ticket_categories": c, "tickets": t})
 
 
 def create_seats(spark: SparkSession, path: str) -> DataFrame:
+    """Seat creation under the unique venue-section-row-number key."""
     db = read_tables(spark, path)
     out, s = catalog.create_seats(db, _forms(spark, path))
     return publish_outcome(spark, path, "seat_create_outcomes", out, {"seats": s})
 
 
 def update_seats(spark: SparkSession, path: str) -> DataFrame:
+    """Seat edits where a change may free a natural key a later edit takes."""
     db = read_tables(spark, path)
     out, s = updates.update_seats(db, _forms(spark, path))
     return publish_outcome(spark, path, "seat_update_outcomes", out, {"seats": s})
 
 
 def delete_seats(spark: SparkSession, path: str) -> DataFrame:
+    """Deletes of seats that no ticket holds."""
     db = read_tables(spark, path)
     out, s = catalog.delete_seats(db, _forms(spark, path))
     return publish_outcome(spark, path, "seat_delete_outcomes", out, {"seats": s})
 
 
 def create_promotions(spark: SparkSession, path: str) -> DataFrame:
+    """Promotion creation with validated fields and unique upper-cased codes."""
     db = read_tables(spark, path)
     out, p = catalog.create_promotions(db, _forms(spark, path))
     return publish_outcome(spark, path, "promotion_create_outcomes", out, {"promotions": p})
 
 
 def update_promotions(spark: SparkSession, path: str) -> DataFrame:
+    """Promotion edits where a rename may free a code a later edit takes."""
     db = read_tables(spark, path)
     out, p = updates.update_promotions(db, _forms(spark, path))
     return publish_outcome(spark, path, "promotion_update_outcomes", out, {"promotions": p})
 
 
 def delete_promotions(spark: SparkSession, path: str) -> DataFrame:
+    """Promotion deletes that detach orders; discounted totals stay."""
     db = read_tables(spark, path)
     out, p, o = catalog.delete_promotions(db, _forms(spark, path))
     return publish_outcome(spark, path, "promotion_delete_outcomes", out, {"promotions": p, "ticket_orders": o})
 
 
 def create_artists(spark: SparkSession, path: str) -> DataFrame:
+    """Admin artist creation; publishes the new artists table."""
     db = read_tables(spark, path)
     out, a = catalog.create_artists(db, _forms(spark, path))
     return publish_outcome(spark, path, "artist_create_outcomes", out, {"artists": a})
 
 
 def update_artists(spark: SparkSession, path: str) -> DataFrame:
+    """Admin artist edits overwriting name and genre."""
     db = read_tables(spark, path)
     out, a = catalog.update_artists(db, _forms(spark, path))
     return publish_outcome(spark, path, "artist_update_outcomes", out, {"artists": a})
 
 
 def delete_artists(spark: SparkSession, path: str) -> DataFrame:
+    """Artist deletes with their line-up rows; shows stay."""
     db = read_tables(spark, path)
     out, a, l = catalog.delete_artists(db, _forms(spark, path))
     return publish_outcome(spark, path, "artist_delete_outcomes", out, {"artists": a, "show_artists": l})
 
 
 def register_accounts(spark: SparkSession, path: str) -> DataFrame:
+    """Sign-ups under unique usernames and emails and role-specific profile rules."""
     db = read_tables(spark, path)
     out, a = accounts.register_accounts(db, _forms(spark, path))
     return publish_outcome(spark, path, "register_outcomes", out, {"accounts": a})
 
 
 def update_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """Self-service profile edits limited to each role's own fields."""
     db = read_tables(spark, path)
     out, a = accounts.update_profiles(db, _forms(spark, path))
     return publish_outcome(spark, path, "profile_outcomes", out, {"accounts": a})
@@ -208,6 +227,7 @@ def purge_account(spark: SparkSession, path: str, username: str = BULK_BUYER) ->
 
 
 def write_venues(spark: SparkSession, path: str) -> DataFrame:
+    """Venue creation, edits and deletes with the delete cascade."""
     db = read_tables(spark, path)
     out, new = catalog.write_venues(db, _forms(spark, path))
     changed = {n: getattr(new, n) for n in ("venues", "seats", "shows", "tickets")}
@@ -215,6 +235,7 @@ def write_venues(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_shows(spark: SparkSession, path: str) -> DataFrame:
+    """Show creation and edits with venue and line-up."""
     db = read_tables(spark, path)
     out, new = catalog.write_shows(db, _forms(spark, path))
     return publish_outcome(spark, path, "show_outcomes", out, {"shows": new.shows, "show_artists": new.show_artists})
