@@ -57,10 +57,17 @@ def capacity_fold(requests: DataFrame, group_rows: int = GROUP_ROWS) -> DataFram
 
     ``room`` is the key's starting room (the same on every row of the key).
     """
-    sizes = requests.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    # A key whose requests all fit together needs no fold: every one is accepted.
+    demand = requests.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quota").alias("asked"), F.first("room").alias("room0")
+    )
+    roomy = demand.filter(F.col("asked") <= F.col("room0")).select("key")
+    easy = requests.join(roomy, "key", "left_semi").select("request_id", F.lit(True).alias("fits"))
+    requests = requests.join(roomy, "key", "left_anti")
+    sizes = demand.join(roomy, "key", "left_anti").select("key", "n")
     big = sizes.filter(F.col("n") > group_rows).select("key")
     small = requests.join(big, "key", "left_anti")
-    results = [small.groupBy("key").applyInPandas(fold_room, FOLD_SCHEMA).select("request_id", "fits")]
+    results = [easy, small.groupBy("key").applyInPandas(fold_room, FOLD_SCHEMA).select("request_id", "fits")]
     largest = sizes.agg(F.max("n").alias("m")).first()["m"] or 0
     if largest > group_rows:
         hot = rank_within(requests.join(big, "key", "left_semi"), "key", "seq", "pos")

@@ -52,6 +52,20 @@ def update_categories(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, Dat
         F.col("nm").alias("new_name"), F.col("price_v").cast("decimal(12,2)").alias("new_price"),
     ).transform(settle)
     base_tot = base.groupBy(F.col("b_show").alias("bt_show")).agg(F.sum("b_quota").alias("bt"))
+    # A show is contested when its capacity could be exceeded in some order of
+    # the batch: stored non-negative quotas plus every quota asked for it exceed
+    # the capacity. Checks on any other show always pass, so requests do not
+    # need to wait for each other there and the show is not a key of the rounds.
+    ceiling = base.groupBy(F.col("b_show").alias("show")).agg(F.sum(F.greatest("b_quota", F.lit(0))).alias("q")).unionByName(
+        pending.filter(F.col("form_fail").isNull()).groupBy(F.col("new_show").alias("show")).agg(F.sum("new_quota").alias("q"))
+    )
+    contested = (
+        ceiling.groupBy("show").agg(F.sum("q").alias("bound"))
+        .join(caps.filter(F.col("cap_venue").isNotNull()), F.col("show") == F.col("cap_show"))
+        .filter(F.col("bound") > F.col("capacity"))
+        .select(F.col("show").alias("contested"))
+        .transform(settle)
+    )
     spark = r.sparkSession
     overrides = spark.createDataFrame([], "o_id string, o_show string, o_quota bigint, o_name string, o_price decimal(12,2)")
     decided: list[DataFrame] = []
@@ -65,10 +79,13 @@ def update_categories(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, Dat
             .withColumn("cur_quota", F.when(F.col("o_id").isNotNull(), F.col("o_quota")).otherwise(F.col("b_quota")))
             .drop("o_id", "o_show", "o_quota", "o_name", "o_price", "b_id", "b_show", "b_quota")
         )
+        cur = cur.join(contested.select(F.col("contested").alias("new_hot")), F.col("new_show") == F.col("new_hot"), "left")
+        cur = cur.join(contested.select(F.col("contested").alias("cur_hot")), F.col("cur_show") == F.col("cur_hot"), "left")
+        checked = F.col("form_fail").isNull()
         keys = F.array(
             F.concat(F.lit("c\u0001"), F.col("target")),
-            F.when(F.col("form_fail").isNull(), F.concat(F.lit("s\u0001"), F.col("new_show"))),
-            F.when(F.col("form_fail").isNull(), F.concat(F.lit("s\u0001"), F.col("cur_show"))),
+            F.when(checked & F.col("new_hot").isNotNull(), F.concat(F.lit("s\u0001"), F.col("new_show"))),
+            F.when(checked & F.col("cur_hot").isNotNull(), F.concat(F.lit("s\u0001"), F.col("cur_show"))),
         )
         lead = cur.join(earliest_on_all_keys(cur, keys), "request_id", "left_semi")
         moved = overrides.join(base, F.col("o_id") == F.col("b_id"))
