@@ -33,3 +33,15 @@ def build_session(master: str = "local[*]", app: str = "loket", shuffle_partitio
     if checkpoint_dir and not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state (seen request ids, running counts) in RocksDB rather than on the heap.
+
+    Applies to streaming queries started afterwards; a query restarted from an
+    existing checkpoint must keep the provider it was started with.
+    """
+    spark.conf.set(
+        "spark.sql.streaming.stateStore.providerClass",
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    )
