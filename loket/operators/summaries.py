@@ -334,3 +334,30 @@ def approx_show_buyers(db: Tables, rsd: float = 0.01) -> DataFrame:
     return est.join(exact, est["show_id"] == exact["es"], "left").select(
         "show_id", F.coalesce(F.col("exact"), F.col("est")).cast("double").alias("buyers_estimate")
     )
+
+
+def listing_order_figures(listing: DataFrame) -> DataFrame:
+    """The order page's four figures over an order listing as filtered: one row, zeros when empty."""
+    return listing.agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        F.count_if(_paid()).alias("paid_count"),
+        F.count_if(_pending()).alias("pending_count"),
+        revenue_sum(_paid(), F.col("total_amount")).alias("revenue"),
+    )
+
+
+def listing_seat_figures(listing: DataFrame) -> DataFrame:
+    """The seat page's figures over a seat listing as filtered: total, filled and available."""
+    return listing.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("seat_status") == "filled").alias("filled"),
+    ).withColumn("available", F.col("total") - F.col("filled"))
+
+
+def listing_promotion_figures(listing: DataFrame) -> DataFrame:
+    """The promotion page's figures over a promotion listing as filtered."""
+    return listing.agg(
+        F.count(F.lit(1)).alias("total_promos"),
+        F.coalesce(F.sum("usage_count"), F.lit(0)).cast("bigint").alias("total_usage"),
+        F.count_if(F.col("discount_type") == "percent").alias("percent_count"),
+    )

@@ -741,3 +741,56 @@ SELECT DISTINCT * FROM (
   SELECT 'repeated_email', email FROM accounts GROUP BY email HAVING count(*) > 1
 )
 """
+
+
+def order_page_figures(spark: SparkSession, path: str, viewer: str = ORGANIZER, q: str = "live",
+                       status: str = "pending") -> DataFrame:
+    """The order page's headline figures over the viewer's orders as searched and filtered.
+
+    The figures follow the page's filters, so a status filter of 'pending'
+    leaves no paid orders and zero revenue.
+    """
+    db = read_tables(spark, path)
+    return summaries.listing_order_figures(listings.order_list(db, lookup_viewer(db.accounts, viewer), q, status))
+
+
+def seat_page_figures(spark: SparkSession, path: str, q: str = "a", venue_id: str = "", status: str = "") -> DataFrame:
+    """The seat page's total, filled and available counts over the seats as searched and filtered."""
+    return summaries.listing_seat_figures(listings.seat_list(read_tables(spark, path), q, venue_id, status))
+
+
+def promotion_page_figures(spark: SparkSession, path: str, q: str = "gema", discount_type: str = "percent") -> DataFrame:
+    """The promotion page's figures over the codes as searched and filtered by type."""
+    return summaries.listing_promotion_figures(listings.promotion_list(read_tables(spark, path), q, discount_type))
+
+
+ORDER_PAGE_FIGURES_SQL = f"""
+WITH v AS (SELECT id, role FROM accounts WHERE username = '{ORGANIZER}'),
+o AS (SELECT o.* FROM ticket_orders o JOIN accounts c ON o.customer_id = c.id JOIN shows s ON o.show_id = s.id, v
+      WHERE ((v.role = 'admin') OR (v.role = 'customer' AND o.customer_id = v.id)
+             OR (v.role = 'organizer' AND s.organizer_id = v.id))
+        AND (contains({_fold('s.title')}, 'live') OR contains({_fold('c.full_name')}, 'live'))
+        AND o.payment_status = 'pending')
+SELECT count(*)::BIGINT AS total_orders,
+       (count(*) FILTER (WHERE payment_status = 'paid'))::BIGINT AS paid_count,
+       (count(*) FILTER (WHERE payment_status = 'pending'))::BIGINT AS pending_count,
+       coalesce(sum(total_amount) FILTER (WHERE payment_status = 'paid'), 0)::DECIMAL(22,2) AS revenue
+FROM o
+"""
+
+SEAT_PAGE_FIGURES_SQL = f"""
+WITH held AS (SELECT DISTINCT seat_id FROM tickets WHERE seat_id IS NOT NULL),
+s AS (SELECT st.id, st.id IN (SELECT seat_id FROM held) AS filled
+      FROM seats st JOIN venues v ON st.venue_id = v.id
+      WHERE contains({_fold('st.section')}, 'a') OR contains({_fold('st."row"')}, 'a')
+         OR contains({_fold('st.number')}, 'a') OR contains({_fold('v.name')}, 'a'))
+SELECT count(*)::BIGINT AS total, (count(*) FILTER (WHERE filled))::BIGINT AS filled,
+       (count(*) FILTER (WHERE NOT filled))::BIGINT AS available
+FROM s
+"""
+
+PROMOTION_PAGE_FIGURES_SQL = f"""
+SELECT count(*)::BIGINT AS total_promos, coalesce(sum(usage_count), 0)::BIGINT AS total_usage,
+       (count(*) FILTER (WHERE discount_type = 'percent'))::BIGINT AS percent_count
+FROM promotions WHERE contains({_fold('promo_code')}, 'gema') AND discount_type = 'percent'
+"""
