@@ -25,8 +25,8 @@ from loket.functions.labels import (
     choice_label,
     time_label,
 )
-from loket.functions.text import blank_to, fold_ascii, icontains, strip_text
-from loket.operators.common import Viewer, spread_null_key
+from loket.functions.text import blank_to, icontains, iexact, strip_text
+from loket.operators.common import Viewer
 from loket.operators.relations import order_frame, show_frame, ticket_frame
 from loket.sources.tables import Tables, distinct_tickets
 
@@ -143,7 +143,7 @@ def artist_list(db: Tables, q: str = "", genre: str = "") -> DataFrame:
     if q:
         a = a.filter(icontains("name", q))
     if genre:
-        a = a.filter(fold_ascii("genre") == fold_ascii(F.lit(genre)))
+        a = a.filter(iexact("genre", F.lit(genre)))
     return a.select(F.col("id").alias("artist_id"), "name", blank_to("genre", "-").alias("genre_label")).orderBy(
         "name", "artist_id"
     )

@@ -14,7 +14,7 @@ from loket.functions.ids import canonical_uuid
 from loket.functions.labels import local_date
 from loket.functions.numbers import digits_value, is_decimal_digits, parse_int, parse_money
 from loket.functions.pricing import discounted_total, subtotal
-from loket.functions.text import fold_ascii, present, strip
+from loket.functions.text import fold_ascii, strip
 from loket.operators.common import broadcast_if_small
 from loket.sources.tables import distinct_requests
 
@@ -33,11 +33,6 @@ STAFF = (
 )
 
 
-def order_log(order_posts: DataFrame) -> DataFrame:
-    """Distinct order-placement requests."""
-    return distinct_requests(order_posts)
-
-
 def form_log(form_posts: DataFrame, *actions: str) -> DataFrame:
     """Distinct form requests of the given actions."""
     req = distinct_requests(form_posts)
@@ -235,7 +230,3 @@ def accounts_by_email(form_posts: DataFrame, accounts: DataFrame) -> DataFrame:
         F.when(n == 1, F.col("any_id")).alias("account_id"),
         n.alias("holders"),
     )
-
-
-def request_present(c: str) -> Column:
-    return present(F.col(c))

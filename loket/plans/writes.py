@@ -18,7 +18,7 @@ from loket.operators.requests import merged_log
 from loket.plans.sql_text import _canon, _fold, _jakarta_date, _strip
 from loket.sources.schemas import ENTITY_SCHEMAS
 from loket.sources.snapshots import dataset_base, publish
-from loket.sources.tables import Tables, read_table, read_tables, table_path
+from loket.sources.tables import read_table, read_tables, table_path
 
 BULK_BUYER = "borong.tiket88"
 

@@ -15,6 +15,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (seen request ids, running counts) lives in RocksDB, off the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -34,14 +37,3 @@ def build_session(master: str = "local[*]", app: str = "loket", shuffle_partitio
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state (seen request ids, running counts) in RocksDB rather than on the heap.
-
-    Applies to streaming queries started afterwards; a query restarted from an
-    existing checkpoint must keep the provider it was started with.
-    """
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )

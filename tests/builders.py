@@ -54,8 +54,4 @@ def order_posts(spark: SparkSession, rows: list[dict]):
     return spark.createDataFrame(out, ORDER_POSTS)
 
 
-def by_request(df) -> dict:
-    return {r["request_id"]: r.asDict() for r in df.collect()}
-
-
 MONEY = Decimal

@@ -92,3 +92,20 @@ def test_jakarta_date_turns_at_17_utc(spark):
     assert got == [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
     hours = [r[0] for r in df.select(local_hour_start("ts")).collect()]
     assert hours[1].hour == 17 or hours[1].hour == 0
+
+
+def test_promotion_value_label(spark):
+    from loket.functions.labels import promotion_value_label
+
+    df = spark.createDataFrame([("percent", Decimal("12.50")), ("nominal", Decimal("25000.00"))],
+                               "t string, v decimal(12,2)")
+    assert [r[0] for r in df.select(promotion_value_label("t", "v")).collect()] == ["12.50%", "Rp25000,00"]
+
+
+def test_key_lookup_marks_missing(spark):
+    from loket.operators.common import key_lookup
+
+    scoped = spark.createDataFrame([("a", 1), ("b", 2)], "id string, n int")
+    keys = spark.createDataFrame([("a",), ("z",)], "key string")
+    got = {r["key"]: (r["found"], r["n"]) for r in key_lookup(scoped, keys).collect()}
+    assert got == {"a": (True, 1), "z": (False, None)}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from builders import MONEY, T0, account, by_request, forms, order_posts, tables, uid
+from builders import MONEY, T0, account, forms, order_posts, tables, uid
 from loket.operators import accounts, catalog, orders, tickets, updates
 from loket.operators.category_updates import update_categories
 
