@@ -70,10 +70,19 @@ def unique_key_rounds(base: DataFrame, reqs: DataFrame) -> DataFrame:
     ``new_key`` at that moment; an accepted one gives ``target`` the new key.
     Returns ``(request_id, accepted)`` for every request.
     """
-    base = base.select(F.col("id").alias("b_id"), F.col("key").alias("b_key"))
     spark = reqs.sparkSession
     overrides = spark.createDataFrame([], "o_id string, o_key string")
     pending = settle(reqs.select("request_id", "seq", "target", "new_key"))
+    # Only stored rows that are targets or hold a wanted key can matter; they
+    # are found in one pass and every round joins against this small set.
+    targets = pending.select(F.col("target").alias("_t")).distinct()
+    wanted = pending.filter(F.col("new_key").isNotNull()).select(F.col("new_key").alias("_k")).distinct()
+    base = settle(
+        base.join(targets, base["id"] == targets["_t"], "left_semi")
+        .unionByName(base.join(wanted, base["key"] == wanted["_k"], "left_semi"))
+        .distinct()
+        .select(F.col("id").alias("b_id"), F.col("key").alias("b_key"))
+    )
     decided: list[DataFrame] = []
     for _ in range(MAX_ROUNDS):
         if pending.isEmpty():

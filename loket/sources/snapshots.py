@@ -29,12 +29,14 @@ MANIFEST = "_manifest"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and written intermediate tables."""
+    """The cluster's shared folder for checkpoints and written intermediate tables.
+
+    That is ``spark.checkpoint.dir``; a session that names none falls back to a
+    folder inside the session's table warehouse, which is shared storage too.
+    """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_loket_work"
     return root.rstrip("/")
 
 
