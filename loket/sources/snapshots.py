@@ -31,10 +31,13 @@ MANIFEST = "_manifest"
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediate tables.
 
-    That is ``spark.checkpoint.dir``; a session that names none falls back to a
-    folder inside the session's table warehouse, which is shared storage too.
+    That is the configured ``spark.checkpoint.dir`` itself (not the per-context
+    subfolder Spark checkpoints into), so snapshots published by one session
+    are current for the next; then the context's checkpoint folder; a session
+    that names neither falls back to a folder inside the session's table
+    warehouse, which is shared storage too.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_loket_work"
     return root.rstrip("/")
