@@ -361,3 +361,39 @@ def listing_promotion_figures(listing: DataFrame) -> DataFrame:
         F.coalesce(F.sum("usage_count"), F.lit(0)).cast("bigint").alias("total_usage"),
         F.count_if(F.col("discount_type") == "percent").alias("percent_count"),
     )
+
+
+def show_occupancy(db: Tables) -> DataFrame:
+    """Per show at an existing venue: the venue's seats and the seated tickets sold for the show.
+
+    A seated ticket counts when its order is for the show and its seat is at
+    the show's venue. Seats are counted per venue and tickets per show before
+    the two meet, so neither side is joined row by row with the other.
+    """
+    shows = db.shows.filter(F.col("venue_id").isNotNull()).select(F.col("id").alias("show_id"), "venue_id")
+    venues = db.venues.select(F.col("id").alias("v_id"))
+    shows = shows.join(venues, F.col("venue_id") == F.col("v_id"), "left_semi")
+    seats_per_venue = db.seats.groupBy(F.col("venue_id").alias("sv")).agg(F.count(F.lit(1)).alias("venue_seats"))
+    seated = (
+        distinct_tickets(db.tickets.filter(F.col("seat_id").isNotNull()))
+        .select(F.col("id").alias("t_id"), "order_id", "seat_id")
+        .join(db.ticket_orders.select(F.col("id").alias("o_id"), F.col("show_id").alias("o_show")),
+              F.col("order_id") == F.col("o_id"))
+        .join(db.seats.select(F.col("id").alias("s_id"), F.col("venue_id").alias("s_venue")),
+              F.col("seat_id") == F.col("s_id"))
+    )
+    sold = (
+        seated.join(shows.select(F.col("show_id").alias("ss"), F.col("venue_id").alias("ss_venue")),
+                    (F.col("o_show") == F.col("ss")) & (F.col("s_venue") == F.col("ss_venue")))
+        .groupBy(F.col("ss").alias("sold_show"))
+        .agg(F.countDistinct("t_id").alias("seated_tickets"))
+    )
+    j = shows.join(seats_per_venue, F.col("venue_id") == F.col("sv"), "left").join(
+        sold, F.col("show_id") == F.col("sold_show"), "left"
+    )
+    total = F.coalesce(F.col("venue_seats"), F.lit(0)).cast("bigint")
+    seated_n = F.coalesce(F.col("seated_tickets"), F.lit(0)).cast("bigint")
+    return j.select(
+        "show_id", "venue_id", total.alias("venue_seats"), seated_n.alias("seated_tickets"),
+        F.when(total > 0, seated_n / total).alias("occupancy"),
+    )

@@ -794,3 +794,22 @@ SELECT count(*)::BIGINT AS total_promos, coalesce(sum(usage_count), 0)::BIGINT A
        (count(*) FILTER (WHERE discount_type = 'percent'))::BIGINT AS percent_count
 FROM promotions WHERE contains({_fold('promo_code')}, 'gema') AND discount_type = 'percent'
 """
+
+
+def show_occupancy(spark: SparkSession, path: str) -> DataFrame:
+    """Per show at a venue: the venue's seats, seated tickets sold for the show, and their ratio."""
+    return summaries.show_occupancy(read_tables(spark, path))
+
+
+SHOW_OCCUPANCY_SQL = """
+WITH sh AS (SELECT s.id, s.venue_id FROM shows s JOIN venues v ON s.venue_id = v.id),
+vs AS (SELECT venue_id, count(*) AS n FROM seats GROUP BY 1),
+sold AS (SELECT o.show_id, count(DISTINCT t.id) AS n
+         FROM tickets t JOIN ticket_orders o ON t.order_id = o.id JOIN seats st ON t.seat_id = st.id
+         JOIN sh ON sh.id = o.show_id AND sh.venue_id = st.venue_id
+         GROUP BY 1)
+SELECT sh.id AS show_id, sh.venue_id, coalesce(vs.n, 0)::BIGINT AS venue_seats,
+       coalesce(sold.n, 0)::BIGINT AS seated_tickets,
+       CASE WHEN coalesce(vs.n, 0) > 0 THEN coalesce(sold.n, 0) / vs.n END AS occupancy
+FROM sh LEFT JOIN vs ON vs.venue_id = sh.venue_id LEFT JOIN sold ON sold.show_id = sh.id
+"""
