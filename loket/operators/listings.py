@@ -50,9 +50,14 @@ def show_scope(viewer: Viewer, organizer_col: str = "organizer_id") -> Column:
     return F.lit(True)
 
 
-def order_list(db: Tables, viewer: Viewer, q: str = "", status: str = "") -> DataFrame:
-    """Orders the viewer may see, searched on show title, customer full name or exact id."""
-    o = order_frame(db).filter(order_scope(viewer))
+def searched_orders(db: Tables, q: str = "", status: str = "") -> DataFrame:
+    """Orders with existing customer and show, searched and filtered as the order page does.
+
+    ``q`` (stripped) matches the show title or the customer's full name as an
+    ASCII-case-insensitive literal substring, or the order id as a UUID; a
+    non-empty ``status`` keeps that payment status exactly.
+    """
+    o = order_frame(db)
     q = strip_text(q)
     if q:
         o = o.filter(
@@ -62,6 +67,12 @@ def order_list(db: Tables, viewer: Viewer, q: str = "", status: str = "") -> Dat
         )
     if status:
         o = o.filter(F.col("payment_status") == status)
+    return o
+
+
+def order_list(db: Tables, viewer: Viewer, q: str = "", status: str = "") -> DataFrame:
+    """Orders the viewer may see, searched on show title, customer full name or exact id."""
+    o = searched_orders(db, q, status).filter(order_scope(viewer))
     return o.select(
         F.col("id").alias("order_id"), "order_date", "customer_name", "show_title",
         "payment_status", "total_amount",

@@ -397,3 +397,49 @@ def show_occupancy(db: Tables) -> DataFrame:
         "show_id", "venue_id", total.alias("venue_seats"), seated_n.alias("seated_tickets"),
         F.when(total > 0, seated_n / total).alias("occupancy"),
     )
+
+
+def viewer_order_figures(db: Tables, q: str = "", status: str = "") -> DataFrame:
+    """The order page's four figures, as searched and filtered, for every viewer at once.
+
+    A customer counts its own orders, an organizer the orders of shows it
+    organizes, an admin all orders. The searched orders are reduced per
+    customer and per show before meeting accounts, and the admins' figures are
+    four global scalars.
+    """
+    from loket.operators.listings import searched_orders
+
+    o = searched_orders(db, q, status)
+    per_customer = _order_figures(o, "customer_id").withColumnRenamed("customer_id", "key")
+    per_show = _order_figures(o, "show_id")
+    shows = db.shows.filter(F.col("organizer_id").isNotNull()).select(F.col("id").alias("sid"), "organizer_id")
+    per_org = (
+        per_show.join(shows, per_show["show_id"] == shows["sid"])
+        .groupBy(F.col("organizer_id").alias("key"))
+        .agg(F.sum("total_orders").alias("total_orders"), F.sum("paid_count").alias("paid_count"),
+             F.sum("pending_count").alias("pending_count"), F.sum("revenue").alias("revenue"))
+    )
+    everything = o.agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(_paid()).alias("p"), F.count_if(_pending()).alias("q"),
+        revenue_sum(_paid(), F.col("total_amount")).alias("r"),
+    ).first()
+    figures = per_customer.select("key", F.lit("customer").alias("via"), "total_orders", "paid_count",
+                                  "pending_count", "revenue").unionByName(
+        per_org.select("key", F.lit("organizer").alias("via"), "total_orders", "paid_count", "pending_count", "revenue")
+    )
+    a = db.accounts.filter(F.col("role").isin("customer", "organizer", "admin")).select(
+        F.col("id").alias("account_id"), "role"
+    )
+    j = a.join(figures, (a["account_id"] == figures["key"]) & (a["role"] == figures["via"]), "left")
+    admin = F.col("role") == "admin"
+
+    def pick(col: str, total) -> F.Column:
+        return F.when(admin, F.lit(total)).otherwise(F.coalesce(F.col(col), F.lit(0)))
+
+    return j.select(
+        "account_id", "role",
+        pick("total_orders", everything["n"]).cast("bigint").alias("total_orders"),
+        pick("paid_count", everything["p"]).cast("bigint").alias("paid_count"),
+        pick("pending_count", everything["q"]).cast("bigint").alias("pending_count"),
+        pick("revenue", everything["r"]).cast(REVENUE).alias("revenue"),
+    )

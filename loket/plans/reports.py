@@ -813,3 +813,26 @@ SELECT sh.id AS show_id, sh.venue_id, coalesce(vs.n, 0)::BIGINT AS venue_seats,
        CASE WHEN coalesce(vs.n, 0) > 0 THEN coalesce(sold.n, 0) / vs.n END AS occupancy
 FROM sh LEFT JOIN vs ON vs.venue_id = sh.venue_id LEFT JOIN sold ON sold.show_id = sh.id
 """
+
+
+def viewer_order_figures(spark: SparkSession, path: str, q: str = "live", status: str = "") -> DataFrame:
+    """The order page's searched and filtered figures for every customer, organizer and admin at once."""
+    return summaries.viewer_order_figures(read_tables(spark, path), q, status)
+
+
+VIEWER_ORDER_FIGURES_SQL = f"""
+WITH o AS (SELECT o.*, s.organizer_id FROM ticket_orders o JOIN accounts c ON o.customer_id = c.id
+           JOIN shows s ON o.show_id = s.id
+           WHERE contains({_fold('s.title')}, 'live') OR contains({_fold('c.full_name')}, 'live')),
+f AS (SELECT a.id, a.role, o.payment_status, o.total_amount
+      FROM accounts a JOIN o ON (a.role = 'admin') OR (a.role = 'customer' AND o.customer_id = a.id)
+                             OR (a.role = 'organizer' AND o.organizer_id = a.id))
+SELECT a.id AS account_id, a.role,
+       count(f.id)::BIGINT AS total_orders,
+       (count(f.id) FILTER (WHERE f.payment_status = 'paid'))::BIGINT AS paid_count,
+       (count(f.id) FILTER (WHERE f.payment_status = 'pending'))::BIGINT AS pending_count,
+       coalesce(sum(f.total_amount) FILTER (WHERE f.payment_status = 'paid'), 0)::DECIMAL(22,2) AS revenue
+FROM accounts a LEFT JOIN f ON f.id = a.id AND f.role = a.role
+WHERE a.role IN ('customer', 'organizer', 'admin')
+GROUP BY a.id, a.role
+"""

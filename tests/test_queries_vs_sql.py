@@ -21,7 +21,7 @@ CASES = {
             "authorize_requests", "visible_orders", "seat_summary", "promotion_summary", "dashboard_counts",
             "show_quota", "show_sales", "category_sales", "promotion_performance", "organizer_daily_revenue",
             "integrity_audit", "rule_audit", "order_page_figures", "seat_page_figures", "promotion_page_figures",
-            "show_occupancy",
+            "show_occupancy", "viewer_order_figures",
         ]]),
         (writes, writes, [(n, n.upper() + "_SQL") for n in [
             "load_snapshot", "ingest_request_logs", "place_orders", "order_outcome_daily", "update_orders",
