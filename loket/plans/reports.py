@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loket.operators import audits, listings, relations, requests, summaries
 from loket.operators.common import lookup_viewer
-from loket.plans.sql_text import _canon, _display, _fold, _jakarta_date, _strip
+from loket.plans.sql_text import canon_sql, display_sql, fold_sql, jakarta_date_sql, strip_sql
 from loket.sources.tables import read_table, read_tables
 
 ORGANIZER = "gema.nusantara.live"
@@ -352,17 +352,17 @@ WHERE h.holder IS NULL OR h.holder = t.id
 """
 
 RESOLVE_PROMOTIONS_SQL = f"""
-WITH r AS (SELECT DISTINCT ON (request_id) request_id, {_strip('promo_code')} AS code, {_jakarta_date('ts')} AS day
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, {strip_sql('promo_code')} AS code, {jakarta_date_sql('ts')} AS day
            FROM order_posts),
 m AS (SELECT r.request_id, r.code, p.id, p.promo_code
-      FROM r LEFT JOIN promotions p ON {_fold('p.promo_code')} = {_fold('r.code')}
+      FROM r LEFT JOIN promotions p ON {fold_sql('p.promo_code')} = {fold_sql('r.code')}
         AND p.start_date <= r.day AND r.day <= p.end_date AND p.usage_count < p.usage_limit
       WHERE r.code IS NOT NULL AND r.code <> '')
 SELECT request_id, code, arg_min(id, promo_code) AS promotion_id FROM m GROUP BY request_id, code
 """
 
 ACCOUNTS_BY_EMAIL_SQL = f"""
-WITH e AS (SELECT DISTINCT {_strip('form.email')} AS email FROM form_posts),
+WITH e AS (SELECT DISTINCT {strip_sql('form.email')} AS email FROM form_posts),
 h AS (SELECT email, count(*) AS n, min(id) AS id FROM accounts GROUP BY email)
 SELECT e.email, CASE WHEN h.n = 1 THEN 'found' WHEN h.n > 1 THEN 'ambiguous' ELSE 'missing' END AS resolution,
        CASE WHEN h.n = 1 THEN h.id END AS account_id, coalesce(h.n, 0)::BIGINT AS holders
@@ -371,12 +371,12 @@ FROM e LEFT JOIN h ON e.email = h.email WHERE e.email IS NOT NULL AND e.email <>
 
 ORDER_LIST_SQL = f"""
 WITH v AS (SELECT id, role FROM accounts WHERE username = '{ORGANIZER}')
-SELECT o.id AS order_id, o.order_date, {_display('c')} AS customer_name, s.title AS show_title,
+SELECT o.id AS order_id, o.order_date, {display_sql('c')} AS customer_name, s.title AS show_title,
        o.payment_status, o.total_amount
 FROM ticket_orders o JOIN accounts c ON o.customer_id = c.id JOIN shows s ON o.show_id = s.id, v
 WHERE ((v.role = 'admin') OR (v.role = 'customer' AND o.customer_id = v.id)
        OR (v.role = 'organizer' AND s.organizer_id = v.id))
-  AND (contains({_fold('s.title')}, 'live') OR contains({_fold('c.full_name')}, 'live'))
+  AND (contains({fold_sql('s.title')}, 'live') OR contains({fold_sql('c.full_name')}, 'live'))
 ORDER BY o.order_date DESC, o.id
 """
 
@@ -384,7 +384,7 @@ TICKET_LIST_SQL = f"""
 WITH v AS (SELECT id, role FROM accounts WHERE username = '{ADMIN}'),
 t AS (SELECT DISTINCT * FROM tickets)
 SELECT t.id AS ticket_id, t.status, t.code, s.title AS show_title, k.name AS category_name, k.price,
-       {_display('c')} AS customer_name, vn.name AS venue_name,
+       {display_sql('c')} AS customer_name, vn.name AS venue_name,
        CASE WHEN st.id IS NULL THEN 'Tanpa Kursi'
             ELSE st.section || ' - Baris ' || st."row" || ', No. ' || st.number END AS seat_label
 FROM t JOIN ticket_orders o ON t.order_id = o.id JOIN accounts c ON o.customer_id = c.id
@@ -392,7 +392,7 @@ JOIN shows s ON o.show_id = s.id JOIN ticket_categories k ON t.category_id = k.i
 LEFT JOIN venues vn ON s.venue_id = vn.id LEFT JOIN seats st ON t.seat_id = st.id, v
 WHERE ((v.role = 'admin') OR (v.role = 'customer' AND o.customer_id = v.id)
        OR (v.role = 'organizer' AND s.organizer_id = v.id))
-  AND (contains({_fold('t.code')}, 'tkt-0') OR contains({_fold('s.title')}, 'tkt-0'))
+  AND (contains({fold_sql('t.code')}, 'tkt-0') OR contains({fold_sql('s.title')}, 'tkt-0'))
   AND t.status = 'active'
 ORDER BY t.created_at DESC, t.id
 """
@@ -403,7 +403,7 @@ SELECT k.id AS category_id, k.name, k.quota, k.price, s.title AS show_title, vn.
 FROM ticket_categories k JOIN shows s ON k.show_id = s.id LEFT JOIN venues vn ON s.venue_id = vn.id
 WHERE (NOT EXISTS (SELECT 1 FROM v WHERE v.role = 'organizer')
        OR s.organizer_id IN (SELECT id FROM v WHERE v.role = 'organizer'))
-  AND (contains({_fold('k.name')}, 'vip') OR contains({_fold('s.title')}, 'vip'))
+  AND (contains({fold_sql('k.name')}, 'vip') OR contains({fold_sql('s.title')}, 'vip'))
 ORDER BY s.title, k.name, k.id
 """
 
@@ -412,20 +412,20 @@ WITH held AS (SELECT DISTINCT seat_id FROM tickets WHERE seat_id IS NOT NULL)
 SELECT st.id AS seat_id, v.name AS venue_name, st.section, st."row", st.number, 'available' AS seat_status
 FROM seats st JOIN venues v ON st.venue_id = v.id
 WHERE st.id NOT IN (SELECT seat_id FROM held)
-  AND (contains({_fold('st.section')}, '1') OR contains({_fold('st."row"')}, '1')
-       OR contains({_fold('st.number')}, '1') OR contains({_fold('v.name')}, '1'))
+  AND (contains({fold_sql('st.section')}, '1') OR contains({fold_sql('st."row"')}, '1')
+       OR contains({fold_sql('st.number')}, '1') OR contains({fold_sql('v.name')}, '1'))
 ORDER BY v.name, st.section, st."row", st.number, st.id
 """
 
 PROMOTION_LIST_SQL = f"""
 SELECT promo_code, discount_type, discount_value, start_date, end_date, usage_count, usage_limit,
        CAST(usage_count AS VARCHAR) || ' / ' || CAST(usage_limit AS VARCHAR) AS usage_label
-FROM promotions WHERE contains({_fold('promo_code')}, 'gema') ORDER BY promo_code
+FROM promotions WHERE contains({fold_sql('promo_code')}, 'gema') ORDER BY promo_code
 """
 
 ARTIST_LIST_SQL = f"""
 SELECT id AS artist_id, name, CASE WHEN genre = '' THEN '-' ELSE genre END AS genre_label
-FROM artists WHERE {_fold('genre')} = 'rock' ORDER BY name, id
+FROM artists WHERE {fold_sql('genre')} = 'rock' ORDER BY name, id
 """
 
 ARTIST_GENRES_SQL = "SELECT DISTINCT genre FROM artists WHERE genre <> '' ORDER BY genre"
@@ -434,7 +434,7 @@ ACCOUNT_PROFILES_SQL = f"""
 SELECT id AS account_id, username, email,
        CASE role WHEN 'admin' THEN 'Administrator' WHEN 'organizer' THEN 'Organizer'
                  WHEN 'customer' THEN 'Customer' ELSE role END AS role_label,
-       {_display('a')} AS display_name,
+       {display_sql('a')} AS display_name,
        CASE role WHEN 'customer' THEN phone WHEN 'organizer' THEN contact_email END AS contact
 FROM accounts a
 """
@@ -445,7 +445,7 @@ WITH l AS (SELECT sa.show_id, list_sort(list(a.name)) AS names
 SELECT s.id AS show_id, s.title, s.date, s.time, v.name AS venue_name,
        coalesce(l.names, []::VARCHAR[]) AS artist_names
 FROM shows s LEFT JOIN venues v ON s.venue_id = v.id LEFT JOIN l ON l.show_id = s.id
-WHERE contains({_fold('s.title')}, 'festival')
+WHERE contains({fold_sql('s.title')}, 'festival')
 ORDER BY s.date, s.time, s.id
 """
 
@@ -481,7 +481,7 @@ FROM promotions ORDER BY promo_code
 
 ORDER_OPTIONS_SQL = f"""
 WITH v AS (SELECT id, role FROM accounts WHERE username = '{ORGANIZER}')
-SELECT o.id AS order_id, o.id || ' - ' || {_display('c')} || ' - ' || s.title AS label
+SELECT o.id AS order_id, o.id || ' - ' || {display_sql('c')} || ' - ' || s.title AS label
 FROM ticket_orders o JOIN accounts c ON o.customer_id = c.id JOIN shows s ON o.show_id = s.id, v
 WHERE v.role = 'admin' OR (v.role = 'organizer' AND s.organizer_id = v.id)
 """
@@ -516,12 +516,12 @@ FROM o
 ORDER_PRICE_QUOTES_SQL = f"""
 WITH r AS (SELECT DISTINCT ON (request_id) * FROM order_posts),
 q AS (SELECT r.request_id, CASE WHEN r.quantity IS NULL THEN 1 ELSE CAST(r.quantity AS BIGINT) END AS qty,
-             k.price, {_strip('r.promo_code')} AS code
-      FROM r JOIN ticket_categories k ON k.id = {_canon('r.category_id')}
+             k.price, {strip_sql('r.promo_code')} AS code
+      FROM r JOIN ticket_categories k ON k.id = {canon_sql('r.category_id')}
       WHERE r.quantity IS NULL OR (regexp_full_match(r.quantity, '[0-9]+') AND length(ltrim(r.quantity, '0')) <= 2)),
 m AS (SELECT q.*, arg_min(p.id, p.promo_code) AS pid, arg_min(p.discount_type, p.promo_code) AS dtype,
              arg_min(p.discount_value, p.promo_code) AS dval
-      FROM q LEFT JOIN promotions p ON q.code <> '' AND {_fold('p.promo_code')} = {_fold('q.code')}
+      FROM q LEFT JOIN promotions p ON q.code <> '' AND {fold_sql('p.promo_code')} = {fold_sql('q.code')}
       WHERE q.qty BETWEEN 1 AND 10
       GROUP BY ALL)
 SELECT request_id, CAST(qty AS INTEGER) AS quantity, CAST(price * qty AS DECIMAL(14,2)) AS subtotal,
@@ -544,7 +544,7 @@ raw AS (
   UNION ALL SELECT request_id, 'show_id', form.show_id FROM f
   UNION ALL SELECT request_id, 'venue_id', form.venue_id FROM f
   UNION ALL SELECT request_id, 'artist_ids', unnest(artist_ids) FROM f)
-SELECT DISTINCT request_id, field, raw_value, {_canon('raw_value')} AS canonical
+SELECT DISTINCT request_id, field, raw_value, {canon_sql('raw_value')} AS canonical
 FROM raw WHERE raw_value IS NOT NULL
 """
 
@@ -656,7 +656,7 @@ FROM promotions p LEFT JOIN o ON o.promotion_id = p.id
 """
 
 ORGANIZER_DAILY_REVENUE_SQL = f"""
-SELECT s.organizer_id, {_jakarta_date('o.order_date')} AS local_date, count(*)::BIGINT AS paid_orders,
+SELECT s.organizer_id, {jakarta_date_sql('o.order_date')} AS local_date, count(*)::BIGINT AS paid_orders,
        sum(o.total_amount)::DECIMAL(22,2) AS revenue
 FROM ticket_orders o JOIN shows s ON o.show_id = s.id
 WHERE o.payment_status = 'paid' AND s.organizer_id IS NOT NULL
@@ -769,7 +769,7 @@ WITH v AS (SELECT id, role FROM accounts WHERE username = '{ORGANIZER}'),
 o AS (SELECT o.* FROM ticket_orders o JOIN accounts c ON o.customer_id = c.id JOIN shows s ON o.show_id = s.id, v
       WHERE ((v.role = 'admin') OR (v.role = 'customer' AND o.customer_id = v.id)
              OR (v.role = 'organizer' AND s.organizer_id = v.id))
-        AND (contains({_fold('s.title')}, 'live') OR contains({_fold('c.full_name')}, 'live'))
+        AND (contains({fold_sql('s.title')}, 'live') OR contains({fold_sql('c.full_name')}, 'live'))
         AND o.payment_status = 'pending')
 SELECT count(*)::BIGINT AS total_orders,
        (count(*) FILTER (WHERE payment_status = 'paid'))::BIGINT AS paid_count,
@@ -782,8 +782,8 @@ SEAT_PAGE_FIGURES_SQL = f"""
 WITH held AS (SELECT DISTINCT seat_id FROM tickets WHERE seat_id IS NOT NULL),
 s AS (SELECT st.id, st.id IN (SELECT seat_id FROM held) AS filled
       FROM seats st JOIN venues v ON st.venue_id = v.id
-      WHERE contains({_fold('st.section')}, 'a') OR contains({_fold('st."row"')}, 'a')
-         OR contains({_fold('st.number')}, 'a') OR contains({_fold('v.name')}, 'a'))
+      WHERE contains({fold_sql('st.section')}, 'a') OR contains({fold_sql('st."row"')}, 'a')
+         OR contains({fold_sql('st.number')}, 'a') OR contains({fold_sql('v.name')}, 'a'))
 SELECT count(*)::BIGINT AS total, (count(*) FILTER (WHERE filled))::BIGINT AS filled,
        (count(*) FILTER (WHERE NOT filled))::BIGINT AS available
 FROM s
@@ -792,7 +792,7 @@ FROM s
 PROMOTION_PAGE_FIGURES_SQL = f"""
 SELECT count(*)::BIGINT AS total_promos, coalesce(sum(usage_count), 0)::BIGINT AS total_usage,
        (count(*) FILTER (WHERE discount_type = 'percent'))::BIGINT AS percent_count
-FROM promotions WHERE contains({_fold('promo_code')}, 'gema') AND discount_type = 'percent'
+FROM promotions WHERE contains({fold_sql('promo_code')}, 'gema') AND discount_type = 'percent'
 """
 
 
@@ -823,7 +823,7 @@ def viewer_order_figures(spark: SparkSession, path: str, q: str = "live", status
 VIEWER_ORDER_FIGURES_SQL = f"""
 WITH o AS (SELECT o.*, s.organizer_id FROM ticket_orders o JOIN accounts c ON o.customer_id = c.id
            JOIN shows s ON o.show_id = s.id
-           WHERE contains({_fold('s.title')}, 'live') OR contains({_fold('c.full_name')}, 'live')),
+           WHERE contains({fold_sql('s.title')}, 'live') OR contains({fold_sql('c.full_name')}, 'live')),
 f AS (SELECT a.id, a.role, o.payment_status, o.total_amount
       FROM accounts a JOIN o ON (a.role = 'admin') OR (a.role = 'customer' AND o.customer_id = a.id)
                              OR (a.role = 'organizer' AND o.organizer_id = a.id))

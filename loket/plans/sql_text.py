@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from loket.functions.text import PY_WHITESPACE
 
+
 def fold_sql(x: str) -> str:
     return f"translate({x}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -38,6 +39,3 @@ def canon_sql(x: str) -> str:
         f"lower(substr({s},1,8)||'-'||substr({s},9,4)||'-'||substr({s},13,4)||'-'||substr({s},17,4)||'-'||substr({s},21,12)) END"
     )
 
-
-# Short names used inside the SQL templates.
-_fold, _jakarta_date, _display, _strip, _canon = fold_sql, jakarta_date_sql, display_sql, strip_sql, canon_sql

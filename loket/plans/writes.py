@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loket.functions.numbers import ASCII_OF_DIGITS, UNICODE_DIGITS
 from loket.operators import accounts, catalog, orders, tickets, updates
 from loket.operators.requests import merged_log
-from loket.plans.sql_text import _canon, _fold, _jakarta_date, _strip
+from loket.plans.sql_text import canon_sql, fold_sql, jakarta_date_sql, strip_sql
 from loket.sources.schemas import ENTITY_SCHEMAS
 from loket.sources.snapshots import dataset_base, publish
 from loket.sources.tables import read_table, read_tables, table_path
@@ -256,10 +256,10 @@ def _order_outcomes_sql(order_by: str) -> str:
     return f"""
 WITH r AS (SELECT DISTINCT ON (request_id) * FROM order_posts),
 a AS (SELECT r.*, {_role()} AS actor_role, k.id AS c_id, k.price,
-             {_strip('r.promo_code')} AS code, {_jakarta_date('r.ts')} AS day,
+             {strip_sql('r.promo_code')} AS code, {jakarta_date_sql('r.ts')} AS day,
              r.quantity IS NULL OR regexp_full_match(r.quantity, '\\p{{Nd}}+') AS well
       FROM r LEFT JOIN accounts acc ON r.actor_id = acc.id
-      LEFT JOIN ticket_categories k ON k.id = {_canon('r.category_id')}),
+      LEFT JOIN ticket_categories k ON k.id = {canon_sql('r.category_id')}),
 b AS (SELECT a.*, CASE WHEN quantity IS NULL THEN 1
                        WHEN well AND length(ltrim({digits}, '0')) <= 18 THEN CAST({digits} AS BIGINT) END AS qty
       FROM a),
@@ -271,7 +271,7 @@ c AS (SELECT b.*, CASE WHEN actor_role <> 'customer' THEN 'forbidden'
       FROM b),
 d AS (SELECT c.*, p.id AS p_id, p.discount_type, p.discount_value, p.usage_limit, p.usage_count,
              coalesce(p.id IS NOT NULL AND p.start_date <= c.day AND c.day <= p.end_date, false) AS date_ok
-      FROM c LEFT JOIN promotions p ON c.code_given AND {_fold('p.promo_code')} = {_fold('c.code')}),
+      FROM c LEFT JOIN promotions p ON c.code_given AND {fold_sql('p.promo_code')} = {fold_sql('c.code')}),
 e AS (SELECT d.*, pre IS NULL AND code_given AND date_ok AS competing FROM d),
 f AS (SELECT e.*, CASE WHEN competing THEN row_number() OVER (PARTITION BY p_id, competing ORDER BY {order_by}) END AS rk
       FROM e),
@@ -315,7 +315,7 @@ UPDATE_ORDERS_SQL = f"""
 WITH {_form_requests("action = 'order_update'")},
 a AS (SELECT ra.request_id, ra.seq, ra.form.payment_status AS ps, ra.actor_role, o.id AS o_id,
              o.payment_status AS stored
-      FROM ra LEFT JOIN ticket_orders o ON o.id = {_canon('ra.target_id')}),
+      FROM ra LEFT JOIN ticket_orders o ON o.id = {canon_sql('ra.target_id')}),
 b AS (SELECT a.*, CASE WHEN actor_role <> 'admin' THEN 'forbidden' WHEN o_id IS NULL THEN 'not_found' END AS reason
       FROM a)
 SELECT request_id, seq, reason, o_id AS order_id,
@@ -330,7 +330,7 @@ def _first_delete(table: str, action: str, allowed: str, extra_cols: str = "", s
                   joins: str = "") -> str:
     return f"""
 WITH {_form_requests(f"action = '{action}'")},
-a AS (SELECT ra.*, t.id AS t_id {extra_cols} FROM ra LEFT JOIN {table} t ON t.id = {_canon('ra.target_id')} {joins}),
+a AS (SELECT ra.*, t.id AS t_id {extra_cols} FROM ra LEFT JOIN {table} t ON t.id = {canon_sql('ra.target_id')} {joins}),
 b AS (SELECT a.*, actor_role IN ({allowed}) AS allowed, t_id IS NOT NULL AND ({scope}) AS valid FROM a),
 c AS (SELECT b.*, CASE WHEN allowed AND valid THEN row_number() OVER (PARTITION BY t_id, allowed AND valid ORDER BY seq)
                   END AS k FROM b)
@@ -388,7 +388,7 @@ FROM c
 
 CREATE_ARTISTS_SQL = f"""
 WITH {_form_requests("action = 'artist_create'")},
-a AS (SELECT ra.*, {_strip("coalesce(ra.form.name, '')")} AS n, {_strip("coalesce(ra.form.genre, '')")} AS g FROM ra),
+a AS (SELECT ra.*, {strip_sql("coalesce(ra.form.name, '')")} AS n, {strip_sql("coalesce(ra.form.genre, '')")} AS g FROM ra),
 b AS (SELECT a.*, CASE WHEN actor_role <> 'admin' THEN 'forbidden' WHEN n = '' THEN 'required' END AS reason FROM a)
 SELECT request_id, seq, reason, CASE WHEN reason IS NULL THEN n END AS name, CASE WHEN reason IS NULL THEN g END AS genre
 FROM b
@@ -396,8 +396,8 @@ FROM b
 
 UPDATE_ARTISTS_SQL = f"""
 WITH {_form_requests("action = 'artist_update'")},
-a AS (SELECT ra.*, t.id AS a_id, {_strip("coalesce(ra.form.name, '')")} AS n, {_strip("coalesce(ra.form.genre, '')")} AS g
-      FROM ra LEFT JOIN artists t ON t.id = {_canon('ra.target_id')}),
+a AS (SELECT ra.*, t.id AS a_id, {strip_sql("coalesce(ra.form.name, '')")} AS n, {strip_sql("coalesce(ra.form.genre, '')")} AS g
+      FROM ra LEFT JOIN artists t ON t.id = {canon_sql('ra.target_id')}),
 b AS (SELECT a.*, CASE WHEN actor_role <> 'admin' THEN 'forbidden' WHEN a_id IS NULL THEN 'not_found'
                        WHEN n = '' THEN 'required' END AS reason FROM a)
 SELECT request_id, seq, reason, a_id AS artist_id, CASE WHEN reason IS NULL THEN n END AS name_after,
@@ -407,9 +407,9 @@ FROM b
 
 CREATE_SEATS_SQL = f"""
 WITH {_form_requests("action = 'seat_create'")},
-a AS (SELECT ra.*, v.id AS v_id, {_strip('ra.form.section')} AS sec, {_strip('ra.form."row"')} AS rw,
-             {_strip('ra.form.number')} AS num
-      FROM ra LEFT JOIN venues v ON v.id = {_canon('ra.form.venue_id')}),
+a AS (SELECT ra.*, v.id AS v_id, {strip_sql('ra.form.section')} AS sec, {strip_sql('ra.form."row"')} AS rw,
+             {strip_sql('ra.form.number')} AS num
+      FROM ra LEFT JOIN venues v ON v.id = {canon_sql('ra.form.venue_id')}),
 b AS (SELECT a.*, CASE WHEN actor_role NOT IN ('organizer','admin') THEN 'forbidden'
                        WHEN coalesce(form.venue_id, '') = '' OR coalesce(sec, '') = '' OR coalesce(rw, '') = ''
                             OR coalesce(num, '') = '' THEN 'required'
@@ -433,10 +433,10 @@ a AS (SELECT ra.*, o.id AS o_id, o.show_id AS o_show, s.organizer_id AS sh_org,
              k.id AS c_id, k.show_id AS c_show, st.id AS s_id, st.venue_id AS s_venue,
              coalesce(ra.form.seat_id, '') <> '' AS seat_given,
              st.id IN (SELECT seat_id FROM held) AS is_held
-      FROM ra LEFT JOIN ticket_orders o ON o.id = {_canon('ra.form.order_id')}
+      FROM ra LEFT JOIN ticket_orders o ON o.id = {canon_sql('ra.form.order_id')}
       LEFT JOIN shows s ON s.id = o.show_id
-      LEFT JOIN ticket_categories k ON k.id = {_canon('ra.form.category_id')}
-      LEFT JOIN seats st ON st.id = {_canon('ra.form.seat_id')}),
+      LEFT JOIN ticket_categories k ON k.id = {canon_sql('ra.form.category_id')}
+      LEFT JOIN seats st ON st.id = {canon_sql('ra.form.seat_id')}),
 b AS (SELECT a.*, CASE WHEN actor_role NOT IN ('organizer','admin') THEN 'forbidden'
                        WHEN coalesce(form.order_id, '') = '' OR coalesce(form.category_id, '') = '' THEN 'required'
                        WHEN o_id IS NULL OR (actor_role = 'organizer' AND sh_org IS DISTINCT FROM actor_id)
@@ -460,7 +460,7 @@ STREAM_ISSUE_TICKETS_SQL = _issue_sql("logged_at, seq")
 INGEST_REQUEST_LOGS_SQL = f"""
 WITH u AS (SELECT request_id, seq, 'order_create' AS action, actor_id, ts, logged_at FROM order_posts
            UNION ALL SELECT request_id, seq, action, actor_id, ts, logged_at FROM form_posts)
-SELECT DISTINCT request_id, seq, action, actor_id, ts, {_jakarta_date('ts')} AS local_date,
+SELECT DISTINCT request_id, seq, action, actor_id, ts, {jakarta_date_sql('ts')} AS local_date,
        logged_at > ts + INTERVAL 1 HOUR AS late
 FROM u
 """
@@ -504,13 +504,13 @@ UPDATE_PROFILES_SQL = f"""
 WITH r AS (SELECT DISTINCT ON (request_id) r.*, a.role AS a_role FROM form_posts r JOIN accounts a ON r.actor_id = a.id
            WHERE r.action = 'profile_update'),
 v AS (SELECT actor_id,
-        arg_max({_strip('form.full_name')}, seq) FILTER (WHERE form.full_name IS NOT NULL AND a_role <> 'organizer') AS full_name,
-        arg_max({_strip('form.phone')}, seq) FILTER (WHERE form.phone IS NOT NULL AND a_role = 'customer') AS phone,
-        arg_max({_strip('form.organizer_name')}, seq) FILTER (WHERE form.organizer_name IS NOT NULL AND a_role = 'organizer')
+        arg_max({strip_sql('form.full_name')}, seq) FILTER (WHERE form.full_name IS NOT NULL AND a_role <> 'organizer') AS full_name,
+        arg_max({strip_sql('form.phone')}, seq) FILTER (WHERE form.phone IS NOT NULL AND a_role = 'customer') AS phone,
+        arg_max({strip_sql('form.organizer_name')}, seq) FILTER (WHERE form.organizer_name IS NOT NULL AND a_role = 'organizer')
           AS organizer_name,
-        arg_max({_strip('form.contact_email')}, seq) FILTER (WHERE form.contact_email IS NOT NULL AND a_role = 'organizer')
+        arg_max({strip_sql('form.contact_email')}, seq) FILTER (WHERE form.contact_email IS NOT NULL AND a_role = 'organizer')
           AS contact_email,
-        arg_max({_strip('form.email')}, seq) FILTER (WHERE form.email IS NOT NULL AND a_role NOT IN ('organizer', 'customer'))
+        arg_max({strip_sql('form.email')}, seq) FILTER (WHERE form.email IS NOT NULL AND a_role NOT IN ('organizer', 'customer'))
           AS email
       FROM r GROUP BY actor_id)
 SELECT a.id AS account_id, coalesce(v.full_name, a.full_name) AS full_name, coalesce(v.phone, a.phone) AS phone,
