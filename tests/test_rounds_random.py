@@ -1,0 +1,50 @@
+"""Conflict rounds on random batches with long chains, against a serial model."""
+
+from __future__ import annotations
+
+import datetime as dt
+import random
+
+from builders import MONEY, T0, account, forms, tables, uid
+from loket.operators import updates
+
+ADMIN = uid(1, 1)
+
+
+def serial_ticket_moves(holding: dict[str, str | None], requests: list[dict]) -> dict[str, tuple]:
+    """One request at a time: a move is refused when another ticket holds the seat at that moment."""
+    seat = dict(holding)
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        target, wanted = r["target"], r["form"].get("seat_id")
+        if wanted and any(s == wanted and t != target for t, s in seat.items()):
+            out[f"req-{r['seq']}"] = ("seat_not_found", None)
+            continue
+        seat[target] = wanted or None
+        out[f"req-{r['seq']}"] = (None, seat[target])
+    return out
+
+
+def test_random_ticket_moves_match_serial(spark):
+    rng = random.Random(11)
+    venue = (uid(1, 4), "Hall", "Street", "City", 100, "reserved")
+    show = (uid(1, 6), "Show", dt.date(2024, 5, 1), "19:00:00", uid(1, 4), uid(2, 1), "")
+    cat = (uid(1, 7), uid(1, 6), "VIP", 10, MONEY("100.00"))
+    order = (uid(1, 10), T0, "paid", MONEY("100.00"), uid(3, 1), uid(1, 6), None)
+    seats = [(uid(i, 9), uid(1, 4), "A", "1", str(i)) for i in range(1, 5)]
+    holding = {uid(1, 11): uid(1, 9), uid(2, 11): uid(2, 9), uid(3, 11): None}
+    tickets = [(t, f"TKT-{i:010d}", uid(1, 10), uid(1, 7), s, "active", T0) for i, (t, s) in enumerate(holding.items())]
+    db = tables(spark, accounts=[account(1, "admin"), account(2, "organizer"), account(3, "customer")],
+                venues=[venue], shows=[show], ticket_categories=[cat], ticket_orders=[order], seats=seats,
+                tickets=tickets)
+    reqs = []
+    for seq in range(1, 19):
+        target = rng.choice(list(holding))
+        wanted = rng.choice([uid(i, 9) for i in range(1, 5)] + [""])
+        reqs.append({"seq": seq, "action": "ticket_update", "actor": ADMIN, "target": target,
+                     "form": {"seat_id": wanted}})
+    out, final = updates.update_tickets(db, forms(spark, reqs))
+    got = {r["request_id"]: (r["reason"], r["seat_after"]) for r in out.collect()}
+    assert got == serial_ticket_moves(holding, reqs)
+    seats_now = [r["seat_id"] for r in final.collect() if r["seat_id"] is not None]
+    assert len(seats_now) == len(set(seats_now))
