@@ -103,6 +103,7 @@ class OrderPlacement:
     outcomes: DataFrame
     orders: DataFrame
     promotions: DataFrame
+    new_orders: DataFrame
 
 
 def place_orders(db: Tables, order_posts: DataFrame) -> OrderPlacement:
@@ -144,6 +145,7 @@ def place_orders(db: Tables, order_posts: DataFrame) -> OrderPlacement:
         outcomes=outcomes.select("request_id", "seq", "reason", "category_id", "promotion_id", "order_total", "ts"),
         orders=db.ticket_orders.unionByName(new_orders),
         promotions=promos,
+        new_orders=new_orders,
     )
 
 

@@ -24,11 +24,12 @@ BULK_BUYER = "borong.tiket88"
 
 
 def publish_outcome(spark: SparkSession, path: str, outcome: str, outcomes: DataFrame,
-                    changed: dict[str, DataFrame]) -> DataFrame:
-    """Publish ``changed`` tables with the outcome table; return the outcomes as written."""
+                    changed: dict[str, DataFrame], appended: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Publish ``changed`` tables and ``appended`` rows with the outcome table; return the outcomes as written."""
     unchanged = {n: table_path(path, n) for n in ENTITY_SCHEMAS if n not in changed}
-    _, locations = publish(spark, dataset_base(spark, path), {**changed, outcome: outcomes}, unchanged)
-    return spark.read.parquet(locations[outcome])
+    _, locations = publish(spark, dataset_base(spark, path), {**changed, outcome: outcomes}, unchanged,
+                           appended=appended)
+    return spark.read.parquet(*locations[outcome])
 
 
 def _forms(spark: SparkSession, path: str) -> DataFrame:
@@ -43,7 +44,7 @@ def load_snapshot(spark: SparkSession, path: str) -> DataFrame:
     rows = None
     for n, df in db.as_dict().items():
         one = df.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(n).alias("table_name"), "rows_read")
-        written = spark.read.parquet(locations[n]).agg(F.count(F.lit(1)).alias("rows_written")).select(
+        written = spark.read.parquet(*locations[n]).agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(n).alias("w_name"), "rows_written"
         )
         one = one.join(written, F.col("table_name") == F.col("w_name")).drop("w_name")
@@ -60,7 +61,7 @@ def ingest_request_logs(spark: SparkSession, path: str) -> DataFrame:
     log = log.repartitionByRange(parts, "local_date", "seq")
     _, locations = publish(spark, dataset_base(spark, path), {"request_log": log},
                            partition_by={"request_log": ["local_date"]})
-    return spark.read.parquet(locations["request_log"]).select(
+    return spark.read.parquet(*locations["request_log"]).select(
         "request_id", "seq", "action", "actor_id", "ts", "local_date", "late"
     )
 
@@ -69,8 +70,8 @@ def place_orders(spark: SparkSession, path: str) -> DataFrame:
     """Apply every order request serially; publish orders, promotions and outcomes."""
     db = read_tables(spark, path)
     res = orders.place_orders(db, read_table(spark, path, "order_posts"))
-    out = publish_outcome(spark, path, "order_outcomes", res.outcomes,
-                          {"ticket_orders": res.orders, "promotions": res.promotions})
+    out = publish_outcome(spark, path, "order_outcomes", res.outcomes, {"promotions": res.promotions},
+                          appended={"ticket_orders": res.new_orders})
     return out.drop("ts")
 
 
@@ -100,7 +101,7 @@ def issue_tickets(spark: SparkSession, path: str) -> DataFrame:
     db = read_tables(spark, path)
     out, new = tickets.issue_tickets(db, _forms(spark, path))
     new_rows = tickets.finish_new_tickets(db, new)
-    return publish_outcome(spark, path, "ticket_issue_outcomes", out, {"tickets": db.tickets.unionByName(new_rows)})
+    return publish_outcome(spark, path, "ticket_issue_outcomes", out, {}, appended={"tickets": new_rows})
 
 
 def update_tickets(spark: SparkSession, path: str) -> DataFrame:

@@ -75,17 +75,23 @@ def latest_note(spark: SparkSession, base: str) -> str | None:
     return row["note"] if row else None
 
 
-def current_locations(spark: SparkSession, base: str, source_root: str) -> dict[str, str]:
-    """Location of every table in the current snapshot, falling back to the exports."""
-    locations = {name: table_path(source_root, name) for name in ALL_SCHEMAS}
+def current_locations(spark: SparkSession, base: str, source_root: str) -> dict[str, list[str]]:
+    """Locations of every table in the current snapshot, falling back to the exports.
+
+    A table may span several locations: rows appended by later jobs are
+    written beside the earlier parts instead of rewriting them.
+    """
+    locations = {name: [table_path(source_root, name)] for name in ALL_SCHEMAS}
     manifest = _manifest(spark, base)
     if manifest is None:
         return locations
     latest = manifest.agg(F.max("snapshot_id").alias("s")).first()["s"]
     if latest is None:
         return locations
-    for row in manifest.filter(F.col("snapshot_id") == latest).collect():
-        locations[row["table_name"]] = row["location"]
+    current: dict[str, list[str]] = {}
+    for row in manifest.filter(F.col("snapshot_id") == latest).orderBy("location").collect():
+        current.setdefault(row["table_name"], []).append(row["location"])
+    locations.update(current)
     return locations
 
 
@@ -93,20 +99,26 @@ def publish(
     spark: SparkSession,
     base: str,
     changed: dict[str, DataFrame],
-    unchanged: dict[str, str] | None = None,
+    unchanged: dict[str, str | list[str]] | None = None,
     partition_by: dict[str, list[str]] | None = None,
     note: str | None = None,
-) -> tuple[str, dict[str, str]]:
+    appended: dict[str, DataFrame] | None = None,
+) -> tuple[str, dict[str, list[str]]]:
     """Write ``changed`` tables into a new snapshot and make it current.
 
-    ``unchanged`` maps table names to locations the new snapshot keeps by
-    reference. ``note`` is kept in the manifest (streams record the micro-batch
-    that published the snapshot). Returns the snapshot id and the location of
-    every table in it.
+    ``unchanged`` maps table names to the locations the new snapshot keeps by
+    reference. ``appended`` holds only the new rows of tables that grow: they
+    are written as one more part beside the table's kept locations, so a job
+    that adds a few orders does not rewrite all of them. ``note`` is kept in
+    the manifest (streams record the micro-batch that published the
+    snapshot). Returns the snapshot id and the locations of every table.
     """
     sid = new_id()
     partition_by = partition_by or {}
-    locations = dict(unchanged or {})
+    locations: dict[str, list[str]] = {
+        name: [loc] if isinstance(loc, str) else list(loc) for name, loc in (unchanged or {}).items()
+    }
+    appended = appended or {}
 
     def write(name: str, df: DataFrame) -> str:
         loc = f"{base}/{sid}/{name}"
@@ -118,18 +130,20 @@ def publish(
 
     # The tables are independent, so their write jobs run side by side and
     # the cluster is not left idle between one table's last tasks and the next.
-    with ThreadPoolExecutor(max_workers=max(1, min(len(changed), 8))) as pool:
-        futures = {name: pool.submit(write, name, df) for name, df in changed.items()}
-        for name, fut in futures.items():
-            locations[name] = fut.result()
-    rows = [(sid, name, loc, note) for name, loc in sorted(locations.items())]
+    jobs = {**{(name, False): df for name, df in changed.items()}, **{(name, True): df for name, df in appended.items()}}
+    with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), 8))) as pool:
+        futures = {key: pool.submit(write, key[0] + ("_added" if key[1] else ""), df) for key, df in jobs.items()}
+        for (name, added), fut in futures.items():
+            locations[name] = locations.get(name, []) + [fut.result()] if added else [fut.result()]
+    rows = [(sid, name, loc, note) for name, locs in sorted(locations.items()) for loc in locs]
     manifest = spark.createDataFrame(rows, "snapshot_id string, table_name string, location string, note string")
     manifest.coalesce(1).write.mode("append").parquet(f"{base}/{MANIFEST}")
     return sid, locations
 
 
-def read_location(spark: SparkSession, location: str, table: str | None = None) -> DataFrame:
-    """Read one published table, with its declared schema when it has one."""
-    if table in ALL_SCHEMAS and location.endswith(".parquet"):
-        return spark.read.schema(ALL_SCHEMAS[table]).parquet(location)
-    return spark.read.parquet(location)
+def read_locations(spark: SparkSession, locations: list[str], table: str | None = None) -> DataFrame:
+    """Read one published table from all its parts, with its declared schema when it has one."""
+    if table in ALL_SCHEMAS:
+        names = ALL_SCHEMAS[table].fieldNames()
+        return spark.read.schema(ALL_SCHEMAS[table]).parquet(*locations).select(*names)
+    return spark.read.parquet(*locations)

@@ -22,7 +22,7 @@ from loket.sources.snapshots import (
     dataset_base,
     latest_note,
     publish,
-    read_location,
+    read_locations,
     scratch_path,
 )
 from loket.sources.tables import Tables
@@ -54,7 +54,7 @@ def stream_apply(spark: SparkSession, path: str, operator: Operator, actions: tu
         if latest_note(spark, base) == note:
             return  # this batch already committed its snapshot before a restart
         locations = current_locations(spark, base, path)
-        db = Tables(**{n: read_location(spark, locations[n], n) for n in ENTITY_SCHEMAS})
+        db = Tables(**{n: read_locations(spark, locations[n], n) for n in ENTITY_SCHEMAS})
         outcomes, changed = operator(db, batch)
         write_batch(outcomes, f"{run}/outcomes", batch_id)
         publish(spark, base, changed, {n: loc for n, loc in locations.items() if n not in changed}, note=note)

@@ -4,7 +4,7 @@ Ticket-creation forms are read as a stream. Each micro-batch is judged with
 the batch rules against the starting tables plus the seats and codes of
 tickets issued by earlier batches, which those batches wrote. After writing
 its tickets a batch publishes a snapshot in which the tickets table is the
-stored tickets plus every ticket the stream has issued so far.
+stored tickets plus the part each micro-batch wrote, without copying either.
 """
 
 from __future__ import annotations
@@ -41,8 +41,9 @@ def issue_tickets_stream(spark: SparkSession, path: str, run_dir: str | None = N
         coded = assign_codes(new, taken).select(*db.tickets.columns)
         write_batch(coded, f"{run}/tickets", batch_id)
         write_batch(out, f"{run}/outcomes", batch_id)
-        locations = {"tickets": table_path(path, "tickets"), "tickets_issued": f"{run}/tickets"}
-        publish(spark, base, {}, locations)
+        # The snapshot's tickets are the stored ones plus every part the stream wrote.
+        parts = [table_path(path, "tickets")] + [f"{run}/tickets/batch={b}" for b in range(batch_id + 1)]
+        publish(spark, base, {}, {"tickets": parts})
 
     run_stream(src, handle, f"{run}/checkpoint")
     out = read_batches(spark, f"{run}/outcomes", "request_id string, seq bigint, reason string, seat_id string")
