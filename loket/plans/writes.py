@@ -122,7 +122,7 @@ def create_categories(spark: SparkSession, path: str) -> DataFrame:
     """Category creation within venue capacity, rejections consuming nothing."""
     db = read_tables(spark, path)
     out, c = catalog.create_categories(db, _forms(spark, path))
-    return publish_outcome(spark, path, "category_create_outcomes", out, {"ticket_categories": c})
+    return publish_outcome(spark, path, "category_create_outcomes", out, {}, appended={"ticket_categories": c})
 
 
 def update_categories(spark: SparkSession, path: str) -> DataFrame:
@@ -145,7 +145,7 @@ def create_seats(spark: SparkSession, path: str) -> DataFrame:
     """Seat creation under the unique venue-section-row-number key."""
     db = read_tables(spark, path)
     out, s = catalog.create_seats(db, _forms(spark, path))
-    return publish_outcome(spark, path, "seat_create_outcomes", out, {"seats": s})
+    return publish_outcome(spark, path, "seat_create_outcomes", out, {}, appended={"seats": s})
 
 
 def update_seats(spark: SparkSession, path: str) -> DataFrame:
@@ -166,7 +166,7 @@ def create_promotions(spark: SparkSession, path: str) -> DataFrame:
     """Promotion creation with validated fields and unique upper-cased codes."""
     db = read_tables(spark, path)
     out, p = catalog.create_promotions(db, _forms(spark, path))
-    return publish_outcome(spark, path, "promotion_create_outcomes", out, {"promotions": p})
+    return publish_outcome(spark, path, "promotion_create_outcomes", out, {}, appended={"promotions": p})
 
 
 def update_promotions(spark: SparkSession, path: str) -> DataFrame:
@@ -187,7 +187,7 @@ def create_artists(spark: SparkSession, path: str) -> DataFrame:
     """Admin artist creation; publishes the new artists table."""
     db = read_tables(spark, path)
     out, a = catalog.create_artists(db, _forms(spark, path))
-    return publish_outcome(spark, path, "artist_create_outcomes", out, {"artists": a})
+    return publish_outcome(spark, path, "artist_create_outcomes", out, {}, appended={"artists": a})
 
 
 def update_artists(spark: SparkSession, path: str) -> DataFrame:
@@ -208,7 +208,7 @@ def register_accounts(spark: SparkSession, path: str) -> DataFrame:
     """Sign-ups under unique usernames and emails and role-specific profile rules."""
     db = read_tables(spark, path)
     out, a = accounts.register_accounts(db, _forms(spark, path))
-    return publish_outcome(spark, path, "register_outcomes", out, {"accounts": a})
+    return publish_outcome(spark, path, "register_outcomes", out, {}, appended={"accounts": a})
 
 
 def update_profiles(spark: SparkSession, path: str) -> DataFrame:

@@ -32,7 +32,7 @@ def test_register_two_unique_keys(spark):
     ])
     out, new = accounts.register_accounts(db, req)
     assert reasons(out) == [None, "duplicate_username", None, "duplicate_username", "duplicate_email", "forbidden"]
-    assert new.count() == 5
+    assert new.count() == 2
 
 
 def test_promotion_renames_free_codes(spark):
