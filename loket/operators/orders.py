@@ -17,7 +17,7 @@ from loket.functions.ids import canonical_uuid, uuid_from_hash
 from loket.functions.labels import local_date
 from loket.functions.pricing import discounted_total, subtotal
 from loket.functions.text import fold_ascii, present, strip
-from loket.operators.common import broadcast_if_small, settle
+from loket.operators.common import BROADCAST_ROW_LIMIT, settle
 from loket.operators.ordering import carry_last, first_per_key, rank_within
 from loket.operators.requests import actor_role, form_log, quantity_parts
 from loket.sources.tables import Tables, distinct_requests, distinct_tickets
@@ -35,10 +35,12 @@ def promotion_keys(promotions: DataFrame) -> DataFrame:
         F.col("id").alias("p_id"), fold_ascii("promo_code").alias("p_key"), F.col("promo_code").alias("p_code"),
         "discount_type", "discount_value", "start_date", "end_date", "usage_limit", "usage_count",
     )
-    clash = keyed.groupBy("p_key").count().filter(F.col("count") > 1).limit(1).count()
-    if clash:
+    # One pass gives both the largest number of codes sharing a folded key and
+    # the table's size, which decides whether it may be broadcast.
+    stats = keyed.groupBy("p_key").count().agg(F.max("count").alias("most"), F.sum("count").alias("rows")).first()
+    if (stats["most"] or 0) > 1:
         raise ValueError("promotion codes collide when ASCII case is ignored")
-    return broadcast_if_small(keyed)
+    return F.broadcast(keyed) if (stats["rows"] or 0) <= BROADCAST_ROW_LIMIT else keyed
 
 
 def judge_order_requests(db: Tables, requests: DataFrame) -> DataFrame:
