@@ -48,3 +48,47 @@ def test_random_ticket_moves_match_serial(spark):
     assert got == serial_ticket_moves(holding, reqs)
     seats_now = [r["seat_id"] for r in final.collect() if r["seat_id"] is not None]
     assert len(seats_now) == len(set(seats_now))
+
+
+def test_random_signups_match_serial(spark):
+    """Sign-ups colliding on usernames and emails in every order (made-up names)."""
+    from loket.operators import accounts
+
+    rng = random.Random(5)
+    db = tables(spark, accounts=[account(1, "admin", "u0", "e0@example.test")])
+    reqs, users, emails, want = [], {"u0"}, {"e0@example.test"}, {}
+    for seq in range(1, 25):
+        u, e = f"u{rng.randint(0, 5)}", f"e{rng.randint(0, 5)}@example.test"
+        reqs.append({"seq": seq, "action": "register", "form": {"username": u, "email": e, "full_name": "N", "phone": "1"}})
+        if u in users:
+            want[f"req-{seq}"] = "duplicate_username"
+        elif e in emails:
+            want[f"req-{seq}"] = "duplicate_email"
+        else:
+            want[f"req-{seq}"] = None
+            users.add(u)
+            emails.add(e)
+    out, _ = accounts.register_accounts(db, forms(spark, reqs))
+    assert {r["request_id"]: r["reason"] for r in out.collect()} == want
+
+
+def test_random_seat_key_moves_match_serial(spark):
+    """Seats renumbered back and forth so edits keep freeing keys that later edits take."""
+    rng = random.Random(3)
+    venue = (uid(1, 4), "Hall", "Street", "City", 100, "reserved")
+    seats = [(uid(i, 9), uid(1, 4), "A", "1", str(i)) for i in range(1, 4)]
+    db = tables(spark, accounts=[account(1, "admin")], venues=[venue], seats=seats)
+    key = {uid(i, 9): str(i) for i in range(1, 4)}
+    reqs, want = [], {}
+    for seq in range(1, 16):
+        target, number = uid(rng.randint(1, 3), 9), str(rng.randint(1, 5))
+        reqs.append({"seq": seq, "action": "seat_update", "actor": ADMIN, "target": target,
+                     "form": {"venue_id": uid(1, 4), "section": "A", "row": "1", "number": number}})
+        if any(n == number and s != target for s, n in key.items()):
+            want[f"req-{seq}"] = ("duplicate", None)
+        else:
+            key[target] = number
+            want[f"req-{seq}"] = (None, number)
+    out, final = updates.update_seats(db, forms(spark, reqs))
+    assert {r["request_id"]: (r["reason"], r["number"]) for r in out.collect()} == want
+    assert {r["id"]: r["number"] for r in final.collect()} == key
