@@ -92,3 +92,31 @@ def test_random_seat_key_moves_match_serial(spark):
     out, final = updates.update_seats(db, forms(spark, reqs))
     assert {r["request_id"]: (r["reason"], r["number"]) for r in out.collect()} == want
     assert {r["id"]: r["number"] for r in final.collect()} == key
+
+
+def test_random_category_moves_match_serial(spark):
+    """Category edits moving quota between two capacity-limited shows, in random order."""
+    from loket.operators.category_updates import update_categories
+
+    rng = random.Random(9)
+    venues = [(uid(1, 4), "Hall", "S", "C", 100, "reserved"), (uid(2, 4), "Room", "S", "C", 80, "reserved")]
+    shows = [(uid(1, 6), "One", dt.date(2024, 5, 1), "19:00:00", uid(1, 4), uid(2, 1), ""),
+             (uid(2, 6), "Two", dt.date(2024, 5, 2), "19:00:00", uid(2, 4), uid(2, 1), "")]
+    cats = {uid(i, 7): [uid(1 + i % 2, 6), 20] for i in range(1, 5)}
+    db = tables(spark, accounts=[account(1, "admin"), account(2, "organizer")], venues=venues, shows=shows,
+                ticket_categories=[(c, s, f"C{c[-1]}", q, MONEY("1.00")) for c, (s, q) in cats.items()])
+    capacity = {uid(1, 6): 100, uid(2, 6): 80}
+    reqs, want = [], {}
+    for seq in range(1, 16):
+        target, show, quota = uid(rng.randint(1, 4), 7), uid(rng.randint(1, 2), 6), rng.randint(1, 60)
+        reqs.append({"seq": seq, "action": "category_update", "actor": ADMIN, "target": target,
+                     "form": {"show_id": show, "name": "X", "quota": str(quota), "price": "1"}})
+        others = sum(q for c, (s, q) in cats.items() if s == show and c != target)
+        if others + quota > capacity[show]:
+            want[f"req-{seq}"] = ("over_capacity", None, None)
+        else:
+            cats[target] = [show, quota]
+            want[f"req-{seq}"] = (None, show, quota)
+    out, final = update_categories(db, forms(spark, reqs))
+    assert {r["request_id"]: (r["reason"], r["show_after"], r["quota_after"]) for r in out.collect()} == want
+    assert {r["id"]: [r["show_id"], r["quota"]] for r in final.collect()} == cats
