@@ -120,3 +120,42 @@ def test_random_category_moves_match_serial(spark):
     out, final = update_categories(db, forms(spark, reqs))
     assert {r["request_id"]: (r["reason"], r["show_after"], r["quota_after"]) for r in out.collect()} == want
     assert {r["id"]: [r["show_id"], r["quota"]] for r in final.collect()} == cats
+
+
+def test_random_promotion_uses_match_serial(spark):
+    """Orders competing for two promotions with few uses left, some outside the promotion dates."""
+    from builders import order_posts
+    from loket.operators import orders
+
+    rng = random.Random(21)
+    promos = [
+        (uid(1, 8), "AA", "percent", MONEY("10.00"), dt.date(2024, 1, 1), dt.date(2024, 12, 31), 6, 2),
+        (uid(2, 8), "BB", "nominal", MONEY("5.00"), dt.date(2024, 3, 1), dt.date(2024, 3, 1), 9, 1),
+    ]
+    show = (uid(1, 6), "Show", dt.date(2024, 5, 1), "19:00:00", None, uid(2, 1), "")
+    cat = (uid(1, 7), uid(1, 6), "VIP", 10, MONEY("40.00"))
+    db = tables(spark, accounts=[account(1, "admin"), account(2, "organizer"), account(3, "customer")],
+                promotions=promos, shows=[show], ticket_categories=[cat])
+    left = {"AA": 4, "BB": 8}
+    reqs, want = [], {}
+    for seq in range(1, 21):
+        code = rng.choice(["aa", " BB ", "cc", ""])
+        day_shift = rng.choice([0, 1])
+        ts = T0 + dt.timedelta(days=day_shift, minutes=seq)
+        qty = rng.choice(["1", "2", "11"])
+        reqs.append({"seq": seq, "actor": uid(3, 1), "category_id": uid(1, 7), "quantity": qty, "promo_code": code, "ts": ts})
+        local_day = (ts + dt.timedelta(hours=7)).date()
+        c = code.strip().upper()
+        if qty == "11":
+            want[f"ord-{seq}"] = "quantity_range"
+        elif not c:
+            want[f"ord-{seq}"] = None
+        elif c in left and left[c] > 0 and (c == "AA" or local_day == dt.date(2024, 3, 1)):
+            left[c] -= 1
+            want[f"ord-{seq}"] = None
+        else:
+            want[f"ord-{seq}"] = "promo_unavailable"
+    res = orders.place_orders(db, order_posts(spark, reqs))
+    assert {r["request_id"]: r["reason"] for r in res.outcomes.collect()} == want
+    used = {r["promo_code"]: r["usage_count"] for r in res.promotions.collect()}
+    assert used == {"AA": 2 + 4 - left["AA"], "BB": 1 + 8 - left["BB"]}
