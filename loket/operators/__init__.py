@@ -1,0 +1 @@
+"""DataFrame operators: joins, listings, summaries, audits and request-applying writes."""

@@ -1,0 +1 @@
+"""Typed scans of the exports, the table bundle, and atomic snapshot publishing."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the request logs."""
