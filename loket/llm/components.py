@@ -1,0 +1,40 @@
+"""Connected components of a graph that is given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loket.operators.common import settle
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """The number of links and the sum of their hashes: equal for equal sets of links."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """For every node of ``links`` (columns ``a``, ``b``), the smallest node that links lead to.
+
+    Alternates two steps until nothing changes: every node hands its smallest
+    neighbour to its larger neighbours, then to its smaller ones. Links only
+    ever point closer to the smallest node, their number never grows, and the
+    rounds grow with the logarithm of the longest chain. Each round is
+    written to the shared folder, so a lost executor costs one round at most.
+    """
+    edges = settle(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
+    state = _fingerprint(edges)
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = edges.select(F.col("b").alias("n"), F.col("a").alias("v")).join(least.withColumnRenamed("a", "n"), "n").select("v", "m").distinct()
+        # Now to the smaller neighbours: all larger-to-smaller links of a node meet at its smallest one.
+        small = large.groupBy("v").agg(F.min("m").alias("low"))
+        joined = large.join(small, "v")
+        after = settle(joined.select(F.col("m").alias("a"), F.col("low").alias("b"))
+                       .union(small.select(F.col("v").alias("a"), F.col("low").alias("b"))).filter("a <> b").distinct())
+        before, state = state, _fingerprint(after)
+        edges = after
+        if state == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("smallest")).union(
+                edges.select("b", "b").distinct())
