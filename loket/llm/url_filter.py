@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 14
 # Character windows of three to five.
 GRAMS = (3, 4, 5)
+# The labelled table is small, so only clear cases are blocked.
+BLOCK_ABOVE = 0.8
 
 # URLs that were labelled by hand: pages worth reading, and pages that only sell or lure.
 GOOD_URLS = """
@@ -90,7 +92,7 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     """The longest fitting rule as a struct of ``rule`` and ``verdict``, or null. Rules are keyed by host and path: ``net/``."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for rule in sorted(rules, key=len):
         where, slash, start = rule.partition("/")
         fits = ((host == where) | host.endswith("." + where)) & path.startswith(slash + start)
@@ -115,12 +117,12 @@ def train_url_model(labelled: DataFrame, url: str = "url", label: str = "label")
             features.append(f"{part}{n}_hashed")
     steps += [VectorAssembler(inputCols=features, outputCol="_features"),
               LogisticRegression(featuresCol="_features", labelCol=label, predictionCol="_prediction", probabilityCol="_probability",
-                                 rawPredictionCol="_raw", regParam=0.01, maxIter=50)]
+                                 rawPredictionCol="_raw", regParam=0.1, maxIter=50)]
     rows = labelled.filter(F.col(url).isNotNull() & F.col(label).isNotNull()).coalesce(1)
     return Pipeline(stages=steps).fit(_with_characters(rows, url))
 
 
-def judge_urls(pages: DataFrame, rules: dict[str, str], model: PipelineModel | None = None, url: str = "url", limit: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: dict[str, str], model: PipelineModel | None = None, url: str = "url", limit: float = BLOCK_ABOVE) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``score`` (that a URL is to be blocked) and ``verdict``.
 
     Every row comes back once. A URL without ``://``, empty or null has no host
