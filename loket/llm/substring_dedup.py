@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from loket.llm.filters import bit_filter, known_keys
 from loket.llm.texts import NOT_BLANK, Block, Hasher, blocks, mix, runs, signed
@@ -92,6 +93,35 @@ def shared_chunks(docs: DataFrame) -> DataFrame:
     return found.groupBy("key").agg(F.min("doc").alias("keeper"), F.max("doc").alias("last")).filter("keeper < last").drop("last")
 
 
+def _chunk_rows(docs: DataFrame, keys: DataFrame, beside: bool) -> DataFrame:
+    """The chunks whose key ``keys`` may have: ``doc``, ``version``, ``n`` (its number), ``key``, ``later``, and either the
+    chunk's place in bytes or, with ``beside``, the text before and after it."""
+    known = docs.sparkSession.sparkContext.broadcast(bit_filter(keys))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(2)):
+                start, end, text, key = _chunks(block)
+                at = np.flatnonzero(known_keys(known.value, key))
+                of, later = text[at], _later_in_text(text, key)[at]
+                begin, stop = block.offsets[of], block.offsets[of + 1]
+                if beside:
+                    data = block.data.tobytes()
+                    low = np.maximum(begin, np.minimum(start[np.maximum(at - 1, 0)], start[at] - BESIDE))
+                    high = np.minimum(stop, np.maximum(end[np.minimum(at + 1, len(key) - 1)], end[at] + BESIDE))
+                    last = [pa.array([data[x:y] for x, y in zip(a.tolist(), b.tolist())], pa.binary()) for a, b in ((low, start[at]), (end[at], high))]
+                else:
+                    last = [pa.array(start[at] - begin), pa.array(end[at] - begin)]
+                ids = [batch.column(c)[block.rows.start : block.rows.stop].take(pa.array(of)) for c in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(at - np.searchsorted(text, of)), pa.array(signed(key[at])), pa.array(later), *last],
+                                                 names=["doc", "version", "n", "key", "later", *names])
+
+    names = ("before", "after") if beside else ("start", "end")
+    kind = "binary" if beside else "long"
+    return docs.select("_id", "_version", "_text").mapInArrow(
+        run, f"doc long, version long, n long, key long, later boolean, {names[0]} {kind}, {names[1]} {kind}")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """For each document with lost chunks, their places; docs: ``_id``, ``_version``, ``_text``.
 
@@ -99,45 +129,34 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     ``right``, the bytes before and after that the keeper has there as well.
     """
     shared = settle(shared_chunks(docs))
-    known = docs.sparkSession.sparkContext.broadcast(bit_filter(shared))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column(2)):
-                start, end, text, key = _chunks(block)
-                at = np.flatnonzero(known_keys(known.value, key))
-                later = _later_in_text(text, key)
-                data, n = block.data.tobytes(), len(key)
-                begin, stop = block.offsets[text[at]], block.offsets[text[at] + 1]
-                low = np.maximum(begin, np.minimum(start[np.maximum(at - 1, 0)], start[at] - BESIDE))
-                high = np.minimum(stop, np.maximum(end[np.minimum(at + 1, n - 1)], end[at] + BESIDE))
-                before = [data[x:y] for x, y in zip(low.tolist(), start[at].tolist())]
-                after = [data[x:y] for x, y in zip(end[at].tolist(), high.tolist())]
-                of = pa.array(text[at])
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c)[block.rows.start : block.rows.stop].take(of) for c in (0, 1)), pa.array(signed(key[at])), pa.array(later[at]),
-                     pa.array(start[at] - begin), pa.array(end[at] - begin), pa.array(before, pa.binary()), pa.array(after, pa.binary())],
-                    names=["doc", "version", "key", "later", "start", "end", "before", "after"])
-
-    places = docs.select("_id", "_version", "_text").mapInArrow(
-        run, "doc long, version long, key long, later boolean, start long, end long, before binary, after binary")
-    places = settle(places.join(shared, "key"))
-    kept = (F.col("doc") == F.col("keeper")) & ~F.col("later")
-    # One row for a chunk, whichever version of the keeper it comes from.
-    context = places.filter(kept).groupBy("key").agg(F.min(F.struct("before", "after")).alias("k")).select(
-        "key", F.col("k.before").alias("kept_before"), F.col("k.after").alias("kept_after"))
+    one = Window.partitionBy("doc", "version").orderBy("n")
+    is_kept = (F.col("doc") == F.col("keeper")) & ~F.col("later")
+    found = _chunk_rows(docs, shared, beside=False).distinct().join(shared, "key").filter(~is_kept)
+    lost = settle(found.select("doc", "version", "n", "key", "keeper", "start", "end",
+                               (F.coalesce(F.lag("n").over(one) != F.col("n") - 1, F.lit(True))
+                                | F.coalesce(F.lead("n").over(one) != F.col("n") + 1, F.lit(True))).alias("edge")))
+
+    # Text is fetched only for chunks where a run begins or ends, and for the same chunks of their keepers.
+    edges = lost.filter("edge").select("doc", "version", "n", "key", "keeper")
+    texts = settle(_chunk_rows(docs, edges, beside=True))
+    kept = texts.filter(~F.col("later")).join(edges.select("key", F.col("keeper").alias("doc")).distinct(), ["key", "doc"])
+    kept = kept.groupBy("key").agg(F.min(F.struct("before", "after")).alias("k"))  # one, if the keeper has several versions
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b, c, d = (batch.column(x).to_pylist() for x in ("before", "kept_before", "after", "kept_after"))
             left = [_common_start(x[::-1], y[::-1]) for x, y in zip(a, b)]
             right = [_common_start(x, y) for x, y in zip(c, d)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("doc", "version", "start", "end")), pa.array(left, pa.int64()), pa.array(right, pa.int64())],
-                                             names=["doc", "version", "start", "end", "left", "right"])
-
-    lost = places.filter(~kept).join(context, "key").select("doc", "version", "start", "end", "before", "kept_before", "after", "kept_after")
-    lost = lost.mapInArrow(extend, "doc long, version long, start long, end long, left long, right long")
-    return lost.groupBy("doc", "version").agg(F.array_sort(F.collect_set(F.struct("start", "end", "left", "right"))).alias("lost"))
+            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("doc", "version", "n")), pa.array(left, pa.int64()), pa.array(right, pa.int64())],
+                                             names=["doc", "version", "n", "left", "right"])
+
+    ends = texts.drop("later", "key").distinct().join(edges, ["doc", "version", "n"]).join(kept, "key").select(
+        "doc", "version", "n", "before", F.col("k.before").alias("kept_before"), "after", F.col("k.after").alias("kept_after"))
+    ends = ends.mapInArrow(extend, "doc long, version long, n long, left long, right long")
+    none = F.lit(0).cast("long")
+    whole = lost.join(ends, ["doc", "version", "n"], "left").select(
+        "doc", "version", F.struct("start", "end", F.coalesce("left", none).alias("left"), F.coalesce("right", none).alias("right")).alias("chunk"))
+    return whole.groupBy("doc", "version").agg(F.array_sort(F.collect_list("chunk")).alias("lost"))
 
 
 def _common_start(a: bytes, b: bytes) -> int:
