@@ -12,20 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FILTER_BITS = 25
+# Bits of one bitmap of Spark's bitmap functions.
+_BITMAP = 1 << 15
 
 
 def bit_filter(hashes: DataFrame) -> np.ndarray:
-    """The column ``key`` as a bit array of fixed size, put together by Spark."""
+    """The column ``key`` as a bit array of fixed size, put together by Spark from about a thousand bitmaps."""
     slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    rows = (hashes.groupBy((slot / 32).cast("int").alias("word"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) % 32 AS INT))")).alias("bits")))
-    bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    found = rows.toPandas()
-    bits[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64).astype(np.uint32)
+    maps = (hashes.select((slot / _BITMAP).cast("int").alias("part"), (slot % _BITMAP).alias("place"))
+            .groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits")).collect())
+    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in maps:
+        bits[row["part"] * _BITMAP // 8 :][: _BITMAP // 8] = np.frombuffer(row["bits"], np.uint8)
     return bits
 
 
 def known_keys(bits: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Which of the hashes the filter may hold."""
     slot = key >> np.uint64(64 - FILTER_BITS)
-    return (bits[(slot >> np.uint64(5)).astype(np.int64)] >> (slot & np.uint64(31)).astype(np.uint32)) & 1 > 0
+    return bits[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1 > 0
