@@ -4,6 +4,7 @@
    so many that two documents above the threshold must agree in one whole
    segment. Documents that agree in a segment get into one group, directly or
    over others: every link lies inside a group, and most documents are alone.
+   Shingles that many documents have are set aside there.
 2. *Matrix.* A group is dealt into blocks of documents of similar size. A
    block stores its members as rows of a token matrix and the union of their
    tokens.
@@ -26,14 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loket.llm.components import smallest_reachable
+from loket.llm.filters import bit_filter, known_keys
 from loket.llm.texts import NOT_BLANK, Block, blocks, mix, shingles, signed, words
 from loket.operators.common import settle
 
 # Members of a block; a comparison of two blocks takes a matrix of this many rows on either side.
 BLOCK_MEMBERS = 512
 BLOCK_TOKENS = 1 << 21
-# Segments of spare: a document may have this many empty ones before emptiness counts as agreement.
-SPARE = 2
 # Signature rows that a task gathers before it links the equal ones and passes them on.
 GATHERED = 1 << 21
 
@@ -66,38 +66,73 @@ def token_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return text, key, np.searchsorted(text, np.arange(len(block) + 1))
 
 
-def _signatures(text: np.ndarray, key: np.ndarray, first: np.ndarray, top: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text and hash of the segments of every set, under its own class and the one below."""
+def common_shingles(docs: DataFrame, size: int) -> DataFrame:
+    """``key`` of shingles that many documents have, such as those of licence lines and quoted passages.
+
+    A shingle counts as common if it is frequent among the documents of some
+    task. Whatever is in every thousandth document is so somewhere.
+    """
+
+    def frequent(held: list[np.ndarray], docs: int) -> pa.RecordBatch:
+        keys, times = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(signed(keys[times >= max(4, docs // 2000)]))], names=["key"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, docs = [], 0
+        for batch in batches:
+            for block in blocks(batch.column(1)):
+                held.append(token_sets(block, size)[1])
+                docs += len(block)
+                if sum(map(len, held)) > 2 * GATHERED:
+                    yield frequent(held, docs)
+                    held, docs = [], 0
+        if held:
+            yield frequent(held, docs)
+
+    return docs.mapInArrow(run, "key long")
+
+
+def _segments(text: np.ndarray, key: np.ndarray, cut: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, number and hash of every segment with shingles, where text i is cut into ``cut[i]`` segments."""
+    # Hashes are sorted within a text, so each segment is one stretch.
+    segment = ((key >> np.uint64(32)) * cut[text].astype(np.uint64)) >> np.uint64(32)
+    begin = np.ones(len(key), bool)
+    begin[1:] = (segment[1:] != segment[:-1]) | (text[1:] != text[:-1])
+    at = np.flatnonzero(begin)
+    total = np.add.reduceat(mix(key + np.uint64(0x5851F42D4C957F2D)), at) if len(at) else key[:0]
+    of, number = text[at], segment[at]
+    return of, number, mix(total + mix(label[of] + number))
+
+
+def _signatures(text: np.ndarray, key: np.ndarray, first: np.ndarray, top: np.ndarray, parts: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of the segments of every set, under its own size class and the one below.
+
+    Common shingles stay out, so that a shared passage alone makes no segment
+    equal. Linked sets agree in more segments than the ``spare`` ones. A set
+    with more empty segments than that might agree in empty ones only; it is
+    cut once more with all its shingles, and if even then too much is empty,
+    the empty segments count as agreement too.
+    """
     size = np.diff(first)
-    texts, keys = [], []
-    own = np.searchsorted(top, size)
-    weight = mix(key + np.uint64(0x5851F42D4C957F2D))
-    for step in (0, 1):
-        kind = own - step
-        usable = (kind >= 0) & (size > 0)
+    texts, keys = [text[:0]], [key[:0]]
+    own, rare = np.searchsorted(top, size), ~known_keys(common, key)
+    for kind in (own, own - 1):
         # A class whose sets can't differ needs no segments: equal sets are found by their digest.
-        usable &= parts[np.maximum(kind, 0)] > 1
-        cut = np.where(usable, parts[np.maximum(kind, 0)] + SPARE, 1)
-        # Hashes are sorted within a set, so each segment is one stretch.
-        segment = ((key >> np.uint64(32)) * cut[text].astype(np.uint64)) >> np.uint64(32)
-        begin = np.ones(len(key), bool)
-        begin[1:] = (segment[1:] != segment[:-1]) | (text[1:] != text[:-1])
-        at = np.flatnonzero(begin)
-        if not len(at):
-            continue
-        total = np.add.reduceat(weight, at)
-        of = text[at]
-        label = kind[of].astype(np.uint64) * np.uint64(1 << 32) + segment[at]
-        keep = usable[of]
-        texts.append(of[keep])
-        keys.append(mix(total + mix(label + np.uint64(1)))[keep])
-        filled = np.bincount(of, minlength=len(size))
-        for t in np.flatnonzero(usable & (cut - filled > SPARE)):
-            empty = np.setdiff1d(np.arange(cut[t]), segment[at[of == t]].astype(np.int64))
+        usable = (kind >= 0) & (size > 0) & (parts[np.maximum(kind, 0)] > 1)
+        spare = 2 + parts[np.maximum(kind, 0)] // 8
+        cut = np.where(usable, parts[np.maximum(kind, 0)] + spare, 1)
+        crowded = usable
+        for salt, chosen in ((1, rare), (2, np.ones(len(key), bool))):
+            label = (np.maximum(kind, 0).astype(np.uint64) * np.uint64(4) + np.uint64(salt)) << np.uint64(40)
+            taken = chosen & crowded[text]
+            of, number, mark = _segments(text[taken], key[taken], cut, label)
+            texts.append(of)
+            keys.append(mark)
+            crowded = crowded & (cut - np.bincount(of, minlength=len(size)) > spare)
+        for t in np.flatnonzero(crowded):
+            empty = np.setdiff1d(np.arange(cut[t]), number[of == t].astype(np.int64)).astype(np.uint64)
             texts.append(np.full(len(empty), t))
-            keys.append(mix(mix(np.uint64(int(kind[t]) << 32) + empty.astype(np.uint64) + np.uint64(1))))
-    if not texts:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+            keys.append(mix(mix(label[t] + empty)))
     return np.concatenate(texts), np.concatenate(keys)
 
 
@@ -116,6 +151,7 @@ def _link_equal(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _agreeing(docs: DataFrame, size: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """Set size and digest of every document, and links between documents that agree in a segment."""
     top, parts = _classes(threshold)
+    common = docs.sparkSession.sparkContext.broadcast(bit_filter(common_shingles(docs, size)))
 
     def rows(kind: int, node: np.ndarray, key: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
         """Kind 0: a document's digest and set size; 1: a mark and its document; 2: a link."""
@@ -139,7 +175,7 @@ def _agreeing(docs: DataFrame, size: int, threshold: Fraction) -> tuple[DataFram
                 total = np.zeros(len(key) + 1, np.uint64)
                 np.cumsum(mix(key + np.uint64(7)), out=total[1:])
                 yield rows(0, node, signed(mix(total[first[1:]] - total[first[:-1]])), np.diff(first))
-                of, mark = _signatures(text, key, first, top, parts)
+                of, mark = _signatures(text, key, first, top, parts, common.value)
                 held.append((mark, node[of]))
             if sum(len(k) for k, _ in held) > GATHERED:
                 yield from passed_on()
