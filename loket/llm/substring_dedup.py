@@ -132,15 +132,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     one = Window.partitionBy("doc", "version").orderBy("n")
     is_kept = (F.col("doc") == F.col("keeper")) & ~F.col("later")
     found = _chunk_rows(docs, shared, beside=False).distinct().join(shared, "key").filter(~is_kept)
-    lost = settle(found.select("doc", "version", "n", "key", "keeper", "start", "end",
+    lost = settle(found.select("doc", "version", "n", "key", "start", "end",
                                (F.coalesce(F.lag("n").over(one) != F.col("n") - 1, F.lit(True))
                                 | F.coalesce(F.lead("n").over(one) != F.col("n") + 1, F.lit(True))).alias("edge")))
 
-    # Text is fetched only for chunks where a run begins or ends, and for the same chunks of their keepers.
-    edges = lost.filter("edge").select("doc", "version", "n", "key", "keeper")
-    texts = settle(_chunk_rows(docs, edges, beside=True))
-    kept = texts.filter(~F.col("later")).join(edges.select("key", F.col("keeper").alias("doc")).distinct(), ["key", "doc"])
-    kept = kept.groupBy("key").agg(F.min(F.struct("before", "after")).alias("k"))  # one, if the keeper has several versions
+    # Text is fetched only for chunks with which a run begins or ends somewhere. The keeper is the first to have a chunk.
+    texts = settle(_chunk_rows(docs, lost.filter("edge"), beside=True))
+    kept = texts.filter(~F.col("later")).groupBy("key").agg(F.min_by(F.struct("before", "after"), F.struct("doc", "version")).alias("k"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,9 +148,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("doc", "version", "n")), pa.array(left, pa.int64()), pa.array(right, pa.int64())],
                                              names=["doc", "version", "n", "left", "right"])
 
-    ends = texts.drop("later", "key").distinct().join(edges, ["doc", "version", "n"]).join(kept, "key").select(
+    ends = texts.join(kept, "key").select(
         "doc", "version", "n", "before", F.col("k.before").alias("kept_before"), "after", F.col("k.after").alias("kept_after"))
-    ends = ends.mapInArrow(extend, "doc long, version long, n long, left long, right long")
+    ends = ends.mapInArrow(extend, "doc long, version long, n long, left long, right long").distinct()
     none = F.lit(0).cast("long")
     whole = lost.join(ends, ["doc", "version", "n"], "left").select(
         "doc", "version", F.struct("start", "end", F.coalesce("left", none).alias("left"), F.coalesce("right", none).alias("right")).alias("chunk"))
