@@ -26,7 +26,7 @@ def canonical_uuid(c: Column | str) -> Column:
         F.substring(s, 17, 4),
         F.substring(s, 21, 12),
     )
-    return F.when(s.rlike("^[0-9a-f]{32}$"), canon)
+    return F.when(s.rlike(r"^[0-9a-f]{32}\z"), canon)
 
 
 def uuid_from_hash(*parts: Column | str) -> Column:

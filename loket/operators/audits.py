@@ -96,7 +96,7 @@ def integrity_audit(db: Tables) -> DataFrame:
 
 def rule_audit(db: Tables) -> DataFrame:
     """``(rule, row_key)`` for stored data that breaks a write-time business rule."""
-    t = distinct_tickets(db.tickets).select(
+    t = distinct_tickets(db.tickets, "order_id", "category_id", "seat_id").select(
         F.col("id").alias("t_id"), F.col("order_id").alias("t_order"), F.col("category_id").alias("t_cat"),
         F.col("seat_id").alias("t_seat"),
     )

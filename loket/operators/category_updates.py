@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loket.operators.common import settle
 
 from loket.functions.ids import canonical_uuid
-from loket.operators.catalog import STAFF_ROLES, category_form, category_value_reason
+from loket.operators.catalog import MAX_INT, MAX_MONEY, STAFF_ROLES, category_form, category_value_reason
 from loket.operators.requests import actor_role, form_log
 from loket.operators.rounds import MAX_ROUNDS, earliest_on_all_keys
 from loket.functions.text import present
@@ -43,13 +43,15 @@ def update_categories(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, Dat
         F.when(~present("form.show_id") | ~present("form.quota") | ~present("form.price") | (F.col("nm") == ""), "required"),
         F.when(F.col("sh_id").isNull() | not_owner_new, "invalid_show"),
         category_value_reason(),
+        # With a venue, a quota that large is over its capacity.
+        F.when((F.col("price_v") > MAX_MONEY) | ((F.col("quota_v") > MAX_INT) & F.col("sh_v").isNull()), "not_numeric"),
     )
     first = F.when(~role.isin(*STAFF_ROLES), "forbidden").when(F.col("target").isNull(), "not_found")
     r = r.withColumn("first_fail", first).withColumn("form_fail", form_fail)
     pending = r.filter(F.col("first_fail").isNull()).select(
         "request_id", "seq", "target", "actor_id", "actor_role", "form_fail",
-        F.col("sh_id").alias("new_show"), F.col("quota_v").cast("bigint").alias("new_quota"),
-        F.col("nm").alias("new_name"), F.col("price_v").cast("decimal(12,2)").alias("new_price"),
+        F.col("sh_id").alias("new_show"), F.least("quota_v", F.lit(MAX_INT + 1)).cast("bigint").alias("new_quota"),
+        F.col("nm").alias("new_name"), F.col("price_v").try_cast("decimal(12,2)").alias("new_price"),
     ).transform(settle)
     base_tot = base.groupBy(F.col("b_show").alias("bt_show")).agg(F.sum("b_quota").alias("bt"))
     # A show is contested when its capacity could be exceeded in some order of

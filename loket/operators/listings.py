@@ -298,7 +298,7 @@ def entity_labels(db: Tables) -> DataFrame:
             F.concat(F.col("venue_name"), F.lit(" - "), seat_label("section", "row", "number")),
         ),
         part("ticket_orders", orders, F.col("id"), F.concat(F.col("id"), F.lit(" - "), F.col("user_label"))),
-        part("tickets", distinct_tickets(db.tickets), F.col("id"), F.col("code")),
+        part("tickets", distinct_tickets(db.tickets, "code"), F.col("id"), F.col("code")),
     ]
     out = parts[0]
     for p in parts[1:]:

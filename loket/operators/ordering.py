@@ -27,18 +27,15 @@ def block_count(df: DataFrame) -> int:
 def with_blocks(df: DataFrame, order: str = "seq", blocks: int | None = None) -> DataFrame:
     """Adds ``_blk``: the index of the global ``order`` range the row falls in.
 
-    Boundaries come from ``approxQuantile`` (one pass, a bounded number of
-    values reach the driver), so blocks are ranges of the order column and a
-    lower block always holds earlier rows.
+    The range between the smallest and the largest value is cut evenly, so a
+    row's block is one division, and a lower block always holds earlier rows.
     """
     n = blocks or block_count(df)
-    probs = [i / n for i in range(1, n)]
-    cuts = sorted(set(df.approxQuantile(order, probs, 1.0 / (4 * n)))) if probs else []
-    if not cuts:
+    low, high = df.agg(F.min(F.col(order).cast("double")), F.max(F.col(order).cast("double"))).first()
+    if low is None or low == high or n == 1:
         return df.withColumn(BLOCK, F.lit(0))
-    arr = F.array(*[F.lit(c) for c in cuts])
-    val = F.col(order).cast("double")
-    return df.withColumn(BLOCK, F.size(F.filter(arr, lambda x: x < val)))
+    share = (F.col(order).cast("double") - low) / (high - low)
+    return df.withColumn(BLOCK, F.least(F.floor(share * n), F.lit(n - 1)).cast("int"))
 
 
 def rank_within(df: DataFrame, key: str, order: str | list[str] = "seq", out: str = "rank") -> DataFrame:

@@ -217,7 +217,9 @@ def delete_orders(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFra
     r = settle(r.withColumn("reason", reason))
     removed = r.filter(F.col("reason").isNull()).select(F.col("o_id").alias("gone"))
     t = distinct_tickets(db.tickets)
-    per_order = t.groupBy(F.col("order_id").alias("t_order")).agg(F.count(F.lit(1)).alias("n"))
+    # Tickets are counted for the removed orders only.
+    hit = db.tickets.join(removed, db.tickets["order_id"] == removed["gone"], "left_semi")
+    per_order = distinct_tickets(hit, "order_id").groupBy(F.col("order_id").alias("t_order")).agg(F.count(F.lit(1)).alias("n"))
     out = r.join(per_order, F.col("o_id") == F.col("t_order"), "left").select(
         "request_id", "seq", "reason",
         F.when(F.col("reason").isNull(), F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0))

@@ -34,9 +34,11 @@ STAFF = (
 
 
 def form_log(form_posts: DataFrame, *actions: str) -> DataFrame:
-    """Distinct form requests of the given actions."""
-    req = distinct_requests(form_posts)
-    return req.filter(F.col("action").isin(*actions)) if actions else req
+    """Distinct form requests of the given actions.
+
+    Copies of a request are equal, so the filter comes first and reaches the scan.
+    """
+    return distinct_requests(form_posts.filter(F.col("action").isin(*actions)) if actions else form_posts)
 
 
 def actor_role(requests: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -161,7 +163,7 @@ def order_price_quotes(order_posts: DataFrame, categories: DataFrame, promotions
     """
     r = distinct_requests(order_posts)
     q = F.col("quantity")
-    ascii_ok = q.isNull() | q.rlike("^[0-9]+$")
+    ascii_ok = q.isNull() | q.rlike(r"^[0-9]+\z")
     qty = F.when(q.isNull(), F.lit(1).cast("bigint")).otherwise(digits_value(q))
     r = r.filter(ascii_ok).withColumn("qty", qty).filter(F.col("qty").between(1, 10))
     r = r.withColumn("cat_key", canonical_uuid("category_id")).filter(F.col("cat_key").isNotNull())

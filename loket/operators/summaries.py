@@ -140,7 +140,7 @@ def dashboard_counts(db: Tables) -> DataFrame:
     per show, and only then joined to accounts; the four global totals reach
     the driver as scalars.
     """
-    t = distinct_tickets(db.tickets)
+    t = distinct_tickets(db.tickets, "order_id")
     tickets_per_order = t.groupBy("order_id").agg(F.count(F.lit(1)).alias("n_tickets"))
     o = db.ticket_orders.select(F.col("id").alias("oid"), "customer_id", "show_id")
     ot = o.join(tickets_per_order, o["oid"] == tickets_per_order["order_id"], "left").select(
@@ -219,7 +219,7 @@ def show_sales(db: Tables) -> DataFrame:
         F.count_if(_pending()).alias("pending_orders"),
         revenue_sum(_paid(), F.col("total_amount")).alias("revenue"),
     )
-    t = distinct_tickets(db.tickets)
+    t = distinct_tickets(db.tickets, "order_id", "status", "seat_id")
     per_order_tickets = t.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("status") == "active").alias("n_active"),
@@ -252,7 +252,7 @@ def show_sales(db: Tables) -> DataFrame:
 
 def category_sales(db: Tables) -> DataFrame:
     """Per category: distinct tickets by status against the quota."""
-    t = distinct_tickets(db.tickets)
+    t = distinct_tickets(db.tickets, "category_id", "status")
     st = F.col("status")
     per_cat = t.groupBy(F.col("category_id").alias("cid")).agg(
         F.count(F.lit(1)).alias("tickets"),

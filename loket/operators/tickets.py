@@ -136,7 +136,7 @@ def finish_new_tickets(db: Tables, new: DataFrame) -> DataFrame:
 def delete_tickets(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Admin ticket deletes; returns (outcomes, tickets)."""
     r = actor_role(form_log(form_posts, "ticket_delete"), db.accounts)
-    t = distinct_tickets(db.tickets).select(F.col("id").alias("t_id"), F.col("seat_id").alias("t_seat"))
+    t = distinct_tickets(db.tickets, "seat_id").select(F.col("id").alias("t_id"), F.col("seat_id").alias("t_seat"))
     r = r.join(t, canonical_uuid("target_id") == F.col("t_id"), "left")
     is_admin = F.col("actor_role") == "admin"
     r = first_valid_delete(r, is_admin & F.col("t_id").isNotNull(), "t_id")

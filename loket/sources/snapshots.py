@@ -19,6 +19,7 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +63,10 @@ def new_id() -> str:
 def _manifest(spark: SparkSession, base: str) -> DataFrame | None:
     try:
         return spark.read.option("mergeSchema", "true").parquet(f"{base}/{MANIFEST}")
-    except Exception:  # no snapshot published yet
-        return None
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no snapshot is published yet
 
 
 def latest_note(spark: SparkSession, base: str) -> str | None:

@@ -55,15 +55,16 @@ def read_tables(spark: SparkSession, root: str) -> Tables:
     return Tables(**{n: read_table(spark, root, n) for n in Tables.names()})
 
 
-def distinct_tickets(tickets: DataFrame) -> DataFrame:
+def distinct_tickets(tickets: DataFrame, *columns: str) -> DataFrame:
     """Tickets with verbatim repeated rows kept once.
 
     The export repeats a small share of ticket rows verbatim, and rows that
     share an id are copies, so dropping identical rows keeps one row per id.
     ``distinct`` runs as a hash aggregate with a map-side partial step, so a
-    repeated id never gathers in one task.
+    repeated id never gathers in one task. With ``columns``, only the id and
+    those are read.
     """
-    return tickets.distinct()
+    return (tickets.select("id", *columns) if columns else tickets).distinct()
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:

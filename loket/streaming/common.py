@@ -10,6 +10,7 @@ batch reads the state left by the batches before it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +20,13 @@ from loket.sources.schemas import ALL_SCHEMAS
 def stream_table(spark: SparkSession, root: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A streaming scan of the files of one table under ``root``.
 
-    Exports are files named ``<table>.parquet`` (or folders of such parts), so
-    the folder is watched and a glob keeps only this table's files.
+    Exports are named ``<table>.parquet`` or begin so, and each is a file or a
+    folder of part files. All of them are watched.
     """
-    reader = spark.readStream.schema(ALL_SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(ALL_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{table}*.parquet")
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
@@ -37,7 +38,10 @@ def read_batches(spark: SparkSession, folder: str, schema: str, before: int | No
     """Rows of all written batches (optionally only those before ``before``)."""
     try:
         df = spark.read.parquet(folder)
-    except Exception:  # nothing written yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # Nothing is written yet.
         return spark.createDataFrame([], f"{schema}, batch bigint")
     if before is not None:
         df = df.filter(F.col("batch") < before)

@@ -278,7 +278,7 @@ def create_categories(root: str) -> dict:
         else:
             reason = None
             total[show] = total.get(show, 0) + quota
-        out[r["request_id"]] = (reason, show if show in shows else None, quota if reason is None else None)
+        out[r["request_id"]] = (reason, show if show in shows and (role != "organizer" or shows[show]["organizer_id"] == r["actor_id"]) else None, quota if reason is None else None)
     return out
 
 

@@ -8,7 +8,9 @@ import io
 
 import pytest
 
+from loket.operators.requests import form_log
 from loket.plans import reports
+from loket.sources.tables import read_table
 
 READS = [
     name for name, fn in inspect.getmembers(reports, inspect.isfunction)
@@ -38,3 +40,14 @@ def test_viewer_filter_reaches_the_scan(spark, small):
 def test_status_filter_reaches_the_ticket_scan(spark, small):
     plan = plan_text(reports.ticket_list(spark, small))
     assert "EqualTo(status,active)" in plan
+
+
+@pytest.mark.parametrize("name", ["category_sales", "show_sales", "dashboard_counts"])
+def test_ticket_counts_read_few_columns(spark, small, name):
+    plan = plan_text(getattr(reports, name)(spark, small))
+    assert "created_at" not in plan and "code:string" not in plan
+
+
+def test_action_filter_reaches_the_form_log_scan(spark, small):
+    forms = read_table(spark, small, "form_posts")
+    assert "PushedFilters: [In(action" in plan_text(form_log(forms, "seat_create", "seat_update"))
