@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 17
 # Character windows of three to five.
 GRAMS = (3, 4, 5)
 # The labelled table is small, so only clear cases are blocked.
@@ -100,26 +100,26 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _with_characters(urls: DataFrame, url: str) -> DataFrame:
+def _with_grams(urls: DataFrame, url: str) -> DataFrame:
+    """``urls`` with ``_grams``, all character windows of host and path; those of the path begin every sign with a slash."""
     host, path = url_parts(F.col(url))
     # The ends are marked, and digits count as one sign: page numbers say nothing.
     signs = lambda c, mark: F.split(F.regexp_replace(F.concat(F.lit(mark), c, F.lit(mark)), r"\d", "0"), "")
-    return urls.withColumns({"_host": signs(host, "^"), "_path": signs(path, "/")})
+    urls = urls.withColumns({"_host": signs(host, "^"), "_path": F.transform(signs(path, "/"), lambda sign: F.concat(F.lit("/"), sign))})
+    windows = [(part, n) for part in ("_host", "_path") for n in GRAMS]
+    for part, n in windows:
+        urls = NGram(n=n, inputCol=part, outputCol=f"{part}{n}").transform(urls)
+    return urls.withColumn("_grams", F.concat(*[f"{part}{n}" for part, n in windows]))
 
 
 def train_url_model(labelled: DataFrame, url: str = "url", label: str = "label") -> PipelineModel:
     """Fit the regression on a small labelled table."""
-    steps, features = [], []
-    for part in ("_host", "_path"):
-        for n in GRAMS:
-            steps += [NGram(n=n, inputCol=part, outputCol=f"{part}{n}"),
-                      HashingTF(numFeatures=BUCKETS, binary=True, inputCol=f"{part}{n}", outputCol=f"{part}{n}_hashed")]
-            features.append(f"{part}{n}_hashed")
-    steps += [VectorAssembler(inputCols=features, outputCol="_features"),
-              LogisticRegression(featuresCol="_features", labelCol=label, predictionCol="_prediction", probabilityCol="_probability",
-                                 rawPredictionCol="_raw", regParam=0.1, maxIter=50)]
+    # One hashed vector: putting several together describes each of their buckets in the plan of every job.
+    steps = [HashingTF(numFeatures=BUCKETS, binary=True, inputCol="_grams", outputCol="_features"),
+             LogisticRegression(featuresCol="_features", labelCol=label, predictionCol="_prediction", probabilityCol="_probability",
+                                rawPredictionCol="_raw", regParam=0.1, maxIter=50)]
     rows = labelled.filter(F.col(url).isNotNull() & F.col(label).isNotNull()).coalesce(1)
-    return Pipeline(stages=steps).fit(_with_characters(rows, url))
+    return Pipeline(stages=steps).fit(_with_grams(rows, url))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], model: PipelineModel | None = None, url: str = "url", limit: float = BLOCK_ABOVE) -> DataFrame:
@@ -131,7 +131,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], model: PipelineModel | N
     added = ("host", "path", "rule", "score", "verdict")
     pages = pages.drop(*added)
     model = model or train_url_model(labelled_urls(pages.sparkSession))
-    scored = model.transform(_with_characters(pages, url))
+    scored = model.transform(_with_grams(pages, url))
     host, path = url_parts(F.col(url))
     scored = scored.select(*pages.columns, host.alias("host"), path.alias("path"), vector_to_array("_probability")[1].alias("score"))
     found = fitting_rule(F.col("host"), F.col("path"), rules)
