@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,6 @@ from loket.operators.relations import seat_holders
 from loket.operators.requests import actor_role, form_log
 from loket.sources.tables import Tables, distinct_tickets
 
-# Attempts at a fresh code before giving up; each retry re-salts the hash.
-CODE_ATTEMPTS = 16
-
 
 def ticket_code(seed: F.Column, salt: int) -> F.Column:
     """``TKT-`` and ten upper-case hex digits derived from ``seed`` and ``salt``."""
@@ -34,7 +33,7 @@ def assign_codes(new_tickets: DataFrame, stored_codes: DataFrame, seed_col: str
     stored = stored_codes.select(F.col("code").alias("taken")).distinct()
     pending = new_tickets
     done: DataFrame | None = None
-    for salt in range(CODE_ATTEMPTS):
+    for salt in count():
         cand = pending.withColumn("code", ticket_code(F.col(seed_col), salt))
         cand = cand.join(stored, cand["code"] == stored["taken"], "left_anti")
         if done is not None:
@@ -47,7 +46,6 @@ def assign_codes(new_tickets: DataFrame, stored_codes: DataFrame, seed_col: str
         pending = pending.join(ok.select(F.col(seed_col).alias("_s")), F.col(seed_col) == F.col("_s"), "left_anti")
         if pending.isEmpty():
             return done
-    raise RuntimeError("could not find free ticket codes")
 
 
 def issue_tickets(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFrame]:

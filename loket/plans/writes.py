@@ -1,8 +1,10 @@
 """Write jobs: apply a request log to the exported tables and publish the result.
 
-Each job reads the exports under ``path``, computes the outcome of every
+Each job takes the request log under ``path``, computes the outcome of every
 request and the changed tables, and publishes changed tables and outcomes
-together as one new snapshot (see :mod:`loket.sources.snapshots`). It returns
+together as one new snapshot (see :mod:`loket.sources.snapshots`). Jobs that
+name the same ``history`` build on each other's tables; without one a job
+starts from the exports and leaves every other job's result alone. It returns
 the outcomes read back from the snapshot, so the caller's DataFrame starts
 from written files rather than from the whole computation.
 """
@@ -16,35 +18,38 @@ from loket.functions.numbers import ASCII_OF_DIGITS, UNICODE_DIGITS
 from loket.operators import accounts, catalog, orders, tickets, updates
 from loket.operators.requests import merged_log
 from loket.plans.sql_text import canon_sql, fold_sql, jakarta_date_sql, strip_sql
-from loket.sources.schemas import ENTITY_SCHEMAS
-from loket.sources.snapshots import dataset_base, publish
-from loket.sources.tables import read_table, read_tables, table_path
+from loket.sources.snapshots import Snapshot, open_snapshot, publish, snapshot_tables
+from loket.sources.tables import Tables, read_table, read_tables
 
 BULK_BUYER = "borong.tiket88"
 
 
-def publish_outcome(spark: SparkSession, path: str, outcome: str, outcomes: DataFrame,
+def publish_outcome(spark: SparkSession, start: Snapshot, outcome: str, outcomes: DataFrame,
                     changed: dict[str, DataFrame], appended: dict[str, DataFrame] | None = None) -> DataFrame:
     """Publish ``changed`` tables and ``appended`` rows with the outcome table; return the outcomes as written."""
-    unchanged = {n: table_path(path, n) for n in ENTITY_SCHEMAS if n not in changed}
-    _, locations = publish(spark, dataset_base(spark, path), {**changed, outcome: outcomes}, unchanged,
-                           appended=appended)
-    return spark.read.parquet(*locations[outcome])
+    after = publish(spark, start, {**changed, outcome: outcomes}, appended)
+    return spark.read.parquet(*after.locations[outcome])
+
+
+def open_tables(spark: SparkSession, path: str, history: str | None) -> tuple[Tables, Snapshot]:
+    """The tables a write job starts from, and the snapshot that holds them."""
+    start = open_snapshot(spark, path, history)
+    return snapshot_tables(spark, start), start
 
 
 def _forms(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "form_posts")
 
 
-def load_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def load_snapshot(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Typed read of the ten exports, verbatim repeats kept once, published as one snapshot."""
     db = read_tables(spark, path)
     changed = {n: df.distinct() for n, df in db.as_dict().items()}
-    _, locations = publish(spark, dataset_base(spark, path), changed)
+    after = publish(spark, open_snapshot(spark, path, history), changed)
     rows = None
     for n, df in db.as_dict().items():
         one = df.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(n).alias("table_name"), "rows_read")
-        written = spark.read.parquet(*locations[n]).agg(F.count(F.lit(1)).alias("rows_written")).select(
+        written = spark.read.parquet(*after.locations[n]).agg(F.count(F.lit(1)).alias("rows_written")).select(
             F.lit(n).alias("w_name"), "rows_written"
         )
         one = one.join(written, F.col("table_name") == F.col("w_name")).drop("w_name")
@@ -52,25 +57,25 @@ def load_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return rows
 
 
-def ingest_request_logs(spark: SparkSession, path: str) -> DataFrame:
+def ingest_request_logs(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Both request logs merged, deduplicated and written partitioned by Jakarta date."""
     log = merged_log(read_table(spark, path, "order_posts"), _forms(spark, path))
     # Range-partitioned on (date, seq): each file holds a run of days, and a
     # busy day is split across several files instead of landing in one task.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     log = log.repartitionByRange(parts, "local_date", "seq")
-    _, locations = publish(spark, dataset_base(spark, path), {"request_log": log},
-                           partition_by={"request_log": ["local_date"]})
-    return spark.read.parquet(*locations["request_log"]).select(
+    after = publish(spark, open_snapshot(spark, path, history), {"request_log": log},
+                    partition_by={"request_log": ["local_date"]})
+    return spark.read.parquet(*after.locations["request_log"]).select(
         "request_id", "seq", "action", "actor_id", "ts", "local_date", "late"
     )
 
 
-def place_orders(spark: SparkSession, path: str) -> DataFrame:
+def place_orders(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Apply every order request serially; publish orders, promotions and outcomes."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     res = orders.place_orders(db, read_table(spark, path, "order_posts"))
-    out = publish_outcome(spark, path, "order_outcomes", res.outcomes, {"promotions": res.promotions},
+    out = publish_outcome(spark, start, "order_outcomes", res.outcomes, {"promotions": res.promotions},
                           appended={"ticket_orders": res.new_orders})
     return out.drop("ts")
 
@@ -82,164 +87,164 @@ def order_outcome_daily(spark: SparkSession, path: str) -> DataFrame:
     return orders.order_outcome_daily(res.outcomes)
 
 
-def update_orders(spark: SparkSession, path: str) -> DataFrame:
+def update_orders(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Admin payment-status changes in seq order."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, new_orders = orders.update_orders(db, _forms(spark, path))
-    return publish_outcome(spark, path, "order_update_outcomes", out, {"ticket_orders": new_orders})
+    return publish_outcome(spark, start, "order_update_outcomes", out, {"ticket_orders": new_orders})
 
 
-def delete_orders(spark: SparkSession, path: str) -> DataFrame:
+def delete_orders(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Order deletes with their tickets, freeing seats; promotion usage is not refunded."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, o, t = orders.delete_orders(db, _forms(spark, path))
-    return publish_outcome(spark, path, "order_delete_outcomes", out, {"ticket_orders": o, "tickets": t})
+    return publish_outcome(spark, start, "order_delete_outcomes", out, {"ticket_orders": o, "tickets": t})
 
 
-def issue_tickets(spark: SparkSession, path: str) -> DataFrame:
+def issue_tickets(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Ticket issue in seq order with no seat sold twice; new tickets get unique codes."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, new = tickets.issue_tickets(db, _forms(spark, path))
     new_rows = tickets.finish_new_tickets(db, new)
-    return publish_outcome(spark, path, "ticket_issue_outcomes", out, {}, appended={"tickets": new_rows})
+    return publish_outcome(spark, start, "ticket_issue_outcomes", out, {}, appended={"tickets": new_rows})
 
 
-def update_tickets(spark: SparkSession, path: str) -> DataFrame:
+def update_tickets(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Admin ticket edits: status changes and seat moves in seq order."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, t = updates.update_tickets(db, _forms(spark, path))
-    return publish_outcome(spark, path, "ticket_update_outcomes", out, {"tickets": t})
+    return publish_outcome(spark, start, "ticket_update_outcomes", out, {"tickets": t})
 
 
-def delete_tickets(spark: SparkSession, path: str) -> DataFrame:
+def delete_tickets(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Admin ticket deletes, freeing their seats."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, t = tickets.delete_tickets(db, _forms(spark, path))
-    return publish_outcome(spark, path, "ticket_delete_outcomes", out, {"tickets": t})
+    return publish_outcome(spark, start, "ticket_delete_outcomes", out, {"tickets": t})
 
 
-def create_categories(spark: SparkSession, path: str) -> DataFrame:
+def create_categories(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Category creation within venue capacity, rejections consuming nothing."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, c = catalog.create_categories(db, _forms(spark, path))
-    return publish_outcome(spark, path, "category_create_outcomes", out, {}, appended={"ticket_categories": c})
+    return publish_outcome(spark, start, "category_create_outcomes", out, {}, appended={"ticket_categories": c})
 
 
-def update_categories(spark: SparkSession, path: str) -> DataFrame:
+def update_categories(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Category edits, moves between shows included, within venue capacity."""
     from loket.operators import category_updates
 
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, c = category_updates.update_categories(db, _forms(spark, path))
-    return publish_outcome(spark, path, "category_update_outcomes", out, {"ticket_categories": c})
+    return publish_outcome(spark, start, "category_update_outcomes", out, {"ticket_categories": c})
 
 
-def delete_categories(spark: SparkSession, path: str) -> DataFrame:
+def delete_categories(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Category deletes within the actor's scope, with their tickets."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, c, t = catalog.delete_categories(db, _forms(spark, path))
-    return publish_outcome(spark, path, "category_delete_outcomes", out, {"ticket_categories": c, "tickets": t})
+    return publish_outcome(spark, start, "category_delete_outcomes", out, {"ticket_categories": c, "tickets": t})
 
 
-def create_seats(spark: SparkSession, path: str) -> DataFrame:
+def create_seats(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Seat creation under the unique venue-section-row-number key."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, s = catalog.create_seats(db, _forms(spark, path))
-    return publish_outcome(spark, path, "seat_create_outcomes", out, {}, appended={"seats": s})
+    return publish_outcome(spark, start, "seat_create_outcomes", out, {}, appended={"seats": s})
 
 
-def update_seats(spark: SparkSession, path: str) -> DataFrame:
+def update_seats(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Seat edits where a change may free a natural key a later edit takes."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, s = updates.update_seats(db, _forms(spark, path))
-    return publish_outcome(spark, path, "seat_update_outcomes", out, {"seats": s})
+    return publish_outcome(spark, start, "seat_update_outcomes", out, {"seats": s})
 
 
-def delete_seats(spark: SparkSession, path: str) -> DataFrame:
+def delete_seats(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Deletes of seats that no ticket holds."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, s = catalog.delete_seats(db, _forms(spark, path))
-    return publish_outcome(spark, path, "seat_delete_outcomes", out, {"seats": s})
+    return publish_outcome(spark, start, "seat_delete_outcomes", out, {"seats": s})
 
 
-def create_promotions(spark: SparkSession, path: str) -> DataFrame:
+def create_promotions(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Promotion creation with validated fields and unique upper-cased codes."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, p = catalog.create_promotions(db, _forms(spark, path))
-    return publish_outcome(spark, path, "promotion_create_outcomes", out, {}, appended={"promotions": p})
+    return publish_outcome(spark, start, "promotion_create_outcomes", out, {}, appended={"promotions": p})
 
 
-def update_promotions(spark: SparkSession, path: str) -> DataFrame:
+def update_promotions(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Promotion edits where a rename may free a code a later edit takes."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, p = updates.update_promotions(db, _forms(spark, path))
-    return publish_outcome(spark, path, "promotion_update_outcomes", out, {"promotions": p})
+    return publish_outcome(spark, start, "promotion_update_outcomes", out, {"promotions": p})
 
 
-def delete_promotions(spark: SparkSession, path: str) -> DataFrame:
+def delete_promotions(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Promotion deletes that detach orders; discounted totals stay."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, p, o = catalog.delete_promotions(db, _forms(spark, path))
-    return publish_outcome(spark, path, "promotion_delete_outcomes", out, {"promotions": p, "ticket_orders": o})
+    return publish_outcome(spark, start, "promotion_delete_outcomes", out, {"promotions": p, "ticket_orders": o})
 
 
-def create_artists(spark: SparkSession, path: str) -> DataFrame:
+def create_artists(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Admin artist creation; publishes the new artists table."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, a = catalog.create_artists(db, _forms(spark, path))
-    return publish_outcome(spark, path, "artist_create_outcomes", out, {}, appended={"artists": a})
+    return publish_outcome(spark, start, "artist_create_outcomes", out, {}, appended={"artists": a})
 
 
-def update_artists(spark: SparkSession, path: str) -> DataFrame:
+def update_artists(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Admin artist edits overwriting name and genre."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, a = catalog.update_artists(db, _forms(spark, path))
-    return publish_outcome(spark, path, "artist_update_outcomes", out, {"artists": a})
+    return publish_outcome(spark, start, "artist_update_outcomes", out, {"artists": a})
 
 
-def delete_artists(spark: SparkSession, path: str) -> DataFrame:
+def delete_artists(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Artist deletes with their line-up rows; shows stay."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, a, l = catalog.delete_artists(db, _forms(spark, path))
-    return publish_outcome(spark, path, "artist_delete_outcomes", out, {"artists": a, "show_artists": l})
+    return publish_outcome(spark, start, "artist_delete_outcomes", out, {"artists": a, "show_artists": l})
 
 
-def register_accounts(spark: SparkSession, path: str) -> DataFrame:
+def register_accounts(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Sign-ups under unique usernames and emails and role-specific profile rules."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, a = accounts.register_accounts(db, _forms(spark, path))
-    return publish_outcome(spark, path, "register_outcomes", out, {}, appended={"accounts": a})
+    return publish_outcome(spark, start, "register_outcomes", out, {}, appended={"accounts": a})
 
 
-def update_profiles(spark: SparkSession, path: str) -> DataFrame:
+def update_profiles(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Self-service profile edits limited to each role's own fields."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, a = accounts.update_profiles(db, _forms(spark, path))
-    return publish_outcome(spark, path, "profile_outcomes", out, {"accounts": a})
+    return publish_outcome(spark, start, "profile_outcomes", out, {"accounts": a})
 
 
-def purge_account(spark: SparkSession, path: str, username: str = BULK_BUYER) -> DataFrame:
+def purge_account(spark: SparkSession, path: str, username: str = BULK_BUYER, history: str | None = None) -> DataFrame:
     """Remove one account and its cascade; publish the changed tables together."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     who = db.accounts.filter(F.col("username") == username).select("id")
     summary, new = accounts.purge_account(db, who)
     changed = {n: getattr(new, n) for n in ("accounts", "ticket_orders", "tickets", "shows")}
-    return publish_outcome(spark, path, "purge_summary", summary, changed)
+    return publish_outcome(spark, start, "purge_summary", summary, changed)
 
 
-def write_venues(spark: SparkSession, path: str) -> DataFrame:
+def write_venues(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Venue creation, edits and deletes with the delete cascade."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, new = catalog.write_venues(db, _forms(spark, path))
     changed = {n: getattr(new, n) for n in ("venues", "seats", "shows", "tickets")}
-    return publish_outcome(spark, path, "venue_outcomes", out, changed)
+    return publish_outcome(spark, start, "venue_outcomes", out, changed)
 
 
-def write_shows(spark: SparkSession, path: str) -> DataFrame:
+def write_shows(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Show creation and edits with venue and line-up."""
-    db = read_tables(spark, path)
+    db, start = open_tables(spark, path, history)
     out, new = catalog.write_shows(db, _forms(spark, path))
-    return publish_outcome(spark, path, "show_outcomes", out, {"shows": new.shows, "show_artists": new.show_artists})
+    return publish_outcome(spark, start, "show_outcomes", out, {"shows": new.shows, "show_artists": new.show_artists})
 
 
 # ----------------------------------------------------------------------------

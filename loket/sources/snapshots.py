@@ -18,13 +18,14 @@ import hashlib
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loket.sources.schemas import ALL_SCHEMAS
-from loket.sources.tables import table_path
+from loket.sources.tables import Tables, table_path
 
 MANIFEST = "_manifest"
 
@@ -44,10 +45,10 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def dataset_base(spark: SparkSession, source_root: str) -> str:
-    """Snapshot folder for the data set exported at ``source_root``."""
+def history_base(spark: SparkSession, source_root: str, history: str) -> str:
+    """Folder of one named history of the data set exported at ``source_root``."""
     tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/loket/snapshots/{tag}"
+    return f"{shared_root(spark)}/loket/snapshots/{tag}/{history}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -62,66 +63,85 @@ def new_id() -> str:
 
 def _manifest(spark: SparkSession, base: str) -> DataFrame | None:
     try:
-        return spark.read.option("mergeSchema", "true").parquet(f"{base}/{MANIFEST}")
+        return spark.read.parquet(f"{base}/{MANIFEST}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None  # no snapshot is published yet
 
 
-def latest_note(spark: SparkSession, base: str) -> str | None:
-    """The note the current snapshot was published with, if any."""
+def _newest(manifest: DataFrame | None) -> str | None:
+    return None if manifest is None else manifest.agg(F.max("snapshot_id")).first()[0]
+
+
+def has_note(spark: SparkSession, base: str, note: str) -> bool:
+    """Whether any snapshot of the history, not only the newest, was published with this note."""
     manifest = _manifest(spark, base)
-    if manifest is None or "note" not in manifest.columns:
-        return None
-    row = manifest.orderBy(F.col("snapshot_id").desc()).select("note").first()
-    return row["note"] if row else None
+    return manifest is not None and not manifest.filter(F.col("note") == note).isEmpty()
 
 
-def current_locations(spark: SparkSession, base: str, source_root: str) -> dict[str, list[str]]:
-    """Locations of every table in the current snapshot, falling back to the exports.
+@dataclass(frozen=True)
+class Snapshot:
+    """The tables of one point in a history; ``id`` is None while they are still the exports.
 
     A table may span several locations: rows appended by later jobs are
     written beside the earlier parts instead of rewriting them.
     """
+
+    base: str
+    id: str | None
+    locations: dict[str, list[str]]
+
+
+def open_snapshot(spark: SparkSession, source_root: str, history: str | None = None) -> Snapshot:
+    """The newest snapshot of a history, or the exports where it has none yet.
+
+    Jobs that name the same history build on each other. Without a name a job
+    gets a history of its own, which begins with the exports.
+    """
+    base = history_base(spark, source_root, history or f"run-{new_id()}")
     locations = {name: [table_path(source_root, name)] for name in ALL_SCHEMAS}
     manifest = _manifest(spark, base)
-    if manifest is None:
-        return locations
-    latest = manifest.agg(F.max("snapshot_id").alias("s")).first()["s"]
-    if latest is None:
-        return locations
+    newest = _newest(manifest)
+    if newest is None:
+        return Snapshot(base, None, locations)
     current: dict[str, list[str]] = {}
-    for row in manifest.filter(F.col("snapshot_id") == latest).orderBy("location").collect():
+    for row in manifest.filter(F.col("snapshot_id") == newest).orderBy("position").collect():
         current.setdefault(row["table_name"], []).append(row["location"])
-    locations.update(current)
-    return locations
+    return Snapshot(base, newest, locations | current)
+
+
+class SnapshotConflict(RuntimeError):
+    """Another job published to the history after this one had read it."""
 
 
 def publish(
     spark: SparkSession,
-    base: str,
+    start: Snapshot,
     changed: dict[str, DataFrame],
-    unchanged: dict[str, str | list[str]] | None = None,
+    appended: dict[str, DataFrame] | None = None,
+    written: dict[str, str] | None = None,
     partition_by: dict[str, list[str]] | None = None,
     note: str | None = None,
-    appended: dict[str, DataFrame] | None = None,
-) -> tuple[str, dict[str, list[str]]]:
-    """Write ``changed`` tables into a new snapshot and make it current.
-
-    ``unchanged`` maps table names to the locations the new snapshot keeps by
-    reference. ``appended`` holds only the new rows of tables that grow: they
-    are written as one more part beside the table's kept locations, so a job
-    that adds a few orders does not rewrite all of them. ``note`` is kept in
-    the manifest (streams record the micro-batch that published the
-    snapshot). Returns the snapshot id and the locations of every table.
+) -> Snapshot:
+    """Write ``changed`` tables into the snapshot after ``start`` and make it current.
+
+    All other tables stay where ``start`` has them. ``appended`` holds only the
+    new rows of tables that grow: they are written as one more part beside the
+    table's kept locations, so a job that adds a few orders does not rewrite
+    all of them. ``written`` names such parts that the caller has written
+    already. ``note`` is kept in the manifest (streams record the micro-batch
+    that published the snapshot). If the history has moved on since ``start``
+    was read, nothing becomes current and :class:`SnapshotConflict` is raised:
+    the job has to run again on the newer tables.
     """
-    sid = new_id()
+    sid, base = new_id(), start.base
     partition_by = partition_by or {}
-    locations: dict[str, list[str]] = {
-        name: [loc] if isinstance(loc, str) else list(loc) for name, loc in (unchanged or {}).items()
-    }
     appended = appended or {}
+    locations = {name: list(places) for name, places in start.locations.items()}
+    for name, place in (written or {}).items():
+        if place not in locations[name]:
+            locations[name].append(place)
 
     def write(name: str, df: DataFrame) -> str:
         loc = f"{base}/{sid}/{name}"
@@ -138,10 +158,13 @@ def publish(
         futures = {key: pool.submit(write, key[0] + ("_added" if key[1] else ""), df) for key, df in jobs.items()}
         for (name, added), fut in futures.items():
             locations[name] = locations.get(name, []) + [fut.result()] if added else [fut.result()]
-    rows = [(sid, name, loc, note) for name, locs in sorted(locations.items()) for loc in locs]
-    manifest = spark.createDataFrame(rows, "snapshot_id string, table_name string, location string, note string")
+    newest = _newest(_manifest(spark, base))
+    if newest != start.id:
+        raise SnapshotConflict(f"snapshot {newest} was published in {base} after this job had read {start.id}")
+    rows = [(sid, name, i, loc, note) for name, locs in sorted(locations.items()) for i, loc in enumerate(locs)]
+    manifest = spark.createDataFrame(rows, "snapshot_id string, table_name string, position int, location string, note string")
     manifest.coalesce(1).write.mode("append").parquet(f"{base}/{MANIFEST}")
-    return sid, locations
+    return Snapshot(base, sid, locations)
 
 
 def read_locations(spark: SparkSession, locations: list[str], table: str | None = None) -> DataFrame:
@@ -150,3 +173,8 @@ def read_locations(spark: SparkSession, locations: list[str], table: str | None
         names = ALL_SCHEMAS[table].fieldNames()
         return spark.read.schema(ALL_SCHEMAS[table]).parquet(*locations).select(*names)
     return spark.read.parquet(*locations)
+
+
+def snapshot_tables(spark: SparkSession, snapshot: Snapshot) -> Tables:
+    """Typed scans of the ten entity tables as one snapshot has them."""
+    return Tables(**{name: read_locations(spark, snapshot.locations[name], name) for name in Tables.names()})

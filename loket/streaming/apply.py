@@ -16,17 +16,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loket.sources.schemas import ENTITY_SCHEMAS
-from loket.sources.snapshots import (
-    current_locations,
-    dataset_base,
-    latest_note,
-    publish,
-    read_locations,
-    scratch_path,
-)
+from loket.sources.snapshots import has_note, history_base, open_snapshot, publish, scratch_path, snapshot_tables
 from loket.sources.tables import Tables
-from loket.streaming.common import read_batches, run_stream, stream_table, write_batch
+from loket.streaming.common import read_batches, run_history, run_stream, stream_table, write_batch
 
 # An operator takes the tables and a batch of form requests and returns the
 # per-request outcomes and the tables it changed.
@@ -35,14 +27,14 @@ Operator = Callable[[Tables, DataFrame], tuple[DataFrame, dict[str, DataFrame]]]
 
 def stream_apply(spark: SparkSession, path: str, operator: Operator, actions: tuple[str, ...],
                  run_dir: str | None = None, source_root: str | None = None,
-                 files_per_batch: int | None = None) -> DataFrame:
+                 files_per_batch: int | None = None, history: str | None = None) -> DataFrame:
     """Run ``operator`` over the form requests of ``actions`` as a stream; return all outcomes so far.
 
-    ``path`` holds the starting tables; every micro-batch publishes a new
-    snapshot under the data set's snapshot folder.
+    ``path`` holds the exports; every micro-batch publishes a new snapshot to
+    ``history``, by default to one that belongs to the run.
     """
     run = run_dir or scratch_path(spark, "apply-stream")
-    base = dataset_base(spark, path)
+    history = history or run_history(run)
     src = (
         stream_table(spark, source_root or path, "form_posts", files_per_batch)
         .filter(F.col("action").isin(*actions))
@@ -51,13 +43,12 @@ def stream_apply(spark: SparkSession, path: str, operator: Operator, actions: tu
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         note = f"{run}#{batch_id}"
-        if latest_note(spark, base) == note:
+        if has_note(spark, history_base(spark, path, history), note):
             return  # this batch already committed its snapshot before a restart
-        locations = current_locations(spark, base, path)
-        db = Tables(**{n: read_locations(spark, locations[n], n) for n in ENTITY_SCHEMAS})
-        outcomes, changed = operator(db, batch)
+        start = open_snapshot(spark, path, history)
+        outcomes, changed = operator(snapshot_tables(spark, start), batch)
         write_batch(outcomes, f"{run}/outcomes", batch_id)
-        publish(spark, base, changed, {n: loc for n, loc in locations.items() if n not in changed}, note=note)
+        publish(spark, start, changed, note=note)
 
     run_stream(src, handle, f"{run}/checkpoint")
     return read_batches(spark, f"{run}/outcomes", "request_id string, seq bigint, reason string").drop("batch")

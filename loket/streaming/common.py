@@ -10,6 +10,8 @@ batch reads the state left by the batches before it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,11 @@ def stream_table(spark: SparkSession, root: str, table: str, files_per_batch: in
     return reader.parquet(f"{root.rstrip('/')}/{table}*.parquet")
 
 
+def run_history(run_dir: str) -> str:
+    """Name of the history that belongs to a stream's run; a restart in the same folder finds it again."""
+    return "stream-" + hashlib.sha1(run_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Replace the output of one micro-batch."""
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loket.operators.tickets import assign_codes, judge_ticket_requests
-from loket.sources.snapshots import dataset_base, publish, scratch_path
-from loket.sources.tables import read_tables, table_path
-from loket.streaming.common import read_batches, run_stream, stream_table, write_batch
+from loket.sources.snapshots import open_snapshot, publish, scratch_path
+from loket.sources.tables import read_tables
+from loket.streaming.common import read_batches, run_history, run_stream, stream_table, write_batch
 
 TICKET_SCHEMA = "id string, code string, order_id string, category_id string, seat_id string, status string, created_at timestamp"
 
@@ -30,7 +30,6 @@ def issue_tickets_stream(spark: SparkSession, path: str, run_dir: str | None = N
         .filter(F.col("action") == "ticket_create")
         .dropDuplicates(["request_id"])
     )
-    base = dataset_base(spark, path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         issued = read_batches(spark, f"{run}/tickets", TICKET_SCHEMA, before=batch_id)
@@ -42,8 +41,7 @@ def issue_tickets_stream(spark: SparkSession, path: str, run_dir: str | None = N
         write_batch(coded, f"{run}/tickets", batch_id)
         write_batch(out, f"{run}/outcomes", batch_id)
         # The snapshot's tickets are the stored ones plus every part the stream wrote.
-        parts = [table_path(path, "tickets")] + [f"{run}/tickets/batch={b}" for b in range(batch_id + 1)]
-        publish(spark, base, {}, {"tickets": parts})
+        publish(spark, open_snapshot(spark, path, run_history(run)), {}, written={"tickets": f"{run}/tickets/batch={batch_id}"})
 
     run_stream(src, handle, f"{run}/checkpoint")
     out = read_batches(spark, f"{run}/outcomes", "request_id string, seq bigint, reason string, seat_id string")

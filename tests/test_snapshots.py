@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
+
 from loket.plans import writes
-from loket.sources.snapshots import current_locations, dataset_base, read_locations
+from loket.sources.snapshots import SnapshotConflict, open_snapshot, publish, read_locations, snapshot_tables
 from loket.sources.tables import read_table
+from builders import forms
 
 
 def copy_tables(src: str, dst) -> str:
@@ -20,12 +23,11 @@ def copy_tables(src: str, dst) -> str:
 
 def test_place_orders_publishes_orders_promotions_and_outcomes(spark, small, tmp_path):
     root = copy_tables(small, tmp_path / "data")
-    base = dataset_base(spark, root)
-    before = current_locations(spark, base, root)
+    before = open_snapshot(spark, root, "site").locations
     assert before["ticket_orders"] == [os.path.join(root, "ticket_orders.parquet")]
-    out = writes.place_orders(spark, root)
+    out = writes.place_orders(spark, root, history="site")
     accepted = out.filter("reason IS NULL").count()
-    now = current_locations(spark, base, root)
+    now = open_snapshot(spark, root, "site").locations
     assert len(now["ticket_orders"]) == 2 and now["ticket_orders"][0] != now["ticket_orders"][1]
     orders = read_locations(spark, now["ticket_orders"], "ticket_orders")
     assert orders.count() == read_table(spark, root, "ticket_orders").count() + accepted
@@ -38,8 +40,38 @@ def test_place_orders_publishes_orders_promotions_and_outcomes(spark, small, tmp
 
 def test_load_snapshot_drops_verbatim_repeats(spark, odd, tmp_path):
     root = copy_tables(odd, tmp_path / "data")
-    rows = {r["table_name"]: (r["rows_read"], r["rows_written"]) for r in writes.load_snapshot(spark, root).collect()}
+    rows = {r["table_name"]: (r["rows_read"], r["rows_written"]) for r in writes.load_snapshot(spark, root, history="site").collect()}
     assert all(w <= r for r, w in rows.values())
-    now = current_locations(spark, dataset_base(spark, root), root)
+    now = open_snapshot(spark, root, "site").locations
     tickets = read_locations(spark, now["tickets"], "tickets")
     assert tickets.count() == tickets.distinct().count() == rows["tickets"][1]
+
+
+def test_jobs_of_one_history_build_on_each_other(spark, small, tmp_path):
+    root = copy_tables(small, tmp_path / "data")
+    tables = lambda history=None: snapshot_tables(spark, open_snapshot(spark, root, history))
+    counts = lambda db: [getattr(db, n).count() for n in ("ticket_orders", "artists", "tickets")]
+    exports = counts(tables())
+    added = [job(spark, root, history="site").filter("reason IS NULL").count() for job in (writes.place_orders, writes.create_artists)]
+    # A made-up request for a ticket of an order that only this history has.
+    new = tables("site").ticket_orders.join(tables().ticket_orders, "id", "left_anti")
+    order = new.join(tables().ticket_categories.selectExpr("id AS category_id", "show_id"), "show_id").first()
+    admin = tables().accounts.filter("role = 'admin'").first()["id"]
+    request = {"seq": 1, "action": "ticket_create", "actor": admin, "form": {"order_id": order["id"], "category_id": order["category_id"]}}
+    forms(spark, [request]).write.mode("overwrite").parquet(f"{root}/form_posts.parquet")
+    assert writes.issue_tickets(spark, root, history="site").first()["reason"] is None
+    after = [n + more for n, more in zip(exports, [*added, 1])]
+    assert all(added) and counts(tables("site")) == after
+    # A job without a history starts from the exports and changes no other.
+    assert writes.issue_tickets(spark, root).first()["reason"] == "order_not_found"
+    assert counts(tables("site")) == after
+
+
+def test_a_job_never_replaces_a_newer_snapshot(spark, small, tmp_path):
+    root = copy_tables(small, tmp_path / "data")
+    start = open_snapshot(spark, root, "site")
+    artists = snapshot_tables(spark, start).artists
+    first = publish(spark, start, {"artists": artists.limit(1)})
+    with pytest.raises(SnapshotConflict):
+        publish(spark, start, {"artists": artists.limit(2)})
+    assert open_snapshot(spark, root, "site") == first
