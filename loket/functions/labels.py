@@ -86,6 +86,6 @@ def time_label(ts: Column | str) -> Column:
 
 
 def promotion_value_label(discount_type: Column | str, value: Column | str) -> Column:
-    """A percentage as ``<value>%``; any other discount as rupiah text."""
+    """A percentage as ``25,00%``; any other discount as rupiah text."""
     v = _col(value)
-    return F.when(_col(discount_type) == "percent", F.concat(v.cast("string"), F.lit("%"))).otherwise(money_label(v))
+    return F.when(_col(discount_type) == "percent", F.concat(F.translate(v.cast("string"), ".", ","), F.lit("%"))).otherwise(money_label(v))

@@ -18,9 +18,11 @@ from loket.functions.labels import (
     PAYMENT_LABELS,
     ROLE_LABELS,
     SEATING_LABELS,
+    TICKET_STATUS_LABELS,
     display_name,
     local_date,
     money_label,
+    promotion_value_label,
     seat_label,
     choice_label,
     time_label,
@@ -315,3 +317,19 @@ def order_display_fields(db: Tables) -> DataFrame:
         money_label("total_amount").alias("amount_label"),
         choice_label("payment_status", PAYMENT_LABELS).alias("status_label"),
     )
+
+
+def promotion_display_fields(db: Tables) -> DataFrame:
+    """The printed type and value of every promotion."""
+    return db.promotions.select(
+        F.col("id").alias("promotion_id"), choice_label("discount_type", DISCOUNT_LABELS).alias("type_label"),
+        promotion_value_label("discount_type", "discount_value").alias("value_label"),
+    )
+
+
+def ticket_display_fields(db: Tables) -> DataFrame:
+    """The printed status and category of every ticket; no category label where the category is gone."""
+    categories = db.ticket_categories.select(
+        F.col("id").alias("category_id"), F.concat("name", F.lit(" - "), money_label("price")).alias("category_label"))
+    return distinct_tickets(db.tickets, "status", "category_id").join(categories, "category_id", "left").select(
+        F.col("id").alias("ticket_id"), choice_label("status", TICKET_STATUS_LABELS).alias("status_label"), "category_label")

@@ -16,7 +16,7 @@ from loket.functions.numbers import digits_value, is_decimal_digits, parse_int,
 from loket.functions.pricing import discounted_total, subtotal
 from loket.functions.text import fold_ascii, strip
 from loket.operators.common import broadcast_if_small
-from loket.sources.tables import distinct_requests
+from loket.sources.tables import Tables, distinct_requests, distinct_tickets
 
 ROLES = ("customer", "organizer", "admin")
 
@@ -232,3 +232,29 @@ def accounts_by_email(form_posts: DataFrame, accounts: DataFrame) -> DataFrame:
         F.when(n == 1, F.col("any_id")).alias("account_id"),
         n.alias("holders"),
     )
+
+
+def scoped_lookups(form_posts: DataFrame, db: Tables) -> DataFrame:
+    """The order, ticket or category that each form names by id, if its sender may see it.
+
+    A row outside the sender's scope looks the same as a missing one, and so
+    does a row whose order or show is gone.
+    """
+    entity = F.substring_index("action", "_", 1)
+    forms = form_posts.filter(F.col("action").rlike("^(order|ticket|category)_") & F.col("target_id").isNotNull())
+    forms = forms.select("request_id", "actor_id", entity.alias("entity"), canonical_uuid("target_id").alias("row_id"))
+    forms = actor_role(forms.dropDuplicates(["request_id"]), db.accounts)
+    shows = db.shows.select(F.col("id").alias("show_id"), "organizer_id")
+    orders = db.ticket_orders.select(F.col("id").alias("order_id"), "customer_id", "show_id").join(shows, "show_id")
+    tickets = distinct_tickets(db.tickets, "order_id").join(orders, "order_id").withColumnRenamed("id", "row_id")
+    categories = db.ticket_categories.select(F.col("id").alias("row_id"), "show_id").join(shows, "show_id")
+    role, actor = F.col("actor_role"), F.col("actor_id")
+    own_show = (role == "organizer") & (F.col("organizer_id") == actor)
+    own_order = own_show | (role == "admin") | ((role == "customer") & (F.col("customer_id") == actor))
+    found = None
+    for name, rows, visible in (("order", orders.withColumnRenamed("order_id", "row_id"), own_order), ("ticket", tickets, own_order),
+                                ("category", categories, own_show | (role != "organizer"))):
+        hits = forms.filter(F.col("entity") == name).join(rows, "row_id").filter(visible).select("request_id", "row_id", "show_id")
+        found = hits if found is None else found.unionByName(hits)
+    return forms.drop("row_id").join(found, "request_id", "left").select(
+        "request_id", "entity", F.col("row_id").isNotNull().alias("found"), "row_id", "show_id")

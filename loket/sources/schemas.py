@@ -106,5 +106,5 @@ ENTITY_SCHEMAS: dict[str, StructType] = {
     "ticket_orders": TICKET_ORDERS,
     "tickets": TICKETS,
 }
-LOG_SCHEMAS: dict[str, StructType] = {"order_posts": ORDER_POSTS, "form_posts": FORM_POSTS}
+LOG_SCHEMAS: dict[str, StructType] = {"order_posts": ORDER_POSTS, "form_posts": FORM_POSTS, "desk_posts": FORM_POSTS}
 ALL_SCHEMAS: dict[str, StructType] = {**ENTITY_SCHEMAS, **LOG_SCHEMAS}

@@ -99,7 +99,7 @@ def test_promotion_value_label(spark):
 
     df = spark.createDataFrame([("percent", Decimal("12.50")), ("nominal", Decimal("25000.00"))],
                                "t string, v decimal(12,2)")
-    assert [r[0] for r in df.select(promotion_value_label("t", "v")).collect()] == ["12.50%", "Rp25000,00"]
+    assert [r[0] for r in df.select(promotion_value_label("t", "v")).collect()] == ["12,50%", "Rp25000,00"]
 
 
 def test_key_lookup_marks_missing(spark):

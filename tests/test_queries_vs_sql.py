@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from loket.plans import reports, streams, writes
+from loket.plans import reports, streams, trends, writes
 from oracle import diff, duck, rows_of_duck, rows_of_spark
 
 # (query function, reference SQL) for every query plain SQL can state.
@@ -23,6 +23,10 @@ CASES = {
             "integrity_audit", "rule_audit", "order_page_figures", "seat_page_figures", "promotion_page_figures",
             "show_occupancy", "viewer_order_figures",
         ]]),
+        (trends, trends, [(n, n.upper() + "_SQL") for n in [
+            "booking_curve", "customer_cohorts", "peak_demand", "fulfilment_gaps", "free_seat_blocks",
+            "promotion_display_fields", "ticket_display_fields", "scoped_lookups",
+        ]]),
         (writes, writes, [(n, n.upper() + "_SQL") for n in [
             "load_snapshot", "ingest_request_logs", "place_orders", "order_outcome_daily", "update_orders",
             "delete_orders", "issue_tickets", "delete_tickets", "delete_categories", "create_seats", "delete_seats",
