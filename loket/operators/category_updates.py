@@ -20,7 +20,7 @@ from loket.operators.common import settle
 from loket.functions.ids import canonical_uuid
 from loket.operators.catalog import MAX_INT, MAX_MONEY, STAFF_ROLES, category_form, category_value_reason
 from loket.operators.requests import actor_role, form_log
-from loket.operators.rounds import MAX_ROUNDS, earliest_on_all_keys
+from loket.operators.rounds import earliest_on_all_keys, gather
 from loket.functions.text import present
 from loket.sources.tables import Tables
 
@@ -71,9 +71,7 @@ def update_categories(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, Dat
     spark = r.sparkSession
     overrides = spark.createDataFrame([], "o_id string, o_show string, o_quota bigint, o_name string, o_price decimal(12,2)")
     decided: list[DataFrame] = []
-    for _ in range(MAX_ROUNDS):
-        if pending.isEmpty():
-            break
+    while not pending.isEmpty():
         cur = (
             pending.join(overrides, F.col("target") == F.col("o_id"), "left")
             .join(base, F.col("target") == F.col("b_id"), "left")
@@ -117,7 +115,7 @@ def update_categories(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, Dat
         verdict = lead.withColumn("reason", reason).select(
             "request_id", "target", "reason", "new_show", "new_quota", "new_name", "new_price"
         ).transform(settle)
-        decided.append(verdict.select("request_id", "reason", "new_show", "new_quota"))
+        decided = gather(decided, verdict.select("request_id", "reason", "new_show", "new_quota"))
         acc = verdict.filter(F.col("reason").isNull()).select(
             F.col("target").alias("o_id"), F.col("new_show").alias("o_show"), F.col("new_quota").alias("o_quota"),
             F.col("new_name").alias("o_name"), F.col("new_price").alias("o_price"),
@@ -128,8 +126,6 @@ def update_categories(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, Dat
             .transform(settle)
         )
         pending = settle(pending.join(verdict.select("request_id"), "request_id", "left_anti"))
-    else:
-        raise RuntimeError("conflict chain longer than the round limit")
     verdicts = (
         reduce(DataFrame.unionByName, decided)
         if decided

@@ -10,7 +10,7 @@ the stored table plus a small table of overrides for rows the batch changed.
 
 Requests without conflicts are all decided in the first round, so the
 number of rounds is the length of the longest chain of requests linked by
-keys. Each round's results are checkpointed to the shared checkpoint folder,
+keys. Every round decides at least the earliest pending request. Each round's results are checkpointed to the shared checkpoint folder,
 which cuts lineage and lets a lost executor recompute only the last round.
 """
 
@@ -23,8 +23,14 @@ from pyspark.sql import functions as F
 
 from loket.operators.common import settle
 
-# Upper bound on rounds; a longer conflict chain fails loudly instead of looping.
-MAX_ROUNDS = 512
+# Results of so many rounds are put together in one written table, so that the plan of a long chain stays short.
+ROUNDS_PER_TABLE = 32
+
+
+def gather(rounds: list[DataFrame], result: DataFrame) -> list[DataFrame]:
+    """``rounds`` with one more result, put together when there are many."""
+    rounds = [*rounds, result]
+    return [settle(reduce(DataFrame.unionByName, rounds))] if len(rounds) > ROUNDS_PER_TABLE else rounds
 
 
 def earliest_on_all_keys(pending: DataFrame, keys: Column) -> DataFrame:
@@ -49,16 +55,14 @@ def greedy_unique(cand: DataFrame, keys: list[str]) -> DataFrame:
     key_array = F.array(*[F.concat(F.lit(f"{i}\u0001"), F.col(k)) for i, k in enumerate(keys)])
     pending = settle(cand)
     accepted: list[DataFrame] = []
-    for _ in range(MAX_ROUNDS):
-        if pending.isEmpty():
-            return reduce(DataFrame.unionByName, accepted) if accepted else cand.limit(0)
+    while not pending.isEmpty():
         lead = settle(pending.join(earliest_on_all_keys(pending, key_array), "request_id", "left_semi"))
-        accepted.append(lead)
+        accepted = gather(accepted, lead)
         rest = pending.join(lead.select("request_id"), "request_id", "left_anti")
         for k in keys:
             rest = rest.join(lead.select(k), k, "left_anti")
         pending = settle(rest)
-    raise RuntimeError("conflict chain longer than the round limit")
+    return reduce(DataFrame.unionByName, accepted) if accepted else cand.limit(0)
 
 
 def unique_key_rounds(base: DataFrame, reqs: DataFrame) -> DataFrame:
@@ -83,12 +87,14 @@ def unique_key_rounds(base: DataFrame, reqs: DataFrame) -> DataFrame:
         .distinct()
         .select(F.col("id").alias("b_id"), F.col("key").alias("b_key"))
     )
-    decided: list[DataFrame] = []
-    for _ in range(MAX_ROUNDS):
-        if pending.isEmpty():
-            return reduce(DataFrame.unionByName, decided) if decided else reqs.select(
-                "request_id", F.lit(True).alias("accepted")
-            ).limit(0)
+    # A row whose keys no other row holds or asks for can't be refused, however
+    # often it changes; only rows tied to others go through the rounds.
+    touched = base.toDF("id", "key").union(pending.select("target", "new_key")).filter(F.col("key").isNotNull()).distinct()
+    shared = touched.groupBy("key").count().filter(F.col("count") > 1)
+    tied = settle(touched.join(shared, "key", "left_semi").select(F.col("id").alias("target")).distinct())
+    decided = [pending.join(tied, "target", "left_anti").select("request_id", F.lit(True).alias("accepted"))]
+    pending = settle(pending.join(tied, "target", "left_semi"))
+    while not pending.isEmpty():
         cur = (
             pending.join(overrides, pending["target"] == overrides["o_id"], "left")
             .join(base, pending["target"] == base["b_id"], "left")
@@ -112,7 +118,7 @@ def unique_key_rounds(base: DataFrame, reqs: DataFrame) -> DataFrame:
         verdict = verdict.select(
             "request_id", "target", "new_key", F.col("c_id").isNull().alias("accepted")
         ).transform(settle)
-        decided.append(verdict.select("request_id", "accepted"))
+        decided = gather(decided, verdict.select("request_id", "accepted"))
         moved = verdict.filter("accepted").select(F.col("target").alias("o_id"), F.col("new_key").alias("o_key"))
         overrides = (
             overrides.join(moved.select(F.col("o_id").alias("m_id")), F.col("o_id") == F.col("m_id"), "left_anti")
@@ -120,4 +126,4 @@ def unique_key_rounds(base: DataFrame, reqs: DataFrame) -> DataFrame:
             .transform(settle)
         )
         pending = settle(pending.join(verdict.select("request_id"), "request_id", "left_anti"))
-    raise RuntimeError("conflict chain longer than the round limit")
+    return reduce(DataFrame.unionByName, decided)

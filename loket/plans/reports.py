@@ -744,12 +744,8 @@ SELECT DISTINCT * FROM (
 
 
 def order_page_figures(spark: SparkSession, path: str, viewer: str = ORGANIZER, q: str = "live",
-                       status: str = "pending") -> DataFrame:
-    """The order page's headline figures over the viewer's orders as searched and filtered.
-
-    The figures follow the page's filters, so a status filter of 'pending'
-    leaves no paid orders and zero revenue.
-    """
+                       status: str = "") -> DataFrame:
+    """The order page's headline figures over the viewer's orders as searched and filtered."""
     db = read_tables(spark, path)
     return summaries.listing_order_figures(listings.order_list(db, lookup_viewer(db.accounts, viewer), q, status))
 
@@ -759,7 +755,7 @@ def seat_page_figures(spark: SparkSession, path: str, q: str = "a", venue_id: st
     return summaries.listing_seat_figures(listings.seat_list(read_tables(spark, path), q, venue_id, status))
 
 
-def promotion_page_figures(spark: SparkSession, path: str, q: str = "gema", discount_type: str = "percent") -> DataFrame:
+def promotion_page_figures(spark: SparkSession, path: str, q: str = "", discount_type: str = "") -> DataFrame:
     """The promotion page's figures over the codes as searched and filtered by type."""
     return summaries.listing_promotion_figures(listings.promotion_list(read_tables(spark, path), q, discount_type))
 
@@ -769,8 +765,7 @@ WITH v AS (SELECT id, role FROM accounts WHERE username = '{ORGANIZER}'),
 o AS (SELECT o.* FROM ticket_orders o JOIN accounts c ON o.customer_id = c.id JOIN shows s ON o.show_id = s.id, v
       WHERE ((v.role = 'admin') OR (v.role = 'customer' AND o.customer_id = v.id)
              OR (v.role = 'organizer' AND s.organizer_id = v.id))
-        AND (contains({fold_sql('s.title')}, 'live') OR contains({fold_sql('c.full_name')}, 'live'))
-        AND o.payment_status = 'pending')
+        AND (contains({fold_sql('s.title')}, 'live') OR contains({fold_sql('c.full_name')}, 'live')))
 SELECT count(*)::BIGINT AS total_orders,
        (count(*) FILTER (WHERE payment_status = 'paid'))::BIGINT AS paid_count,
        (count(*) FILTER (WHERE payment_status = 'pending'))::BIGINT AS pending_count,
@@ -789,10 +784,10 @@ SELECT count(*)::BIGINT AS total, (count(*) FILTER (WHERE filled))::BIGINT AS fi
 FROM s
 """
 
-PROMOTION_PAGE_FIGURES_SQL = f"""
+PROMOTION_PAGE_FIGURES_SQL = """
 SELECT count(*)::BIGINT AS total_promos, coalesce(sum(usage_count), 0)::BIGINT AS total_usage,
        (count(*) FILTER (WHERE discount_type = 'percent'))::BIGINT AS percent_count
-FROM promotions WHERE contains({fold_sql('promo_code')}, 'gema') AND discount_type = 'percent'
+FROM promotions
 """
 
 

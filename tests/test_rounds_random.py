@@ -159,3 +159,15 @@ def test_random_promotion_uses_match_serial(spark):
     assert {r["request_id"]: r["reason"] for r in res.outcomes.collect()} == want
     used = {r["promo_code"]: r["usage_count"] for r in res.promotions.collect()}
     assert used == {"AA": 2 + 4 - left["AA"], "BB": 1 + 8 - left["BB"]}
+
+
+def test_many_changes_of_one_row_take_no_rounds(spark):
+    """Two thousand new codes for one made-up promotion, none of which another row holds or wants."""
+    from loket.operators.rounds import unique_key_rounds
+
+    base = spark.createDataFrame([("a", "A"), ("b", "B"), ("c", "C")], "id string, key string")
+    requests = [(f"r{i}", i, "a", f"A{i % 700}" if i % 5 else None) for i in range(2000)]
+    tied = [("s1", 2001, "b", "C"), ("s2", 2002, "c", "D"), ("s3", 2003, "b", "C")]
+    asked = spark.createDataFrame(requests + tied, "request_id string, seq long, target string, new_key string")
+    decided = {r["request_id"]: r["accepted"] for r in unique_key_rounds(base, asked).collect()}
+    assert decided == {r[0]: r[0] != "s1" for r in requests + tied}
