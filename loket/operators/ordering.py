@@ -38,23 +38,27 @@ def with_blocks(df: DataFrame, order: str = "seq", blocks: int | None = None) ->
     return df.withColumn(BLOCK, F.least(F.floor(share * n), F.lit(n - 1)).cast("int"))
 
 
+def total_within(blocked: DataFrame, key: str, value: Column, order: str | list[str], out: str) -> DataFrame:
+    """Sum of ``value`` over the rows of the same ``key`` up to and with each row, by ``order``.
+
+    ``blocked`` comes from :func:`with_blocks` and keeps its blocks.
+    """
+    b = blocked.withColumn("_v", value)
+    before = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    sums = b.groupBy(key, BLOCK).agg(F.sum("_v").alias("_s"))
+    offsets = sums.withColumn("_off", F.coalesce(F.sum("_s").over(before), F.lit(0))).drop("_s")
+    inner = Window.partitionBy(key, BLOCK).orderBy(*([order] if isinstance(order, str) else order)).rowsBetween(Window.unboundedPreceding, 0)
+    return b.join(offsets, [key, BLOCK]).withColumn(out, F.sum("_v").over(inner) + F.col("_off")).drop("_v", "_off")
+
+
 def rank_within(df: DataFrame, key: str, order: str | list[str] = "seq", out: str = "rank") -> DataFrame:
     """1-based position of each row among rows of the same ``key`` by ``order``.
 
     ``key`` must be non-null and ``order`` (one numeric column, or several
     whose first is numeric and decides the blocks) unique within a key.
     """
-    order_cols = [order] if isinstance(order, str) else list(order)
-    b = with_blocks(df, order_cols[0])
-    counts = b.groupBy(key, BLOCK).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    inner = Window.partitionBy(key, BLOCK).orderBy(*order_cols)
-    return (
-        b.join(offsets, [key, BLOCK], "inner")
-        .withColumn(out, F.row_number().over(inner) + F.col("_off"))
-        .drop("_off", BLOCK)
-    )
+    blocked = with_blocks(df, order if isinstance(order, str) else order[0])
+    return total_within(blocked, key, F.lit(1), order, out).drop(BLOCK)
 
 
 def carry_last(df: DataFrame, key: str, value: Column, order: str = "seq", out: str = "last_value") -> DataFrame:

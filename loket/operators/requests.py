@@ -15,7 +15,7 @@ from loket.functions.labels import local_date
 from loket.functions.numbers import digits_value, is_decimal_digits, parse_int, parse_money
 from loket.functions.pricing import discounted_total, subtotal
 from loket.functions.text import fold_ascii, strip
-from loket.operators.common import broadcast_if_small
+from loket.operators.common import broadcast_if_small, spread_null_key
 from loket.sources.tables import Tables, distinct_requests, distinct_tickets
 
 ROLES = ("customer", "organizer", "admin")
@@ -44,7 +44,7 @@ def form_log(form_posts: DataFrame, *actions: str) -> DataFrame:
 def actor_role(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     """Adds ``actor_role``: the actor's role, or ``'guest'`` for NULL, unknown or odd roles."""
     a = accounts.select(F.col("id").alias("_aid"), F.col("role").alias("_arole"))
-    j = requests.join(a, requests["actor_id"] == a["_aid"], "left")
+    j = requests.join(a, spread_null_key(requests["actor_id"], requests["request_id"]) == a["_aid"], "left")
     role = F.when(F.col("_arole").isin(*ROLES), F.col("_arole")).otherwise(F.lit("guest"))
     return j.withColumn("actor_role", role).drop("_aid", "_arole")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loket.functions.ids import canonical_uuid, uuid_from_hash
 from loket.functions.text import present
-from loket.operators.common import settle
+from loket.operators.common import settle, spread_null_key
 from loket.operators.ordering import first_per_key
 from loket.operators.orders import first_valid_delete
 from loket.operators.relations import seat_holders
@@ -81,8 +81,8 @@ def judge_ticket_requests(db: Tables, requests: DataFrame, extra_held: DataFrame
         r.withColumn("seat_given", present("form.seat_id"))
         .join(orders, canonical_uuid("form.order_id") == F.col("o_id"), "left")
         .join(cats, canonical_uuid("form.category_id") == F.col("c_id"), "left")
-        .join(seats, canonical_uuid("form.seat_id") == F.col("s_id"), "left")
-        .join(held, F.col("s_id") == F.col("h_id"), "left")
+        .join(seats, spread_null_key(canonical_uuid("form.seat_id"), F.col("request_id")) == F.col("s_id"), "left")
+        .join(held, spread_null_key(F.col("s_id"), F.col("request_id")) == F.col("h_id"), "left")
     )
     role = F.col("actor_role")
     not_owner = (role == "organizer") & ~F.coalesce(F.col("sh_org") == F.col("actor_id"), F.lit(False))

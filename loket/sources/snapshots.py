@@ -15,6 +15,7 @@ temporary folder.
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -35,12 +36,14 @@ def shared_root(spark: SparkSession) -> str:
 
     That is the configured ``spark.checkpoint.dir`` itself (not the per-context
     subfolder Spark checkpoints into), so snapshots published by one session
-    are current for the next; then the context's checkpoint folder; a session
-    that names neither falls back to a folder inside the session's table
-    warehouse, which is shared storage too.
+    are current for the next; then the context's checkpoint folder. A session on
+    one machine that names neither uses a folder inside its table warehouse; on
+    a cluster that might be one machine's own disk, so there it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_loket_work"
     return root.rstrip("/")
 
@@ -120,7 +123,7 @@ def publish(
     start: Snapshot,
     changed: dict[str, DataFrame],
     appended: dict[str, DataFrame] | None = None,
-    written: dict[str, str] | None = None,
+    written: dict[str, list[str]] | None = None,
     partition_by: dict[str, list[str]] | None = None,
     note: str | None = None,
 ) -> Snapshot:
@@ -129,8 +132,8 @@ def publish(
     All other tables stay where ``start`` has them. ``appended`` holds only the
     new rows of tables that grow: they are written as one more part beside the
     table's kept locations, so a job that adds a few orders does not rewrite
-    all of them. ``written`` names such parts that the caller has written
-    already. ``note`` is kept in the manifest (streams record the micro-batch
+    all of them. ``written`` names all parts of tables that the caller has
+    written already. ``note`` is kept in the manifest (streams record the micro-batch
     that published the snapshot). If the history has moved on since ``start``
     was read, nothing becomes current and :class:`SnapshotConflict` is raised:
     the job has to run again on the newer tables.
@@ -138,10 +141,7 @@ def publish(
     sid, base = new_id(), start.base
     partition_by = partition_by or {}
     appended = appended or {}
-    locations = {name: list(places) for name, places in start.locations.items()}
-    for name, place in (written or {}).items():
-        if place not in locations[name]:
-            locations[name].append(place)
+    locations = {name: list(places) for name, places in (start.locations | (written or {})).items()}
 
     def write(name: str, df: DataFrame) -> str:
         loc = f"{base}/{sid}/{name}"

@@ -4,8 +4,10 @@ Every stream writes through ``foreachBatch``. A micro-batch writes its
 outputs under ``.../batch=<id>`` with overwrite, so when Spark replays a batch
 after a failure the replay replaces the partial output instead of adding to
 it. State that must survive restarts and is not kept by Spark's own state
-store (promotion usage, seats already sold) is written the same way, and a
-batch reads the state left by the batches before it.
+store is written too: running totals (promotion usage) as one table per
+batch, of which the next batch reads only the last, and growing tables (seats
+already sold) in spans of batches that are merged as they add up, so that
+batch 1,000 reads ten folders at most.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loket.sources.schemas import ALL_SCHEMAS
 
@@ -41,24 +42,71 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, folder: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows of all written batches (optionally only those before ``before``)."""
+def read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Rows of all written batches."""
     try:
-        df = spark.read.parquet(folder)
+        return spark.read.parquet(folder)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         # Nothing is written yet.
         return spark.createDataFrame([], f"{schema}, batch bigint")
-    if before is not None:
-        df = df.filter(F.col("batch") < before)
-    return df
+
+
+def read_batch(spark: SparkSession, folder: str, schema: str, batch_id: int) -> DataFrame:
+    """What one micro-batch wrote; nothing was written before the first."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/batch={batch_id}")
+
+
+def _spans(batches: int) -> list[tuple[int, int]]:
+    """The first ``batches`` micro-batches as spans, one for each binary digit that is set: 6 is 0-4 and 4-6."""
+    spans, start = [], 0
+    for digit in reversed(range(batches.bit_length())):
+        if batches >> digit & 1:
+            spans.append((start, start + (1 << digit)))
+            start = spans[-1][1]
+    return spans
+
+
+def state_folders(folder: str, before: int) -> list[str]:
+    """Where the rows stand that the micro-batches before ``before`` added."""
+    return [f"{folder}/{start}-to-{end}" for start, end in _spans(before)]
+
+
+def read_state(spark: SparkSession, folder: str, schema: str, before: int) -> DataFrame:
+    """All rows that the micro-batches before ``before`` added."""
+    places = state_folders(folder, before)
+    return spark.read.schema(schema).parquet(*places) if places else spark.createDataFrame([], schema)
+
+
+def add_state(df: DataFrame, folder: str, schema: str, batch_id: int) -> None:
+    """Add the rows of one micro-batch, together with the earlier spans that it completes to a larger one."""
+    place = state_folders(folder, batch_id + 1)[-1]
+    kept = state_folders(folder, batch_id + 1)[:-1]
+    merged = [p for p in state_folders(folder, batch_id) if p not in kept]
+    if merged:
+        df = df.unionByName(df.sparkSession.read.schema(schema).parquet(*merged))
+    df.write.mode("overwrite").parquet(place)
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append",
                available_now: bool = True) -> None:
-    """Run ``handler`` on every micro-batch until the available input is processed."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Run ``handler`` on every micro-batch until the available input is processed.
+
+    A handler uses its batch several times, so the batch is read and
+    deduplicated once and kept until the handler is done.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     query = writer.start()
     query.awaitTermination()

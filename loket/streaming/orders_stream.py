@@ -19,7 +19,7 @@ from loket.operators.orders import finish_order_outcomes, judge_order_requests
 from loket.operators.ordering import rank_within
 from loket.sources.snapshots import scratch_path
 from loket.sources.tables import read_tables
-from loket.streaming.common import read_batches, run_stream, stream_table, write_batch
+from loket.streaming.common import read_batch, read_batches, run_stream, stream_table, write_batch
 
 OUTCOME_SCHEMA = (
     "request_id string, seq bigint, reason string, category_id string, promotion_id string, "
@@ -40,9 +40,7 @@ def place_orders_stream(spark: SparkSession, path: str, run_dir: str | None = No
     src = stream_table(spark, source_root or path, "order_posts", files_per_batch).dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counters = read_batches(spark, f"{run}/counters", "p_id string, used bigint", before=batch_id)
-        last = counters.agg(F.max("batch").alias("b")).first()["b"]
-        used = counters.filter(F.col("batch") == F.lit(last)).select(F.col("p_id").alias("u_p"), "used")
+        used = read_batch(spark, f"{run}/counters", "p_id string, used bigint", batch_id - 1).withColumnRenamed("p_id", "u_p")
         judged = judge_order_requests(db, batch).withColumn("_arrival", F.unix_micros("logged_at"))
         competing = judged.filter(F.col("pre_reason").isNull() & F.col("code_given") & F.col("promo_ok"))
         ranks = rank_within(competing.select("request_id", "seq", "_arrival", "p_id"), "p_id", ["_arrival", "seq"],

@@ -200,22 +200,22 @@ def test_venue_delete_cascades(spark):
     assert all(r["seat_id"] is None for r in new.tickets.collect())
 
 
-def test_capacity_fold_in_blocks_equals_one_group(spark):
-    """A show with more requests than one task may hold is folded block by block."""
+def test_capacity_fold_of_any_size_equals_serial(spark):
+    """Shows with more requests than one task may hold are decided by running sums."""
     import random
 
     from loket.operators.budget import capacity_fold
 
     rng = random.Random(7)
-    rows = [(f"r{i}", i, "show-a" if i % 3 else "show-b", rng.randint(1, 40), 300 if i % 3 else 90) for i in range(200)]
+    rooms = {"show-a": 300, "show-b": 90, "show-c": 0, "show-d": -5, "show-e": 60_000, "show-f": 10**9}
+    most = {"show-e": 900, "show-f": 2**31}
+    keys = [rng.choice(list(rooms)) for _ in range(3000)]
+    rows = [(f"r{i}", i, k, rng.randint(1, rng.choice([5, most.get(k, 40)])), rooms[k]) for i, k in enumerate(keys)]
     df = spark.createDataFrame(rows, "request_id string, seq bigint, key string, quota bigint, room bigint")
-    want = {}
-    for key, start in (("show-a", 300), ("show-b", 90)):
-        room = start
-        for rid, _, k, q, _ in rows:
-            if k == key:
-                want[rid] = q <= room
-                room -= q if q <= room else 0
+    want, left = {}, dict(rooms)
+    for rid, _, k, q, _ in rows:
+        want[rid] = q <= left[k]
+        left[k] -= q if want[rid] else 0
     for group_rows in (10_000, 7):
         got = {r["request_id"]: r["fits"] for r in capacity_fold(df, group_rows).collect()}
         assert got == want

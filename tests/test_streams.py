@@ -7,9 +7,13 @@ import time
 
 import pyarrow.parquet as pq
 
-from loket.plans.writes import STREAM_HOURLY_REQUESTS_SQL, STREAM_PLACE_ORDERS_SQL
+from loket.plans.writes import STREAM_HOURLY_REQUESTS_SQL, STREAM_ISSUE_TICKETS_SQL, STREAM_PLACE_ORDERS_SQL
+from loket.sources.snapshots import open_snapshot, snapshot_tables
+from loket.sources.tables import read_table
+from loket.streaming.common import run_history, state_folders
 from loket.streaming.hourly import hourly_requests_stream
 from loket.streaming.orders_stream import place_orders_stream
+from loket.streaming.tickets_stream import issue_tickets_stream
 from oracle import diff, duck, rows_of_duck, rows_of_spark
 
 
@@ -46,6 +50,24 @@ def test_order_stream_restart_equals_serial(spark, small, tmp_path):
     assert not diff(got, want), diff(got, want)
 
 
+def test_ticket_stream_restart_sells_no_seat_twice(spark, small, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    files = split_by_landing(small, str(logs), "form_posts", 7)
+    run = str(tmp_path / "run")
+    land(files[:3], logs)
+    issue_tickets_stream(spark, small, run_dir=run, source_root=str(logs), files_per_batch=1)
+    land(files[3:], logs)
+    out = issue_tickets_stream(spark, small, run_dir=run, source_root=str(logs), files_per_batch=1)
+    got, want = rows_of_spark(out), rows_of_duck(duck(small), STREAM_ISSUE_TICKETS_SQL)
+    assert not diff(got, want), diff(got, want)
+    tickets = snapshot_tables(spark, open_snapshot(spark, small, run_history(run))).tickets
+    stored = read_table(spark, small, "tickets")
+    assert tickets.count() == stored.count() + out.filter("reason IS NULL").count()
+    # Seven batches are three spans: 0-4, 4-6 and 6-7.
+    assert [p.rsplit("/", 1)[1] for p in state_folders("x", 7)] == ["0-to-4", "4-to-6", "6-to-7"]
+
+
 def test_hourly_stream_restart_counts_once(spark, small, tmp_path):
     logs = tmp_path / "logs"
     logs.mkdir()
