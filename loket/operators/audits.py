@@ -3,7 +3,8 @@
 Parquet enforces no keys, references or value sets, and later edits can break
 rules that were checked only when a row was written. Both audits return one
 row per offending (rule, row) and are unions of independent anti-joins,
-semi-joins and grouped counts, so each rule runs as its own small plan.
+semi-joins and grouped counts, so each rule runs as its own small plan; the
+rules that look at single rows share one scan per table.
 """
 
 from __future__ import annotations
@@ -81,16 +82,16 @@ def integrity_audit(db: Tables) -> DataFrame:
     parts.append(_rows(shared_value(keyed["seats"], natural), "seats", "duplicate:natural_key"))
     parts.append(_rows(shared_value(keyed["tickets"], F.col("seat_id")), "tickets", "duplicate:seat_id"))
     for child, col, parent in REFERENCES:
-        ids = t[parent].select(F.col("id").alias("_pid")).distinct()
+        ids = t[parent].select(F.col("id").alias("_pid"))
         c = keyed[child].filter(F.col(col).isNotNull())
         missing = c.join(ids, c[col] == ids["_pid"], "left_anti")
         parts.append(_rows(missing, child, f"missing_parent:{col}"))
-    for (name, col), values in CHOICES.items():
-        bad = keyed[name].filter(~F.coalesce(F.col(col).isin(*values), F.lit(False)))
-        parts.append(_rows(bad, name, f"bad_choice:{col}"))
-    for name, cols in NON_NEGATIVE.items():
-        for col in cols:
-            parts.append(_rows(keyed[name].filter(F.col(col) < 0), name, f"negative:{col}"))
+    for name in {table for table, _ in CHOICES} | set(NON_NEGATIVE):
+        broken = [F.when(~F.coalesce(F.col(col).isin(*values), F.lit(False)), f"bad_choice:{col}")
+                  for (table, col), values in CHOICES.items() if table == name]
+        broken += [F.when(F.col(col) < 0, f"negative:{col}") for col in NON_NEGATIVE.get(name, ())]
+        found = keyed[name].select("row_key", F.explode(F.array_compact(F.array(*broken))).alias("rule"))
+        parts.append(found.select(F.lit(name).alias("table_name"), "rule", "row_key"))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

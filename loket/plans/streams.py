@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loket.streaming.hourly import hourly_requests_stream
+from loket.streaming.order_updates import order_updates_stream
 from loket.streaming.orders_stream import place_orders_stream
 from loket.streaming.tickets_stream import issue_tickets_stream
 
@@ -22,3 +23,8 @@ def stream_issue_tickets(spark: SparkSession, path: str) -> DataFrame:
 def stream_hourly_requests(spark: SparkSession, path: str) -> DataFrame:
     """Distinct submissions per action and Jakarta hour from both logs as streams."""
     return hourly_requests_stream(spark, path)
+
+
+def stream_order_updates(spark: SparkSession, path: str) -> DataFrame:
+    """Payment-status changes from both form streams; the last write of every changed order."""
+    return order_updates_stream(spark, path)

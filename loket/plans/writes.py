@@ -479,6 +479,13 @@ SELECT action, make_timestamp((epoch_us(ts) + 25200000000) // 3600000000 * 36000
 FROM u GROUP BY 1, 2
 """
 
+STREAM_ORDER_UPDATES_SQL = f"""
+SELECT o.id AS order_id, arg_max(r.form.payment_status, r.seq) AS payment_status, max(r.seq) AS seq
+FROM (SELECT * FROM form_posts UNION ALL BY NAME SELECT * FROM desk_posts) r
+JOIN accounts a ON r.actor_id = a.id AND a.role = 'admin' JOIN ticket_orders o ON {canon_sql('r.target_id')} = o.id
+WHERE r.action = 'order_update' AND r.form.payment_status IS NOT NULL GROUP BY 1
+"""
+
 LOAD_SNAPSHOT_SQL = """
 SELECT 'accounts' AS table_name, (SELECT count(*) FROM accounts)::BIGINT AS rows_read,
        (SELECT count(*) FROM (SELECT DISTINCT * FROM accounts))::BIGINT AS rows_written

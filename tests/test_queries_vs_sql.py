@@ -34,7 +34,7 @@ CASES = {
             "purge_account",
         ]]),
         (streams, writes, [(n, n.upper() + "_SQL") for n in [
-            "stream_place_orders", "stream_issue_tickets", "stream_hourly_requests",
+            "stream_place_orders", "stream_issue_tickets", "stream_hourly_requests", "stream_order_updates",
         ]]),
     ]
     for name, sql in pairs

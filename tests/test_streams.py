@@ -7,11 +7,13 @@ import time
 
 import pyarrow.parquet as pq
 
-from loket.plans.writes import STREAM_HOURLY_REQUESTS_SQL, STREAM_ISSUE_TICKETS_SQL, STREAM_PLACE_ORDERS_SQL
+from loket.plans.writes import (STREAM_HOURLY_REQUESTS_SQL, STREAM_ISSUE_TICKETS_SQL, STREAM_ORDER_UPDATES_SQL,
+                                STREAM_PLACE_ORDERS_SQL)
 from loket.sources.snapshots import open_snapshot, snapshot_tables
 from loket.sources.tables import read_table
 from loket.streaming.common import run_history, state_folders
 from loket.streaming.hourly import hourly_requests_stream
+from loket.streaming.order_updates import order_updates_stream
 from loket.streaming.orders_stream import place_orders_stream
 from loket.streaming.tickets_stream import issue_tickets_stream
 from oracle import diff, duck, rows_of_duck, rows_of_spark
@@ -68,6 +70,22 @@ def test_ticket_stream_restart_sells_no_seat_twice(spark, small, tmp_path):
     assert [p.rsplit("/", 1)[1] for p in state_folders("x", 7)] == ["0-to-4", "4-to-6", "6-to-7"]
 
 
+def test_order_updates_stream_keeps_the_last_write_across_restarts(spark, small, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    files = split_by_landing(small, str(logs), "form_posts", 3) + split_by_landing(small, str(logs), "desk_posts", 2)
+    run = str(tmp_path / "run")
+    land(files[::-2], logs)  # later writes land first
+    order_updates_stream(spark, small, run_dir=run, source_root=str(logs), files_per_batch=1)
+    land(files[1::2], logs)
+    out = order_updates_stream(spark, small, run_dir=run, source_root=str(logs), files_per_batch=1)
+    got, want = rows_of_spark(out), rows_of_duck(duck(small), STREAM_ORDER_UPDATES_SQL)
+    assert want and not diff(got, want), diff(got, want)
+    orders = snapshot_tables(spark, open_snapshot(spark, small, run_history(run))).ticket_orders
+    now = {r["id"]: r["payment_status"] for r in orders.collect()}
+    assert all(now[r["order_id"]] == r["payment_status"] for r in out.collect()) and len(now) == read_table(spark, small, "ticket_orders").count()
+
+
 def test_hourly_stream_restart_counts_once(spark, small, tmp_path):
     logs = tmp_path / "logs"
     logs.mkdir()
