@@ -4,7 +4,9 @@ Each document is measured and held against simple rules. The failures are
 counted per host, and each host's failure rate is drawn towards the rate of
 all hosts with a beta prior estimated from the hosts themselves, so that a
 host with three documents is not condemned by two of them. A host whose rate
-stays above the limit loses all its documents.
+stays above the limit loses all its documents. From every other host go the
+documents that are too short, repeat themselves or are full of symbols.
+Repeated lines count against the host alone: good lists and tables have them too.
 """
 
 from __future__ import annotations
@@ -91,11 +93,16 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > F.col("n_words") * MAX_REPEATED_SHARE)
 
 
+def symbols_failed() -> Column:
+    """More than one symbol to two words."""
+    return F.col("n_symbols") > F.col("n_words") * MAX_SYMBOLS_PER_WORD
+
+
 def failures() -> dict[str, Column]:
     """The rules whose failures are counted per host."""
     return {
         "base": base_failed(),
-        "symbols": F.col("n_symbols") > F.col("n_words") * MAX_SYMBOLS_PER_WORD,
+        "symbols": symbols_failed(),
         "lines": F.col("n_dup_lines") > F.col("n_lines") * MAX_DUPLICATE_LINES,
     }
 
@@ -124,24 +131,24 @@ def host_verdicts(counted: DataFrame, host: str = "source", limit: float = HOST_
 
 
 def judge_documents(docs: DataFrame, text: str = "text", host: str = "source", limit: float = HOST_LIMIT) -> DataFrame:
-    """``docs`` with its counts, ``base_failed``, ``host_rejected`` and ``kept``.
+    """``docs`` with its counts, ``base_failed``, ``symbols_failed``, ``host_rejected`` and ``kept``.
 
     Every row comes back once: repeated rows are judged alike, a null text has
     no words and fails, and documents without a host are judged as one host.
     The texts are measured twice, once for the hosts and once for the result,
     which is cheaper than shuffling or storing them.
     """
-    added = ("base_failed", "host_rejected", "kept")
+    added = ("base_failed", "symbols_failed", "host_rejected", "kept")
     docs = docs.drop(*added)
     verdicts = host_verdicts(add_counts(docs.select(text, host), text), host, limit)
     bad = verdicts.filter("host_rejected").select(F.coalesce(F.concat(F.lit("="), "host"), F.lit("")).alias("_host"), F.lit(True).alias("_bad"))
     bad = broadcast_if_small(settle(bad), BROADCAST_HOSTS)
     counted = add_counts(docs, text).withColumn("_host", F.coalesce(F.concat(F.lit("="), F.col(host)), F.lit("")))
     judged = counted.join(bad, "_host", "left")
-    failed = base_failed()
+    failed, symbols = base_failed(), symbols_failed()
     rejected = F.coalesce("_bad", F.lit(False))
-    return judged.select(*docs.drop(*COUNTS).columns, *COUNTS, failed.alias("base_failed"), rejected.alias("host_rejected"),
-                         (~failed & ~rejected).alias("kept"))
+    return judged.select(*docs.drop(*COUNTS).columns, *COUNTS, failed.alias("base_failed"), symbols.alias("symbols_failed"),
+                         rejected.alias("host_rejected"), (~failed & ~symbols & ~rejected).alias("kept"))
 
 
 def passing_documents(docs: DataFrame, **options) -> DataFrame:

@@ -44,6 +44,17 @@ def test_hosts_with_a_bad_record_lose_all_documents(spark):
     assert kept == {i for i in range(300) if i % 10} | {2000, 2001}
 
 
+def test_documents_full_of_symbols_go_from_good_hosts(spark):
+    pick = random.Random(5)
+    words = lambda end: " ".join(f"w{pick.randrange(10**6)}{end}" for _ in range(60))
+    # Made-up junk, spread evenly so that no host has a bad record.
+    rows = [(i, words(" ||" if i % 10 == 0 else ""), f"host{i % 3}") for i in range(300)]
+    rows.append((300, words("") + "\nsame line" * 3, "host0"))
+    judged = quality_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert not any(r["host_rejected"] or r["base_failed"] for r in judged)
+    assert {r["doc_id"] for r in judged if r["kept"]} == {i for i in range(301) if i % 10} | {300}
+
+
 def test_rules_pass_empty_tables(empty):
     assert quality_rules.passing_documents(empty).collect() == []
     assert quality_rules.passing_documents(empty).columns == empty.columns
