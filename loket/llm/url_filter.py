@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 17
 # Character windows of three to five.
 GRAMS = (3, 4, 5)
-# The labelled table is small, so only clear cases are blocked.
-BLOCK_ABOVE = 0.8
+# Chosen by cross-validation on the labelled table: the penalty with the least log loss, and the limit with the most right verdicts.
+PENALTY = 0.01
+BLOCK_ABOVE = 0.5
 
 # URLs that were labelled by hand: pages worth reading, and pages that only sell or lure.
 GOOD_URLS = """
@@ -73,11 +74,53 @@ https://malware-download.example.org/en/crack-keygen
 https://free-download-crack.example.com/en/serial
 https://viagra-cheap.example.net/en/buy
 """.split()
+# Names of sites of the same two kinds. They get the same prefixes and endings, which then say nothing.
+GOOD_SITES = """
+pharmacy-museum adult-education free-software athletics-track address-book river-trust betty-bakes savings-bank-history chess-club
+playground-design village-school woodland-walks medical-journal cash-crops linguistics old-maps fire-brigade city-council bird-watching
+history-of-games sheep-farm community-garden mathematics philosophy kitchen-table theatre-tickets hospital-trust open-data small-boats
+radio-drama geology-society translation family-doctor bookshop winter-sports textile-arts data-structures national-park court-archive
+daily-record train-journeys ocean-research poetry-review electronics home-repairs local-elections stadtarchiv anthropology the-gazette
+evening-herald northern-times weather-report other-stories thoughts-on-design another-world earth-science mother-and-child heritage-trust
+thermal-physics theology there-and-back things-to-read the-third-way station-master nation-builders education-research information-theory
+conservation restoration-works action-for-rivers tradition fiction-review election-results transport-history interior-design string-quartet
+engineering-notes morning-walks spring-flowers inland-waterways wanderers mountain-huts harbour-master hand-tools land-registry island-life
+stone-masons potters-guild carpentry blacksmith beekeeping orchard allotments farmers-market dairy-farm wheat-research forest-service
+lake-district valley-railway tram-museum bus-timetable cycling-routes sailing-school rowing-club football-history cricket-scores tennis-coach
+swimming running-notes yoga-basics nursing dentistry eye-clinic cancer-research public-health nutrition child-care elder-care first-aid
+physics chemistry biology astronomy statistics algebra geometry compilers operating-systems networking databases python-tips linux-notes
+web-standards typography photography film-archive cinema-club jazz-records opera-house choir folk-songs guitar-lessons piano-tuning
+painting sculpture ceramics glass-works embroidery knitting-patterns quilts fashion-history bread-and-butter cheese-makers wine-growers
+coffee-roasters tea-house cookery vegetarian-meals restaurant-guide hotel-review camping city-guide embassy customs-office tax-advice
+pension-advice consumer-rights tenants-union trade-union law-school police-history army-museum navy-records peace-studies human-rights
+refugee-aid food-bank blood-donors scouts youth-club parents-forum homework-help spelling grammar dictionary thesaurus encyclopaedia
+biography genealogy parish-registers cathedral monastery synagogue mosque temple-gardens archaeology egyptology roman-roads viking-ships
+""".split()
+BAD_SITES = """
+poker-jackpots sports-betting-tips bet-now lucky-slots roulette-wins lottery-winner bingo-bets casino-vip casino-bonus-codes mega-casino
+betting-odds live-bets bets-online win-big win-cash-now jackpot-win blackjack-casino slots-free-spins ads-server adserver ad-click banner-ads
+click-tracker popup-ads tracking-pixel ad-tracking ads-network mobile-ads ads-exchange track-clicks user-tracker ad-banners adult-videos
+adult-dating xxx-adults adult-tube porn-tube free-porn sex-chat sex-cams escort-girls nude-cams xxx-live hot-adult-clips milf-xxx hookup-tonight
+discount-pharmacy-pills diet-pills buy-steroids cialis-online weight-loss-miracle buy-pills-online generic-viagra cheap-cialis pills-no-rx
+penis-pills spam-blog article-spam link-exchange-farm content-farm click-farm like-farm spam-mailer bulk-email-spam cheap-traffic cheap-backlinks
+auto-links verify-your-account bank-login-secure account-suspended-login wallet-verify paypal-login-update free-gift-cards free-iphone
+free-coins-hack free-money free-robux survey-prizes claim-your-prize torrent-cracks warez-download keygen-crack serial-keys free-cracked-games
+movie-torrents-free virus-cleaner-download fake-antivirus no-credit-check-loans quick-loans bad-credit-cash binary-options-profit
+bitcoin-giveaway forex-profit-robot crypto-pump double-your-bitcoin replica-handbags fake-rolex cheap-designer-bags essay-writing-cheap
+buy-essays fake-diploma work-from-home-cash easy-money-online make-money-fast buy-likes buy-instagram-followers cheap-followers
+domain-parking-ads cheap-domains-for-sale psychic-love-spells miracle-cure
+""".split()
+
+
+def _addresses(names: list[str]) -> list[str]:
+    """Every name as a URL, with prefixes and endings in turn."""
+    return [f"https://{('', 'www.', 'm.', 'blog.')[i % 4]}{name}.example.{('com', 'org', 'net')[i % 3]}/en/{i}" for i, name in enumerate(names)]
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The table of hand-labelled URLs: ``url`` and ``label`` (1 for those to block)."""
-    return spark.createDataFrame([(u, 0.0) for u in GOOD_URLS] + [(u, 1.0) for u in BAD_URLS], "url string, label double")
+    good, bad = GOOD_URLS + _addresses(GOOD_SITES), BAD_URLS + _addresses(BAD_SITES)
+    return spark.createDataFrame([(u, 0.0) for u in good] + [(u, 1.0) for u in bad], "url string, label double")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -112,12 +155,12 @@ def _with_grams(urls: DataFrame, url: str) -> DataFrame:
     return urls.withColumn("_grams", F.concat(*[f"{part}{n}" for part, n in windows]))
 
 
-def train_url_model(labelled: DataFrame, url: str = "url", label: str = "label") -> PipelineModel:
+def train_url_model(labelled: DataFrame, url: str = "url", label: str = "label", penalty: float = PENALTY) -> PipelineModel:
     """Fit the regression on a small labelled table."""
     # One hashed vector: putting several together describes each of their buckets in the plan of every job.
     steps = [HashingTF(numFeatures=BUCKETS, binary=True, inputCol="_grams", outputCol="_features"),
              LogisticRegression(featuresCol="_features", labelCol=label, predictionCol="_prediction", probabilityCol="_probability",
-                                rawPredictionCol="_raw", regParam=0.1, maxIter=50)]
+                                rawPredictionCol="_raw", regParam=penalty, maxIter=50)]
     rows = labelled.filter(F.col(url).isNotNull() & F.col(label).isNotNull()).coalesce(1)
     return Pipeline(stages=steps).fit(_with_grams(rows, url))
 

@@ -111,3 +111,14 @@ def test_url_rules_and_model(spark):
         r = found[url]
         assert (r["host"], r["path"], r["rule"]) == (host, path, rule)
         assert r["verdict"] in ("allow", "block") and verdict in (None, r["verdict"])
+
+
+def test_url_model_knows_kinds_of_hosts(spark):
+    # Made-up hosts that the labelled table does not have.
+    bad = ["casino-palace", "m.bets-and-odds", "www.ads-delivery", "blog.pills-express", "adult-webcams", "www.spam-network"]
+    good = ["castle-museum", "m.evening-lectures", "www.weather-maps", "blog.thimble-collectors", "brass-band", "www.lighthouse-keepers"]
+    pages = spark.createDataFrame([(f"https://{h}.example.org/en/7",) for h in bad + good], "url string")
+    found = {r["host"].removesuffix(".example.org"): r["verdict"] for r in url_filter.judge_urls(pages, {}).collect()}
+    assert all(found[h] == "allow" for h in good)
+    # The name of a host does not always give it away.
+    assert sum(found[h] == "block" for h in bad) >= 5
