@@ -8,11 +8,14 @@ document with the smallest id keeps a shared chunk, the others lose it.
 
 Where a run of lost chunks begins and ends, the passage goes on for part of a
 chunk. There the text is compared with the keeper's, byte by byte, to find the
-passage's true ends. Only passages of at least ``MIN_WORDS`` words go.
+passage's true ends. The keeper may have an altered copy; where the text goes on
+as in another earlier document, the one that agrees longest counts. Only passages of at least ``MIN_WORDS`` words go.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +34,7 @@ RADIUS = 24
 BESIDE = 128
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 _NONE = np.iinfo(np.uint16).max
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def _least_within(x: np.ndarray, reach: int) -> np.ndarray:
@@ -126,7 +130,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """For each document with lost chunks, their places; docs: ``_id``, ``_version``, ``_text``.
 
     ``lost`` lists ``start`` and ``end`` of the chunks in bytes, and ``left`` and
-    ``right``, the bytes before and after that the keeper has there as well.
+    ``right``, the bytes before and after that an earlier document has there as well.
     """
     shared = settle(shared_chunks(docs))
     one = Window.partitionBy("doc", "version").orderBy("n")
@@ -142,21 +146,72 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b, c, d = (batch.column(x).to_pylist() for x in ("before", "kept_before", "after", "kept_after"))
-            left = [_common_start(x[::-1], y[::-1]) for x, y in zip(a, b)]
-            right = [_common_start(x, y) for x, y in zip(c, d)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("doc", "version", "n")), pa.array(left, pa.int64()), pa.array(right, pa.int64())],
-                                             names=["doc", "version", "n", "left", "right"])
+            key, a, b, c, d = (batch.column(x).to_pylist() for x in ("key", "before", "kept_before", "after", "kept_after"))
+            a, b = [x[::-1] for x in a], [x[::-1] for x in b]
+            left, right = [_common_start(x, y) for x, y in zip(a, b)], [_common_start(x, y) for x, y in zip(c, d)]
+            onward = [[h for side, text, n in ((0, x, m), (1, y, o)) if n < len(text)
+                       for h in [next((h for end, h in _beginnings(text, k, side) if end > n), None)] if h is not None]
+                      for k, x, m, y, o in zip(key, a, left, c, right)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in ("doc", "version", "n", "key")), pa.array(left, pa.int64()),
+                                              pa.array(right, pa.int64()), pa.array(onward, pa.list_(pa.int64()))],
+                                             names=["doc", "version", "n", "key", "left", "right", "onward"])
 
     ends = texts.join(kept, "key").select(
-        "doc", "version", "n", "before", F.col("k.before").alias("kept_before"), "after", F.col("k.after").alias("kept_after"))
-    ends = ends.mapInArrow(extend, "doc long, version long, n long, left long, right long").distinct()
+        "doc", "version", "n", "key", "before", F.col("k.before").alias("kept_before"), "after", F.col("k.after").alias("kept_after"))
+    ends = settle(ends.mapInArrow(extend, "doc long, version long, n long, key long, left long, right long, onward array<long>").distinct())
+    longer = _longer_ends(texts, ends)
     none = F.lit(0).cast("long")
-    whole = lost.join(ends, ["doc", "version", "n"], "left").select(
-        "doc", "version", F.struct("start", "end", F.coalesce("left", none).alias("left"), F.coalesce("right", none).alias("right")).alias("chunk"))
+    whole = lost.join(ends.drop("key", "onward"), ["doc", "version", "n"], "left").join(longer, ["doc", "version", "n"], "left").select(
+        "doc", "version", F.struct("start", "end", F.greatest("left", "longer_left", none).alias("left"),
+                                   F.greatest("right", "longer_right", none).alias("right")).alias("chunk"))
     return whole.groupBy("doc", "version").agg(F.array_sort(F.collect_list("chunk")).alias("lost"))
 
 
+def _longer_ends(texts: DataFrame, ends: DataFrame) -> DataFrame:
+    """``longer_left`` and ``longer_right`` of the chunks beside which an earlier document agrees for longer than the keeper.
+
+    Documents that leave the keeper's text with the same word are found by the
+    hash up to that word (``onward``). Only theirs is the text hashed word by word.
+    """
+    met = settle(ends.select("doc", "key", F.explode("onward").alias("beginning")).groupBy("key", "beginning")
+                 .agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last").select("key", "beginning"))
+    known = texts.sparkSession.sparkContext.broadcast((bit_filter(met), bit_filter(met.select(F.col("beginning").alias("key")))))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, beginnings = known.value
+        for batch in batches:
+            batch = batch.filter(pa.array(known_keys(keys, batch.column("key").to_numpy().view(np.uint64))))
+            rows, sides, lengths, hashes = [], [], [], []
+            for i, (key, before, after) in enumerate(zip(*(batch.column(x).to_pylist() for x in ("key", "before", "after")))):
+                for side, text in enumerate((before[::-1], after)):
+                    found = np.array(list(_beginnings(text, key, side)), np.int64).reshape(-1, 2)
+                    # What comes before the first known beginning agrees with the keeper.
+                    found = found[np.logical_or.accumulate(known_keys(beginnings, found[:, 1].copy().view(np.uint64)))]
+                    rows += [i] * len(found)
+                    sides += [side] * len(found)
+                    lengths += found[:, 0].tolist()
+                    hashes += found[:, 1].tolist()
+            at = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([*(batch.column(x).take(at) for x in ("doc", "version", "n")), pa.array(sides, pa.int32()),
+                                              pa.array(lengths, pa.int64()), pa.array(hashes, pa.int64())],
+                                             names=["doc", "version", "n", "side", "length", "beginning"])
+
+    spelt = settle(texts.select("doc", "version", "n", "key", "before", "after").mapInArrow(
+        spell, "doc long, version long, n long, side int, length long, beginning long"))
+    first = spelt.groupBy("beginning").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last").drop("last")
+    return spelt.join(first, "beginning").filter("first < doc").groupBy("doc", "version", "n").agg(
+        F.max(F.when(F.col("side") == 0, F.col("length"))).alias("longer_left"), F.max(F.when(F.col("side") == 1, F.col("length"))).alias("longer_right"))
+
+
+def _beginnings(text: bytes, key: int, side: int) -> Iterator[tuple[int, int]]:
+    """Length and hash of the text up to the end of each word; texts beside other chunks, or on their other side, get other hashes."""
+    hasher, done = hashlib.blake2b(b"%d %d " % (key, side), digest_size=8), 0
+    for word in _WORD.finditer(text):
+        hasher.update(text[done : word.end()])
+        done = word.end()
+        yield done, int.from_bytes(hasher.digest(), "big", signed=True)
+
+
 def _common_start(a: bytes, b: bytes) -> int:
     """How many bytes ``a`` and ``b`` begin with in common."""
     if a == b:

@@ -122,5 +122,21 @@ def test_repeated_passages_stay_once(spark, corpus):
         assert i not in clean or not found[i]["removed"]
 
 
+def test_passages_end_where_the_closest_earlier_copy_does(spark):
+    pick = random.Random(8)
+    text = lambda n: " ".join("".join(pick.choice("abcdefghij") for _ in range(7)) for _ in range(n))
+    rows, passages = [], []
+    for k, changed in enumerate((1, 1, 2, 48, 49, 49)):
+        passage = text(51).split()
+        altered = [*passage[:changed], "altered", *passage[changed + 1 :]]
+        passages.append(" ".join(passage))
+        rows += [(10 * k + i, f"{text(30)} {' '.join(p)} {text(30)}") for i, p in enumerate((altered, passage, passage))]
+    found = {r["doc_id"]: r["text"] for r in substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, passage in enumerate(passages):
+        assert [passage in found[10 * k + i] for i in range(3)] == [False, True, False]
+        assert len(found[10 * k + 2].split()) == 60
+        assert all(found[10 * k + i] == dict(rows)[10 * k + i] for i in range(2))
+
+
 def test_repeats_in_an_empty_table(empty):
     assert substring_dedup.remove_repeats(empty).collect() == []
