@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loket.llm import (decontamination, license_scan, near_duplicates, packing, quality_model, quality_rules, sharding, substring_dedup,
-                       url_filter)
+from loket.llm import (collocations, decontamination, exact_dedup, filter_audit, license_scan, near_duplicates, packing, quality_model,
+                       quality_rules, sharding, substring_dedup, url_filter)
 from loket.sources.tables import table_path
 
 # Hosts, or parts of them, that are judged by rule.
@@ -82,3 +82,18 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Documents in classes of near duplicates: nine tenths of the three-word shingles in common."""
     return near_duplicates.duplicate_classes(_table(spark, root, "documents"), words_per_shingle=3, threshold=0.9)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove from each language, under every order in which they can run."""
+    return filter_audit.filter_interactions(_table(spark, root, "documents").select("doc_id", "lang", "text"), _table(spark, root, "labels"))
+
+
+def exact_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which of all documents with exactly the same text stays: the newest, that with the largest id."""
+    return exact_dedup.mark_copies(_table(spark, root, "documents"), keep="largest")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together."""
+    return collocations.collocations(_table(spark, root, "documents").select("lang", "text"))
