@@ -1,11 +1,12 @@
 """Publishing a set of tables as one atomic, current snapshot.
 
 Parquet cannot be updated in place, so every write job writes the tables it
-changed into a fresh directory and then appends one manifest row per table
-(name and location) to ``<base>/_manifest``. A snapshot is current once its
-manifest rows exist; the manifest append is the commit point, so a job stopped
-midway leaves the previous snapshot current. Unchanged tables are referenced
-by location instead of being copied.
+changed into a fresh folder, and then a small manifest with the location of
+every table. Snapshots are numbered, each one more than the snapshot it builds
+on. Renaming the manifest to ``<base>/_manifest/version=<number>`` is the commit: it is
+one step, and of several jobs that want the same number only the first gets
+it. A job stopped midway leaves the previous snapshot current. Unchanged tables are
+referenced by location instead of being copied.
 
 All locations live under the shared folder named by ``spark.checkpoint.dir``
 (the same folder that ``DataFrame.checkpoint`` uses), never a machine-local
@@ -29,6 +30,8 @@ from loket.sources.schemas import ALL_SCHEMAS
 from loket.sources.tables import Tables, table_path
 
 MANIFEST = "_manifest"
+# Declared, as a history whose first manifest isn't committed yet has no files to infer it from.
+MANIFEST_ROWS = "table_name string, position int, location string, note string"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -60,21 +63,31 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def new_id() -> str:
-    """Monotone, unique snapshot id: milliseconds since the epoch plus a random suffix."""
+    """A unique name for one run's files: milliseconds since the epoch plus a random suffix."""
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
 
 def _manifest(spark: SparkSession, base: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{base}/{MANIFEST}")
+        return spark.read.schema(f"{MANIFEST_ROWS}, version int").parquet(f"{base}/{MANIFEST}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None  # no snapshot is published yet
 
 
-def _newest(manifest: DataFrame | None) -> str | None:
-    return None if manifest is None else manifest.agg(F.max("snapshot_id")).first()[0]
+def _commit(spark: SparkSession, manifest: DataFrame, base: str, version: int) -> bool:
+    """Make ``manifest`` that of ``version``; False if this version has one already.
+
+    A folder moved to the name of an existing folder ends up inside it, under
+    its own name, which readers pass over. So the first manifest stays as it was.
+    """
+    token = new_id()
+    attempt, target = f"{base}/{MANIFEST}/_attempt-{token}", f"{base}/{MANIFEST}/version={version}"
+    manifest.withColumn("token", F.lit(token)).coalesce(1).write.parquet(attempt)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    path(attempt).getFileSystem(spark._jsc.hadoopConfiguration()).rename(path(attempt), path(target))
+    return spark.read.parquet(target).first()["token"] == token
 
 
 def has_note(spark: SparkSession, base: str, note: str) -> bool:
@@ -85,14 +98,14 @@ def has_note(spark: SparkSession, base: str, note: str) -> bool:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables of one point in a history; ``id`` is None while they are still the exports.
+    """The tables of one point in a history; ``version`` is 0 while they are still the exports.
 
     A table may span several locations: rows appended by later jobs are
     written beside the earlier parts instead of rewriting them.
     """
 
     base: str
-    id: str | None
+    version: int
     locations: dict[str, list[str]]
 
 
@@ -105,11 +118,11 @@ def open_snapshot(spark: SparkSession, source_root: str, history: str | None = N
     base = history_base(spark, source_root, history or f"run-{new_id()}")
     locations = {name: [table_path(source_root, name)] for name in ALL_SCHEMAS}
     manifest = _manifest(spark, base)
-    newest = _newest(manifest)
+    newest = None if manifest is None else manifest.agg(F.max("version")).first()[0]
     if newest is None:
-        return Snapshot(base, None, locations)
+        return Snapshot(base, 0, locations)
     current: dict[str, list[str]] = {}
-    for row in manifest.filter(F.col("snapshot_id") == newest).orderBy("position").collect():
+    for row in manifest.filter(F.col("version") == newest).orderBy("position").collect():
         current.setdefault(row["table_name"], []).append(row["location"])
     return Snapshot(base, newest, locations | current)
 
@@ -138,13 +151,13 @@ def publish(
     was read, nothing becomes current and :class:`SnapshotConflict` is raised:
     the job has to run again on the newer tables.
     """
-    sid, base = new_id(), start.base
+    base, version, folder = start.base, start.version + 1, new_id()
     partition_by = partition_by or {}
     appended = appended or {}
     locations = {name: list(places) for name, places in (start.locations | (written or {})).items()}
 
     def write(name: str, df: DataFrame) -> str:
-        loc = f"{base}/{sid}/{name}"
+        loc = f"{base}/{folder}/{name}"
         writer = df.write.mode("errorifexists")
         if name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
@@ -158,13 +171,11 @@ def publish(
         futures = {key: pool.submit(write, key[0] + ("_added" if key[1] else ""), df) for key, df in jobs.items()}
         for (name, added), fut in futures.items():
             locations[name] = locations.get(name, []) + [fut.result()] if added else [fut.result()]
-    newest = _newest(_manifest(spark, base))
-    if newest != start.id:
-        raise SnapshotConflict(f"snapshot {newest} was published in {base} after this job had read {start.id}")
-    rows = [(sid, name, i, loc, note) for name, locs in sorted(locations.items()) for i, loc in enumerate(locs)]
-    manifest = spark.createDataFrame(rows, "snapshot_id string, table_name string, position int, location string, note string")
-    manifest.coalesce(1).write.mode("append").parquet(f"{base}/{MANIFEST}")
-    return Snapshot(base, sid, locations)
+    rows = [(name, i, loc, note) for name, locs in sorted(locations.items()) for i, loc in enumerate(locs)]
+    manifest = spark.createDataFrame(rows, MANIFEST_ROWS)
+    if not _commit(spark, manifest, base, version):
+        raise SnapshotConflict(f"version {version} was published in {base} after this job had read version {start.version}")
+    return Snapshot(base, version, locations)
 
 
 def read_locations(spark: SparkSession, locations: list[str], table: str | None = None) -> DataFrame:

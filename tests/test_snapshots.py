@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -75,3 +76,41 @@ def test_a_job_never_replaces_a_newer_snapshot(spark, small, tmp_path):
     with pytest.raises(SnapshotConflict):
         publish(spark, start, {"artists": artists.limit(2)})
     assert open_snapshot(spark, root, "site") == first
+
+
+def test_a_slow_clock_hides_no_snapshot(spark, small, tmp_path, monkeypatch):
+    root = copy_tables(small, tmp_path / "data")
+    artists = snapshot_tables(spark, open_snapshot(spark, root, "site")).artists
+    publish(spark, open_snapshot(spark, root, "site"), {"artists": artists.limit(1)})
+    monkeypatch.setattr("loket.sources.snapshots.time.time", lambda: 1.0)
+    publish(spark, open_snapshot(spark, root, "site"), {"artists": artists.limit(2)})
+    now = open_snapshot(spark, root, "site")
+    assert now.version == 2 and snapshot_tables(spark, now).artists.count() == 2
+
+
+def test_a_job_stopped_before_its_commit_changes_nothing(spark, small, tmp_path, monkeypatch):
+    root = copy_tables(small, tmp_path / "data")
+    start = open_snapshot(spark, root, "site")
+    with monkeypatch.context() as stopped:
+        # The manifest is written, but the job ends before it gets its name.
+        stopped.setattr("loket.sources.snapshots.MANIFEST", "_manifest/_attempt-x")
+        publish(spark, start, {"artists": snapshot_tables(spark, start).artists.limit(1)})
+    assert open_snapshot(spark, root, "site") == start
+
+
+def test_of_writers_at_the_same_time_one_wins(spark, small, tmp_path):
+    root = copy_tables(small, tmp_path / "data")
+    start = open_snapshot(spark, root, "site")
+    artists = snapshot_tables(spark, start).artists
+
+    def write(rows: int) -> int | None:
+        try:
+            return publish(spark, start, {"artists": artists.limit(rows)}) and rows
+        except SnapshotConflict:
+            return None
+
+    with ThreadPoolExecutor(6) as pool:
+        won = [rows for rows in pool.map(write, range(1, 7)) if rows]
+    now = open_snapshot(spark, root, "site")
+    assert len(won) == 1 and now.version == 1
+    assert snapshot_tables(spark, now).artists.count() == won[0]
