@@ -27,7 +27,7 @@ MAX_LENGTH = 4
 # Phrases in one trie, about 30 MB; with more, the texts are read once for each trie.
 TRIE_PHRASES = 1_000_000
 # Word positions whose candidates a task counts together.
-POSITIONS = 1 << 22
+POSITIONS = 1 << 21
 
 _codes = np.arange(256)
 SEPARATOR = np.isin(_codes, [ord(c) for c in ".,;:!?\n\x0b\x0c\r"])

@@ -69,6 +69,9 @@ def judge_order_requests(db: Tables, requests: DataFrame) -> DataFrame:
         .when(F.col("c_id").isNull(), "not_found")
     )
     date_ok = F.col("p_id").isNotNull() & (F.col("start_date") <= F.col("day")) & (F.col("day") <= F.col("end_date"))
+    r = price_order(r.withColumn("use_promo", code_given & date_ok))
+    # The last rule: amounts of over ten digits can't be stored.
+    pre = pre.when((~code_given | date_ok) & F.col("order_total").isNull(), "total_too_large")
     return (
         r.withColumn("pre_reason", pre)
         .withColumn("code_given", code_given)
@@ -77,7 +80,7 @@ def judge_order_requests(db: Tables, requests: DataFrame) -> DataFrame:
 
 
 def price_order(df: DataFrame) -> DataFrame:
-    """Adds ``order_total`` for a request with its category, quantity and promotion."""
+    """Adds ``order_total`` for a request with its category, quantity and, if ``use_promo``, promotion."""
     sub = subtotal(F.col("price"), F.col("qty"))
     dtype = F.when(F.col("use_promo"), F.col("discount_type"))
     return df.withColumn("order_total", discounted_total(sub, dtype, F.col("discount_value")).try_cast(MONEY))
@@ -90,12 +93,10 @@ def finish_order_outcomes(judged: DataFrame, within_limit: F.Column) -> DataFram
         F.when(F.col("pre_reason").isNotNull(), F.col("pre_reason"))
         .when(F.col("code_given") & ~accepted_promo, F.lit("promo_unavailable"))
     )
-    out = judged.withColumn("reason", reason).withColumn("use_promo", F.coalesce(accepted_promo, F.lit(False)))
-    out = price_order(out)
     ok = F.col("reason").isNull()
-    return out.select(
-        "request_id", "seq", "ts", "actor_id", "reason", F.col("c_id").alias("category_id"), "c_show",
-        F.when(ok & F.col("use_promo"), F.col("p_id")).alias("promotion_id"),
+    return judged.withColumn("reason", reason).select(
+        "request_id", "seq", "ts", "actor_id", "reason", F.col("c_id").alias("category_id"), "c_show", "qty",
+        F.when(ok & F.col("code_given"), F.col("p_id")).alias("promotion_id"),
         F.when(ok, F.col("order_total")).alias("order_total"),
     )
 
@@ -106,6 +107,7 @@ class OrderPlacement:
     orders: DataFrame
     promotions: DataFrame
     new_orders: DataFrame
+    accepted: DataFrame
 
 
 def place_orders(db: Tables, order_posts: DataFrame) -> OrderPlacement:
@@ -124,8 +126,9 @@ def place_orders(db: Tables, order_posts: DataFrame) -> OrderPlacement:
     judged = judged.join(ranks, judged["request_id"] == ranks["rk_id"], "left")
     within = F.coalesce(F.col("use_rank") <= (F.col("usage_limit") - F.col("usage_count")), F.lit(False))
     outcomes = settle(finish_order_outcomes(judged, within))
+    order_id = uuid_from_hash(F.lit("order"), F.col("request_id"))
     new_orders = outcomes.filter(F.col("reason").isNull()).select(
-        uuid_from_hash(F.lit("order"), F.col("request_id")).alias("id"),
+        order_id.alias("id"),
         F.col("ts").alias("order_date"),
         F.lit("pending").alias("payment_status"),
         F.col("order_total").alias("total_amount"),
@@ -148,6 +151,8 @@ def place_orders(db: Tables, order_posts: DataFrame) -> OrderPlacement:
         orders=db.ticket_orders.unionByName(new_orders),
         promotions=promos,
         new_orders=new_orders,
+        accepted=outcomes.filter(F.col("reason").isNull()).select(
+            "request_id", "seq", "ts", order_id.alias("order_id"), "category_id", F.col("c_show").alias("show_id"), F.col("qty").alias("quantity")),
     )
 
 
@@ -216,7 +221,6 @@ def delete_orders(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFra
     reason = F.when(~is_admin, "forbidden").when(~F.coalesce(F.col("is_first"), F.lit(False)), "not_found")
     r = settle(r.withColumn("reason", reason))
     removed = r.filter(F.col("reason").isNull()).select(F.col("o_id").alias("gone"))
-    t = distinct_tickets(db.tickets)
     # Tickets are counted for the removed orders only.
     hit = db.tickets.join(removed, db.tickets["order_id"] == removed["gone"], "left_semi")
     per_order = distinct_tickets(hit, "order_id").groupBy(F.col("order_id").alias("t_order")).agg(F.count(F.lit(1)).alias("n"))

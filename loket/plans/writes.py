@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loket.functions.numbers import ASCII_OF_DIGITS, UNICODE_DIGITS
-from loket.operators import accounts, catalog, orders, tickets, updates
+from loket.operators import accounts, catalog, fulfilment, orders, tickets, updates
 from loket.operators.requests import merged_log
 from loket.plans.sql_text import canon_sql, fold_sql, jakarta_date_sql, strip_sql
 from loket.sources.snapshots import Snapshot, open_snapshot, publish, snapshot_tables
@@ -80,6 +80,17 @@ def place_orders(spark: SparkSession, path: str, history: str | None = None) ->
     return out.drop("ts")
 
 
+def fulfil_orders(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
+    """Order placement that issues the tickets of every accepted order with it, seated while seats are left."""
+    db, start = open_tables(spark, path, history)
+    placed = orders.place_orders(db, read_table(spark, path, "order_posts"))
+    issued = fulfilment.issue_with_orders(db, placed.accepted)
+    coded = tickets.assign_codes(issued, db.tickets.select("code"), "id")
+    out = issued.select("request_id", "ticket_no", "category_id", F.col("seat_id").isNotNull().alias("seated"), "seat_id")
+    return publish_outcome(spark, start, "fulfilment", out, {"promotions": placed.promotions},
+                           appended={"ticket_orders": placed.new_orders, "tickets": coded.select(*db.tickets.columns)})
+
+
 def order_outcome_daily(spark: SparkSession, path: str) -> DataFrame:
     """Accepted requests and failures by reason per Jakarta day."""
     db = read_tables(spark, path)
