@@ -2,26 +2,22 @@
 
 A request reads its category's current show (for the organizer's ownership)
 and the quota total of the show it moves to; an accepted one changes the
-totals of both shows. Those three keys (category, old show, new show) drive
-conflict rounds as in :mod:`loket.operators.rounds`: each round decides the
-requests that are the earliest pending on all their keys against the stored
-categories plus the overrides accepted so far.
+totals of both shows. So requests are tied by category and show, and decided
+in order (see :mod:`loket.operators.ties`).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loket.operators.common import settle
-
 from loket.functions.ids import canonical_uuid
+from loket.functions.text import present
 from loket.operators.catalog import MAX_INT, MAX_MONEY, STAFF_ROLES, category_form, category_value_reason
+from loket.operators.common import settle
 from loket.operators.requests import actor_role, form_log
-from loket.operators.rounds import earliest_on_all_keys, gather
-from loket.functions.text import present
+from loket.operators.ties import CategoryQuotas, replay_tied, stored_events
+from loket.operators.updates import apply_last
 from loket.sources.tables import Tables
 
 
@@ -29,14 +25,10 @@ def update_categories(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, Dat
     """Category edits in ``seq`` order; returns (outcomes, categories)."""
     r = category_form(actor_role(form_log(form_posts, "category_update"), db.accounts))
     cats = db.ticket_categories
-    base = cats.select(F.col("id").alias("b_id"), F.col("show_id").alias("b_show"), F.col("quota").cast("bigint").alias("b_quota"))
     shows = db.shows.select(F.col("id").alias("sh_id"), F.col("organizer_id").alias("sh_org"), F.col("venue_id").alias("sh_v"))
     venues = db.venues.select(F.col("id").alias("v_id"), "capacity")
-    caps = shows.join(venues, F.col("sh_v") == F.col("v_id"), "left").select(
-        F.col("sh_id").alias("cap_show"), F.col("sh_org").alias("cap_org"), F.col("v_id").alias("cap_venue"), "capacity"
-    )
-    r = r.join(base.select(F.col("b_id").alias("target")), canonical_uuid("target_id") == F.col("target"), "left")
-    r = r.join(shows, canonical_uuid("form.show_id") == F.col("sh_id"), "left")
+    r = r.join(cats.select(F.col("id").alias("target")), canonical_uuid("target_id") == F.col("target"), "left")
+    r = r.join(shows, canonical_uuid("form.show_id") == F.col("sh_id"), "left").join(venues, F.col("sh_v") == F.col("v_id"), "left")
     role = F.col("actor_role")
     not_owner_new = (role == "organizer") & ~F.coalesce(F.col("sh_org") == F.col("actor_id"), F.lit(False))
     form_fail = F.coalesce(
@@ -47,104 +39,33 @@ def update_categories(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, Dat
         F.when((F.col("price_v") > MAX_MONEY) | ((F.col("quota_v") > MAX_INT) & F.col("sh_v").isNull()), "not_numeric"),
     )
     first = F.when(~role.isin(*STAFF_ROLES), "forbidden").when(F.col("target").isNull(), "not_found")
-    r = r.withColumn("first_fail", first).withColumn("form_fail", form_fail)
-    pending = r.filter(F.col("first_fail").isNull()).select(
-        "request_id", "seq", "target", "actor_id", "actor_role", "form_fail",
-        F.col("sh_id").alias("new_show"), F.least("quota_v", F.lit(MAX_INT + 1)).cast("bigint").alias("new_quota"),
-        F.col("nm").alias("new_name"), F.col("price_v").try_cast("decimal(12,2)").alias("new_price"),
-    ).transform(settle)
-    base_tot = base.groupBy(F.col("b_show").alias("bt_show")).agg(F.sum("b_quota").alias("bt"))
-    # A show is contested when its capacity could be exceeded in some order of
-    # the batch: stored non-negative quotas plus every quota asked for it exceed
-    # the capacity. Checks on any other show always pass, so requests do not
-    # need to wait for each other there and the show is not a key of the rounds.
-    ceiling = base.groupBy(F.col("b_show").alias("show")).agg(F.sum(F.greatest("b_quota", F.lit(0))).alias("q")).unionByName(
-        pending.filter(F.col("form_fail").isNull()).groupBy(F.col("new_show").alias("show")).agg(F.sum("new_quota").alias("q"))
-    )
-    contested = (
-        ceiling.groupBy("show").agg(F.sum("q").alias("bound"))
-        .join(caps.filter(F.col("cap_venue").isNotNull()), F.col("show") == F.col("cap_show"))
-        .filter(F.col("bound") > F.col("capacity"))
-        .select(F.col("show").alias("contested"))
-        .transform(settle)
-    )
-    spark = r.sparkSession
-    overrides = spark.createDataFrame([], "o_id string, o_show string, o_quota bigint, o_name string, o_price decimal(12,2)")
-    decided: list[DataFrame] = []
-    while not pending.isEmpty():
-        cur = (
-            pending.join(overrides, F.col("target") == F.col("o_id"), "left")
-            .join(base, F.col("target") == F.col("b_id"), "left")
-            .withColumn("cur_show", F.when(F.col("o_id").isNotNull(), F.col("o_show")).otherwise(F.col("b_show")))
-            .withColumn("cur_quota", F.when(F.col("o_id").isNotNull(), F.col("o_quota")).otherwise(F.col("b_quota")))
-            .drop("o_id", "o_show", "o_quota", "o_name", "o_price", "b_id", "b_show", "b_quota")
-        )
-        cur = cur.join(contested.select(F.col("contested").alias("new_hot")), F.col("new_show") == F.col("new_hot"), "left")
-        cur = cur.join(contested.select(F.col("contested").alias("cur_hot")), F.col("cur_show") == F.col("cur_hot"), "left")
-        checked = F.col("form_fail").isNull()
-        keys = F.array(
-            F.concat(F.lit("c\u0001"), F.col("target")),
-            F.when(checked & F.col("new_hot").isNotNull(), F.concat(F.lit("s\u0001"), F.col("new_show"))),
-            F.when(checked & F.col("cur_hot").isNotNull(), F.concat(F.lit("s\u0001"), F.col("cur_show"))),
-        )
-        lead = cur.join(earliest_on_all_keys(cur, keys), "request_id", "left_semi")
-        moved = overrides.join(base, F.col("o_id") == F.col("b_id"))
-        delta = (
-            moved.select(F.col("b_show").alias("d_show"), (-F.col("b_quota")).alias("d"))
-            .unionByName(moved.select(F.col("o_show").alias("d_show"), F.col("o_quota").alias("d")))
-            .groupBy("d_show").agg(F.sum("d").alias("delta"))
-        )
-        lead = (
-            lead.join(caps.select("cap_show", "cap_org"), F.col("cur_show") == F.col("cap_show"), "left")
-            .withColumnRenamed("cap_org", "cur_org").drop("cap_show")
-            .join(caps.select("cap_show", "cap_venue", "capacity"), F.col("new_show") == F.col("cap_show"), "left")
-            .join(base_tot, F.col("new_show") == F.col("bt_show"), "left")
-            .join(delta, F.col("new_show") == F.col("d_show"), "left")
-        )
-        now_total = (
-            F.coalesce(F.col("bt"), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0))
-            - F.when(F.col("cur_show") == F.col("new_show"), F.col("cur_quota")).otherwise(F.lit(0))
-        )
-        not_owner_cur = (F.col("actor_role") == "organizer") & ~F.coalesce(F.col("cur_org") == F.col("actor_id"), F.lit(False))
-        over = F.col("cap_venue").isNotNull() & (now_total + F.col("new_quota") > F.col("capacity"))
-        reason = (
-            F.when(not_owner_cur, "not_found")
-            .when(F.col("form_fail").isNotNull(), F.col("form_fail"))
-            .when(over, "over_capacity")
-        )
-        verdict = lead.withColumn("reason", reason).select(
-            "request_id", "target", "reason", "new_show", "new_quota", "new_name", "new_price"
-        ).transform(settle)
-        decided = gather(decided, verdict.select("request_id", "reason", "new_show", "new_quota"))
-        acc = verdict.filter(F.col("reason").isNull()).select(
-            F.col("target").alias("o_id"), F.col("new_show").alias("o_show"), F.col("new_quota").alias("o_quota"),
-            F.col("new_name").alias("o_name"), F.col("new_price").alias("o_price"),
-        )
-        overrides = (
-            overrides.join(acc.select(F.col("o_id").alias("m_id")), F.col("o_id") == F.col("m_id"), "left_anti")
-            .unionByName(acc)
-            .transform(settle)
-        )
-        pending = settle(pending.join(verdict.select("request_id"), "request_id", "left_anti"))
-    verdicts = (
-        reduce(DataFrame.unionByName, decided)
-        if decided
-        else spark.createDataFrame([], "request_id string, reason string, new_show string, new_quota bigint")
-    ).select(F.col("request_id").alias("d_id"), F.col("reason").alias("d_reason"), "new_show", "new_quota")
-    r = r.join(verdicts, F.col("request_id") == F.col("d_id"), "left")
-    reason = F.coalesce(F.col("first_fail"), F.col("d_reason"))
-    ok = reason.isNull()
-    out = r.select(
-        "request_id", "seq", reason.alias("reason"), F.when(ok, F.col("new_show")).alias("show_after"),
-        F.when(ok, F.col("new_quota").cast("int")).alias("quota_after"),
-    )
-    j = cats.join(overrides, cats["id"] == overrides["o_id"], "left")
-    has = F.col("o_id").isNotNull()
-    categories = j.select(
-        "id",
-        F.when(has, F.col("o_show")).otherwise(F.col("show_id")).alias("show_id"),
-        F.when(has, F.col("o_name")).otherwise(F.col("name")).alias("name"),
-        F.when(has, F.col("o_quota").cast("int")).otherwise(F.col("quota")).alias("quota"),
-        F.when(has, F.col("o_price")).otherwise(F.col("price")).alias("price"),
-    )
-    return out, categories
+    r = settle(r.withColumn("first_fail", first).withColumn("form_fail", form_fail))
+    entering = r.filter(F.col("first_fail").isNull()).select(
+        "request_id", "seq", F.col("target").alias("row_id"), F.col("sh_id").alias("show"), F.col("sh_org").alias("owner"),
+        F.least("quota_v", F.lit(MAX_INT + 1)).cast("bigint").alias("quota"), F.when(role == "organizer", F.col("actor_id")).alias("scope"),
+        F.col("capacity").cast("bigint").alias("capacity"), F.col("form_fail").alias("late"),
+        category_keys(F.col("target"), F.when(F.col("form_fail").isNull(), F.col("sh_id"))).alias("keys"))
+    events = entering.unionByName(stored_categories(db, entering), allowMissingColumns=True).withColumn("action", F.lit("update"))
+    events = events.withColumn("fail", F.lit(None).cast("string")).withColumn("last", F.lit(None).cast("string"))
+    verdicts = replay_tied(events, CategoryQuotas).select(F.col("request_id").alias("d_id"), F.col("reason").alias("d_reason"))
+    r = settle(r.join(verdicts, F.col("request_id") == F.col("d_id"), "left").withColumn("reason", F.coalesce("first_fail", "d_reason")))
+    ok = F.col("reason").isNull()
+    out = r.select("request_id", "seq", "reason", F.when(ok, F.col("sh_id")).alias("show_after"),
+                   F.when(ok, F.col("quota_v").try_cast("int")).alias("quota_after"))
+    accepted = r.filter(ok).select("target", "seq", F.col("sh_id").alias("new_show_id"), F.col("nm").alias("new_name"),
+                                   F.col("quota_v").try_cast("int").alias("new_quota"), F.col("price_v").try_cast("decimal(12,2)").alias("new_price"))
+    return out, apply_last(cats, accepted, ["show_id", "name", "quota", "price"])
+
+
+def category_keys(category: Column, show: Column) -> Column:
+    return F.array(F.concat(F.lit("category"), category), F.concat(F.lit("show"), show))
+
+
+def stored_categories(db: Tables, requests: DataFrame) -> DataFrame:
+    """The stored categories that the requests name, and all those of the shows that these or the requests belong to."""
+    owners = db.shows.select(F.col("id").alias("show"), F.col("organizer_id").alias("owner"))
+    rows = db.ticket_categories.select(F.col("id").alias("row_id"), F.col("show_id").alias("show"), F.col("quota").cast("bigint").alias("quota")).join(
+        owners, "show", "left")
+    keys = category_keys(F.col("row_id"), F.col("show"))
+    named = stored_events(rows, keys, requests)
+    return stored_events(rows, keys, requests, named)

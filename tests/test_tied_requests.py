@@ -1,4 +1,4 @@
-"""Conflict rounds on random batches with long chains, against a serial model."""
+"""Requests that depend on each other in long chains, against serial models."""
 
 from __future__ import annotations
 
@@ -161,13 +161,25 @@ def test_random_promotion_uses_match_serial(spark):
     assert used == {"AA": 2 + 4 - left["AA"], "BB": 1 + 8 - left["BB"]}
 
 
-def test_many_changes_of_one_row_take_no_rounds(spark):
-    """Two thousand new codes for one made-up promotion, none of which another row holds or wants."""
-    from loket.operators.rounds import unique_key_rounds
+def test_thousands_of_edits_of_one_contested_show_match_serial(spark):
+    """All edits share one venue's capacity, so each depends on all before it."""
+    from loket.operators.category_updates import update_categories
 
-    base = spark.createDataFrame([("a", "A"), ("b", "B"), ("c", "C")], "id string, key string")
-    requests = [(f"r{i}", i, "a", f"A{i % 700}" if i % 5 else None) for i in range(2000)]
-    tied = [("s1", 2001, "b", "C"), ("s2", 2002, "c", "D"), ("s3", 2003, "b", "C")]
-    asked = spark.createDataFrame(requests + tied, "request_id string, seq long, target string, new_key string")
-    decided = {r["request_id"]: r["accepted"] for r in unique_key_rounds(base, asked).collect()}
-    assert decided == {r[0]: r[0] != "s1" for r in requests + tied}
+    rng = random.Random(9)
+    venue = (uid(1, 4), "Hall", "Street", "City", 100, "free")
+    shows = [(uid(i, 6), "Show", dt.date(2024, 5, 1), "19:00:00", uid(1, 4), uid(2, 1), "") for i in (1, 2)]
+    quotas = {uid(i, 7): (uid(1, 6), 10) for i in range(1, 9)}
+    cats = [(i, show, "VIP", quota, MONEY("5.00")) for i, (show, quota) in quotas.items()]
+    db = tables(spark, accounts=[account(1, "admin")], venues=[venue], shows=shows, ticket_categories=cats)
+    reqs, want = [], {}
+    for seq in range(2000):
+        target, show, quota = rng.choice(list(quotas)), uid(rng.choice([1, 1, 1, 2]), 6), rng.randint(1, 40)
+        reqs.append({"seq": seq, "action": "category_update", "actor": ADMIN, "target": target,
+                     "form": {"show_id": show, "name": "n", "quota": str(quota), "price": "1"}})
+        fits = quota + sum(q for i, (s, q) in quotas.items() if s == show and i != target) <= 100
+        want[f"req-{seq}"] = None if fits else "over_capacity"
+        if fits:
+            quotas[target] = (show, quota)
+    out, final = update_categories(db, forms(spark, reqs))
+    assert {r["request_id"]: r["reason"] for r in out.collect()} == want
+    assert {r["id"]: (r["show_id"], r["quota"]) for r in final.collect()} == quotas
