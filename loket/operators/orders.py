@@ -53,15 +53,22 @@ def judge_order_requests(db: Tables, requests: DataFrame) -> DataFrame:
     Jakarta day). Requests that pass and name a valid promotion then compete
     for its remaining uses.
     """
-    r = actor_role(requests, db.accounts)
-    well, qty = quantity_parts(F.col("quantity"))
-    r = r.withColumn("qty", qty).withColumn("well", well)
+    r = read_order_form(actor_role(requests, db.accounts))
     cats = db.ticket_categories.select(F.col("id").alias("c_id"), F.col("show_id").alias("c_show"), "price")
     r = r.join(cats, canonical_uuid("category_id") == F.col("c_id"), "left")
-    r = r.withColumn("code", strip("promo_code")).withColumn("day", local_date("ts"))
-    code_given = F.col("code").isNotNull() & (F.col("code") != "")
-    p = promotion_keys(db.promotions)
-    r = r.join(p, code_given & (fold_ascii("code") == F.col("p_key")), "left")
+    r = r.join(promotion_keys(db.promotions), F.col("code_given") & (fold_ascii("code") == F.col("p_key")), "left")
+    return apply_order_rules(r)
+
+
+def read_order_form(requests: DataFrame) -> DataFrame:
+    """Adds the parsed ``qty``, whether it is ``well`` formed, the stripped ``code``, ``code_given`` and the Jakarta ``day``."""
+    well, qty = quantity_parts(F.col("quantity"))
+    r = requests.withColumn("qty", qty).withColumn("well", well).withColumn("code", strip("promo_code")).withColumn("day", local_date("ts"))
+    return r.withColumn("code_given", F.coalesce(F.col("code") != "", F.lit(False)))
+
+
+def apply_order_rules(r: DataFrame) -> DataFrame:
+    """The rules of :func:`judge_order_requests`, once requests have their category and promotion."""
     pre = (
         F.when(F.col("actor_role") != "customer", "forbidden")
         .when(~present("category_id") | ~F.col("well"), "bad_input")
@@ -69,14 +76,11 @@ def judge_order_requests(db: Tables, requests: DataFrame) -> DataFrame:
         .when(F.col("c_id").isNull(), "not_found")
     )
     date_ok = F.col("p_id").isNotNull() & (F.col("start_date") <= F.col("day")) & (F.col("day") <= F.col("end_date"))
-    r = price_order(r.withColumn("use_promo", code_given & date_ok))
+    promo_ok = ~F.col("code_given") | date_ok
+    r = price_order(r.withColumn("use_promo", F.col("code_given") & date_ok))
     # The last rule: amounts of over ten digits can't be stored.
-    pre = pre.when((~code_given | date_ok) & F.col("order_total").isNull(), "total_too_large")
-    return (
-        r.withColumn("pre_reason", pre)
-        .withColumn("code_given", code_given)
-        .withColumn("promo_ok", ~code_given | date_ok)
-    )
+    pre = pre.when(promo_ok & F.col("order_total").isNull(), "total_too_large")
+    return r.withColumn("pre_reason", pre).withColumn("promo_ok", promo_ok)
 
 
 def price_order(df: DataFrame) -> DataFrame:
@@ -126,9 +130,22 @@ def place_orders(db: Tables, order_posts: DataFrame) -> OrderPlacement:
     judged = judged.join(ranks, judged["request_id"] == ranks["rk_id"], "left")
     within = F.coalesce(F.col("use_rank") <= (F.col("usage_limit") - F.col("usage_count")), F.lit(False))
     outcomes = settle(finish_order_outcomes(judged, within))
-    order_id = uuid_from_hash(F.lit("order"), F.col("request_id"))
-    new_orders = outcomes.filter(F.col("reason").isNull()).select(
-        order_id.alias("id"),
+    new_orders = order_rows(outcomes)
+    promos = count_uses(db.promotions, new_orders)
+    return OrderPlacement(
+        outcomes=outcomes.select("request_id", "seq", "reason", "category_id", "promotion_id", "order_total", "ts"),
+        orders=db.ticket_orders.unionByName(new_orders),
+        promotions=promos,
+        new_orders=new_orders,
+        accepted=outcomes.filter(F.col("reason").isNull()).select(
+            "request_id", "seq", "ts", uuid_from_hash(F.lit("order"), F.col("request_id")).alias("order_id"), "category_id", F.col("c_show").alias("show_id"), F.col("qty").alias("quantity")),
+    )
+
+
+def order_rows(outcomes: DataFrame) -> DataFrame:
+    """The pending order of every accepted request."""
+    return outcomes.filter(F.col("reason").isNull()).select(
+        uuid_from_hash(F.lit("order"), F.col("request_id")).alias("id"),
         F.col("ts").alias("order_date"),
         F.lit("pending").alias("payment_status"),
         F.col("order_total").alias("total_amount"),
@@ -136,24 +153,20 @@ def place_orders(db: Tables, order_posts: DataFrame) -> OrderPlacement:
         F.col("c_show").alias("show_id"),
         "promotion_id",
     )
+
+
+def count_uses(promotions: DataFrame, new_orders: DataFrame) -> DataFrame:
+    """Promotions with their usage raised by the new orders that name them."""
     uses = new_orders.filter(F.col("promotion_id").isNotNull()).groupBy(F.col("promotion_id").alias("u_id")).agg(
         F.count(F.lit(1)).alias("uses")
     )
-    promos = db.promotions.join(uses, db.promotions["id"] == uses["u_id"], "left").select(
+    return promotions.join(uses, promotions["id"] == uses["u_id"], "left").select(
         *[
             (F.col("usage_count") + F.coalesce(F.col("uses"), F.lit(0))).cast("int").alias("usage_count")
             if c == "usage_count" else F.col(c)
-            for c in db.promotions.columns
+            for c in promotions.columns
         ]
     )
-    return OrderPlacement(
-        outcomes=outcomes.select("request_id", "seq", "reason", "category_id", "promotion_id", "order_total", "ts"),
-        orders=db.ticket_orders.unionByName(new_orders),
-        promotions=promos,
-        new_orders=new_orders,
-        accepted=outcomes.filter(F.col("reason").isNull()).select(
-            "request_id", "seq", "ts", order_id.alias("order_id"), "category_id", F.col("c_show").alias("show_id"), F.col("qty").alias("quantity")),
-    )
 
 
 def order_outcome_daily(outcomes: DataFrame) -> DataFrame:

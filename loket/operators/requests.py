@@ -63,13 +63,13 @@ def allowed(action: Column, role: Column) -> Column:
 
 def merged_log(order_posts: DataFrame, form_posts: DataFrame) -> DataFrame:
     """Both logs as one distinct request log with action, Jakarta date and lateness."""
-    o = distinct_requests(order_posts).select(
+    o = order_posts.select(
         "request_id", "seq", "ts", "logged_at", "actor_id", F.lit("order_create").alias("action"),
         F.lit(None).cast("string").alias("target_id"), "category_id", "quantity", "promo_code",
         F.lit(None).cast(form_posts.schema["form"].dataType).alias("form"),
         F.lit(None).cast("array<string>").alias("artist_ids"),
     )
-    f = distinct_requests(form_posts).select(
+    f = form_posts.select(
         "request_id", "seq", "ts", "logged_at", "actor_id", "action", "target_id",
         F.lit(None).cast("string").alias("category_id"), F.lit(None).cast("string").alias("quantity"),
         F.lit(None).cast("string").alias("promo_code"), "form", "artist_ids",

@@ -181,3 +181,100 @@ class CategoryQuotas:
             self.categories[row] = (show, event["owner"], quota)
             self.totals[show] += quota
         return None, had_show
+
+
+class AccountNames:
+    """Sign-ups under usernames and emails that no account has, while profile edits change emails.
+
+    A sign-up has ``username`` and ``email``, a profile edit the account
+    (``row_id``) and its new ``email``. Stored accounts may share an email.
+    """
+
+    def __init__(self) -> None:
+        self.usernames: set[str] = set()
+        self.emails: dict[str, int] = defaultdict(int)
+        self.email_of: dict[str, str] = {}
+
+    def apply(self, event: dict) -> tuple[str | None, None]:
+        row, email = event["row_id"], event["email"]
+        if event["action"] == "register":
+            reason = (event["fail"] or (event["username"] in self.usernames and "duplicate_username")
+                      or (self.emails[email] > 0 and "duplicate_email") or event["late"])
+            if reason:
+                return reason, None
+        if row in self.email_of:
+            self.emails[self.email_of[row]] -= 1
+        self.emails[email] += 1
+        self.email_of[row] = email
+        if event["username"] is not None:
+            self.usernames.add(event["username"])
+        return None, None
+
+
+class Seating:
+    """Seats with their places, and the tickets that hold them.
+
+    Stored rows have ``action`` ``seat`` or ``ticket``. ``gone_at`` is when a
+    ticket goes with its order or category, or a seat with its venue. ``venue`` is where
+    a seat is to be, or where a ticket's show takes place at that moment.
+    """
+
+    def __init__(self) -> None:
+        self.seats: dict[str, tuple] = {}
+        self.at_place: dict[str, set[str]] = defaultdict(set)
+        self.tickets: dict[str, tuple] = {}
+        self.holders: dict[str | None, set[str]] = defaultdict(set)
+
+    @staticmethod
+    def _there(rows: dict[str, tuple], row: str | None, now: int) -> bool:
+        return row in rows and (rows[row][0] is None or now < rows[row][0])
+
+    def _put_seat(self, event: dict) -> None:
+        row = event["row_id"]
+        if row in self.seats:
+            self.at_place[self.seats[row][2]].discard(row)
+        self.seats[row] = (event["gone_at"], event["venue"], event["place"])
+        self.at_place[event["place"]].add(row)
+
+    def _put_ticket(self, event: dict, gone_at: int | None) -> None:
+        row = event["row_id"]
+        if row in self.tickets:
+            self.holders[self.tickets[row][1]].discard(row)
+        self.tickets[row] = (gone_at, event["seat"])
+        self.holders[event["seat"]].add(row)
+
+    def apply(self, event: dict) -> tuple[str | None, None]:
+        action, row, now = event["action"], event["row_id"], event["seq"]
+        if action == "seat":
+            self._put_seat(event)
+        elif action == "ticket":
+            self._put_ticket(event, event["gone_at"])
+        else:
+            return event["fail"] or (self._seat if action.startswith("seat") else self._ticket)(action, row, now, event), None
+        return None, None
+
+    def _seat(self, action: str, row: str, now: int, event: dict) -> str | None:
+        if action != "seat_create" and not self._there(self.seats, row, now):
+            return "not_found"
+        if action == "seat_delete":
+            if any(self._there(self.tickets, t, now) for t in self.holders[row]):
+                return "seat_assigned"
+            self.at_place[self.seats.pop(row)[2]].discard(row)
+            return None
+        if event["late"]:
+            return event["late"]
+        if any(s != row and self._there(self.seats, s, now) for s in self.at_place[event["place"]]):
+            return "duplicate"
+        return self._put_seat(event)
+
+    def _ticket(self, action: str, row: str, now: int, event: dict) -> str | None:
+        if action != "ticket_create" and not self._there(self.tickets, row, now):
+            return "not_found"
+        if action == "ticket_delete":
+            self.holders[self.tickets.pop(row)[1]].discard(row)
+            return None
+        seat = event["seat"]
+        if event["seat_given"] and (not self._there(self.seats, seat, now) or event["venue"] is None or self.seats[seat][1] != event["venue"]
+                                    or any(t != row and self._there(self.tickets, t, now) for t in self.holders[seat])):
+            return "seat_not_found"
+        return self._put_ticket(event, event["gone_at"] if action == "ticket_create" else self.tickets[row][0])

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loket.functions.numbers import ASCII_OF_DIGITS, UNICODE_DIGITS
-from loket.operators import accounts, catalog, fulfilment, orders, tickets, updates
+from loket.operators import accounts, catalog, fulfilment, orders, replay, tickets, updates
+from loket.operators.common import settle
 from loket.operators.requests import merged_log
 from loket.plans.sql_text import canon_sql, fold_sql, jakarta_date_sql, strip_sql
 from loket.sources.snapshots import Snapshot, open_snapshot, publish, snapshot_tables
@@ -59,7 +60,8 @@ def load_snapshot(spark: SparkSession, path: str, history: str | None = None) ->
 
 def ingest_request_logs(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Both request logs merged, deduplicated and written partitioned by Jakarta date."""
-    log = merged_log(read_table(spark, path, "order_posts"), _forms(spark, path))
+    # Written first, as finding the ranges below reads the log once more.
+    log = settle(merged_log(read_table(spark, path, "order_posts"), _forms(spark, path)))
     # Range-partitioned on (date, seq): each file holds a run of days, and a
     # busy day is split across several files instead of landing in one task.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -91,6 +93,14 @@ def fulfil_orders(spark: SparkSession, path: str, history: str | None = None) ->
                            appended={"ticket_orders": placed.new_orders, "tickets": coded.select(*db.tickets.columns)})
 
 
+def replay_requests(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
+    """Every request of every kind in one serial history; publishes all ten tables with the outcomes."""
+    db, start = open_tables(spark, path, history)
+    forms = _forms(spark, path).unionByName(read_table(spark, path, "desk_posts"))
+    out, after = replay.replay_requests(db, read_table(spark, path, "order_posts"), forms)
+    return publish_outcome(spark, start, "replay_outcomes", out, after.as_dict())
+
+
 def order_outcome_daily(spark: SparkSession, path: str) -> DataFrame:
     """Accepted requests and failures by reason per Jakarta day."""
     db = read_tables(spark, path)
@@ -399,7 +409,7 @@ DELETE_SEATS_SQL = _first_delete(
 SELECT request_id, seq,
        CASE WHEN NOT allowed THEN 'forbidden' WHEN t_id IS NULL THEN 'not_found' WHEN held THEN 'seat_assigned'
             WHEN k IS DISTINCT FROM 1 THEN 'not_found' END AS reason,
-       t_id AS seat_id
+       CASE WHEN NOT allowed OR held OR k = 1 THEN t_id END AS seat_id
 FROM c
 """
 
