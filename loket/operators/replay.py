@@ -11,6 +11,7 @@ are decided in order (see :mod:`loket.operators.ties`).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -150,7 +151,7 @@ def _judge_accounts(log: DataFrame, db: Tables) -> DataFrame:
     """Sign-ups, and profile edits, which are refused only to those without an account."""
     r = settle(accounts.signup_form(log.filter(_action().isin("register", "profile_update"))).join(
         db.accounts.select(F.col("id").alias("actor_id"), F.col("role").alias("stored_role")), "actor_id", "left"))
-    name, email, row = (lambda kind: lambda c: F.concat(F.lit(kind), c))("name"), (lambda c: F.concat(F.lit("email"), c)), (lambda c: F.concat(F.lit("row"), c))
+    name, email, row = (lambda column, kind=kind: F.concat(F.lit(kind), column) for kind in ("name", "email", "row"))
     signups = r.filter(_action() == "register").select(
         "request_id", "seq", "action", F.col("request_id").alias("row_id"), F.col("v_username").alias("username"), F.col("v_email").alias("email"),
         F.col("static").alias("fail"), F.when(F.col("profile_bad"), "profile_required").alias("late"),
@@ -261,7 +262,7 @@ def replay_requests(db: Tables, order_posts: DataFrame, form_posts: DataFrame) -
     accepted) and ``order_total`` (of accepted orders). A refused request changes nothing.
     """
     log = settle(actor_role(merged_log(order_posts, form_posts), db.accounts).withColumn("target", canonical_uuid("target_id")))
-    venue_log, _ = catalog.write_venues(db, log)
+    venue_log, with_venues = catalog.write_venues(db, log)
     venue_log = settle(venue_log.withColumnRenamed("venue_id", "target"))
     gone = {"venues": settle(_accepted_removals(venue_log, "venue_delete")),
             "orders": _removals(log, db.ticket_orders, "order_delete", _role() == "admin"),
@@ -272,20 +273,23 @@ def replay_requests(db: Tables, order_posts: DataFrame, form_posts: DataFrame) -
         F.col("s_id").alias("key"), "seq", F.struct(F.when(F.col("venue_given"), F.col("v_id")).alias("venue")).alias("value")))
     capacity = log.join(venue_log.filter(F.col("reason").isNull() & (_action() == "venue_update")).select("request_id"), "request_id", "left_semi").select(
         F.col("target").alias("key"), "seq", catalog.parse_int("form.capacity").cast("int").alias("value"))
-    categories = _judge_categories(log, db, show_venue, capacity, gone["venues"])
-    gone["categories"] = settle(_accepted_removals(categories, "category_delete"))
-    promotions = _judge_promotions(log, db)
-    gone["promotions"] = settle(_accepted_removals(promotions, "promotion_delete"))
-    people = settle(_judge_accounts(log, db))
-    seating = _judge_seats_and_tickets(log, db, categories, show_venue, gone)
-    placed = _judge_orders(log, db, categories, gone["categories"], promotions)
+    # Kinds that don't read each other's changes are decided side by side.
+    with ThreadPoolExecutor(3) as pool:
+        promotions, people = pool.submit(_judge_promotions, log, db), pool.submit(_judge_accounts, log, db)
+        categories = _judge_categories(log, db, show_venue, capacity, gone["venues"])
+        promotions, people = promotions.result(), people.result()
+        gone["categories"] = settle(_accepted_removals(categories, "category_delete"))
+        gone["promotions"] = settle(_accepted_removals(promotions, "promotion_delete"))
+        placed = pool.submit(_judge_orders, log, db, categories, gone["categories"], promotions)
+        seating = _judge_seats_and_tickets(log, db, categories, show_venue, gone)
+        placed = placed.result()
     no_total = F.lit(None).cast("decimal(12,2)").alias("order_total")
     judged = [r.select("request_id", "seq", "action", "reason", no_total) for r in (simple, venue_log, shows, categories, promotions, people, seating)]
     outcomes = reduce(DataFrame.unionByName, judged, placed.select("request_id", "seq", F.lit("order_create").alias("action"), "reason", "order_total"))
-    return outcomes, _tables_after(db, log, gone, simple, shows, categories, promotions, people, seating, placed)
+    return outcomes, _tables_after(db, with_venues.venues, log, gone, simple, shows, categories, promotions, people, seating, placed)
 
 
-def _tables_after(db: Tables, log: DataFrame, gone: dict[str, DataFrame], simple: DataFrame, shows: DataFrame, categories: DataFrame,
+def _tables_after(db: Tables, venues: DataFrame, log: DataFrame, gone: dict[str, DataFrame], simple: DataFrame, shows: DataFrame, categories: DataFrame,
                   promotions: DataFrame, people: DataFrame, seating: DataFrame, placed: DataFrame) -> Tables:
     """All ten tables as the last accepted request leaves them."""
     accepted = lambda r, action: r.filter(F.col("reason").isNull() & (_action() == action))
@@ -293,7 +297,6 @@ def _tables_after(db: Tables, log: DataFrame, gone: dict[str, DataFrame], simple
     _, new_artists = catalog.create_artists(db, log.drop("actor_role"))
     edits = accepted(simple, "artist_update").select("target", "seq", clean("form.name").alias("new_name"), clean("form.genre").alias("new_genre"))
     artists = apply_last(_without(db.artists, gone["artists"]), edits, ["name", "genre"]).unionByName(new_artists)
-    _, venue_tables = catalog.write_venues(db, log.drop("actor_role"))
     after_shows = catalog.apply_shows(db, shows)
 
     values = [F.col("show").alias("show_id"), F.col("nm").alias("name"), F.col("quota_v").try_cast("int").alias("quota"),
@@ -332,7 +335,7 @@ def _tables_after(db: Tables, log: DataFrame, gone: dict[str, DataFrame], simple
     tickets = _without(_without(tickets, gone["orders"], "order_id"), gone["categories"], "category_id")
 
     return Tables(
-        accounts=profiles.unionByName(accounts.new_accounts(accepted(people, "register"))), venues=venue_tables.venues, artists=artists,
+        accounts=profiles.unionByName(accounts.new_accounts(accepted(people, "register"))), venues=venues, artists=artists,
         shows=_cleared(after_shows.shows, "venue_id", gone["venues"]), show_artists=_without(after_shows.show_artists, gone["artists"], "artist_id"),
         ticket_categories=new_categories, promotions=codes, seats=_without(seats, gone["venues"], "venue_id"),
         ticket_orders=_cleared(kept.unionByName(new_orders), "promotion_id", gone["promotions"]), tickets=_cleared(tickets, "seat_id", lost))
