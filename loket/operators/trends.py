@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from loket.functions.ids import canonical_uuid
 from loket.functions.labels import local_date
-from loket.operators.common import REVENUE, revenue_sum
+from loket.operators.common import REVENUE, revenue_sum, settle
 from loket.sources.tables import Tables, distinct_tickets
 
 PEAK_MINUTES = 10
+# Customers with more shows than this are bulk buyers, whose shows aren't paired one by one.
+BULK_SHOWS = 200
 
 
 def booking_curve(db: Tables) -> DataFrame:
@@ -92,3 +94,44 @@ def free_seat_blocks(db: Tables) -> DataFrame:
     run = F.col("place") - F.row_number().over(Window.partitionBy(*row).orderBy("place"))
     return places.withColumn("run", run).groupBy(*row, "run").agg(
         F.min("place").alias("first_place"), F.max("place").alias("last_place"), F.count(F.lit(1)).alias("places")).drop("run")
+
+
+def shows_bought_together(orders: DataFrame, keep: int = 10, bulk_shows: int = BULK_SHOWS) -> DataFrame:
+    """For each show, the ``keep`` others whose paying customers overlap most with its own.
+
+    Customers with few shows give their pairs of shows directly. A bulk buyer would
+    pair thousands of shows with each other, nearly all of which have nobody else in common.
+    So shows are grouped by the bulk buyers that they have. Within
+    such a group, those with the fewest buyers overlap most with a given show, so ``keep``
+    of them are enough. All buyers count towards the overlap of every pair that is left.
+    """
+    bought = orders.filter(F.col("payment_status") == "paid").select("customer_id", "show_id").distinct()
+    shows_of = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("shows"))
+    bought = settle(bought.join(shows_of, "customer_id"))
+    few, many = bought.filter(F.col("shows") <= bulk_shows), bought.filter(F.col("shows") > bulk_shows)
+    no_one = F.array().cast("array<string>")
+    bulk = many.groupBy("show_id").agg(F.array_sort(F.collect_set("customer_id")).alias("bulk"))
+    shows = settle(bought.groupBy("show_id").agg(F.count(F.lit(1)).alias("buyers")).join(bulk, "show_id", "left").withColumn("bulk", F.coalesce("bulk", no_one)))
+
+    other = few.select("customer_id", F.col("show_id").alias("other_show_id"))
+    pairs = few.join(other, "customer_id").filter("show_id < other_show_id").groupBy("show_id", "other_show_id").agg(F.count(F.lit(1)).alias("common"))
+    pairs = pairs.union(pairs.select("other_show_id", "show_id", "common"))
+
+    smallest = F.row_number().over(Window.partitionBy("bulk").orderBy("buyers", "show_id"))
+    # One more than needed, as a show may find itself among them.
+    chosen = shows.filter(F.size("bulk") > 0).withColumn("place", smallest).filter(F.col("place") <= keep + 1)
+    groups = chosen.select("bulk").distinct()
+    by_buyer = groups.select("bulk", F.explode("bulk").alias("buyer"))
+    met = by_buyer.join(by_buyer.withColumnRenamed("bulk", "other_bulk"), "buyer").select("bulk", "other_bulk").distinct()
+    likely = shows.select("show_id", "bulk").join(met, "bulk").join(
+        chosen.select(F.col("bulk").alias("other_bulk"), F.col("show_id").alias("other_show_id")), "other_bulk")
+    likely = likely.filter("show_id <> other_show_id").select("show_id", "other_show_id", F.lit(0).cast("long").alias("common"))
+
+    candidates = pairs.union(likely).groupBy("show_id", "other_show_id").agg(F.max("common").alias("common"))
+    others = shows.select(F.col("show_id").alias("other_show_id"), F.col("buyers").alias("other_buyers"), F.col("bulk").alias("other_bulk"))
+    shared = F.col("common") + F.size(F.array_intersect("bulk", "other_bulk"))
+    scored = candidates.join(shows, "show_id").join(others, "other_show_id").withColumn("shared_buyers", shared).withColumn(
+        "overlap", F.col("shared_buyers") / (F.col("buyers") + F.col("other_buyers") - F.col("shared_buyers")))
+    best = Window.partitionBy("show_id").orderBy(F.desc("overlap"), F.desc("shared_buyers"), "other_show_id")
+    return scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= keep).select(
+        "show_id", "rank", "other_show_id", "shared_buyers", "overlap")

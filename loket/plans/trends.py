@@ -50,6 +50,11 @@ def scoped_lookups(spark: SparkSession, path: str) -> DataFrame:
     return requests.scoped_lookups(forms, read_tables(spark, path))
 
 
+def shows_bought_together(spark: SparkSession, path: str) -> DataFrame:
+    """For each show, the ten others whose buyers overlap most with its own."""
+    return trends.shows_bought_together(read_table(spark, path, "ticket_orders"))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 
 BOOKING_CURVE_SQL = f"""
@@ -129,3 +134,14 @@ f AS (SELECT r.request_id, e.id, e.show_id FROM r JOIN e ON r.entity = e.entity
                  WHEN a.role = 'customer' THEN e.customer_id = a.id ELSE a.role = 'admin' END)
 SELECT r.request_id, r.entity, f.id IS NOT NULL AS found, f.id AS row_id, f.show_id FROM r LEFT JOIN f ON r.request_id = f.request_id
 """
+
+SHOWS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, show_id FROM ticket_orders WHERE payment_status = 'paid'),
+n AS (SELECT show_id, count(*) AS buyers FROM b GROUP BY 1),
+p AS (SELECT x.show_id, y.show_id AS other_show_id, count(*) AS shared_buyers
+      FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.show_id <> y.show_id GROUP BY 1, 2),
+o AS (SELECT p.*, shared_buyers / (n.buyers + m.buyers - shared_buyers) AS overlap
+      FROM p JOIN n USING (show_id) JOIN n m ON m.show_id = p.other_show_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY overlap DESC, shared_buyers DESC, other_show_id)::INT AS rank FROM o)
+SELECT show_id, rank, other_show_id, shared_buyers, overlap FROM r WHERE rank <= 10
+"""
