@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loket.llm.components import smallest_reachable
 from loket.llm.filters import bit_filter, known_keys
 from loket.llm.texts import NOT_BLANK, Block, blocks, mix, shingles, signed, words
 from loket.operators.common import settle
+from loket.operators.ties import smallest_reachable
 
 # Members of a block; a comparison of two blocks takes a matrix of this many rows on either side.
 BLOCK_MEMBERS = 512

@@ -14,6 +14,7 @@ and the minimum over that sliding range comes from a monotone queue.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -78,7 +79,9 @@ class PieceTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        # Where the text of an added token stands, the tokenizer gives that token, whatever is beside it.
+        self.added = re.compile("|".join(map(re.escape, added)).encode()) if added else None
         # Byte-level vocabularies spell the bytes that don't print with the characters from 256 on.
         printing = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in printing]
@@ -100,9 +103,14 @@ class PieceTokens:
         edge = np.zeros(len(data) + 1, bool)
         edge[1:-1] = border == 1
         edge[block.offsets] = True
+        added = np.array([m.span() for m in self.added.finditer(data.tobytes())] if self.added else [], np.int64).reshape(-1, 2)
+        # Not those that the end of one text and the beginning of the next make up together.
+        added = added[np.searchsorted(block.offsets, added[:, 0], "right") == np.searchsorted(block.offsets, added[:, 1], "left")]
+        edge[added.ravel()] = True
         edges = np.flatnonzero(edge)
         strange = np.zeros(len(edges), bool)
         strange[np.searchsorted(edges, np.flatnonzero(kind == _OTHER), "right") - 1] = True
+        strange[np.searchsorted(edges, added[:, 0])] = True
         cut = np.flatnonzero(border == 2) + 1
         edge[cut[~strange[np.searchsorted(edges, cut, "right") - 1]]] = True
         starts = np.flatnonzero(edge)

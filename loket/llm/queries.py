@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loket.llm import (collocations, decontamination, exact_dedup, filter_audit, license_scan, near_duplicates, packing, quality_model,
                        quality_rules, sharding, substring_dedup, url_filter)
+from loket.sources.snapshots import history_base
 from loket.sources.tables import table_path
 
 # Hosts, or parts of them, that are judged by rule.
@@ -32,8 +33,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """All documents dealt into shards of nearly equal bytes."""
-    placed = sharding.assign_shards(_table(spark, root, "documents"), SHARDS)
+    """All documents dealt into shards of nearly equal bytes, by a slot map that later runs over the same folder go on with."""
+    placed = sharding.assign_shards(_table(spark, root, "documents"), SHARDS, map_folder=f"{history_base(spark, root, 'documents')}/slot_map")
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").cast("long").alias("slot"),
                          F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

@@ -9,7 +9,8 @@ and only the slots, whose number is fixed, ever meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -89,21 +90,31 @@ def save_slot_map(slot_map: DataFrame, folder: str) -> None:
     slot_map.coalesce(1).write.mode("append").parquet(folder)
 
 
-def load_slot_map(spark, folder: str, version: int | None = None) -> DataFrame:
-    """A stored version of the map, the newest one by default."""
-    stored = spark.read.parquet(folder)
+def load_slot_map(spark: SparkSession, folder: str, version: int | None = None) -> DataFrame | None:
+    """A stored version of the map, the newest one by default; None if the folder has none yet."""
+    try:
+        stored = spark.read.parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     version = version if version is not None else stored.agg(F.max("version").alias("v")).first()["v"]
     return stored.filter(F.col("version") == version)
 
 
 def assign_shards(records: DataFrame, shards: int, key: str = "doc_id", text: str = "text", slots: int = SLOTS,
-                  slot_map: DataFrame | None = None) -> DataFrame:
+                  map_folder: str | None = None) -> DataFrame:
     """``key``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard`` and ``place`` of every record.
 
     ``size`` is the text's UTF-8 length plus 16; a null text has no bytes. Shards
     get nearly equal sizes. ``place`` numbers the records of a shard from 0
     without gaps, by slot and key. Repeated rows and rows without a key are
-    records like any other. Without ``slot_map`` a new map is made.
+    records like any other.
+
+    ``map_folder`` holds the versions of the slot map. The newest is edited where
+    shards have become too large, their number has changed or slots are new, and
+    saved if that changed anything; other records keep their shard. Without a folder, or with an
+    empty one, a new map is made.
     """
     body = F.coalesce(F.col(text), F.lit("")).cast("binary")
     # Records without a key would all meet in one slot, so their text decides.
@@ -111,7 +122,10 @@ def assign_shards(records: DataFrame, shards: int, key: str = "doc_id", text: st
     sized = settle(records.select(F.col(key).alias("_key"), (F.length(body).cast("long") + 16).alias("size"),
                                   F.crc32(body).alias("text_crc32"), slot.alias("virtual_slot")))
     sizes = settle(slot_sizes(sized))
-    placed = settle(new_slot_map(sizes, shards)) if slot_map is None else slot_map
+    stored = None if map_folder is None else load_slot_map(records.sparkSession, map_folder)
+    placed = settle(new_slot_map(sizes, shards) if stored is None else rebalanced(stored, sizes, shards))
+    if map_folder is not None and (stored is None or not placed.select("virtual_slot", "shard").exceptAll(stored.select("virtual_slot", "shard")).isEmpty()):
+        save_slot_map(placed, map_folder)
     # A few thousand rows at most from here to the join: one for each slot.
     before = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.join(F.broadcast(placed), "virtual_slot").withColumn("first", F.coalesce(F.sum("slot_rows").over(before), F.lit(0).cast("long")))

@@ -134,8 +134,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     shared = settle(shared_chunks(docs))
     one = Window.partitionBy("doc", "version").orderBy("n")
-    is_kept = (F.col("doc") == F.col("keeper")) & ~F.col("later")
-    found = _chunk_rows(docs, shared, beside=False).distinct().join(shared, "key").filter(~is_kept)
+    found = _chunk_rows(docs, shared, beside=False).distinct().join(shared, "key").filter("doc <> keeper")
     lost = settle(found.select("doc", "version", "n", "key", "start", "end",
                                (F.coalesce(F.lag("n").over(one) != F.col("n") - 1, F.lit(True))
                                 | F.coalesce(F.lead("n").over(one) != F.col("n") + 1, F.lit(True))).alias("edge")))
@@ -244,20 +243,22 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """``docs`` without the passages that a document of smaller id has too, and with ``removed``.
 
     ``removed`` lists ``start`` and ``length`` of the removed passages in characters
-    of the old text. Each row of ``docs`` comes back once: a copy of a whole
+    of the old text. What a document repeats of itself stays. Each row of ``docs`` comes back once: a copy of a whole
     document keeps its row with an empty text or what little differs, null and
     short texts stay as they are, and so do rows without an id. Ids are whole numbers.
     """
     docs = docs.drop("removed")
-    marked = docs.withColumn("_id", F.col(doc_id).cast("long")).withColumn("_version", F.xxhash64(text)).withColumn("_text", F.col(text))
+    # The row travels as one value, so its column names can't clash with others.
+    marked = docs.select(F.struct("*").alias("_row"), F.col(doc_id).cast("long").alias("_id"), F.xxhash64(text).alias("_version"), F.col(text).alias("_text"))
     lost = repeated_passages(marked.filter(F.col("_id").isNotNull()).select("_id", "_version", "_text"))
-    joined = marked.drop("_text").join(lost, (F.col("_id") == F.col("doc")) & (F.col("_version") == F.col("version")), "left").select(*docs.columns, "lost")
+    joined = marked.drop("_text").join(lost, (F.col("_id") == F.col("doc")) & (F.col("_version") == F.col("version")), "left").select("_row", "lost")
     span = pa.struct([("start", pa.int64()), ("length", pa.int64())])
+    names, at = docs.columns, docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index(text)
-            texts, lists = batch.column(at), batch.column("lost")
+            columns, lists = batch.column(0).flatten(), batch.column(1)
+            texts = columns[at]
             new, removed = texts.to_pylist(), [[] for _ in range(len(batch))]
             for i in np.flatnonzero(lists.is_valid().to_numpy(zero_copy_only=False)):
                 data, pieces, done, chars = new[i].encode(), [], 0, 0
@@ -268,9 +269,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     chars += removed[i][-1]["length"]
                     done = high
                 new[i] = "".join(pieces) + data[done:].decode()
-            columns = [c for c in batch.columns[:-1]]
             columns[at] = pa.array(new, texts.type)
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.list_(span))], names=[*batch.schema.names[:-1], "removed"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.list_(span))], names=[*names, "removed"])
 
     schema = docs.withColumn("removed", F.array().cast("array<struct<start:long,length:long>>")).schema
     return joined.mapInArrow(run, schema)

@@ -41,12 +41,28 @@ def test_rebalancing_edits_few_slots_and_keeps_versions(spark, tmp_path, empty):
     assert sharding.assign_shards(empty, 3).collect() == []
 
 
+def test_a_stored_map_places_new_records_and_moves_few_old_ones(spark, tmp_path):
+    pick = random.Random(3)
+    rows = [(i, "x" * pick.randrange(3000)) for i in range(3000)]
+    shards = lambda n, count=6: {r["doc_id"]: r["shard"] for r in sharding.assign_shards(
+        spark.createDataFrame(rows[:n], "doc_id long, text string"), count, map_folder=str(tmp_path / "map")).collect()}
+    first = shards(1000)
+    assert shards(1000) == first and sharding.load_slot_map(spark, str(tmp_path / "map")).first()["version"] == 1
+    grown = shards(3000)
+    assert len(grown) == 3000 and sum(grown[i] != s for i, s in first.items()) < 200
+    more = shards(3000, 7)
+    assert set(more.values()) == set(range(7)) and all(more[i] in (s, 6) for i, s in grown.items())
+
+
 def test_packed_pieces_give_back_every_document(spark, corpus):
     from tokenizers import Tokenizer
 
     rows, table = corpus
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
+    # Made-up texts with the strings of added tokens, and some that only look like them.
+    odd = ["a <|endoftext|> b", "a<|endoftext|>b<|startoftext|>", "<<|endoftext|>>!", "漢<|endoftext|>字 é<|endoftext|>", "<|ENDOFTEXT|> <|endof", "text|> <|end oftext|>"]
+    rows = rows + list(enumerate(odd, 1000))
+    table = table.select("doc_id", "text").union(spark.createDataFrame(rows[-len(odd):], "doc_id long, text string").coalesce(1))
     found = packing.pack_documents(table).withColumn("crc", packing.ids_crc32("ids")).collect()
     pieces, sequences = {}, {}
     for r in found:

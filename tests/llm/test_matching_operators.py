@@ -8,7 +8,7 @@ import re
 import pytest
 
 from loket.llm import decontamination, near_duplicates, substring_dedup
-from loket.llm.components import smallest_reachable
+from loket.operators.ties import smallest_reachable
 from test_text_operators import BLANKS, LETTERS, lowered
 
 
@@ -140,3 +140,16 @@ def test_passages_end_where_the_closest_earlier_copy_does(spark):
 
 def test_repeats_in_an_empty_table(empty):
     assert substring_dedup.remove_repeats(empty).collect() == []
+
+
+def test_passages_within_one_document_and_columns_of_any_name(spark):
+    pick = random.Random(12)
+    passage = lambda: " ".join("".join(pick.choice("abcdefgh") for _ in range(6)) for _ in range(80))
+    shared, own = passage(), passage()
+    texts = [f"{shared} between {shared}", f"start {shared} end", f"{own} again {own}"]
+    names = ["doc", "lost", "version", "_id", "_version", "_text", "_row", "key", "n"]
+    rows = [(i, *range(len(names)), t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", *(f"{n} long" for n in names), "text string"]))
+    got = sorted(map(tuple, substring_dedup.remove_repeats(docs).drop("removed").collect()))
+    # Only what an earlier document has goes, not what a document repeats of itself.
+    assert got == [rows[0], (*rows[1][:-1], "start  end"), rows[2]]
