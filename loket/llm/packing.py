@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from loket.llm.texts import Block, Hasher, blocks
 
 LENGTH = 4096
+# Bytes of text packed together; larger blocks leave fewer sequences partly filled.
+PACKED_BYTES = 1 << 21
 # Padding tokens that one cut may save: more padding than this is worth a cut.
 SENTENCE_PENALTY = 24
 FORCED_PENALTY = 96
@@ -246,7 +248,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, doc_id: s
         for batch in batches:
             ids_type = batch.schema.field(0).type
             names = batch.column(0).to_pylist()
-            for block in blocks(batch.column(1)):
+            for block in blocks(batch.column(1), PACKED_BYTES):
                 ids, first = tokens.encode(block)
                 ids = np.insert(ids, first[1:], end_token)
                 count = np.diff(first) + 1

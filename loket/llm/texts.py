@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 # Bytes of text handled at once; a longer text is a block of its own. The
 # arrays of a block take about 60 times its size.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = np.uint64(0xD1342543DE82EF95)
