@@ -18,9 +18,10 @@ from loket.functions.labels import local_date
 from loket.functions.pricing import discounted_total, subtotal
 from loket.functions.text import fold_ascii, present, strip
 from loket.operators.common import BROADCAST_ROW_LIMIT, settle
+from loket.operators.edits import overwritten, without
 from loket.operators.ordering import carry_last, first_per_key, rank_within
 from loket.operators.requests import actor_role, form_log, quantity_parts
-from loket.sources.tables import Tables, distinct_requests, distinct_tickets
+from loket.sources.tables import Edit, Tables, distinct_requests, distinct_tickets
 
 MONEY = DecimalType(12, 2)
 
@@ -176,8 +177,8 @@ def order_outcome_daily(outcomes: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("requests"))
 
 
-def update_orders(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Admin payment-status changes in ``seq`` order; returns (outcomes, orders).
+def update_orders(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, Edit]:
+    """Admin payment-status changes in ``seq`` order; returns (outcomes, edit of the orders).
 
     The status after a request is its own non-null value, else the last
     non-null value of an earlier accepted request on the order, else the
@@ -199,16 +200,10 @@ def update_orders(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFra
     )
     final = (
         ok.filter(F.col("new_status").isNotNull())
-        .groupBy(F.col("o_id").alias("f_id"))
-        .agg(F.max_by("new_status", "seq").alias("final_status"))
+        .groupBy(F.col("o_id").alias("id"))
+        .agg(F.max_by("new_status", "seq").alias("payment_status"))
     )
-    orders = db.ticket_orders.join(final, db.ticket_orders["id"] == final["f_id"], "left").select(
-        *[
-            F.coalesce("final_status", "payment_status").alias("payment_status") if c == "payment_status" else F.col(c)
-            for c in db.ticket_orders.columns
-        ]
-    )
-    return out, orders
+    return out, overwritten(db.ticket_orders, final)
 
 
 def first_valid_delete(r: DataFrame, target_ok: F.Column, target_col: str) -> DataFrame:
@@ -224,8 +219,8 @@ def first_valid_delete(r: DataFrame, target_ok: F.Column, target_col: str) -> Da
     return r.join(firsts, r["request_id"] == firsts["f_req"], "left").drop("f_req")
 
 
-def delete_orders(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Delete orders and their tickets; returns (outcomes, orders, tickets)."""
+def delete_orders(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, Edit, Edit]:
+    """Delete orders and their tickets; returns (outcomes, edit of the orders, edit of the tickets)."""
     r = actor_role(form_log(form_posts, "order_delete"), db.accounts)
     o = db.ticket_orders.select(F.col("id").alias("o_id"))
     r = r.join(o, canonical_uuid("target_id") == F.col("o_id"), "left")
@@ -242,6 +237,4 @@ def delete_orders(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFra
         F.when(F.col("reason").isNull(), F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0))
         .cast("bigint").alias("tickets_removed"),
     )
-    orders = db.ticket_orders.join(removed, db.ticket_orders["id"] == removed["gone"], "left_anti")
-    tickets = db.tickets.join(removed, db.tickets["order_id"] == removed["gone"], "left_anti")
-    return out, orders, tickets
+    return out, without(db.ticket_orders, "id", removed), without(db.tickets, "order_id", removed)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from loket.functions.ids import canonical_uuid, uuid_from_hash
 from loket.functions.text import present
 from loket.operators.common import settle, spread_null_key
+from loket.operators.edits import without
 from loket.operators.ordering import first_per_key
 from loket.operators.orders import first_valid_delete
 from loket.operators.relations import seat_holders
 from loket.operators.requests import actor_role, form_log
-from loket.sources.tables import Tables, distinct_tickets
+from loket.sources.tables import Edit, Tables, distinct_tickets
 
 
 def ticket_code(seed: F.Column, salt: int) -> F.Column:
@@ -131,8 +132,8 @@ def finish_new_tickets(db: Tables, new: DataFrame) -> DataFrame:
     return coded.select(*db.tickets.columns)
 
 
-def delete_tickets(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Admin ticket deletes; returns (outcomes, tickets)."""
+def delete_tickets(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, Edit]:
+    """Admin ticket deletes; returns (outcomes, edit of the tickets)."""
     r = actor_role(form_log(form_posts, "ticket_delete"), db.accounts)
     t = distinct_tickets(db.tickets, "seat_id").select(F.col("id").alias("t_id"), F.col("seat_id").alias("t_seat"))
     r = r.join(t, canonical_uuid("target_id") == F.col("t_id"), "left")
@@ -142,4 +143,4 @@ def delete_tickets(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFr
     r = settle(r.withColumn("reason", reason))
     out = r.select("request_id", "seq", "reason", F.when(F.col("reason").isNull(), F.col("t_seat")).alias("seat_freed"))
     gone = r.filter(F.col("reason").isNull()).select(F.col("t_id").alias("gone"))
-    return out, db.tickets.join(gone, db.tickets["id"] == gone["gone"], "left_anti")
+    return out, without(db.tickets, "id", gone)

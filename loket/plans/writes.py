@@ -20,13 +20,13 @@ from loket.operators.common import settle
 from loket.operators.requests import merged_log
 from loket.plans.sql_text import canon_sql, fold_sql, jakarta_date_sql, strip_sql
 from loket.sources.snapshots import Snapshot, open_snapshot, publish, snapshot_tables
-from loket.sources.tables import Tables, read_table, read_tables
+from loket.sources.tables import Edit, Tables, read_table, read_tables
 
 BULK_BUYER = "borong.tiket88"
 
 
 def publish_outcome(spark: SparkSession, start: Snapshot, outcome: str, outcomes: DataFrame,
-                    changed: dict[str, DataFrame], appended: dict[str, DataFrame] | None = None) -> DataFrame:
+                    changed: dict[str, DataFrame | Edit], appended: dict[str, DataFrame] | None = None) -> DataFrame:
     """Publish ``changed`` tables and ``appended`` rows with the outcome table; return the outcomes as written."""
     after = publish(spark, start, {**changed, outcome: outcomes}, appended)
     return spark.read.parquet(*after.locations[outcome])
@@ -248,16 +248,14 @@ def purge_account(spark: SparkSession, path: str, username: str = BULK_BUYER, hi
     """Remove one account and its cascade; publish the changed tables together."""
     db, start = open_tables(spark, path, history)
     who = db.accounts.filter(F.col("username") == username).select("id")
-    summary, new = accounts.purge_account(db, who)
-    changed = {n: getattr(new, n) for n in ("accounts", "ticket_orders", "tickets", "shows")}
+    summary, changed = accounts.purge_account(db, who)
     return publish_outcome(spark, start, "purge_summary", summary, changed)
 
 
 def write_venues(spark: SparkSession, path: str, history: str | None = None) -> DataFrame:
     """Venue creation, edits and deletes with the delete cascade."""
     db, start = open_tables(spark, path, history)
-    out, new = catalog.write_venues(db, _forms(spark, path))
-    changed = {n: getattr(new, n) for n in ("venues", "seats", "shows", "tickets")}
+    out, changed = catalog.venue_changes(db, _forms(spark, path))
     return publish_outcome(spark, start, "venue_outcomes", out, changed)
 
 

@@ -6,7 +6,9 @@ every table. Snapshots are numbered, each one more than the snapshot it builds
 on. Renaming the manifest to ``<base>/_manifest/version=<number>`` is the commit: it is
 one step, and of several jobs that want the same number only the first gets
 it. A job stopped midway leaves the previous snapshot current. Unchanged tables are
-referenced by location instead of being copied.
+referenced by location instead of being copied, and of an edited table only the
+files that hold changed rows are written again: the manifest names the files
+that readers pass over since.
 
 All locations live under the shared folder named by ``spark.checkpoint.dir``
 (the same folder that ``DataFrame.checkpoint`` uses), never a machine-local
@@ -20,18 +22,21 @@ import re
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loket.sources.schemas import ALL_SCHEMAS
-from loket.sources.tables import Tables, table_path
+from loket.sources.tables import Edit, Tables, table_path
 
 MANIFEST = "_manifest"
 # Declared, as a history whose first manifest isn't committed yet has no files to infer it from.
-MANIFEST_ROWS = "table_name string, position int, location string, note string"
+MANIFEST_ROWS = "table_name string, position int, location string, note string, replaced boolean"
+# The most parts and replaced files that a snapshot lists for one table. An edit that would
+# pass it writes the whole table as one new part, so manifests and filters stay small.
+MAX_LISTED = 5_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -101,12 +106,14 @@ class Snapshot:
     """The tables of one point in a history; ``version`` is 0 while they are still the exports.
 
     A table may span several locations: rows appended by later jobs are
-    written beside the earlier parts instead of rewriting them.
+    written beside the earlier parts instead of rewriting them. ``replaced``
+    names the files in them whose rows, changed or not, stand in a later part.
     """
 
     base: str
     version: int
     locations: dict[str, list[str]]
+    replaced: dict[str, list[str]] = field(default_factory=dict)
 
 
 def open_snapshot(spark: SparkSession, source_root: str, history: str | None = None) -> Snapshot:
@@ -122,19 +129,32 @@ def open_snapshot(spark: SparkSession, source_root: str, history: str | None = N
     if newest is None:
         return Snapshot(base, 0, locations)
     current: dict[str, list[str]] = {}
+    replaced: dict[str, list[str]] = {}
     for row in manifest.filter(F.col("version") == newest).orderBy("position").collect():
-        current.setdefault(row["table_name"], []).append(row["location"])
-    return Snapshot(base, newest, locations | current)
+        (replaced if row["replaced"] else current).setdefault(row["table_name"], []).append(row["location"])
+    return Snapshot(base, newest, locations | current, replaced)
 
 
 class SnapshotConflict(RuntimeError):
     """Another job published to the history after this one had read it."""
 
 
+def _touched_files(edit: Edit, limit: int) -> list[str] | None:
+    """Files that hold rows of an edit, or None if there are more than ``limit``.
+
+    Of the table, only what names the rows is read.
+    """
+    keys = edit.keys.toDF("_key")
+    rows = edit.before.select(edit.key.alias("_held"), F.col("_metadata.file_path").alias("_file"))
+    found = rows.join(keys, F.col("_held") == F.col("_key"), "left_semi").select("_file").distinct()
+    files = [row["_file"] for row in found.limit(max(limit, 0) + 1).collect()]
+    return sorted(files) if len(files) <= limit else None
+
+
 def publish(
     spark: SparkSession,
     start: Snapshot,
-    changed: dict[str, DataFrame],
+    changed: dict[str, DataFrame | Edit],
     appended: dict[str, DataFrame] | None = None,
     written: dict[str, list[str]] | None = None,
     partition_by: dict[str, list[str]] | None = None,
@@ -142,7 +162,9 @@ def publish(
 ) -> Snapshot:
     """Write ``changed`` tables into the snapshot after ``start`` and make it current.
 
-    All other tables stay where ``start`` has them. ``appended`` holds only the
+    All other tables stay where ``start`` has them. Of a table given as an
+    :class:`Edit` of the one in ``start``, only the files with rows to change are written
+    again, as one more part. ``appended`` holds only the
     new rows of tables that grow: they are written as one more part beside the
     table's kept locations, so a job that adds a few orders does not rewrite
     all of them. ``written`` names all parts of tables that the caller has
@@ -155,6 +177,7 @@ def publish(
     partition_by = partition_by or {}
     appended = appended or {}
     locations = {name: list(places) for name, places in (start.locations | (written or {})).items()}
+    replaced = dict(start.replaced)
 
     def write(name: str, df: DataFrame) -> str:
         loc = f"{base}/{folder}/{name}"
@@ -164,28 +187,47 @@ def publish(
         writer.parquet(loc)
         return loc
 
+    def change(name: str, table: DataFrame | Edit) -> tuple[list[str], list[str]]:
+        """The table's locations and replaced files after the change."""
+        if not isinstance(table, Edit):
+            return [write(name, table)], []
+        parts, gone = start.locations[name], start.replaced.get(name, [])
+        files = _touched_files(table, MAX_LISTED - len(parts) - len(gone))
+        if files is None:
+            return [write(name, table.after)], []
+        if not files:
+            return parts, gone
+        held = table.before.filter(F.col("_metadata.file_path").isin(files))
+        return [*parts, write(name, table.change(held))], [*gone, *files]
+
     # The tables are independent, so their write jobs run side by side and
     # the cluster is not left idle between one table's last tasks and the next.
-    jobs = {**{(name, False): df for name, df in changed.items()}, **{(name, True): df for name, df in appended.items()}}
-    with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), 8))) as pool:
-        futures = {key: pool.submit(write, key[0] + ("_added" if key[1] else ""), df) for key, df in jobs.items()}
-        for (name, added), fut in futures.items():
-            locations[name] = locations.get(name, []) + [fut.result()] if added else [fut.result()]
-    rows = [(name, i, loc, note) for name, locs in sorted(locations.items()) for i, loc in enumerate(locs)]
+    with ThreadPoolExecutor(max_workers=max(1, min(len(changed) + len(appended), 8))) as pool:
+        changes = {name: pool.submit(change, name, table) for name, table in changed.items()}
+        additions = {name: pool.submit(write, f"{name}_added", df) for name, df in appended.items()}
+        for name, done in changes.items():
+            locations[name], replaced[name] = done.result()
+        for name, done in additions.items():
+            locations[name] = [*locations.get(name, []), done.result()]
+    replaced = {name: files for name, files in replaced.items() if files}
+    rows = [(name, i, place, note, listed is replaced)
+            for listed in (locations, replaced) for name, places in sorted(listed.items()) for i, place in enumerate(places)]
     manifest = spark.createDataFrame(rows, MANIFEST_ROWS)
     if not _commit(spark, manifest, base, version):
         raise SnapshotConflict(f"version {version} was published in {base} after this job had read version {start.version}")
-    return Snapshot(base, version, locations)
+    return Snapshot(base, version, locations, replaced)
 
 
-def read_locations(spark: SparkSession, locations: list[str], table: str | None = None) -> DataFrame:
-    """Read one published table from all its parts, with its declared schema when it has one."""
-    if table in ALL_SCHEMAS:
-        names = ALL_SCHEMAS[table].fieldNames()
-        return spark.read.schema(ALL_SCHEMAS[table]).parquet(*locations).select(*names)
-    return spark.read.parquet(*locations)
+def read_locations(spark: SparkSession, locations: list[str], table: str | None = None, replaced: list[str] | None = None) -> DataFrame:
+    """Read one published table from all its parts but their ``replaced`` files, with its declared schema when it has one."""
+    reader = spark.read.schema(ALL_SCHEMAS[table]) if table in ALL_SCHEMAS else spark.read
+    rows = reader.parquet(*locations)
+    if replaced:
+        # Spark applies this to the list of files, so replaced ones are never opened.
+        rows = rows.filter(~F.col("_metadata.file_path").isin(replaced))
+    return rows.select(*ALL_SCHEMAS[table].fieldNames()) if table in ALL_SCHEMAS else rows
 
 
 def snapshot_tables(spark: SparkSession, snapshot: Snapshot) -> Tables:
     """Typed scans of the ten entity tables as one snapshot has them."""
-    return Tables(**{name: read_locations(spark, snapshot.locations[name], name) for name in Tables.names()})
+    return Tables(**{name: read_locations(spark, snapshot.locations[name], name, snapshot.replaced.get(name)) for name in Tables.names()})

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from loket.sources.schemas import ALL_SCHEMAS
 
@@ -50,6 +51,25 @@ class Tables:
         return {n: getattr(self, n) for n in self.names()}
 
 
+@dataclass(frozen=True)
+class Edit:
+    """A table of which some rows change or go: those whose ``key`` is one of ``keys``.
+
+    ``change`` takes the table, or any part of it, and returns its new rows; all
+    other rows pass through it as they are. A snapshot can so write only the
+    files that hold rows to change. ``keys`` has one column.
+    """
+
+    before: DataFrame
+    key: Column
+    keys: DataFrame
+    change: Callable[[DataFrame], DataFrame]
+
+    @property
+    def after(self) -> DataFrame:
+        return self.change(self.before)
+
+
 def read_tables(spark: SparkSession, root: str) -> Tables:
     """Typed scans of all ten entity exports under ``root``."""
     return Tables(**{n: read_table(spark, root, n) for n in Tables.names()})

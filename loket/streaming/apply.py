@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loket.sources.snapshots import has_note, history_base, open_snapshot, publish, scratch_path, snapshot_tables
-from loket.sources.tables import Tables
+from loket.sources.tables import Edit, Tables
 from loket.streaming.common import read_batches, run_history, run_stream, stream_table, write_batch
 
 # An operator takes the tables and a batch of form requests and returns the
-# per-request outcomes and the tables it changed.
-Operator = Callable[[Tables, DataFrame], tuple[DataFrame, dict[str, DataFrame]]]
+# per-request outcomes and the tables it changed, whole or as edits.
+Operator = Callable[[Tables, DataFrame], tuple[DataFrame, dict[str, DataFrame | Edit]]]
 
 
 def stream_apply(spark: SparkSession, path: str, operator: Operator, actions: tuple[str, ...],

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loket.functions.ids import canonical_uuid
-from loket.sources.snapshots import open_snapshot, publish, scratch_path
+from loket.operators.edits import overwritten
+from loket.sources.snapshots import open_snapshot, publish, scratch_path, snapshot_tables
 from loket.sources.tables import read_tables
 from loket.streaming.common import read_batches, run_history, run_stream, stream_table, write_batch
 
@@ -39,7 +40,7 @@ def order_updates_stream(spark: SparkSession, path: str, run_dir: str | None = N
     run_stream(last, handle, f"{run}/checkpoint", output_mode="update")
     updates = read_batches(spark, f"{run}/updates", "order_id string, seq bigint, payment_status string")
     result = updates.groupBy("order_id").agg(winning).select("order_id", "last.payment_status", "last.seq")
-    new = result.select(F.col("order_id").alias("id"), F.col("payment_status").alias("_status"))
-    changed = db.ticket_orders.join(new, "id", "left").withColumn("payment_status", F.coalesce("_status", "payment_status"))
-    publish(spark, open_snapshot(spark, path, run_history(run)), {"ticket_orders": changed.select(*db.ticket_orders.columns)})
+    start = open_snapshot(spark, path, run_history(run))
+    new = result.select(F.col("order_id").alias("id"), "payment_status")
+    publish(spark, start, {"ticket_orders": overwritten(snapshot_tables(spark, start).ticket_orders, new)})
     return result

@@ -104,7 +104,7 @@ def test_ticket_moves_and_clears(spark):
     assert [r["reason"] for r in rows] == ["seat_not_found", None, None, "forbidden", "not_found"]
     assert (rows[1]["status_after"], rows[1]["seat_after"]) == ("used", None)
     assert (rows[2]["status_after"], rows[2]["seat_after"]) == ("active", uid(1, 9))
-    final = {r["id"]: (r["seat_id"], r["status"]) for r in t.collect()}
+    final = {r["id"]: (r["seat_id"], r["status"]) for r in t.after.collect()}
     assert final[uid(1, 11)] == (None, "used") and final[uid(2, 11)] == (uid(1, 9), "active")
 
 
@@ -181,7 +181,7 @@ def test_seat_held_by_cancelled_ticket_is_not_deleted(spark):
     ])
     out, s = catalog.delete_seats(db, req)
     assert reasons(out) == ["seat_assigned", None, "not_found"]
-    assert s.count() == 2
+    assert s.after.count() == 2
 
 
 def test_venue_delete_cascades(spark):

@@ -7,10 +7,12 @@ import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
 
+from loket.operators.edits import without
 from loket.plans import writes
 from loket.sources.snapshots import SnapshotConflict, open_snapshot, publish, read_locations, snapshot_tables
-from loket.sources.tables import read_table
+from loket.sources.tables import read_table, read_tables
 from builders import forms
 
 
@@ -114,3 +116,69 @@ def test_of_writers_at_the_same_time_one_wins(spark, small, tmp_path):
     now = open_snapshot(spark, root, "site")
     assert len(won) == 1 and now.version == 1
     assert snapshot_tables(spark, now).artists.count() == won[0]
+
+
+def spread_site(spark, src: str, path: str, files: int) -> str:
+    """The tables with orders and tickets in many files, as a large export has them, each id in one of them."""
+    for name, rows in read_tables(spark, src).as_dict().items():
+        if name in ("ticket_orders", "tickets"):
+            rows = rows.repartition(files, "id")
+        rows.write.parquet(f"{path}/{name}.parquet")
+    return path
+
+
+def part_files(place: str) -> set[str]:
+    return {f"file:{place}/{f}" for f in os.listdir(place) if f.startswith("part-")}
+
+
+def test_edits_write_only_files_with_changed_rows(spark, small, tmp_path):
+    root = spread_site(spark, small, str(tmp_path / "data"), 40)
+    db = read_tables(spark, root)
+    orders = db.ticket_orders.join(db.tickets.selectExpr("order_id AS id"), "id", "left_semi").orderBy("id").limit(4).collect()
+    admin = db.accounts.filter("role = 'admin'").first()["id"]
+    # Made-up requests: two orders are marked, then one of them and another go.
+    status = "paid" if orders[0]["payment_status"] != "paid" else "cancelled"
+    update = [{"seq": i, "action": "order_update", "actor": admin, "target": o["id"], "form": {"payment_status": status}} for i, o in enumerate(orders[:2])]
+    delete = [{"seq": i, "action": "order_delete", "actor": admin, "target": o["id"]} for i, o in enumerate(orders[1:3], 5)]
+    forms(spark, update + delete).write.parquet(f"{root}/form_posts.parquet")
+    want_orders = {r["id"]: r.asDict() for r in db.ticket_orders.collect()}
+    want_tickets = sorted(db.tickets.filter(~F.col("order_id").isin([o["id"] for o in orders[1:3]])).collect(), key=str)
+
+    writes.update_orders(spark, root, history="site")
+    now = open_snapshot(spark, root, "site")
+    assert 1 <= len(now.replaced["ticket_orders"]) <= 2 and set(now.replaced["ticket_orders"]) <= part_files(f"{root}/ticket_orders.parquet")
+    written = spark.read.parquet(now.locations["ticket_orders"][-1]).count()
+    assert written == spark.read.parquet(*now.replaced["ticket_orders"]).count() < len(want_orders) / 5
+    for order in orders[:2]:
+        want_orders[order["id"]]["payment_status"] = status
+    assert {r["id"]: r.asDict() for r in snapshot_tables(spark, now).ticket_orders.collect()} == want_orders
+
+    writes.delete_orders(spark, root, history="site")
+    after = open_snapshot(spark, root, "site")
+    for order in orders[1:3]:
+        del want_orders[order["id"]]
+    assert {r["id"]: r.asDict() for r in snapshot_tables(spark, after).ticket_orders.collect()} == want_orders
+    assert sorted(snapshot_tables(spark, after).tickets.collect(), key=str) == want_tickets
+    assert after.locations["ticket_orders"][:2] == now.locations["ticket_orders"] and len(after.replaced["tickets"]) < 40
+    # Both orders are gone, so the same requests change nothing and write nothing.
+    writes.delete_orders(spark, root, history="site")
+    last = open_snapshot(spark, root, "site")
+    assert (last.locations["tickets"], last.replaced) == (after.locations["tickets"], after.replaced)
+
+
+def test_replaced_files_are_not_opened(spark, small, tmp_path):
+    root = spread_site(spark, small, str(tmp_path / "data"), 8)
+    files = sorted(part_files(f"{root}/ticket_orders.parquet"))
+    rows = read_locations(spark, [f"{root}/ticket_orders.parquet"], "ticket_orders", files[1:])
+    os.remove(files[1].removeprefix("file:"))
+    assert rows.count() == spark.read.parquet(files[0]).count()
+
+
+def test_an_edit_of_too_many_files_writes_one_new_part(spark, small, tmp_path, monkeypatch):
+    root = spread_site(spark, small, str(tmp_path / "data"), 8)
+    monkeypatch.setattr("loket.sources.snapshots.MAX_LISTED", 4)
+    start = open_snapshot(spark, root, "site")
+    orders = snapshot_tables(spark, start).ticket_orders
+    now = publish(spark, start, {"ticket_orders": without(orders, "id", orders.filter("payment_status = 'paid'").select("id"))})
+    assert len(now.locations["ticket_orders"]) == 1 and not now.replaced
+    assert snapshot_tables(spark, now).ticket_orders.count() == orders.filter("payment_status IS DISTINCT FROM 'paid'").count()

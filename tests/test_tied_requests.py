@@ -46,7 +46,7 @@ def test_random_ticket_moves_match_serial(spark):
     out, final = updates.update_tickets(db, forms(spark, reqs))
     got = {r["request_id"]: (r["reason"], r["seat_after"]) for r in out.collect()}
     assert got == serial_ticket_moves(holding, reqs)
-    seats_now = [r["seat_id"] for r in final.collect() if r["seat_id"] is not None]
+    seats_now = [r["seat_id"] for r in final.after.collect() if r["seat_id"] is not None]
     assert len(seats_now) == len(set(seats_now))
 
 
