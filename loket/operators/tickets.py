@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loket.functions.ids import canonical_uuid, uuid_from_hash
@@ -54,6 +54,36 @@ def issue_tickets(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFra
     return judge_ticket_requests(db, form_log(form_posts, "ticket_create"))
 
 
+def look_up_ticket_form(db: Tables, r: DataFrame, order_id: Column) -> DataFrame:
+    """Adds the order ``order_id`` with its show, and the category and seat that ticket forms name."""
+    shows = db.shows.select(F.col("id").alias("sh_id"), F.col("organizer_id").alias("sh_org"),
+                            F.col("venue_id").alias("sh_venue"))
+    orders = db.ticket_orders.select(F.col("id").alias("o_id"), F.col("show_id").alias("o_show"))
+    orders = orders.join(shows, orders["o_show"] == shows["sh_id"], "left")
+    cats = db.ticket_categories.select(F.col("id").alias("c_id"), F.col("show_id").alias("c_show"))
+    seats = db.seats.select(F.col("id").alias("s_id"), F.col("venue_id").alias("s_venue"))
+    return (
+        r.withColumn("seat_given", present("form.seat_id"))
+        .join(orders, order_id == F.col("o_id"), "left")
+        .join(cats, canonical_uuid("form.category_id") == F.col("c_id"), "left")
+        .join(seats, spread_null_key(canonical_uuid("form.seat_id"), F.col("request_id")) == F.col("s_id"), "left")
+    )
+
+
+def creation_rule(seat_bad: Column) -> Column:
+    """Why a ticket can't be made, by the columns that :func:`look_up_ticket_form` adds and whether its seat is out of the question."""
+    role = F.col("actor_role")
+    not_owner = (role == "organizer") & ~F.coalesce(F.col("sh_org") == F.col("actor_id"), F.lit(False))
+    return (
+        F.when(~role.isin("organizer", "admin"), "forbidden")
+        .when(~present("form.order_id") | ~present("form.category_id"), "required")
+        .when(F.col("o_id").isNull() | not_owner, "order_not_found")
+        .when(F.col("c_id").isNull() | ~F.coalesce(F.col("c_show") == F.col("o_show"), F.lit(False)),
+              "category_not_found")
+        .when(seat_bad, "seat_not_found")
+    )
+
+
 def judge_ticket_requests(db: Tables, requests: DataFrame, extra_held: DataFrame | None = None,
                           order: str = "seq") -> tuple[DataFrame, DataFrame]:
     """Outcomes and new ticket rows for distinct ticket-creation requests.
@@ -68,39 +98,17 @@ def judge_ticket_requests(db: Tables, requests: DataFrame, extra_held: DataFrame
     per-seat ``min`` that aggregates before its shuffle); requests without a
     seat never compete, so the NULL seat is not a key at all.
     """
-    r = actor_role(requests, db.accounts)
-    shows = db.shows.select(F.col("id").alias("sh_id"), F.col("organizer_id").alias("sh_org"),
-                            F.col("venue_id").alias("sh_venue"))
-    orders = db.ticket_orders.select(F.col("id").alias("o_id"), F.col("show_id").alias("o_show"))
-    orders = orders.join(shows, orders["o_show"] == shows["sh_id"], "left")
-    cats = db.ticket_categories.select(F.col("id").alias("c_id"), F.col("show_id").alias("c_show"))
-    seats = db.seats.select(F.col("id").alias("s_id"), F.col("venue_id").alias("s_venue"))
     held = seat_holders(db).select(F.col("seat_id").alias("h_id"))
     if extra_held is not None:
         held = held.unionByName(extra_held.select(F.col("seat_id").alias("h_id"))).distinct()
-    r = (
-        r.withColumn("seat_given", present("form.seat_id"))
-        .join(orders, canonical_uuid("form.order_id") == F.col("o_id"), "left")
-        .join(cats, canonical_uuid("form.category_id") == F.col("c_id"), "left")
-        .join(seats, spread_null_key(canonical_uuid("form.seat_id"), F.col("request_id")) == F.col("s_id"), "left")
-        .join(held, spread_null_key(F.col("s_id"), F.col("request_id")) == F.col("h_id"), "left")
-    )
-    role = F.col("actor_role")
-    not_owner = (role == "organizer") & ~F.coalesce(F.col("sh_org") == F.col("actor_id"), F.lit(False))
+    r = look_up_ticket_form(db, actor_role(requests, db.accounts), canonical_uuid("form.order_id"))
+    r = r.join(held, spread_null_key(F.col("s_id"), F.col("request_id")) == F.col("h_id"), "left")
     seat_bad = F.col("seat_given") & (
         F.col("s_id").isNull()
         | F.col("h_id").isNotNull()
         | ~F.coalesce(F.col("s_venue") == F.col("sh_venue"), F.lit(False))
     )
-    pre = (
-        F.when(~role.isin("organizer", "admin"), "forbidden")
-        .when(~present("form.order_id") | ~present("form.category_id"), "required")
-        .when(F.col("o_id").isNull() | not_owner, "order_not_found")
-        .when(F.col("c_id").isNull() | ~F.coalesce(F.col("c_show") == F.col("o_show"), F.lit(False)),
-              "category_not_found")
-        .when(seat_bad, "seat_not_found")
-    )
-    r = r.withColumn("pre", pre)
+    r = r.withColumn("pre", creation_rule(seat_bad))
     claims = r.filter(F.col("pre").isNull() & F.col("seat_given")).select(
         "request_id", F.struct(F.col(order), F.col("seq")).alias("_first_by"), "s_id"
     )

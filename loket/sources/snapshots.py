@@ -195,10 +195,11 @@ def publish(
         files = _touched_files(table, MAX_LISTED - len(parts) - len(gone))
         if files is None:
             return [write(name, table.after)], []
-        if not files:
-            return parts, gone
-        held = table.before.filter(F.col("_metadata.file_path").isin(files))
-        return [*parts, write(name, table.change(held))], [*gone, *files]
+        new = [] if table.added is None else [write(f"{name}_added", table.added)]
+        if files:
+            held = table.before.filter(F.col("_metadata.file_path").isin(files))
+            new.append(write(name, table.change(held)))
+        return [*parts, *new], [*gone, *files]
 
     # The tables are independent, so their write jobs run side by side and
     # the cluster is not left idle between one table's last tasks and the next.

@@ -57,17 +57,19 @@ class Edit:
 
     ``change`` takes the table, or any part of it, and returns its new rows; all
     other rows pass through it as they are. A snapshot can so write only the
-    files that hold rows to change. ``keys`` has one column.
+    files that hold rows to change. ``keys`` has one column. ``added`` are new rows.
     """
 
     before: DataFrame
     key: Column
     keys: DataFrame
     change: Callable[[DataFrame], DataFrame]
+    added: DataFrame | None = None
 
     @property
     def after(self) -> DataFrame:
-        return self.change(self.before)
+        rows = self.change(self.before)
+        return rows if self.added is None else rows.unionByName(self.added)
 
 
 def read_tables(spark: SparkSession, root: str) -> Tables:

@@ -27,16 +27,17 @@ Operator = Callable[[Tables, DataFrame], tuple[DataFrame, dict[str, DataFrame |
 
 def stream_apply(spark: SparkSession, path: str, operator: Operator, actions: tuple[str, ...],
                  run_dir: str | None = None, source_root: str | None = None,
-                 files_per_batch: int | None = None, history: str | None = None) -> DataFrame:
-    """Run ``operator`` over the form requests of ``actions`` as a stream; return all outcomes so far.
+                 files_per_batch: int | None = None, history: str | None = None, log: str = "form_posts",
+                 outcome_schema: str = "request_id string, seq bigint, reason string") -> DataFrame:
+    """Run ``operator`` over the requests of ``actions`` in ``log`` as a stream; return all outcomes so far.
 
-    ``path`` holds the exports; every micro-batch publishes a new snapshot to
+    ``outcome_schema`` is what the operator returns for each request. ``path`` holds the exports; every micro-batch publishes a new snapshot to
     ``history``, by default to one that belongs to the run.
     """
     run = run_dir or scratch_path(spark, "apply-stream")
     history = history or run_history(run)
     src = (
-        stream_table(spark, source_root or path, "form_posts", files_per_batch)
+        stream_table(spark, source_root or path, log, files_per_batch)
         .filter(F.col("action").isin(*actions))
         .dropDuplicates(["request_id"])
     )
@@ -51,4 +52,4 @@ def stream_apply(spark: SparkSession, path: str, operator: Operator, actions: tu
         publish(spark, start, changed, note=note)
 
     run_stream(src, handle, f"{run}/checkpoint")
-    return read_batches(spark, f"{run}/outcomes", "request_id string, seq bigint, reason string").drop("batch")
+    return read_batches(spark, f"{run}/outcomes", outcome_schema).drop("batch")

@@ -5,23 +5,31 @@ from __future__ import annotations
 import os
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from loket.operators.ticket_desk import ACTIONS
+from loket.plans.streams import stream_desk_tickets
 from loket.plans.writes import (STREAM_HOURLY_REQUESTS_SQL, STREAM_ISSUE_TICKETS_SQL, STREAM_ORDER_UPDATES_SQL,
                                 STREAM_PLACE_ORDERS_SQL)
 from loket.sources.snapshots import open_snapshot, snapshot_tables
-from loket.sources.tables import read_table
+from loket.sources.tables import Tables, read_table
 from loket.streaming.common import run_history, state_folders
 from loket.streaming.hourly import hourly_requests_stream
 from loket.streaming.order_updates import order_updates_stream
 from loket.streaming.orders_stream import place_orders_stream
 from loket.streaming.tickets_stream import issue_tickets_stream
+from history_model import Site
 from oracle import diff, duck, rows_of_duck, rows_of_spark
+from test_history import crowded_site
 
 
 def split_by_landing(src: str, dst: str, table: str, parts: int) -> list[str]:
     """Cut one log into files in landing order (file k lands after file k-1)."""
-    t = pq.read_table(os.path.join(src, f"{table}.parquet")).sort_by([("logged_at", "ascending"), ("seq", "ascending")])
+    t = pq.read_table(os.path.join(src, f"{table}.parquet"))
+    times = pa.timestamp("us", "UTC")
+    t = t.cast(pa.schema([f.with_type(times) if pa.types.is_timestamp(f.type) else f for f in t.schema])).sort_by([("logged_at", "ascending"), ("seq", "ascending")])
     n = t.num_rows
     paths = []
     for k in range(parts):
@@ -122,3 +130,35 @@ def test_stream_apply_equals_batch(spark, small, tmp_path):
                        source_root=str(logs), files_per_batch=1)
     want, _, _ = delete_artists(read_tables(spark, small), read_table(spark, small, "form_posts"))
     assert rows_of_spark(got) == rows_of_spark(want.select("request_id", "seq", "reason"))
+
+
+def test_desk_tickets_across_batches_and_a_restart_equal_serial(spark, tmp_path):
+    """Made-up requests that fight for twelve seats, some of them delivered twice."""
+    site = crowded_site(spark, str(tmp_path / "site"), 11)
+    root, logs = tmp_path / "desk", tmp_path / "logs"
+    root.mkdir()
+    logs.mkdir()
+    for name in Tables.names():
+        (root / f"{name}.parquet").symlink_to(f"{site}/{name}.parquet")
+    posts = read_table(spark, site, "form_posts").unionByName(read_table(spark, site, "desk_posts")).filter(F.col("action").isin(*ACTIONS))
+    posts.coalesce(1).write.parquet(f"{root}/desk_posts.parquet")
+    for name in ("order_posts", "form_posts"):
+        read_table(spark, site, name).limit(0).write.parquet(f"{root}/{name}.parquet")
+    files = split_by_landing(str(root), str(logs), "desk_posts", 4)
+    files[2] = (files[2][0], pa.concat_tables([files[2][1], files[0][1].slice(0, 9)]))
+    run = str(tmp_path / "run")
+    land(files[:2], logs)
+    stream_desk_tickets(spark, str(root), run, str(logs), files_per_batch=1)
+    land(files[2:], logs)
+    got = stream_desk_tickets(spark, str(root), run, str(logs), files_per_batch=1).collect()
+
+    serial = Site(str(root))
+    assert len(got) == len(serial.outcomes)
+    wrong = [(r, serial.outcomes[r["request_id"]]) for r in got if (r["seq"], r["action"], r["reason"]) != serial.outcomes[r["request_id"]][:3]]
+    assert not wrong, (len(wrong), wrong[:5])
+    now = open_snapshot(spark, str(root), run_history(run))
+    assert now.version == 4
+    rows = snapshot_tables(spark, now).tickets.collect()
+    assert {r["id"]: (r["order_id"], r["category_id"], r["seat_id"], r["status"]) for r in rows} == {
+        i: (t["order_id"], t["category_id"], t["seat_id"], t["status"]) for i, t in serial.t["tickets"].items()}
+    assert len({r["code"] for r in rows}) == len(rows)
