@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loket.operators import listings, requests, trends
+from loket.operators import listings, order_money, requests, trends
 from loket.plans.sql_text import canon_sql, jakarta_date_sql
 from loket.sources.tables import read_table, read_tables
 
@@ -55,6 +55,17 @@ def shows_bought_together(spark: SparkSession, path: str) -> DataFrame:
     return trends.shows_bought_together(read_table(spark, path, "ticket_orders"))
 
 
+def revenue_by_category(spark: SparkSession, path: str) -> DataFrame:
+    """Paid revenue per ticket category, each order's total divided among its tickets to the cent."""
+    return order_money.revenue_by_category(read_tables(spark, path))
+
+
+def order_status_history(spark: SparkSession, path: str) -> DataFrame:
+    """Which payment status every order had from when to when."""
+    forms = read_table(spark, path, "form_posts").unionByName(read_table(spark, path, "desk_posts"))
+    return order_money.order_status_history(read_tables(spark, path), forms)
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 
 BOOKING_CURVE_SQL = f"""
@@ -145,3 +156,31 @@ o AS (SELECT p.*, shared_buyers / (n.buyers + m.buyers - shared_buyers) AS overl
 r AS (SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY overlap DESC, shared_buyers DESC, other_show_id)::INT AS rank FROM o)
 SELECT show_id, rank, other_show_id, shared_buyers, overlap FROM r WHERE rank <= 10
 """
+
+REVENUE_BY_CATEGORY_SQL = """
+WITH o AS (SELECT id, CAST(coalesce(total_amount, 0) * 100 AS HUGEINT) AS total FROM ticket_orders WHERE payment_status = 'paid'),
+t AS (SELECT DISTINCT t.id, t.order_id, t.category_id, CAST(greatest(coalesce(c.price, 0), 0) * 100 AS HUGEINT) AS price
+      FROM tickets t JOIN ticket_categories c ON c.id = t.category_id),
+j AS (SELECT o.id AS order_id, o.total, t.id, t.category_id, t.price, sum(t.price) OVER w AS prices, count(t.id) OVER w AS n
+      FROM o LEFT JOIN t ON t.order_id = o.id WINDOW w AS (PARTITION BY o.id)),
+s AS (SELECT *, total * CASE WHEN prices > 0 THEN price ELSE 1 END AS part, CAST(CASE WHEN prices > 0 THEN prices ELSE greatest(n, 1) END AS HUGEINT) AS whole FROM j),
+f AS (SELECT *, (part - ((part % whole) + whole) % whole) // whole AS share FROM s),
+c AS (SELECT *, share + CASE WHEN row_number() OVER (PARTITION BY order_id ORDER BY id) <= total - sum(share) OVER (PARTITION BY order_id)
+                        THEN 1 ELSE 0 END AS cents FROM f)
+SELECT coalesce(category_id, '') AS category_id, count(DISTINCT order_id) AS orders, count(id) AS tickets,
+       CAST(CAST(sum(cents) AS DECIMAL(24,0)) * 0.01 AS DECIMAL(22,2)) AS revenue
+FROM c GROUP BY 1
+"""
+
+ORDER_STATUS_HISTORY_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM (FROM form_posts UNION ALL FROM desk_posts) WHERE action IN ('order_update', 'order_delete')),
+e AS (SELECT o.id AS order_id, r.seq, r.ts, r.action = 'order_delete' AS ends, r.form.payment_status AS status
+      FROM r JOIN accounts a ON a.id = r.actor_id AND a.role = 'admin' JOIN ticket_orders o ON o.id = {canon_sql('r.target_id')}
+      WHERE r.action = 'order_delete' OR r.form.payment_status IS NOT NULL
+      UNION ALL SELECT id, -1, NULL, false, payment_status FROM ticket_orders),
+d AS (SELECT order_id, min(seq) AS gone FROM e WHERE ends GROUP BY 1),
+k AS (SELECT e.*, lag(status) OVER (PARTITION BY e.order_id ORDER BY seq) AS before FROM e LEFT JOIN d USING (order_id) WHERE gone IS NULL OR seq <= gone),
+v AS (SELECT order_id, row_number() OVER w AS version, status, ts, lead(ts) OVER w AS until, ends
+      FROM k WHERE ends OR seq = -1 OR status IS DISTINCT FROM before WINDOW w AS (PARTITION BY order_id ORDER BY seq))
+SELECT order_id, CAST(version AS INT) AS version, status AS payment_status, ts AS valid_from, until AS valid_to FROM v WHERE NOT ends
+"""

@@ -26,6 +26,7 @@ CASES = {
         (trends, trends, [(n, n.upper() + "_SQL") for n in [
             "booking_curve", "customer_cohorts", "peak_demand", "fulfilment_gaps", "free_seat_blocks",
             "promotion_display_fields", "ticket_display_fields", "scoped_lookups", "shows_bought_together",
+            "revenue_by_category", "order_status_history",
         ]]),
         (writes, writes, [(n, n.upper() + "_SQL") for n in [
             "load_snapshot", "ingest_request_logs", "place_orders", "order_outcome_daily", "update_orders",

@@ -182,3 +182,17 @@ def test_an_edit_of_too_many_files_writes_one_new_part(spark, small, tmp_path, m
     now = publish(spark, start, {"ticket_orders": without(orders, "id", orders.filter("payment_status = 'paid'").select("id"))})
     assert len(now.locations["ticket_orders"]) == 1 and not now.replaced
     assert snapshot_tables(spark, now).ticket_orders.count() == orders.filter("payment_status IS DISTINCT FROM 'paid'").count()
+
+
+def test_a_purge_removes_what_belongs_to_the_account_and_nothing_else(spark, small):
+    db = read_tables(spark, small)
+    who = db.accounts.filter(F.col("username") == writes.BULK_BUYER).select("id")
+    theirs = db.ticket_orders.join(who.toDF("customer_id"), "customer_id", "left_semi").select(F.col("id").alias("order_id"))
+    writes.purge_account(spark, small, history="purged")
+    after = snapshot_tables(spark, open_snapshot(spark, small, "purged"))
+    want = {"accounts": db.accounts.join(who, "id", "left_anti"), "ticket_orders": db.ticket_orders.join(theirs.toDF("id"), "id", "left_anti"),
+            "tickets": db.tickets.join(theirs, "order_id", "left_anti"), "shows": db.shows}
+    assert not theirs.isEmpty()
+    for name, rows in want.items():
+        got, rows = getattr(after, name), rows.select(*getattr(db, name).columns)
+        assert got.exceptAll(rows).isEmpty() and rows.exceptAll(got).isEmpty(), name
