@@ -17,91 +17,65 @@ from loket.functions.ids import canonical_uuid, uuid_from_hash
 from loket.functions.labels import local_date
 from loket.functions.pricing import discounted_total, subtotal
 from loket.functions.text import fold_ascii, present, strip
-from loket.operators.common import BROADCAST_ROW_LIMIT, settle
+from loket.operators.common import settle
 from loket.operators.edits import overwritten, without
-from loket.operators.ordering import carry_last, first_per_key, rank_within
+from loket.operators.ordering import carry_last, first_per_key
+from loket.operators.redemption import redeem, stored_offers
 from loket.operators.requests import actor_role, form_log, quantity_parts
 from loket.sources.tables import Edit, Tables, distinct_requests, distinct_tickets
 
 MONEY = DecimalType(12, 2)
 
 
-def promotion_keys(promotions: DataFrame) -> DataFrame:
-    """Promotions keyed by ASCII-folded code, refusing a table where two codes fold alike.
-
-    Codes are stored upper-cased and unique, so folding keeps them apart; if it
-    did not, "the first promotion with room" would need a serial scan per code.
-    """
-    keyed = promotions.select(
-        F.col("id").alias("p_id"), fold_ascii("promo_code").alias("p_key"), F.col("promo_code").alias("p_code"),
-        "discount_type", "discount_value", "start_date", "end_date", "usage_limit", "usage_count",
-    )
-    # One pass gives both the largest number of codes sharing a folded key and
-    # the table's size, which decides whether it may be broadcast.
-    stats = keyed.groupBy("p_key").count().agg(F.max("count").alias("most"), F.sum("count").alias("rows")).first()
-    if (stats["most"] or 0) > 1:
-        raise ValueError("promotion codes collide when ASCII case is ignored")
-    return F.broadcast(keyed) if (stats["rows"] or 0) <= BROADCAST_ROW_LIMIT else keyed
-
-
 def judge_order_requests(db: Tables, requests: DataFrame) -> DataFrame:
-    """Every rule of order placement except the usage limit, per distinct request.
+    """Every rule of order placement that reads no promotion, per distinct request.
 
     Adds ``pre_reason`` (first failing rule before the promotion check, or
-    NULL), the category (``c_id``, ``c_show``, ``price``), the parsed ``qty``,
-    the stripped ``code`` and the matching promotion columns, and
-    ``promo_ok`` (the code is empty, or it names a promotion valid on that
-    Jakarta day). Requests that pass and name a valid promotion then compete
-    for its remaining uses.
+    NULL), the category (``c_id``, ``c_show``, ``price``), the parsed ``qty``, the
+    ``subtotal`` and the ``code_key``. Requests that pass and give a code then
+    compete for the promotions with that code.
     """
     r = read_order_form(actor_role(requests, db.accounts))
     cats = db.ticket_categories.select(F.col("id").alias("c_id"), F.col("show_id").alias("c_show"), "price")
-    r = r.join(cats, canonical_uuid("category_id") == F.col("c_id"), "left")
-    r = r.join(promotion_keys(db.promotions), F.col("code_given") & (fold_ascii("code") == F.col("p_key")), "left")
-    return apply_order_rules(r)
+    return apply_order_rules(r.join(cats, canonical_uuid("category_id") == F.col("c_id"), "left"))
 
 
 def read_order_form(requests: DataFrame) -> DataFrame:
-    """Adds the parsed ``qty``, whether it is ``well`` formed, the stripped ``code``, ``code_given`` and the Jakarta ``day``."""
+    """Adds the parsed ``qty``, whether it is ``well`` formed, the ``code_key`` (NULL without a code) and the Jakarta ``day``."""
     well, qty = quantity_parts(F.col("quantity"))
-    r = requests.withColumn("qty", qty).withColumn("well", well).withColumn("code", strip("promo_code")).withColumn("day", local_date("ts"))
-    return r.withColumn("code_given", F.coalesce(F.col("code") != "", F.lit(False)))
+    code = F.nullif(strip("promo_code"), F.lit(""))
+    return requests.withColumn("qty", qty).withColumn("well", well).withColumn("code_key", fold_ascii(code)).withColumn("day", local_date("ts"))
 
 
 def apply_order_rules(r: DataFrame) -> DataFrame:
-    """The rules of :func:`judge_order_requests`, once requests have their category and promotion."""
+    """The rules of :func:`judge_order_requests`, once requests have their category."""
     pre = (
         F.when(F.col("actor_role") != "customer", "forbidden")
         .when(~present("category_id") | ~F.col("well"), "bad_input")
         .when(F.col("qty").isNull() | ~F.col("qty").between(1, 10), "quantity_range")
         .when(F.col("c_id").isNull(), "not_found")
     )
-    date_ok = F.col("p_id").isNotNull() & (F.col("start_date") <= F.col("day")) & (F.col("day") <= F.col("end_date"))
-    promo_ok = ~F.col("code_given") | date_ok
-    r = price_order(r.withColumn("use_promo", F.col("code_given") & date_ok))
-    # The last rule: amounts of over ten digits can't be stored.
-    pre = pre.when(promo_ok & F.col("order_total").isNull(), "total_too_large")
-    return r.withColumn("pre_reason", pre).withColumn("promo_ok", promo_ok)
+    return r.withColumn("pre_reason", pre).withColumn("subtotal", F.when(F.col("pre_reason").isNull(), subtotal(F.col("price"), F.col("qty"))))
 
 
-def price_order(df: DataFrame) -> DataFrame:
-    """Adds ``order_total`` for a request with its category, quantity and, if ``use_promo``, promotion."""
-    sub = subtotal(F.col("price"), F.col("qty"))
-    dtype = F.when(F.col("use_promo"), F.col("discount_type"))
-    return df.withColumn("order_total", discounted_total(sub, dtype, F.col("discount_value")).try_cast(MONEY))
+def competing(judged: DataFrame) -> DataFrame:
+    """The requests that pass all other rules and give a code."""
+    return judged.filter(F.col("pre_reason").isNull() & F.col("code_key").isNotNull())
 
 
-def finish_order_outcomes(judged: DataFrame, within_limit: F.Column) -> DataFrame:
-    """Final reason, promotion and total once ``within_limit`` says which uses fit."""
-    accepted_promo = F.col("pre_reason").isNull() & F.col("code_given") & F.col("promo_ok") & within_limit
+def finish_order_outcomes(judged: DataFrame, redeemed: DataFrame) -> DataFrame:
+    """Final reason, promotion and total once it is known which promotion serves which request."""
+    total = discounted_total(F.col("subtotal"), F.col("discount_type"), F.col("discount_value")).try_cast(MONEY)
     reason = (
         F.when(F.col("pre_reason").isNotNull(), F.col("pre_reason"))
-        .when(F.col("code_given") & ~accepted_promo, F.lit("promo_unavailable"))
+        .when(F.col("code_key").isNotNull() & F.col("p_id").isNull(), F.lit("promo_unavailable"))
+        # The last rule: amounts of over ten digits can't be stored.
+        .when(F.col("order_total").isNull(), "total_too_large")
     )
     ok = F.col("reason").isNull()
-    return judged.withColumn("reason", reason).select(
+    return judged.join(redeemed, "request_id", "left").withColumn("order_total", total).withColumn("reason", reason).select(
         "request_id", "seq", "ts", "actor_id", "reason", F.col("c_id").alias("category_id"), "c_show", "qty",
-        F.when(ok & F.col("code_given"), F.col("p_id")).alias("promotion_id"),
+        F.when(ok, F.col("p_id")).alias("promotion_id"),
         F.when(ok, F.col("order_total")).alias("order_total"),
     )
 
@@ -118,19 +92,12 @@ class OrderPlacement:
 def place_orders(db: Tables, order_posts: DataFrame) -> OrderPlacement:
     """Validate, price and accept order requests in ``seq`` order under usage limits.
 
-    A request that passes every other rule and names a promotion valid on its
-    day is accepted when fewer than ``usage_limit - usage_count`` earlier such
-    requests took the promotion: its rank among them, computed without
-    gathering the promotion's requests in one task, decides.
+    A request that passes every other rule and gives a code is accepted when one
+    of the promotions with that code is valid on its day and has uses left after
+    all earlier requests (see :mod:`loket.operators.redemption`).
     """
     judged = settle(judge_order_requests(db, distinct_requests(order_posts)))
-    competing = judged.filter(F.col("pre_reason").isNull() & F.col("code_given") & F.col("promo_ok"))
-    ranks = rank_within(competing.select("request_id", "seq", "p_id"), "p_id", "seq", "use_rank").select(
-        F.col("request_id").alias("rk_id"), "use_rank"
-    )
-    judged = judged.join(ranks, judged["request_id"] == ranks["rk_id"], "left")
-    within = F.coalesce(F.col("use_rank") <= (F.col("usage_limit") - F.col("usage_count")), F.lit(False))
-    outcomes = settle(finish_order_outcomes(judged, within))
+    outcomes = settle(finish_order_outcomes(judged, redeem(competing(judged), stored_offers(db.promotions))))
     new_orders = order_rows(outcomes)
     promos = count_uses(db.promotions, new_orders)
     return OrderPlacement(

@@ -22,9 +22,10 @@ from loket.functions.text import clean, fold_ascii, present, strip
 from loket.operators import accounts, catalog, orders
 from loket.operators.category_updates import category_keys
 from loket.operators.common import settle, spread_null_key
-from loket.operators.ordering import carry_last, rank_within
+from loket.operators.ordering import carry_last
+from loket.operators.redemption import redeem, stored_offers
 from loket.operators.requests import actor_role, merged_log
-from loket.operators.ties import AccountNames, CategoryQuotas, Seating, UniqueKeys, replay_tied, stored_events
+from loket.operators.ties import AccountNames, CategoryQuotas, Seating, UniqueKeys, replay_tied, smallest_reachable, stored_events
 from loket.operators.tickets import finish_new_tickets
 from loket.operators.updates import apply_last, seat_key
 from loket.sources.tables import Tables, distinct_tickets
@@ -217,9 +218,6 @@ def _judge_seats_and_tickets(log: DataFrame, db: Tables, categories: DataFrame,
     return _decide(r, events, Seating)
 
 
-PROMOTION = ["p_id", "discount_type", "discount_value", "start_date", "end_date", "usage_limit"]
-
-
 def _judge_orders(log: DataFrame, db: Tables, categories: DataFrame, gone_categories: DataFrame, promotions: DataFrame) -> DataFrame:
     """Order requests at the prices, shows, codes and limits of their moment."""
     ok = F.col("reason").isNull()
@@ -230,29 +228,20 @@ def _judge_orders(log: DataFrame, db: Tables, categories: DataFrame, gone_catego
     r = orders.read_order_form(log.filter(_action() == "order_create")).join(cats, (canonical_uuid("category_id") == F.col("c_id")) & _before("gone_at"), "left")
     r = _state_at(r, F.col("c_id"), priced, "edited").withColumn("c_show", F.coalesce("edited.show", "old_show")).withColumn(
         "price", F.coalesce("edited.price", "old_price"))
-    # Every change of a code: who has it from then on, or that it is free.
-    row = dict(zip(PROMOTION, [F.col("row_id"), *[v for v, n in zip(catalog.promotion_values(), catalog.PROMOTION_FIELDS) if n != "promo_code"]]))
-    taken = promotions.filter(ok & (_verb() != "delete")).select(
-        fold_ascii("code").alias("key"), "seq", F.struct(F.col("seq").alias("since"), *(c.alias(n) for n, c in row.items())).alias("value"))
-    freed = promotions.filter(ok & F.col("key_before").isNotNull() & ((_verb() == "delete") | (F.col("key_before") != F.col("code")))).select(
-        fold_ascii("key_before").alias("key"), "seq", F.struct(*(F.lit(None).cast(f.dataType).alias(f.name) for f in taken.schema["value"].dataType)).alias("value"))
-    r = _state_at(r, F.when(F.col("code_given"), fold_ascii("code")), taken.unionByName(freed), "changed")
-    old = orders.promotion_keys(db.promotions).select("p_key", *(F.col(c).alias(f"old_{c}") for c in PROMOTION))
-    r = r.join(old, F.col("code_given") & (fold_ascii("code") == F.col("p_key")), "left")
-    r = r.select("*", F.coalesce("changed.since", F.lit(-1)).alias("since"),
-                 *(F.when(F.col("changed").isNotNull(), F.col(f"changed.{c}")).otherwise(F.col(f"old_{c}")).alias(c) for c in PROMOTION))
-    r = settle(orders.apply_order_rules(r).drop("changed", "edited", *(f"old_{c}" for c in PROMOTION)))
-    # A promotion's limit holds until the next edit. Within such a span the first requests win, as many as the limit leaves room for.
-    competing = r.filter(F.col("pre_reason").isNull() & F.col("code_given") & F.col("promo_ok")).withColumn("span", F.concat_ws("|", "p_id", "since"))
-    ranks = rank_within(competing.select("request_id", "seq", "span"), "span", "seq", "use_rank").select("request_id", "span", "use_rank")
-    spans = competing.groupBy("p_id", "since", "span").agg(F.first("usage_limit").cast("long").alias("allowed"), F.count(F.lit(1)).alias("asked"))
-    used = spans.groupBy("p_id").agg(F.array_sort(F.collect_list(F.struct("since", "span", "allowed", "asked"))).alias("spans")).join(
-        db.promotions.select(F.col("id").alias("p_id"), F.col("usage_count").cast("long").alias("stored_uses")), "p_id", "left")
-    rooms = F.expr("""aggregate(spans, struct(coalesce(stored_uses, 0L) as uses, cast(array() as array<struct<span:string,room:bigint>>) as rooms),
-        (so_far, s) -> struct(greatest(so_far.uses, least(s.allowed, so_far.uses + s.asked)) as uses,
-                              array_append(so_far.rooms, struct(s.span as span, s.allowed - so_far.uses as room)) as rooms)).rooms""")
-    ranks = ranks.join(used.select(F.explode(rooms).alias("r")).select("r.span", "r.room"), "span").select("request_id", (F.col("use_rank") <= F.col("room")).alias("fits"))
-    return settle(orders.finish_order_outcomes(r.join(ranks, "request_id", "left"), F.coalesce("fits", F.lit(False))))
+    r = settle(orders.apply_order_rules(r.drop("edited")))
+    # Every new state of a promotion, and the codes that it touches: after each, requests have another choice.
+    terms = dict(zip(catalog.PROMOTION_FIELDS, catalog.promotion_values()))
+    changes = promotions.filter(ok).select(
+        "seq", F.col("row_id").alias("p_id"), F.when(_verb() != "delete", fold_ascii("code")).alias("code_key"), fold_ascii("key_before").alias("key_before"),
+        *(value.alias(name) for name, value in terms.items())).withColumn("usage_limit", F.col("usage_limit").cast("long"))
+    touched = changes.select("seq", F.explode(F.array_distinct(F.array_compact(F.array("code_key", "key_before")))).alias("key")).withColumn("value", F.col("seq"))
+    asked = _state_at(orders.competing(r), F.col("code_key"), touched, "changed")
+    offers = settle(stored_offers(db.promotions).unionByName(changes.drop("key_before"), allowMissingColumns=True))
+    # A promotion that gets another code takes its uses along, so both codes are served in one history.
+    row, code = F.concat(F.lit("row"), "p_id"), F.concat(F.lit("code"), "code_key")
+    groups = settle(smallest_reachable(offers.filter(F.col("code_key").isNotNull()).select(row.alias("a"), code.alias("b"))).withColumnRenamed("smallest", "group"))
+    asked, offers = (df.join(groups, F.col("node") == node).drop("node") for df, node in ((asked, code), (offers, row)))
+    return settle(orders.finish_order_outcomes(r, redeem(asked, offers, changed=F.col("changed"))))
 
 
 def replay_requests(db: Tables, order_posts: DataFrame, form_posts: DataFrame) -> tuple[DataFrame, Tables]:

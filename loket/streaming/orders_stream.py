@@ -5,8 +5,7 @@ a batch by ``(logged_at, seq)``. A redelivered copy of a request already seen
 is dropped by Spark's streaming deduplication, whose state lives in the
 query checkpoint. Each batch is judged with exactly the rules of the batch
 job against the starting tables; promotion usage consumed by earlier batches
-comes from the counters those batches wrote, and this batch's ranks are
-offset by it.
+comes from the counters those batches wrote, and this batch counts on from it.
 """
 
 from __future__ import annotations
@@ -15,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loket.functions.ids import uuid_from_hash
-from loket.operators.orders import finish_order_outcomes, judge_order_requests
-from loket.operators.ordering import rank_within
+from loket.operators.common import settle
+from loket.operators.orders import competing, finish_order_outcomes, judge_order_requests
+from loket.operators.redemption import redeem, stored_offers
 from loket.sources.snapshots import scratch_path
 from loket.sources.tables import read_tables
 from loket.streaming.common import read_batch, read_batches, run_stream, stream_table, write_batch
@@ -41,15 +41,10 @@ def place_orders_stream(spark: SparkSession, path: str, run_dir: str | None = No
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         used = read_batch(spark, f"{run}/counters", "p_id string, used bigint", batch_id - 1).withColumnRenamed("p_id", "u_p")
-        judged = judge_order_requests(db, batch).withColumn("_arrival", F.unix_micros("logged_at"))
-        competing = judged.filter(F.col("pre_reason").isNull() & F.col("code_given") & F.col("promo_ok"))
-        ranks = rank_within(competing.select("request_id", "seq", "_arrival", "p_id"), "p_id", ["_arrival", "seq"],
-                            "use_rank").select(F.col("request_id").alias("rk_id"), "use_rank")
-        judged = judged.join(ranks, F.col("request_id") == F.col("rk_id"), "left").join(
-            used, F.col("p_id") == F.col("u_p"), "left"
-        )
-        room = F.col("usage_limit") - F.col("usage_count") - F.coalesce(F.col("used"), F.lit(0))
-        outcomes = finish_order_outcomes(judged, F.coalesce(F.col("use_rank") <= room, F.lit(False))).cache()
+        judged = settle(judge_order_requests(db, batch).withColumn("_arrival", F.unix_micros("logged_at")))
+        offers = stored_offers(db.promotions).join(used, F.col("p_id") == F.col("u_p"), "left")
+        offers = offers.withColumn("uses", F.col("uses") + F.coalesce(F.col("used"), F.lit(0))).drop("u_p", "used")
+        outcomes = finish_order_outcomes(judged, redeem(competing(judged), offers, ["_arrival", "seq"])).cache()
         write_batch(outcomes.select(*[c.split()[0] for c in OUTCOME_SCHEMA.split(", ")]), f"{run}/outcomes", batch_id)
         accepted = outcomes.filter(F.col("reason").isNull())
         write_batch(
