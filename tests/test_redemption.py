@@ -62,6 +62,7 @@ def stored_site(spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("job, sql", [
     (writes.place_orders, writes.PLACE_ORDERS_SQL),
+    (writes.order_outcome_daily, writes.ORDER_OUTCOME_DAILY_SQL),
 ])
 def test_jobs_match_sql(spark, stored_site, job, sql):
     got, want = rows_of_spark(job(spark, stored_site)), rows_of_duck(duck(stored_site), sql)
