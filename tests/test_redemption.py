@@ -9,7 +9,7 @@ import pytest
 
 from builders import MONEY, T0, account, order_posts, tables, uid
 from loket.operators.orders import place_orders
-from loket.plans import writes
+from loket.plans import streams, writes
 from oracle import diff, duck, rows_of_duck, rows_of_spark
 
 
@@ -63,6 +63,7 @@ def stored_site(spark, tmp_path_factory) -> str:
 @pytest.mark.parametrize("job, sql", [
     (writes.place_orders, writes.PLACE_ORDERS_SQL),
     (writes.order_outcome_daily, writes.ORDER_OUTCOME_DAILY_SQL),
+    (streams.stream_place_orders, writes.STREAM_PLACE_ORDERS_SQL),
 ])
 def test_jobs_match_sql(spark, stored_site, job, sql):
     got, want = rows_of_spark(job(spark, stored_site)), rows_of_duck(duck(stored_site), sql)
