@@ -77,3 +77,10 @@ def test_an_order_too_large_to_store_uses_nothing_up(spark):
     posts = [{"seq": i, "actor": uid(3, 1), "category_id": uid(1, 7), "quantity": n, "promo_code": "big"} for i, n in enumerate(["2", "1", "2", "1"])]
     assert [(r["reason"], r["promotion_id"], r["order_total"]) for r in place_orders(db, order_posts(spark, posts)).outcomes.orderBy("seq").collect()] == [
         ("total_too_large", None, None), (None, uid(1, 8), MONEY("8910000000.00")), (None, uid(2, 8), MONEY("1800000000.00")), ("promo_unavailable", None, None)]
+
+
+def test_orders_with_shared_codes_get_their_tickets(spark, stored_site):
+    db, posts = site(spark)
+    accepted = {f"ord-{seq}" for seq, promotion in serial(db, posts).items() if promotion or posts[seq]["promo_code"] is None}
+    got = {(r["request_id"], r["ticket_no"]) for r in writes.fulfil_orders(spark, stored_site).collect()}
+    assert got == {(request, number) for request in accepted for number in (1, 2)}
