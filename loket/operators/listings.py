@@ -83,7 +83,8 @@ def order_list(db: Tables, viewer: Viewer, q: str = "", status: str = "") -> Dat
 
 def ticket_list(db: Tables, viewer: Viewer, q: str = "", status: str = "") -> DataFrame:
     """Tickets the viewer may see through their orders, searched on code or show title."""
-    t = ticket_frame(db, where=(F.col("status") == status) if status else None).filter(order_scope(viewer))
+    where = (F.col("status") == status) if status else None
+    t = ticket_frame(db, where=where, few_orders=viewer.role != "admin").filter(order_scope(viewer))
     q = strip_text(q)
     if q:
         t = t.filter(icontains("code", q) | icontains("show_title", q))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import inspect
 import io
+import re
 
 import pytest
 
@@ -51,3 +52,20 @@ def test_ticket_counts_read_few_columns(spark, small, name):
 def test_action_filter_reaches_the_form_log_scan(spark, small):
     forms = read_table(spark, small, "form_posts")
     assert "PushedFilters: [In(action" in plan_text(form_log(forms, "seat_create", "seat_update"))
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins as Spark plans them for tables too large to broadcast by themselves."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_whole_tickets_are_moved_to_their_category_and_order_only(spark, small, large_tables):
+    plan = plan_text(reports.ticket_details(spark, small))
+    moves = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*\bcode#[^\]]*)\]", plan)
+    # The third is that of tickets with a seat.
+    assert len(moves) == 3, moves
