@@ -9,7 +9,9 @@ import re
 
 import pytest
 
+from builders import T0, account, forms, tables, uid
 from loket.operators.requests import form_log
+from loket.operators.updates import update_tickets
 from loket.plans import reports
 from loket.sources.tables import read_table
 
@@ -69,3 +71,11 @@ def test_whole_tickets_are_moved_to_their_category_and_order_only(spark, small,
     moves = re.findall(r"\) Exchange\nInput \[\d+\]: \[([^\]]*\bcode#[^\]]*)\]", plan)
     # The third is that of tickets with a seat.
     assert len(moves) == 3, moves
+
+
+def test_ticket_edits_do_not_move_the_stored_tickets(spark, large_tables):
+    db = tables(spark, accounts=[account(1, "admin")], tickets=[(uid(1, 11), "TKT-0", uid(1, 10), uid(1, 7), None, "active", T0)])
+    _, edit = update_tickets(db, forms(spark, [{"seq": 1, "action": "ticket_update", "actor": uid(1, 1), "target": uid(1, 11), "form": {"status": "used"}}]))
+    plan = plan_text(edit.after)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [r["status"] for r in edit.after.collect()] == ["used"]
