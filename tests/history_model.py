@@ -250,7 +250,7 @@ class Site:
                     and p["usage_count"] < p["usage_limit"]]
             if not fits:
                 return "promo_unavailable"
-            promotion = fits[0]
+            promotion = min(fits, key=lambda p: (p["promo_code"], p["id"]))
         total = category["price"] * quantity
         if promotion:
             off = promotion["discount_value"]

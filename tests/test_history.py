@@ -14,12 +14,16 @@ from loket.plans import writes
 from loket.sources.snapshots import open_snapshot, snapshot_tables
 
 
-def crowded_site(spark, path: str, seed: int) -> str:
-    """A small made-up site on which a thousand requests keep changing the same few rows."""
+def crowded_site(spark, path: str, seed: int, stored_codes: list[str] | None = None) -> str:
+    """A small made-up site on which a thousand requests keep changing the same few rows.
+
+    ``stored_codes`` are those of its promotions, which may share them.
+    """
+    stored_codes = stored_codes or ["P0", "P1", "P2"]
     pick = random.Random(seed)
     ids = lambda kind, n: [uid(i, kind) for i in range(1, n + 1)]
     people, venues, artists, shows, cats = ids(1, 5), ids(4, 4), ids(5, 4), ids(6, 5), ids(7, 8)
-    codes, seats, orders, tickets = ids(8, 3), ids(9, 12), ids(10, 12), ids(11, 12)
+    codes, seats, orders, tickets = ids(8, len(stored_codes)), ids(9, 12), ids(10, 12), ids(11, 12)
     roles = ["admin", "organizer", "organizer", "customer", "customer"]
     day = T0.date()
     db = tables(
@@ -27,7 +31,7 @@ def crowded_site(spark, path: str, seed: int) -> str:
         venues=[(v, "Hall", "Street", "City", 60, "reserved") for v in venues], artists=[(a, "Band", "rock") for a in artists],
         shows=[(s, "Show", day, "19:00:00", pick.choice(venues), pick.choice(people[1:3]), "") for s in shows],
         show_artists=[(s, pick.choice(artists)) for s in shows], ticket_categories=[(c, pick.choice(shows), "VIP", 5, MONEY("10.00")) for c in cats],
-        promotions=[(p, f"P{i}", "percent", MONEY("10.00"), day, day + dt.timedelta(30), 6, 0) for i, p in enumerate(codes)],
+        promotions=[(p, code, "percent", MONEY("10.00"), day, day + dt.timedelta(30), 6, 0) for i, (p, code) in enumerate(zip(codes, stored_codes))],
         seats=[(s, pick.choice(venues), "A", "1", str(i)) for i, s in enumerate(seats)],
         ticket_orders=[(o, T0, "paid", MONEY("10.00"), people[3], pick.choice(shows), pick.choice([None, *codes])) for o in orders],
         tickets=[(t, f"TKT-{i:010d}", pick.choice(orders), pick.choice(cats), s if i % 2 else None, "active", T0) for i, (t, s) in enumerate(zip(tickets, seats))])
@@ -62,15 +66,19 @@ def crowded_site(spark, path: str, seed: int) -> str:
     return path
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "odd", "crowded"])
+SHARED_CODES = ["P0", "P0", "p0", "P1", "P1", "P2", "P3"]
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd", "crowded", "shared codes"])
 def test_all_requests_match_serial(spark, data_dir, tmp_path, data):
-    root = crowded_site(spark, str(tmp_path), 5) if data == "crowded" else os.path.join(data_dir, data)
-    got = writes.replay_requests(spark, root, history=f"all-{data}").collect()
+    crowded = {"crowded": None, "shared codes": SHARED_CODES}
+    root = crowded_site(spark, str(tmp_path), 5, crowded[data]) if data in crowded else os.path.join(data_dir, data)
+    got = writes.replay_requests(spark, root, history=f"all-{data}".replace(" ", "-")).collect()
     site = Site(root)
     assert len(got) == len(site.outcomes) and {r["request_id"] for r in got} == site.outcomes.keys()
     wrong = [(r, site.outcomes[r["request_id"]]) for r in got if tuple(r)[1:] != site.outcomes[r["request_id"]]]
     assert not wrong, (len(wrong), wrong[:5])
-    after = snapshot_tables(spark, open_snapshot(spark, root, f"all-{data}"))
+    after = snapshot_tables(spark, open_snapshot(spark, root, f"all-{data}".replace(" ", "-")))
     assert {tuple(r) for r in after.show_artists.select("show_id", "artist_id").collect()} == site.lineup
     for name in KEYED:
         columns = [c for c in getattr(after, name).columns if c != "code"]
