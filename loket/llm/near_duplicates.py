@@ -35,7 +35,10 @@ from loket.operators.ties import smallest_reachable
 BLOCK_MEMBERS = 512
 BLOCK_TOKENS = 1 << 21
 # Signature rows that a task gathers before it links the equal ones and passes them on.
-GATHERED = 1 << 21
+# Sorting them takes some 100 bytes each, in every task of an executor.
+GATHERED = 1 << 19
+# Shingles among which a task looks for common ones.
+COUNTED = 1 << 22
 
 
 def _classes(threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +86,7 @@ def common_shingles(docs: DataFrame, size: int) -> DataFrame:
             for block in blocks(batch.column(1)):
                 held.append(token_sets(block, size)[1])
                 docs += len(block)
-                if sum(map(len, held)) > 2 * GATHERED:
+                if sum(map(len, held)) > COUNTED:
                     yield frequent(held, docs)
                     held, docs = [], 0
         if held:
@@ -148,39 +151,45 @@ def _link_equal(key: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return key[new], node[new], pairs[0], pairs[1]
 
 
+def _rows(kind: int, node: np.ndarray, key: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    """Kind 0: a document's digest and set size; 1: a mark and its document; 2: a link."""
+    return pa.RecordBatch.from_arrays([pa.array(np.full(len(node), kind, np.int8)), pa.array(node, pa.int64()), pa.array(key, pa.int64()),
+                                       pa.array(count, pa.int64())], names=["kind", "node", "key", "n"])
+
+
+def _marked(batches: Iterator[pa.RecordBatch], size: int, top: np.ndarray, parts: np.ndarray, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The set size and digest of every document of a task, its marks, and links between those that agree in one."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        key, node, a, b = _link_equal(np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held]))
+        held.clear()
+        yield _rows(1, node, signed(key), np.zeros(len(key), np.int64))
+        yield _rows(2, a, b, np.zeros(len(a), np.int64))
+
+    for batch in batches:
+        ids = batch.column(0).to_numpy()
+        for block in blocks(batch.column(1)):
+            node = ids[block.rows]
+            text, key, first = token_sets(block, size)
+            total = np.zeros(len(key) + 1, np.uint64)
+            np.cumsum(mix(key + np.uint64(7)), out=total[1:])
+            yield _rows(0, node, signed(mix(total[first[1:]] - total[first[:-1]])), np.diff(first))
+            of, mark = _signatures(text, key, first, top, parts, common)
+            held.append((mark, node[of]))
+            if sum(len(k) for k, _ in held) > GATHERED:
+                yield from passed_on()
+    if held:
+        yield from passed_on()
+
+
 def _agreeing(docs: DataFrame, size: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """Set size and digest of every document, and links between documents that agree in a segment."""
     top, parts = _classes(threshold)
     common = docs.sparkSession.sparkContext.broadcast(bit_filter(common_shingles(docs, size)))
 
-    def rows(kind: int, node: np.ndarray, key: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
-        """Kind 0: a document's digest and set size; 1: a mark and its document; 2: a link."""
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(node), kind, np.int8)), pa.array(node, pa.int64()), pa.array(key, pa.int64()),
-                                           pa.array(count, pa.int64())], names=["kind", "node", "key", "n"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def passed_on() -> Iterator[pa.RecordBatch]:
-            key, node, a, b = _link_equal(np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held]))
-            held.clear()
-            yield rows(1, node, signed(key), np.zeros(len(key), np.int64))
-            yield rows(2, a, b, np.zeros(len(a), np.int64))
-
-        for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for block in blocks(batch.column(1)):
-                node = ids[block.rows]
-                text, key, first = token_sets(block, size)
-                total = np.zeros(len(key) + 1, np.uint64)
-                np.cumsum(mix(key + np.uint64(7)), out=total[1:])
-                yield rows(0, node, signed(mix(total[first[1:]] - total[first[:-1]])), np.diff(first))
-                of, mark = _signatures(text, key, first, top, parts, common.value)
-                held.append((mark, node[of]))
-            if sum(len(k) for k, _ in held) > GATHERED:
-                yield from passed_on()
-        if held:
-            yield from passed_on()
+        return _marked(batches, size, top, parts, common.value)
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turns marks into links from every node of a key to the key's first one; the rows come sorted by key."""
@@ -200,7 +209,7 @@ def _agreeing(docs: DataFrame, size: int, threshold: Fraction) -> tuple[DataFram
             low = low[np.cumsum(new) - 1]
             far = node != low
             pairs = np.unique(np.stack([node[far], low[far]]), axis=1) if far.any() else np.zeros((2, 0), np.int64)
-            yield rows(2, pairs[0], pairs[1], np.zeros(pairs.shape[1], np.int64))
+            yield _rows(2, pairs[0], pairs[1], np.zeros(pairs.shape[1], np.int64))
 
     columns = "kind byte, node long, key long, n long"
     scanned = docs.mapInArrow(run, columns)

@@ -162,6 +162,16 @@ class PieceTokens:
         return ids, ends[np.searchsorted(start, block.offsets)]
 
 
+def encode_in_parts(tokens: PieceTokens, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like :meth:`PieceTokens.encode` for a column of texts, with the arrays of one small block at a time in memory."""
+    ids, counts = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+    for block in blocks(texts):
+        found, first = tokens.encode(block)
+        ids.append(found)
+        counts.append(np.diff(first))
+    return np.concatenate(ids), np.cumsum(np.concatenate(counts))
+
+
 def best_ends(position: np.ndarray, penalty: np.ndarray, length: int) -> list[int]:
     """Indices of the chosen ends, the last one included; ``position`` rises by at most ``length`` a step."""
     places, penalties = position.tolist(), penalty.tolist()
@@ -249,7 +259,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, doc_id: s
             ids_type = batch.schema.field(0).type
             names = batch.column(0).to_pylist()
             for block in blocks(batch.column(1), PACKED_BYTES):
-                ids, first = tokens.encode(block)
+                ids, first = encode_in_parts(tokens, batch.column(1)[block.rows])
                 ids = np.insert(ids, first[1:], end_token)
                 count = np.diff(first) + 1
                 held_ids = np.concatenate([held_ids, ids])
