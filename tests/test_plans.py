@@ -8,8 +8,10 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import T0, account, forms, tables, uid
+from loket.operators.replay import _state_at
 from loket.operators.requests import form_log
 from loket.operators.updates import update_tickets
 from loket.plans import reports
@@ -79,3 +81,14 @@ def test_ticket_edits_do_not_move_the_stored_tickets(spark, large_tables):
     plan = plan_text(edit.after)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert [r["status"] for r in edit.after.collect()] == ["used"]
+
+
+def test_looking_up_a_state_does_not_repeat_what_made_the_requests(spark):
+    requests = spark.range(1, 7).select(F.col("id").cast("string").alias("request_id"), F.col("id").alias("seq"),
+                                        F.when(F.col("id") != 6, F.concat(F.lit("k"), F.col("id") % 2)).alias("k"))
+    changes = spark.createDataFrame([("k1", 2, "a"), ("k1", 4, None), ("k0", 5, "b")], "key string, seq long, value string")
+    found = _state_at(_state_at(requests, F.col("k"), changes, "once"), F.col("k"), changes, "twice")
+    assert "Range (" not in plan_text(found)
+    # A request without a key has no state, and a change to NULL leaves the value before it.
+    assert [(r["seq"], r["once"], r["twice"]) for r in found.orderBy("seq").collect()] == [
+        (1, None, None), (2, None, None), (3, "a", "a"), (4, None, None), (5, "a", "a"), (6, None, None)]
