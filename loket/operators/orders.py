order_outcome_daily: read order forms once, before the joins

Symptom: CPU time grew faster than the number of requests once ticket categories were too many to broadcast.
Evidence: the join sorted requests by the submitted category text, and so ran several regular expressions again for every comparison; that stage took 25 of 40 s of the JVM's CPU time.
Fix: the form is read once, and requests are moved and sorted by the ids and numbers found in it, without the raw texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1002 -> 678 s, shuffle 1.57 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.17 GB, longest task 47 -> 20 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 3496 -> 2059 s, shuffle 12.10 -> 8.97 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 6.95 GB, longest task 193 -> 32 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 1087 -> 802 s, shuffle 1.45 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.11 GB, longest task 68 -> 25 s, peak JVM execution memory of a task 218 -> 210 MB.

@@ -35,23 +35,29 @@ def judge_order_requests(db: Tables, requests: DataFrame) -> DataFrame:
     ``subtotal`` and the ``code_key``. Requests that pass and give a code then
     compete for the promotions with that code.
     """
-    r = read_order_form(actor_role(requests, db.accounts))
+    r = actor_role(read_order_form(requests), db.accounts)
     cats = db.ticket_categories.select(F.col("id").alias("c_id"), F.col("show_id").alias("c_show"), "price")
-    return apply_order_rules(r.join(cats, canonical_uuid("category_id") == F.col("c_id"), "left"))
+    return apply_order_rules(r.join(cats, F.col("category") == F.col("c_id"), "left")).drop("category")
 
 
 def read_order_form(requests: DataFrame) -> DataFrame:
-    """Adds the parsed ``qty``, whether it is ``well`` formed, the ``code_key`` (NULL without a code) and the Jakarta ``day``."""
+    """Replaces the form's texts by what they say, which joins can sort by and move cheaply.
+
+    That is the ``category`` (a canonical id), the ``qty``, whether both are ``well``
+    formed, the ``code_key`` (NULL without a code) and the Jakarta ``day``.
+    """
     well, qty = quantity_parts(F.col("quantity"))
     code = F.nullif(strip("promo_code"), F.lit(""))
-    return requests.withColumn("qty", qty).withColumn("well", well).withColumn("code_key", fold_ascii(code)).withColumn("day", local_date("ts"))
+    return requests.withColumns({
+        "category": canonical_uuid("category_id"), "qty": qty, "well": present("category_id") & well,
+        "code_key": fold_ascii(code), "day": local_date("ts")}).drop("category_id", "quantity", "promo_code")
 
 
 def apply_order_rules(r: DataFrame) -> DataFrame:
     """The rules of :func:`judge_order_requests`, once requests have their category."""
     pre = (
         F.when(F.col("actor_role") != "customer", "forbidden")
-        .when(~present("category_id") | ~F.col("well"), "bad_input")
+        .when(~F.col("well"), "bad_input")
         .when(F.col("qty").isNull() | ~F.col("qty").between(1, 10), "quantity_range")
         .when(F.col("c_id").isNull(), "not_found")
     )
@@ -96,7 +102,7 @@ def place_orders(db: Tables, order_posts: DataFrame) -> OrderPlacement:
     of the promotions with that code is valid on its day and has uses left after
     all earlier requests (see :mod:`loket.operators.redemption`).
     """
-    judged = settle(judge_order_requests(db, distinct_requests(order_posts)))
+    judged = settle(judge_order_requests(db, distinct_requests(order_posts)).drop("logged_at"))
     outcomes = settle(finish_order_outcomes(judged, redeem(competing(judged), stored_offers(db.promotions))))
     new_orders = order_rows(outcomes)
     promos = count_uses(db.promotions, new_orders)

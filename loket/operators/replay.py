@@ -230,7 +230,7 @@ def _judge_orders(log: DataFrame, db: Tables, categories: DataFrame, gone_catego
         gone_categories.withColumnRenamed("id", "c_id"), "c_id", "left")
     priced = categories.filter(ok & (_action() == "category_update")).select(
         F.col("target").alias("key"), "seq", F.struct("show", F.col("price_v").try_cast("decimal(12,2)").alias("price")).alias("value"))
-    r = orders.read_order_form(log.filter(_action() == "order_create")).join(cats, (canonical_uuid("category_id") == F.col("c_id")) & _before("gone_at"), "left")
+    r = orders.read_order_form(log.filter(_action() == "order_create")).join(cats, (F.col("category") == F.col("c_id")) & _before("gone_at"), "left")
     r = _state_at(r, F.col("c_id"), priced, "edited").withColumn("c_show", F.coalesce("edited.show", "old_show")).withColumn(
         "price", F.coalesce("edited.price", "old_price"))
     r = settle(orders.apply_order_rules(r.drop("edited")))

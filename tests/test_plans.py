@@ -10,7 +10,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from builders import T0, account, forms, tables, uid
+from builders import MONEY, T0, account, forms, order_posts, tables, uid
+from loket.operators.orders import judge_order_requests
 from loket.operators.replay import _state_at
 from loket.operators.requests import form_log
 from loket.operators.updates import update_tickets
@@ -92,3 +93,15 @@ def test_looking_up_a_state_does_not_repeat_what_made_the_requests(spark):
     # A request without a key has no state, and a change to NULL leaves the value before it.
     assert [(r["seq"], r["once"], r["twice"]) for r in found.orderBy("seq").collect()] == [
         (1, None, None), (2, None, None), (3, "a", "a"), (4, None, None), (5, "a", "a"), (6, None, None)]
+
+
+def test_order_requests_are_moved_and_sorted_by_what_their_form_says(spark, large_tables):
+    db = tables(spark, accounts=[account(3, "customer")], ticket_categories=[(uid(1, 7), uid(1, 6), "VIP", 10, MONEY("10.00"))])
+    asked = [(uid(3, 1), None, "1"), (uid(3, 1), "", "1"), (uid(3, 1), "{" + uid(1, 7).upper() + "}", None), (uid(3, 1), "no id", "1"),
+             (uid(3, 1), uid(1, 7), ""), (uid(3, 1), uid(1, 7), "11"), (None, uid(1, 7), "1")]
+    judged = judge_order_requests(db, order_posts(spark, [
+        {"seq": i, "actor": actor, "category_id": category, "quantity": quantity} for i, (actor, category, quantity) in enumerate(asked)]))
+    keys = re.findall(r"^(?:Arguments|Left keys).*", plan_text(judged), re.MULTILINE)
+    assert keys and not [k for k in keys if "regexp_replace" in k]
+    assert [r["pre_reason"] for r in judged.orderBy("seq").collect()] == [
+        "bad_input", "bad_input", None, "not_found", "bad_input", "quantity_range", "forbidden"]
