order_outcome_daily: join only requests with a promotion code to promotions

Symptom: shuffle grew with all requests although only a few ask for a promotion.
Evidence: of 30,000 requests, 6,580 compete for promotions, but all were shuffled and sorted to find out which promotion serves them.
Fix: only requests that compete are joined; all others pass by without a shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1002 -> 678 s, shuffle 1.57 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.17 GB, longest task 47 -> 20 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 3496 -> 2059 s, shuffle 12.10 -> 8.97 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 6.95 GB, longest task 193 -> 32 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 1087 -> 802 s, shuffle 1.45 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 1.11 GB, longest task 68 -> 25 s, peak JVM execution memory of a task 218 -> 210 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -64,13 +64,20 @@ def apply_order_rules(r: DataFrame) -> DataFrame:
     return r.withColumn("pre_reason", pre).withColumn("subtotal", F.when(F.col("pre_reason").isNull(), subtotal(F.col("price"), F.col("qty"))))
 
 
+def _competes() -> Column:
+    return F.col("pre_reason").isNull() & F.col("code_key").isNotNull()
+
+
 def competing(judged: DataFrame) -> DataFrame:
     """The requests that pass all other rules and give a code."""
-    return judged.filter(F.col("pre_reason").isNull() & F.col("code_key").isNotNull())
+    return judged.filter(_competes())
 
 
 def finish_order_outcomes(judged: DataFrame, redeemed: DataFrame) -> DataFrame:
-    """Final reason, promotion and total once it is known which promotion serves which request."""
+    """Final reason, promotion and total once it is known which promotion serves which request.
+
+    Only requests that compete for promotions are joined to them; all others stay where they are.
+    """
     total = discounted_total(F.col("subtotal"), F.col("discount_type"), F.col("discount_value")).try_cast(MONEY)
     reason = (
         F.when(F.col("pre_reason").isNotNull(), F.col("pre_reason"))
@@ -79,7 +86,8 @@ def finish_order_outcomes(judged: DataFrame, redeemed: DataFrame) -> DataFrame:
         .when(F.col("order_total").isNull(), "total_too_large")
     )
     ok = F.col("reason").isNull()
-    return judged.join(redeemed, "request_id", "left").withColumn("order_total", total).withColumn("reason", reason).select(
+    served = competing(judged).join(redeemed, "request_id", "left").unionByName(judged.filter(~_competes()), allowMissingColumns=True)
+    return served.withColumn("order_total", total).withColumn("reason", reason).select(
         "request_id", "seq", "ts", "actor_id", "reason", F.col("c_id").alias("category_id"), "c_show", "qty",
         F.when(ok, F.col("p_id")).alias("promotion_id"),
         F.when(ok, F.col("order_total")).alias("order_total"),

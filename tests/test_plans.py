@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import MONEY, T0, account, forms, order_posts, tables, uid
-from loket.operators.orders import judge_order_requests
+from loket.operators.orders import finish_order_outcomes, judge_order_requests
 from loket.operators.replay import _state_at
 from loket.operators.requests import form_log
 from loket.operators.updates import update_tickets
@@ -105,3 +105,14 @@ def test_order_requests_are_moved_and_sorted_by_what_their_form_says(spark, larg
     assert keys and not [k for k in keys if "regexp_replace" in k]
     assert [r["pre_reason"] for r in judged.orderBy("seq").collect()] == [
         "bad_input", "bad_input", None, "not_found", "bad_input", "quantity_range", "forbidden"]
+
+
+def test_only_requests_that_compete_for_promotions_are_joined_to_them(spark, large_tables):
+    judged = spark.createDataFrame(
+        [("plain", None, None), ("refused", "forbidden", "x"), ("served", None, "x"), ("late", None, "x")], "request_id string, pre_reason string, code_key string").selectExpr(
+        "*", "1L seq", "current_timestamp() ts", "'a' actor_id", "'c' c_id", "'s' c_show", "1L qty", "CAST(IF(pre_reason IS NULL, 10, NULL) AS decimal(14,2)) subtotal")
+    redeemed = spark.createDataFrame([("served", "p", "percent", MONEY("10.00"))], "request_id string, p_id string, discount_type string, discount_value decimal(12,2)")
+    done = finish_order_outcomes(judged, redeemed)
+    assert "Union" in plan_text(done)
+    assert {r["request_id"]: (r["reason"], r["promotion_id"], r["order_total"]) for r in done.collect()} == {
+        "plain": (None, None, MONEY("10.00")), "refused": ("forbidden", None, None), "served": (None, "p", MONEY("9.00")), "late": ("promo_unavailable", None, None)}
