fulfil_orders: read seats, orders and ticket codes once

Symptom: placing orders with their tickets read the stored seats and tickets several times and shuffled whole new tickets to give them codes.
Evidence: numbering the free seats repeated the join of seats and tickets three times, finding each order's venue ran four times, and the check for unique codes moved all columns; the plans held 20 sort-merge joins.
Fix: free seats and orders with their venue are written before they are numbered, and the check for unique codes moves only the codes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2055 -> 1346 s, shuffle 8.87 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 5.46 GB, longest task 41 -> 21 s, peak JVM execution memory of a task 478 -> 210 MB; at 6 GB of input CPU 9539 -> 4569 s, shuffle 70.17 -> 21.32 GB, spill 0.00 -> 0.00 GB, read 62.87 -> 35.54 GB, longest task 195 -> 31 s, peak JVM execution memory of a task 806 -> 638 MB; with hot keys, at 1 GB of input CPU 2018 -> 1182 s, shuffle 8.67 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 8.22 -> 5.44 GB, longest task 58 -> 21 s, peak JVM execution memory of a task 478 -> 210 MB.

@@ -20,7 +20,8 @@ def free_seats(db: Tables) -> DataFrame:
     held = db.tickets.filter(F.col("seat_id").isNotNull()).select(F.col("seat_id").alias("held_id"))
     free = db.seats.join(held, db.seats["id"] == F.col("held_id"), "left_anti").select(
         F.col("id").alias("seat_id"), "venue_id", F.xxhash64("id").alias("place"))
-    return rank_within(free, "venue_id", ["place", "seat_id"], "seat_number").drop("place")
+    # Written first, as numbering them reads them several times.
+    return rank_within(settle(free), "venue_id", ["place", "seat_id"], "seat_number").drop("place")
 
 
 def issue_with_orders(db: Tables, accepted: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def issue_with_orders(db: Tables, accepted: DataFrame) -> DataFrame:
     """
     venues = db.venues.filter(F.col("seating_type") == "reserved").select(F.col("id").alias("venue_id"))
     shows = db.shows.join(venues, "venue_id").select(F.col("id").alias("show_id"), "venue_id")
-    orders = accepted.join(shows, "show_id", "left")
+    orders = settle(accepted.join(shows, "show_id", "left"))
     reserved = with_blocks(orders.filter(F.col("venue_id").isNotNull()))
     sold = total_within(reserved, "venue_id", F.col("quantity"), "seq", "sold").select(*orders.columns, "sold")
     orders = sold.unionByName(orders.filter(F.col("venue_id").isNull()).withColumn("sold", F.lit(None).cast("long")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loket.functions.ids import canonical_uuid, uuid_from_hash
 from loket.functions.text import present
-from loket.operators.common import settle, spread_null_key
+from loket.operators.common import broadcast_if_small, settle, spread_null_key
 from loket.operators.edits import without
 from loket.operators.ordering import first_per_key
 from loket.operators.orders import first_valid_delete
@@ -29,24 +29,23 @@ def assign_codes(new_tickets: DataFrame, stored_codes: DataFrame, seed_col: str
 
     Codes are hashes of the request, so a rerun assigns the same codes. Forty
     bits collide now and then at scale; a colliding ticket is re-hashed with
-    the next salt until none collide.
+    the next salt until none collide. To find the few that do, only codes are
+    moved between tasks, not the tickets. ``new_tickets`` are read several times.
     """
-    stored = stored_codes.select(F.col("code").alias("taken")).distinct()
-    pending = new_tickets
-    done: DataFrame | None = None
+    taken = stored_codes.select("code", F.lit(0).alias("new"))
+    pending, done = new_tickets, None
     for salt in count():
-        cand = pending.withColumn("code", ticket_code(F.col(seed_col), salt))
-        cand = cand.join(stored, cand["code"] == stored["taken"], "left_anti")
-        if done is not None:
-            cand = cand.join(done.select(F.col("code").alias("taken")), F.col("code") == F.col("taken"), "left_anti")
-        dups = cand.groupBy(F.col("code").alias("dup")).count().filter(F.col("count") > 1)
-        # Written to the shared checkpoint folder so each retry starts from
-        # settled codes instead of re-deriving every earlier attempt.
-        ok = settle(cand.join(dups, cand["code"] == dups["dup"], "left_anti"))
-        done = ok if done is None else done.unionByName(ok)
-        pending = pending.join(ok.select(F.col(seed_col).alias("_s")), F.col(seed_col) == F.col("_s"), "left_anti")
-        if pending.isEmpty():
-            return done
+        coded = pending.withColumn("code", ticket_code(F.col(seed_col), salt))
+        codes = coded.select("code", F.lit(1).alias("new")).unionByName(taken)
+        uses = codes.groupBy("code").agg(F.sum("new").alias("new"), F.count(F.lit(1)).alias("all"))
+        clashes = settle(uses.filter((F.col("new") > 0) & (F.col("all") > 1)).select("code"))
+        if clashes.isEmpty():
+            return coded if done is None else done.unionByName(coded)
+        clashes = broadcast_if_small(clashes)
+        free = coded.join(clashes, "code", "left_anti").select(*coded.columns)
+        done = free if done is None else done.unionByName(free)
+        taken = taken.unionByName(free.select("code", F.lit(0).alias("new")))
+        pending = settle(coded.join(clashes, "code", "left_semi").select(*new_tickets.columns))
 
 
 def issue_tickets(db: Tables, form_posts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,12 +6,16 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import replay
 from builders import MONEY, T0, account, order_posts, tables, uid
+from loket.operators import fulfilment, tickets
 from loket.operators.orders import place_orders
 from loket.plans import writes
 from loket.sources.snapshots import open_snapshot, snapshot_tables
+from loket.sources.tables import read_table, read_tables
+from test_plans import plan_text
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
@@ -50,3 +54,25 @@ def test_a_total_too_large_to_store_is_a_reason(spark):
     posts = [{"seq": i, "actor": uid(3, 1), "category_id": uid(1, 7), "quantity": n} for i, n in enumerate(["9", "10"])]
     assert [(r["reason"], r["order_total"]) for r in place_orders(db, order_posts(spark, posts)).outcomes.orderBy("seq").collect()] == [
         (None, MONEY("9000000000.00")), ("total_too_large", None)]
+
+
+def test_seats_and_tickets_are_read_once_to_seat_orders(spark, small, monkeypatch):
+    db, plans = read_tables(spark, small), []
+    accepted = place_orders(db, read_table(spark, small, "order_posts")).accepted
+    monkeypatch.setattr(fulfilment, "settle", lambda df, write=fulfilment.settle: plans.append(plan_text(df)) or write(df))
+    fulfilment.issue_with_orders(db, accepted)
+    assert [sum(plan.count(f"/{name}.parquet]") for plan in plans) for name in ("seats", "tickets", "shows")] == [1, 1, 1]
+
+
+def test_colliding_codes_are_drawn_again_without_moving_tickets(spark, monkeypatch):
+    new = spark.createDataFrame([("a", "seat a"), ("b", "seat b")], "request_id string, seat_id string")
+    drawn = {(r["request_id"], salt): r["code"] for salt in range(3)
+             for r in new.select("request_id", tickets.ticket_code(F.col("request_id"), salt).alias("code")).collect()}
+    written = []
+    monkeypatch.setattr(tickets, "settle", lambda df, write=tickets.settle: written.append(df.columns) or write(df))
+    assigned = lambda *stored: {r["request_id"]: (r["seat_id"], r["code"]) for r in tickets.assign_codes(
+        new, spark.createDataFrame([(c,) for c in stored], "code string")).collect()}
+    # Stored codes may be NULL or come twice.
+    assert assigned(None, "TKT-0", "TKT-0") == {"a": ("seat a", drawn["a", 0]), "b": ("seat b", drawn["b", 0])}
+    assert written == [["code"]]
+    assert assigned(drawn["a", 0], drawn["a", 1]) == {"a": ("seat a", drawn["a", 2]), "b": ("seat b", drawn["b", 0])}
